@@ -17,20 +17,25 @@ MATCH_WAIT = 5 * SECOND
 RECEIPT_BOUNDS = (-3 * SECOND, 5 * SECOND)
 
 PAYMENT, RECEIPT = 0, 1
+PAIR_TIMES = ("pay_ts", "receipt_ts")
+
+
+def payment_side(orders: DataFrame) -> DataFrame:
+    """The payments, with the column names that they have in a pair."""
+    return payments(orders).selectExpr("tx_id", "seq AS pay_seq", "order_id", "ts AS pay_ts")
+
+
+def receipt_side(receipts: DataFrame) -> DataFrame:
+    """The receipts, with the column names that they have in a pair."""
+    usable = with_transaction(receipts)
+    return usable.selectExpr("tx_id", "seq AS receipt_seq", "pay_channel", "ts AS receipt_ts")
 
 
 def pay_receipt_pairs(
     orders: DataFrame, receipts: DataFrame, bounds: tuple[timedelta, timedelta] = RECEIPT_BOUNDS
 ) -> DataFrame:
-    """Every payment with every receipt of its transaction dated within ``bounds`` of it.
-
-    Takes tables or streams.
-    """
-    pays = payments(orders).selectExpr("tx_id", "seq AS pay_seq", "order_id", "ts AS pay_ts")
-    confirmations = with_transaction(receipts).selectExpr(
-        "tx_id", "seq AS receipt_seq", "pay_channel", "ts AS receipt_ts"
-    )
-    return interval_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), bounds)
+    """Every payment with every receipt of its transaction dated within ``bounds`` of it."""
+    return interval_join(payment_side(orders), receipt_side(receipts), "tx_id", PAIR_TIMES, bounds)
 
 
 def payment_entries(orders: DataFrame) -> DataFrame:

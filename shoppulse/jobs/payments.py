@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import payments
-from shoppulse.analytics.payments import MATCH_WAIT, RECEIPT_BOUNDS
+from shoppulse.analytics.payments import MATCH_WAIT, PAIR_TIMES, RECEIPT_BOUNDS
 from shoppulse.functions.time import SECOND, shift
+from shoppulse.operators.joins import interval_join
 from shoppulse.sinks.tables import write_table
 from shoppulse.sources.logs import ORDERS, RECEIPTS
 from shoppulse.sources.tables import read_table
@@ -35,9 +36,9 @@ def pay_receipt_join(
 ) -> DataFrame:
     """Write to ``pairs`` every payment with each receipt dated ``lower`` to ``upper`` after it."""
     job = StreamJob(spark, output, options, lower=lower, upper=upper)
-    order_events = job.expiring(job.read(ORDERS, orders), "ts")
-    receipt_events = job.expiring(job.read(RECEIPTS, receipts), "ts")
-    job.append("pairs", payments.pay_receipt_pairs(order_events, receipt_events, (lower, upper)))
+    pays = job.expiring(payments.payment_side(job.read(ORDERS, orders)), "pay_ts")
+    confirmations = job.expiring(payments.receipt_side(job.read(RECEIPTS, receipts)), "receipt_ts")
+    job.append("pairs", interval_join(pays, confirmations, "tx_id", PAIR_TIMES, (lower, upper)))
     job.run()
     return job.table("pairs", _PAIRS)
 

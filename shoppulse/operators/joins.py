@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import TICK, period_number, shift
 from shoppulse.operators.timeline import Timeline
+from shoppulse.operators.tumbling import CLOCK
 
 
 def interval_join(
@@ -22,25 +23,26 @@ def interval_join(
     """Every pair with the same key whose right time minus left time is within ``bounds``, inclusive.
 
     A period of time is part of the join key. That spreads a hot key over the tasks and lets a row
-    meet only its neighbours. Watermarked streams work too: Spark reads from the bounds how long it
-    must keep each side.
+    meet only its neighbours. Streams work too: if they have a watermarked ``clock``, a bound on
+    the two clocks tells Spark how long it must keep each side.
     """
     (left_ts, right_ts), (lower, upper) = times, bounds
     if lower > upper:
         raise ValueError(f"the lower bound {lower} is above the upper bound {upper}")
     period = max(upper - lower, TICK)
     reach = F.sequence(*(period_number(shift(left_ts, bound), period) for bound in bounds))
-    probes = left.withColumn("_left_period", F.explode(reach))
-    targets = right.withColumnRenamed(key, "_right_key").withColumn(
-        "_right_period", period_number(right_ts, period)
-    )
+    probes = left.withColumnRenamed(CLOCK, "_left_clock").withColumn("_period", F.explode(reach))
+    targets = right.withColumnsRenamed({key: "_right_key", CLOCK: "_right_clock"})
     condition = (
         (F.col(key) == F.col("_right_key"))
-        & (F.col("_left_period") == F.col("_right_period"))
-        & (F.col(right_ts) >= F.col(left_ts) + F.lit(lower))
-        & (F.col(right_ts) <= F.col(left_ts) + F.lit(upper))
+        & (F.col("_period") == period_number(right_ts, period))
+        & F.col(right_ts).between(shift(left_ts, lower), shift(left_ts, upper))
     )
-    return probes.join(targets, condition).drop("_left_period", "_right_period", "_right_key")
+    if CLOCK in left.columns:
+        farthest = F.lit(max(abs(lower), abs(upper)))
+        left_clock = F.col("_left_clock")
+        condition &= F.col("_right_clock").between(left_clock - farthest, left_clock + farthest)
+    return probes.join(targets, condition).drop("_period", "_right_key", "_left_clock", "_right_clock")
 
 
 def asof_join(

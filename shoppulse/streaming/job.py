@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoppulse import storage
-from shoppulse.functions.time import micros
+from shoppulse.functions.time import instant, micros
 from shoppulse.operators.tumbling import CLOCK
 from shoppulse.sinks.tables import append_batch
 from shoppulse.sources.logs import LINES, Log, Table
@@ -149,9 +149,12 @@ class StreamJob:
         """
         self._awaits_end = True
         end = self.spark.readStream.text(storage.make_folder(self.spark, self._end_folder))
-        clocks = F.array(*(F.timestamp_micros(F.lit(time)) for time in times))
+        clocks = F.array(*map(instant, times))
         marker = end.select(F.explode(clocks).alias(CLOCK))
-        return events.unionByName(marker, allowMissingColumns=True)
+        # A constant column must be nullable with or without the marker, or the state's schema changes.
+        constants = [field.name for field in events.schema if not field.nullable]
+        nullable = {name: F.when(F.col("ts").isNotNull(), F.col(name)) for name in constants}
+        return events.withColumns(nullable).unionByName(marker, allowMissingColumns=True)
 
     def watermarked(self, events: DataFrame, announce_end: bool = False) -> DataFrame:
         """``events`` with a watermark on ``clock`` that passes every event at the end of the log.
@@ -168,14 +171,13 @@ class StreamJob:
         marked = self.with_end_marker(_with_clock(events), *times)
         return marked.withWatermark(CLOCK, f"{delay} microseconds")
 
-    def expiring(self, events: DataFrame, column: str = CLOCK) -> DataFrame:
+    def expiring(self, events: DataFrame, time: str = "ts") -> DataFrame:
         """For results that need no closing: a watermark that only frees state, if disorder is set."""
         if self.options.disorder is None:
             return events
         # Spark treats a row exactly on the watermark as late, and keeps watermarks in milliseconds.
         delay = micros(self.options.disorder) + 1000
-        timed = _with_clock(events) if column == CLOCK else events
-        return timed.withWatermark(column, f"{delay} microseconds")
+        return _with_clock(events, time).withWatermark(CLOCK, f"{delay} microseconds")
 
     def append(self, table: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add a query that appends ``stream`` to one of the job's tables, exactly once."""
@@ -265,9 +267,9 @@ class StreamJob:
             raise CannotResumeError(f"{self._output} was started with {stored}, not with {given}")
 
 
-def _with_clock(events: DataFrame) -> DataFrame:
-    """A watermark starts at 1970, so earlier events are clocked there instead of being late."""
-    return events.withColumn(CLOCK, F.greatest("ts", F.timestamp_micros(F.lit(0))))
+def _with_clock(events: DataFrame, time: str = "ts") -> DataFrame:
+    """A watermark starts at 1970, so earlier events are clocked just after it and are not late."""
+    return events.withColumn(CLOCK, F.greatest(time, instant(1)))
 
 
 @contextmanager
