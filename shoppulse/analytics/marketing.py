@@ -72,11 +72,13 @@ def install_funnel(marketing: DataFrame) -> DataFrame:
     step = F.array_position(F.lit(list(FUNNEL)), F.col("behavior")).alias("step")
     known = complete(marketing, "user_id", "ts").where(F.col("behavior").isin(*FUNNEL))
     timeline = Timeline.of(known.select(*keys, "ts", step).distinct(), keys, ["ts", "step"])
-    allowed = F.lit(True)
-    for number, reached in enumerate(FUNNEL.values(), start=1):
-        timeline = timeline.running_max(**{reached: allowed & (F.col("step") == number)})
-        allowed = F.col(reached)
-
-    users = timeline.rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in FUNNEL.values()))
+    *gates, final = FUNNEL.values()
+    reaches = F.col("step") == 1
+    for following, gate in enumerate(gates, start=2):
+        timeline = timeline.running_max(**{gate: reaches})
+        reaches = F.col(gate) & (F.col("step") == following)
+
+    events = timeline.rows.withColumn(final, reaches)
+    users = events.groupBy(*keys).agg(*(F.max(name).alias(name) for name in FUNNEL.values()))
     counts = (F.count_if(name).alias(name) for name in FUNNEL.values())
     return users.where("clicked").groupBy("channel").agg(*counts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # 2^14 registers: at most 16 KiB per sketch and a standard error of about 0.8%.
 SKETCH_BITS = 14
 
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 _MOST_SLOTS = 2**52
 
 
@@ -28,15 +28,22 @@ class Slots:
     def of(self, id_column: str) -> Column:
         """The polynomial hash of the id's decimal text, modulo the slot count.
 
-        The powers of the multiplier are reduced in advance, which leaves a flat sum that cannot
-        overflow and stays inside generated code.
+        A character's code is that of ``0`` plus its digit, so the hash is a sum over the digits plus
+        the hash of as many zeros. With the multiplier's powers reduced in advance, that is plain
+        integer arithmetic that cannot overflow.
         """
-        text = f"reverse(cast(`{id_column}` AS string))"
-        terms = " + ".join(
-            f"ascii(substr({text}, {place + 1}, 1)) * {pow(self.multiplier, place, self.count)}L"
-            for place in range(_LONGEST_ID)
+        user, length = f"`{id_column}`", f"length(cast(`{id_column}` AS string))"
+        weights = [pow(self.multiplier, place, self.count) for place in range(_MOST_DIGITS + 1)]
+        digits = " + ".join(
+            f"abs({user} DIV {10**place}L % 10) * {weights[place]}L" for place in range(_MOST_DIGITS)
         )
-        return F.expr(f"({terms}) % {self.count}L").alias("slot")
+
+        def zeros_led_by(first: str) -> str:
+            hashes = (ord(first) * top + ord("0") * sum(weights[:at]) for at, top in enumerate(weights))
+            return f"element_at(array({', '.join(f'{value}L' for value in hashes)}), {length})"
+
+        zeros = f"if({user} < 0, {zeros_led_by('-')}, {zeros_led_by('0')})"
+        return F.expr(f"({digits} + {zeros}) % {self.count}L").alias("slot")
 
 
 def slot_page(slot: Column) -> Column:

@@ -28,10 +28,14 @@ SELECT item_id, cnt, window_end, row_num
 FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
     FROM (
-        SELECT item_id, window.end AS window_end, count(*) AS cnt
-        FROM {view}
-        WHERE behavior = 'pv' AND item_id IS NOT NULL
-        GROUP BY item_id, window(ts, '{size}', '{slide}')
+        SELECT item_id, window.end AS window_end, sum(views) AS cnt
+        FROM (
+            SELECT item_id, window.start AS pane_start, count(*) AS views
+            FROM {view}
+            WHERE behavior = 'pv' AND item_id IS NOT NULL
+            GROUP BY item_id, window(ts, '{pane}')
+        )
+        GROUP BY item_id, window(pane_start, '{size}', '{slide}')
     )
 )
 WHERE row_num <= {n}
@@ -99,8 +103,9 @@ def hot_items_sql(
     Writes ``changelog`` and returns what remains once it is applied.
     """
     windows = Sliding(size, slide)
-    lengths = {"size": f"{micros(size)} microseconds", "slide": f"{micros(slide)} microseconds"}
-    sql = statement.format(view=view, n=n, **lengths)
+    lengths = {"size": size, "slide": slide, "pane": windows.pane}
+    intervals = {name: f"{micros(length)} microseconds" for name, length in lengths.items()}
+    sql = statement.format(view=view, n=n, **intervals)
     job = StreamJob(spark, output, options, size=size, slide=slide, statement=sql)
     events = job.read(BEHAVIOR, source).where("ts IS NOT NULL").drop("user_id", "category_id")
 

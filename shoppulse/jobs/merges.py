@@ -70,15 +70,20 @@ def merge_traffic(behavior: DataFrame, output: str, load: int) -> None:
 
     ``visits`` keeps each load's views per hour and user, so a user counts once across loads.
     """
-    hour = period_number("window_end", HOUR).alias("hour")
-    counts = tumbling_counts(page_views(behavior), HOUR, ["user_id"]).withColumn("hour", hour)
-    with storage.cached(counts) as fresh:
-        touched = partitions_of(fresh, "hour")
-        append_batch(fresh.hint("rebalance", "hour"), f"{output}/visits", load, ["hour"])
-    visits = read_output(behavior.sparkSession, f"{output}/visits", counts.schema)
-    hours = visits.where(F.col("hour").isin(touched)).groupBy("hour", "window_end")
+    counts = tumbling_counts(page_views(behavior), HOUR, ["user_id"]).withColumns(
+        {"day": day_of("window_end"), "hour": period_number("window_end", HOUR)}
+    )
+    append_batch(counts.sortWithinPartitions("day", "hour"), f"{output}/visits", load, ["day"])
+    schema = f"{counts.schema.toDDL()}, batch int"
+    visits = read_output(behavior.sparkSession, f"{output}/visits", schema)
+    touched = partitions_of(visits.where(F.col("batch") == load), "hour")
+    days = sorted({date(1970, 1, 1) + hour * HOUR for hour in touched})
+    hours = visits.where(F.col("day").isin(days) & F.col("hour").isin(touched)).groupBy(
+        "hour", "window_end"
+    )
     totals = hours.agg(F.sum("cnt").alias("pv"), F.count_distinct("user_id").alias("uv"))
-    replace_partitions(totals, f"{output}/traffic", ["hour"])
+    writers = behavior.sparkSession.sparkContext.defaultParallelism
+    replace_partitions(totals.repartition(writers, "hour"), f"{output}/traffic", ["hour"])
 
 
 def merge_blacklist(

@@ -10,18 +10,19 @@ Without a hot key the plan is one plain window.
 
 from __future__ import annotations
 
-import json
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # The number of ranges bounds the sample, the list of cuts and every broadcast in this module.
 MAX_RANGES = 20_000
-_RANGES_PER_PARTITION = 4
-_SAMPLES_PER_RANGE = 20
+_RANGES_PER_PARTITION = 16
+_SAMPLES_PER_RANGE = 10
 
+_HOT = "_hot"
 _RANGE = "_range"
 _PART = "_part"
 
@@ -45,14 +46,12 @@ class Timeline:
         """
         position = _position(rows, keys, order)
         cuts = _choose_cuts(rows.select(*position))
-        if cuts:
-            rows = rows.withColumn(_RANGE, _range_number(position, cuts))
-        return cls(rows, keys, order, is_split=bool(cuts))
+        return cls(_with_ranges(rows, position, cuts) if cuts else rows, keys, order, bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(_RANGE)
+        return self._rows.drop(_HOT, _RANGE)
 
     def reversed(self) -> Timeline:
         """The same rows read from last to first, so that the scans look ahead instead of back."""
@@ -140,12 +139,17 @@ class Timeline:
         return Window.partitionBy(*self._keys).orderBy(*self._sorted([_RANGE]))
 
     def _hot_rows(self) -> DataFrame:
-        return self._rows.where(F.col(_RANGE).isNotNull())
+        return self._rows.where(_HOT)
 
     def _with_carried(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        """Join one row per range. The key is a struct so that a null key matches itself."""
+        """Join one row per range, on a struct so that a null key matches itself.
+
+        The few rows are computed now and become a literal table. Left in the plan, each further
+        scan would compute them again, and a chain of scans would double in cost with every link.
+        """
+        summaries = rows.sparkSession.createDataFrame(carried.toArrow(), carried.schema)
         part = F.when(F.col(_RANGE).isNotNull(), F.struct(*self._keys, _RANGE))
-        per_range = carried.withColumn(_PART, part).drop(*self._keys, _RANGE)
+        per_range = summaries.withColumn(_PART, part).drop(*self._keys, _RANGE)
         return rows.withColumn(_PART, part).join(F.broadcast(per_range), _PART, "left").drop(_PART)
 
 
@@ -154,35 +158,45 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     types = dict(rows.dtypes)
     places = [F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order]
     numbers = [F.xxhash64(*keys) if keys else F.lit(0), *places]
-    return [number.cast("bigint").alias(f"p{at}") for at, number in enumerate(numbers)]
+    return [number.cast("bigint").alias(f"_p{at}") for at, number in enumerate(numbers)]
 
 
-def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Positions that divide the hot keys into ranges of about a quarter of a shuffle partition."""
+def _choose_cuts(positions: DataFrame) -> list[tuple[int, ...]]:
+    """Sorted positions that cut each key with over half a shuffle partition into small ranges."""
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(partitions * _RANGES_PER_PARTITION, MAX_RANGES) * _SAMPLES_PER_RANGE
     sample = positions.sample(min(1.0, sample_size / max(positions.count(), 1)), seed=0)
-    key, *order = positions.columns
-    in_key = Window.partitionBy(key)
-    is_cut = F.row_number().over(in_key.orderBy(*order)) % _SAMPLES_PER_RANGE == 0
-    is_hot = F.count("*").over(in_key) >= _SAMPLES_PER_RANGE * _RANGES_PER_PARTITION // 2
-    cuts = sample.withColumn("chosen", is_cut & is_hot).where("chosen").drop("chosen")
-    return sorted(cuts.collect())
+    cuts = []
+    for _, group in itertools.groupby(sorted(map(tuple, sample.collect())), lambda row: row[0]):
+        of_key = list(group)
+        if len(of_key) >= sample_size / (2 * partitions):
+            cuts += of_key[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    return cuts
 
 
-def _range_number(position: Sequence[Column], cuts: Sequence[Row]) -> Column:
-    """How many cuts lie at or before a hot row, by binary search; null for the other rows.
+def _with_ranges(
+    rows: DataFrame, position: Sequence[Column], cuts: Sequence[tuple[int, ...]]
+) -> DataFrame:
+    """Add the number of cuts at or before each hot row; null for the other rows.
 
-    The cuts are literals in the plan, so a task that runs again assigns the same ranges.
+    It is a binary search with one projection per level, which keeps it in generated code. The cuts
+    are literals, so a task that runs again assigns the same ranges.
     """
-    fields = ", ".join(f"{name}: bigint" for name in cuts[0].asDict())
-    as_json = json.dumps([cut.asDict() for cut in cuts])
-    table = F.from_json(F.lit(as_json), f"array<struct<{fields}>>")
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(table, passed + stride - 1) <= F.struct(*position)
-        return F.when(reached, passed + stride).otherwise(passed)
-
     is_hot = position[0].isin(sorted({cut[0] for cut in cuts}))
-    return F.when(is_hot, F.aggregate(F.lit(strides), F.lit(0), advance))
+    searched = rows.select("*", *position, is_hot.alias(_HOT), F.when(is_hot, 0).alias("_node"))
+    for level in reversed(range(len(cuts).bit_length())):
+        passed = _is_past(cuts[2**level - 1 :: 2 ** (level + 1)])
+        searched = searched.withColumn("_node", F.expr(f"2 * _node + if({passed}, 1, 0)"))
+    # The generator keeps the optimizer from substituting the levels into one another.
+    return searched.select(*rows.columns, _HOT, F.explode(F.array("_node")).alias(_RANGE))
+
+
+def _is_past(pivots: Sequence[tuple[int, ...]]) -> str:
+    """SQL for whether a row's position is at or after the pivot that ``_node`` points to."""
+    condition = "true"
+    for at, values in reversed(list(enumerate(zip(*pivots, strict=True)))):
+        pivot = f"get(from_json('{list(values)}', 'array<bigint>'), _node)"
+        if len(set(values)) == 1:
+            pivot = f"{values[0]}L"
+        condition = f"if(_p{at} = {pivot}, {condition}, _p{at} > {pivot})"
+    return f"_node < {len(pivots)} AND {condition}"

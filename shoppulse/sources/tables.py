@@ -49,11 +49,17 @@ def load(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def streamable(spark: SparkSession, path: str) -> str:
-    """File streams take a folder or a pattern, so a single file becomes a pattern for itself."""
-    if not storage.is_file(spark, path):
+    """A file or a flat folder as a pattern for itself; any other path as it is.
+
+    A file stream cannot take a single file, and ties its checkpoint to a folder that it is given by
+    name. It needs that name only to find partition columns or another stream's commit log.
+    """
+    needs_name = storage.matches(spark, f"{path}/{{*=*,_spark_metadata}}")
+    is_flat = not needs_name and storage.exists(spark, path) and storage.matches(spark, f"{path}/*")
+    if not is_flat and not storage.is_file(spark, path):
         return path
-    folder, slash, name = path.rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return folder + slash + "{" + name.replace(",", r"\,") + "}"
 
 
 def stream_table(

@@ -64,6 +64,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern finds anything."""
+    files, target = _locate(spark, pattern)
+    return bool(files.globStatus(target))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     files, target = _locate(spark, path)

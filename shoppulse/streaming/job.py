@@ -57,6 +57,9 @@ class StreamJob:
 
     Every table of the job is a folder under ``output``, and all that it needs to resume is under
     ``output/_checkpoint``. ``parameters`` are the values on which the stored state depends.
+
+    ``reads_all_at_once`` is set if the log was already finished when the job first started, and so
+    arrives in a single micro-batch.
     """
 
     def __init__(
@@ -70,7 +73,9 @@ class StreamJob:
         self._sources: list[str] = []
         self._queries: list[_Query] = []
         self._awaits_end = False
-        self._require_same_parameters({"input_format": options.input_format, **parameters})
+        self.reads_all_at_once = self._start_or_resume(
+            {"input_format": options.input_format, **parameters}
+        )
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
@@ -147,6 +152,8 @@ class StreamJob:
 
         Spark never learns that a file stream has ended, and would leave the last windows open.
         """
+        if self.reads_all_at_once and self.options.mode != "finished":
+            raise CannotResumeError(f"{self._output} was started on a finished log")
         self._awaits_end = True
         end = self.spark.readStream.text(storage.make_folder(self.spark, self._end_folder))
         clocks = F.array(*map(instant, times))
@@ -213,7 +220,7 @@ class StreamJob:
             return
         for query in self._queries:
             if query.awaits_end and self.options.mode == "finished" and self._bytes_at_end is None:
-                if self.options.files_per_batch:
+                if self._is_paced():
                     self._drain(query)
                 self._bytes_at_end = self._input_bytes()
                 storage.write_note(self.spark, self._end_note, self._bytes_at_end)
@@ -251,20 +258,28 @@ class StreamJob:
     def _reader_options(self, limited: bool = True) -> dict[str, str]:
         # By default a file stream skips files that are a week older than the newest it has seen.
         options = {"maxFileAge": "36500d"}
-        # Once the end marker exists, all remaining files must arrive in the same micro-batch as it.
-        if limited and self.options.files_per_batch and self._bytes_at_end is None:
+        if limited and self._is_paced():
             options["maxFilesPerTrigger"] = str(self.options.files_per_batch)
         return options
 
+    def _is_paced(self) -> bool:
+        """Once the end marker exists, all remaining files must arrive in one micro-batch with it."""
+        is_open = self._bytes_at_end is None and not self.reads_all_at_once
+        return is_open and bool(self.options.files_per_batch)
+
     def _input_bytes(self) -> int:
         return sum(storage.total_bytes(self.spark, source) for source in self._sources)
 
-    def _require_same_parameters(self, parameters: dict[str, object]) -> None:
-        path, given = f"{self._checkpoint}/parameters.json", {k: str(v) for k, v in parameters.items()}
-        storage.write_note(self.spark, path, given)
-        stored = storage.read_note(self.spark, path)
-        if stored != given:
-            raise CannotResumeError(f"{self._output} was started with {stored}, not with {given}")
+    def _start_or_resume(self, parameters: dict[str, object]) -> bool:
+        """Record how the job first started, or check this run against that record."""
+        path = f"{self._checkpoint}/first_start.json"
+        given = {name: str(value) for name, value in parameters.items()}
+        at_once = self.options.mode == "finished" and not self.options.files_per_batch
+        storage.write_note(self.spark, path, {"parameters": given, "at_once": at_once})
+        first = storage.read_note(self.spark, path)
+        if first["parameters"] != given:
+            raise CannotResumeError(f"{self._output} has {first['parameters']}, not {given}")
+        return first["at_once"]
 
 
 def _with_clock(events: DataFrame, time: str = "ts") -> DataFrame:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import TICK, instant, shift
+from shoppulse.functions.time import TICK, instant, shift, window_end
 from shoppulse.operators.tumbling import CLOCK, tumbling_counts
 from shoppulse.sinks.tables import append_batch
 from shoppulse.storage import cached
@@ -107,12 +107,20 @@ def rows_in_event_order(
     """Hand the rows of ``streams`` to ``handler`` in steps that end at multiples of ``every``.
 
     The state is keyed by the whole row, ``seq`` included, so no key is hot. With several streams
-    time advances with the slowest.
+    time advances with the slowest, and after a restart only once each has had a new row. A log that
+    arrives all at once is one step, and none of its rows has to wait in the state store.
     """
-    watermarked = (job.watermarked(stream, announce_end=True) for stream in streams)
-    events = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), watermarked)
-    released = tumbling_counts(events, every, events.drop(CLOCK).columns)
-    _each_event_step(job, released.drop("cnt"), handler)
+    if job.reads_all_at_once:
+        marked = job.with_end_marker(_stacked(streams), END_OF_TIME)
+        released = marked.drop(CLOCK).withColumn("window_end", window_end("ts", every))
+    else:
+        events = _stacked([job.watermarked(stream, announce_end=True) for stream in streams])
+        released = tumbling_counts(events, every, events.drop(CLOCK).columns).drop("cnt")
+    _each_event_step(job, released, handler)
+
+
+def _stacked(streams: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
 
 
 def panes_in_event_order(

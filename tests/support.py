@@ -52,7 +52,8 @@ def deliver(folder: Path, table: Table, rows: Iterable[Sequence[Any]]) -> str:
     folder.mkdir(exist_ok=True)
     files = len(list(folder.iterdir()))
     content = rows if table is MARKETING else numbered(rows, start=1000 * files + 1)
-    pq.write_table(arrow_table(table, content), folder / f"{files}.parquet")
+    pq.write_table(arrow_table(table, content), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{files}.parquet")
     return str(folder)
 
 
