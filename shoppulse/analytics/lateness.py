@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.selection import complete, page_requests
-from shoppulse.functions.time import HOUR, day_of, seconds_between, shift, window_end
+from shoppulse.functions.time import HOUR, SECOND, day_of, seconds_between, shift, window_end
 from shoppulse.operators.quantiles import percentiles
 from shoppulse.operators.timeline import Timeline
 
+CANDIDATE_DELAYS = tuple(seconds * SECOND for seconds in (0, 1, 3, 10, 60, 600, 3600))
+
 
 def _with_newest(events: DataFrame, logs: Sequence[str] = ()) -> DataFrame:
     return Timeline.of(events, logs, ["seq"]).running_max(newest=F.col("ts")).rows
@@ -37,19 +39,42 @@ def behind_watermark(events: DataFrame) -> DataFrame:
     return events.where("ts < watermark")
 
 
-def out_of_order_audit(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named log and hour: the rows, how many trail an earlier arrival, and by how much at most."""
+def _lags(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all named logs, each with its ``lag_s`` behind the newest time of its own log."""
     named = (
         complete(events, "ts").select(F.lit(name).alias("table_name"), "seq", "ts")
         for name, events in logs.items()
     )
     rows = _with_newest(reduce(DataFrame.unionByName, named), ["table_name"])
-    lag = seconds_between("ts", "newest")
-    return rows.groupBy("table_name", window_end("ts", HOUR)).agg(
+    return rows.withColumn("lag_s", seconds_between("ts", "newest"))
+
+
+def out_of_order_audit(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per log and hour: the rows, how many trail an earlier arrival, and by how much at most."""
+    hours = _lags(logs).groupBy("table_name", window_end("ts", HOUR))
+    return hours.agg(
         F.count("*").alias("row_count"),
-        F.count_if(lag > 0).alias("out_of_order"),
-        F.max(lag).alias("max_lag_s"),
+        F.count_if(F.col("lag_s") > 0).alias("out_of_order"),
+        F.max("lag_s").alias("max_lag_s"),
+    )
+
+
+def watermark_losses(
+    logs: Mapping[str, DataFrame], delays: Sequence[timedelta] = CANDIDATE_DELAYS
+) -> DataFrame:
+    """Per log and watermark delay, the rows that arrive behind the watermark.
+
+    That is the most that a live job loses with this delay as its tolerated disorder.
+    """
+    lag, seconds = F.col("lag_s"), (delay.total_seconds() for delay in delays)
+    losses = (
+        F.struct(F.lit(delay).alias("delay_s"), F.count_if(lag > delay).alias("late_rows"))
+        for delay in seconds
     )
+    per_log = _lags(logs).groupBy("table_name")
+    totals = per_log.agg(F.count("*").alias("row_count"), F.array(*losses).alias("losses"))
+    flat = totals.select("table_name", "row_count", F.inline("losses"))
+    return flat.withColumn("late_share", F.expr("late_rows / row_count"))
 
 
 def request_lateness_quantiles(

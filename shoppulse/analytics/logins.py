@@ -102,8 +102,8 @@ def takeovers(
 def as_tallies(logins: DataFrame) -> DataFrame:
     """Attempts in a form in which one row may stand for many.
 
-    A tally is a number of ``attempts`` that end at ``ts``, the first of which is ``began``. A stream
-    hands an unfinished run to its next micro-batch as a few tallies, however long the run is.
+    A tally is a number of ``attempts`` that end at ``ts``, the first of which is ``began``. A
+    stream hands an unfinished run to its next micro-batch as a few tallies, however long it is.
     """
     return logins.withColumns({"attempts": F.lit(1).cast("bigint"), "began": F.struct("ts", "seq")})
 

@@ -149,7 +149,7 @@ def settlements(
 ) -> DataFrame:
     """Every creation with its first payment in time and that payment's first receipt in ``bounds``.
 
-    ``status`` is ``timeout`` without a payment, ``unconfirmed`` without a receipt, else ``settled``.
+    ``status`` is ``timeout`` with no payment, ``unconfirmed`` with no receipt, else ``settled``.
     """
     lower, upper = bounds
     pays = _steps(orders, "pay", "tx_id")

@@ -126,7 +126,7 @@ def reconcile(orders: DataFrame, receipts: DataFrame, wait: timedelta = MATCH_WA
 
 
 def _with_nearest(entries: DataFrame) -> DataFrame:
-    """Add ``nearest_ts``: the transaction's closest time on the other side, the earlier on a tie."""
+    """Add ``nearest_ts``: the other side's closest time in the transaction, earlier on a tie."""
     is_payment = F.col("side") == PAYMENT
     paid, confirmed = F.when(is_payment, F.col("ts")), F.when(~is_payment, F.col("ts"))
     timeline = _by_transaction(entries).last_known(paid_before=paid, confirmed_before=confirmed)

@@ -10,7 +10,7 @@ import pkgutil
 import re
 import types
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +118,7 @@ def duration(text: str) -> timedelta:
 
 def _moment(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def _log(name: str) -> Log:
@@ -149,6 +149,13 @@ def _add_option(
     parser.add_argument(flag, default=default, help=hint, **_value_settings(annotation))
 
 
+def _add_stream_options(parser: argparse.ArgumentParser, defaults: StreamOptions) -> None:
+    hints = get_type_hints(StreamOptions)
+    for option in dataclasses.fields(StreamOptions):
+        default = getattr(defaults, option.name)
+        _add_option(parser, option.name, hints[option.name], default, option.metadata["help"])
+
+
 def _job_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
@@ -164,10 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in _job_parameters(job):
             if parameter.annotation is StreamOptions:
-                hints = get_type_hints(StreamOptions)
-                for option in dataclasses.fields(StreamOptions):
-                    default, meaning = getattr(parameter.default, option.name), option.metadata["help"]
-                    _add_option(command, option.name, hints[option.name], default, meaning)
+                _add_stream_options(command, parameter.default)
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
             else:
@@ -179,13 +183,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the command line names."""
     given = vars(build_parser().parse_args(argv))
-    options = {field.name: given.get(field.name) for field in dataclasses.fields(StreamOptions)}
-    arguments = {
-        parameter.name: (
-            StreamOptions(**options) if parameter.annotation is StreamOptions else given[parameter.name]
-        )
-        for parameter in _job_parameters(given["job"])
-    }
-    result = given["job"](spark or build_session(given["job"].__name__), **arguments)
-    if given["show"]:
-        result.show(given["show"], truncate=False)
+    job, rows_to_show = given.pop("job"), given.pop("show")
+    if "options" in inspect.signature(job).parameters:
+        names = [option.name for option in dataclasses.fields(StreamOptions)]
+        given["options"] = StreamOptions(**{name: given.pop(name) for name in names})
+    result = job(spark or build_session(job.__name__), **given)
+    if rows_to_show:
+        result.show(rows_to_show, truncate=False)

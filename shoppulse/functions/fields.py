@@ -28,7 +28,7 @@ def int32(text: Column) -> Column:
 
 
 def epoch_seconds(text: Column) -> Column:
-    """Whole seconds from 1970 to the end of 9999, which rules out milliseconds logged by mistake."""
+    """Whole seconds from 1970 to the end of 9999, which rules out stray milliseconds."""
     seconds = int64(text)
     return F.timestamp_seconds(F.when(seconds.between(0, LAST_SECOND_OF_9999), seconds))
 

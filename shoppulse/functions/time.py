@@ -1,4 +1,4 @@
-"""Event-time arithmetic on epoch microseconds, so the session's time zone never changes a result."""
+"""Event-time arithmetic on epoch microseconds, so the session's time zone changes no result."""
 
 from __future__ import annotations
 

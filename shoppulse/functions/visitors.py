@@ -28,22 +28,23 @@ class Slots:
     def of(self, id_column: str) -> Column:
         """The polynomial hash of the id's decimal text, modulo the slot count.
 
-        A character's code is that of ``0`` plus its digit, so the hash is a sum over the digits plus
+        A digit's code is that of ``0`` plus its value, so the hash is a sum over the digits plus
         the hash of as many zeros. With the multiplier's powers reduced in advance, that is plain
         integer arithmetic that cannot overflow.
         """
-        user, length = f"`{id_column}`", f"length(cast(`{id_column}` AS string))"
-        weights = [pow(self.multiplier, place, self.count) for place in range(_MOST_DIGITS + 1)]
-        digits = " + ".join(
-            f"abs({user} DIV {10**place}L % 10) * {weights[place]}L" for place in range(_MOST_DIGITS)
-        )
+        user = f"`{id_column}`"
+        powers = [pow(self.multiplier, place, self.count) for place in range(_MOST_DIGITS + 1)]
+        digits = [f"abs({user} DIV {10**at}L % 10) * {powers[at]}L" for at in range(_MOST_DIGITS)]
 
         def zeros_led_by(first: str) -> str:
-            hashes = (ord(first) * top + ord("0") * sum(weights[:at]) for at, top in enumerate(weights))
-            return f"element_at(array({', '.join(f'{value}L' for value in hashes)}), {length})"
+            by_length = ", ".join(
+                f"{ord(first) * top + ord('0') * sum(powers[:at])}L"
+                for at, top in enumerate(powers)
+            )
+            return f"element_at(array({by_length}), length(cast({user} AS string)))"
 
         zeros = f"if({user} < 0, {zeros_led_by('-')}, {zeros_led_by('0')})"
-        return F.expr(f"({digits} + {zeros}) % {self.count}L").alias("slot")
+        return F.expr(f"({' + '.join([*digits, zeros])}) % {self.count}L").alias("slot")
 
 
 def slot_page(slot: Column) -> Column:

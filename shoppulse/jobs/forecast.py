@@ -40,7 +40,9 @@ def save_line(spark: SparkSession, model: str, line: Line) -> None:
 def load_line(spark: SparkSession, model: str) -> Line | None:
     """The current model in the folder, if it has one."""
     versions = _versions(spark, model)
-    return Line(**storage.read_note(spark, f"{model}/{max(versions):012d}.json")) if versions else None
+    if not versions:
+        return None
+    return Line(**storage.read_note(spark, f"{model}/{max(versions):012d}.json"))
 
 
 def linear_forecast(
@@ -84,4 +86,5 @@ def linear_fit_stream(
     job.each_batch("fit", fit_line(job.read(POINTS, source)), store, "complete")
     job.run()
     line = load_line(spark, job.path("model")) or Line()
-    return small_table(spark, [line], "point_count bigint, slope double, intercept double, r2 double")
+    schema = "point_count bigint, slope double, intercept double, r2 double"
+    return small_table(spark, [line], schema)

@@ -47,7 +47,12 @@ def land_log_lines(
 
 
 def ingest_log(
-    spark: SparkSession, log: Log, source: str, output: str, *, options: StreamOptions = QUARANTINING
+    spark: SparkSession,
+    log: Log,
+    source: str,
+    output: str,
+    *,
+    options: StreamOptions = QUARANTINING,
 ) -> DataFrame:
     """Load one log from raw lines or text files into the typed table ``accepted``.
 

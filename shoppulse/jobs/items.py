@@ -156,7 +156,8 @@ def hot_items_table(
 
     def rank(counts: DataFrame, batch_id: int) -> None:
         with handovers.of_batch(batch_id) as handover:
-            published = handover.carried("published") or nothing
+            carried = handover.carried("published")
+            published = nothing if carried is None else carried
             candidates = counts.unionByName(published.drop("row_num"))
             with storage.cached(spark.sql(_RANK_COUNTS, counts=candidates, n=n)) as ranked:
                 append_batch(changes_between(published, ranked), job.path("changelog"), batch_id)

@@ -99,7 +99,7 @@ def login_fail_bursts(
 
     def expire(step: EventStep) -> None:
         tallies = step.resume("running", logins.as_tallies(step.rows))
-        timers = step.cache(logins.failure_timers(tallies, span).where("NOT cancelled"))
+        timers = step.cache_to_carry(logins.failure_timers(tallies, span).where("NOT cancelled"))
         is_running = shift("began.ts", span) >= step.end
         step.publish("bursts", logins.as_alerts(timers.where(~is_running), min_failures))
         running = timers.where(is_running)
@@ -128,10 +128,11 @@ def login_alerts(
 
     def fold(step: EventStep) -> None:
         tallies = step.resume("ongoing", logins.as_tallies(step.rows))
-        chained = step.cache(logins.chain_failures(tallies, gap))
+        chained = step.cache_to_carry(logins.chain_failures(tallies, gap))
         chains = logins.summarize_chains(chained)
         is_ongoing = ~F.col("interrupted") & (shift("last_fail_ts", gap) >= step.end)
-        step.publish("alerts", logins.as_alerts(chains.where(~is_ongoing), min_failures, "ip_count"))
+        ended = chains.where(~is_ongoing)
+        step.publish("alerts", logins.as_alerts(ended, min_failures, "ip_count"))
         addresses = chained.groupBy(*chain, "ip").agg(
             F.min("seq").alias("seq"), F.sum("attempts").alias("attempts")
         )
@@ -176,7 +177,7 @@ def late_logins(
     delay: timedelta = EXPECTED_DISORDER,
     options: StreamOptions = FINISHED_LOG,
 ) -> DataFrame:
-    """Write to ``late_logins`` the attempts that trail an earlier arrival by more than ``delay``."""
+    """Write to ``late_logins`` the attempts that trail an earlier arrival by over ``delay``."""
     job = StreamJob(spark, output, options, delay=delay)
 
     def divert(step: ArrivalStep) -> None:

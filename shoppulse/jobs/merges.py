@@ -34,8 +34,8 @@ _BLACKLIST = (
 def hourly_traffic(spark: SparkSession, source: str, output: str, *, loads: int = 3) -> DataFrame:
     """Merge the rows that are new in the behaviour log into the hourly table ``traffic``.
 
-    The new rows are taken in ``loads`` ranges of ``seq``. A load rewrites only the hours that it has
-    views for, however old they are. A load that was interrupted is finished first.
+    The new rows are taken in ``loads`` ranges of ``seq``. A load rewrites only the hours that it
+    has views for, however old they are. A load that was interrupted is finished first.
     """
     behavior, ledger = read_table(spark, source, BEHAVIOR.schema), f"{output}/_loads"
 
@@ -59,7 +59,7 @@ def hourly_traffic(spark: SparkSession, source: str, output: str, *, loads: int
 
 
 def _even_seq_bounds(rows: DataFrame, ranges: int) -> list[int]:
-    """The included upper ends of up to ``ranges`` ranges of ``seq`` with about as many rows each."""
+    """The included upper ends of up to ``ranges`` ranges of ``seq`` of about equal size."""
     shares = [part / ranges for part in range(1, ranges + 1)]
     cuts, last = rows.agg(F.percentile_approx("seq", shares), F.max("seq")).first()
     return [] if last is None else sorted({*(min(cut, last) for cut in cuts[:-1]), last})

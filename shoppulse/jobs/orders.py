@@ -26,6 +26,13 @@ _SETTLEMENTS = (
 )
 
 
+def _as_creations(undecided: DataFrame) -> DataFrame:
+    """Results that may still change, as the events from which the next step starts."""
+    return undecided.selectExpr(
+        "create_seq AS seq", "order_id", "'create' AS event_type", "create_ts AS ts"
+    )
+
+
 def order_timeout(
     spark: SparkSession,
     source: str,
@@ -42,9 +49,10 @@ def order_timeout(
     job = StreamJob(spark, output, options, limit=limit)
 
     def decide(step: EventStep) -> None:
-        outcomes = order_outcomes(step.with_history(limit), limit)
-        decided = step.decides(F.coalesce("pay_ts", shift("deadline", -TICK)))
-        step.publish("outcomes", outcomes.where(decided), ["result_state"])
+        outcomes = step.cache_to_carry(order_outcomes(step.resume("open", step.rows), limit))
+        is_open = F.col("pay_ts").isNull() & (F.col("deadline") > step.end)
+        step.publish("outcomes", outcomes.where(~is_open), ["result_state"])
+        step.carry("open", _as_creations(outcomes.where(is_open)))
 
     events = order_steps(job.read(ORDERS, source), "create", "pay").drop("tx_id")
     rows_in_event_order(job, [events], SECOND, decide)
@@ -71,10 +79,14 @@ def order_settlement(
     receipt_wait = max(upper, timedelta(0))
 
     def settle(step: EventStep) -> None:
-        events = step.with_history(limit + receipt_wait + abs(lower))
-        results = settlements(events, events.where("event_type IS NULL"), limit, (lower, upper))
+        is_creation = F.col("event_type").eqNullSafe("create")
+        recent = step.with_history(receipt_wait + abs(lower), step.rows.where(~is_creation))
+        events = step.resume("open", step.rows.where(is_creation)).unionByName(recent)
+        confirmations = recent.where("event_type IS NULL")
+        results = step.cache_to_carry(settlements(events, confirmations, limit, (lower, upper)))
         last_relevant = F.coalesce(shift("pay_ts", receipt_wait), shift("create_ts", limit - TICK))
-        step.publish("settlements", results.where(step.decides(last_relevant)), ["status"])
+        step.publish("settlements", results.where(last_relevant < step.end), ["status"])
+        step.carry("open", _as_creations(results.where(last_relevant >= step.end)))
 
     streams = [
         order_steps(job.read(ORDERS, orders), "create", "pay"),

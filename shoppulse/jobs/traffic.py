@@ -189,13 +189,11 @@ def category_visitors(
 ) -> DataFrame:
     """Store a visitor sketch per category and hour, and estimate daily and all-time visitors.
 
-    The UTC days that ``source`` covers are replaced in ``sketches``. The estimates come from all
-    stored sketches, so a daily run needs to read only its own day of the log.
+    Each run adds to ``sketches`` and estimates from all that is stored, so ``source`` need only
+    hold the new part of the log. Slices may overlap or repeat: sketches count a user once.
     """
     views = page_views(read_table(spark, source, BEHAVIOR.schema), "user_id", "category_id")
-    hourly = traffic.visitor_sketches(
-        views.withColumn("utc_day", day_of("ts")), HOUR, ["category_id", "utc_day"]
-    )
-    replace_partitions(hourly, f"{output}/sketches", ["utc_day"])
+    hourly = traffic.visitor_sketches(views, HOUR, ["category_id"])
+    hourly.write.mode("append").parquet(f"{output}/sketches")
     stored = read_output(spark, f"{output}/sketches", hourly.schema)
     return traffic.roll_up_category_sketches(stored, zone)

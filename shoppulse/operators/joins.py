@@ -20,7 +20,7 @@ def interval_join(
     times: tuple[str, str],
     bounds: tuple[timedelta, timedelta],
 ) -> DataFrame:
-    """Every pair with the same key whose right time minus left time is within ``bounds``, inclusive.
+    """Every pair with one key whose right time minus left time is within ``bounds``, inclusive.
 
     A period of time is part of the join key. That spreads a hot key over the tasks and lets a row
     meet only its neighbours. Streams work too: if they have a watermarked ``clock``, a bound on
@@ -42,7 +42,8 @@ def interval_join(
         farthest = F.lit(max(abs(lower), abs(upper)))
         left_clock = F.col("_left_clock")
         condition &= F.col("_right_clock").between(left_clock - farthest, left_clock + farthest)
-    return probes.join(targets, condition).drop("_period", "_right_key", "_left_clock", "_right_clock")
+    pairs = probes.join(targets, condition)
+    return pairs.drop("_period", "_right_key", "_left_clock", "_right_clock")
 
 
 def asof_join(
@@ -55,8 +56,8 @@ def asof_join(
     """Each left row with its nearest right rows of the same key, at any distance in time.
 
     Both sides need ``ts`` and a unique ``seq``. The struct column ``following`` holds the first
-    right row at or after the left row's time, and ``preceding``, if asked for, the last one strictly
-    before it. The sides are merged into one sorted sequence, so no pairs are ever formed.
+    right row at or after the left row's time, and ``preceding``, if asked for, the last one
+    strictly before it. The sides are merged into one sorted sequence, so no pairs are ever formed.
     """
     payload = F.struct(*(name for name in right.columns if name not in keys))
     merged = left.withColumn("_side", F.lit(0)).unionByName(

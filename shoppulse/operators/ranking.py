@@ -24,7 +24,7 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], n: in
 
 def render_reports(rankings: DataFrame, key: str, label: str) -> DataFrame:
     """One block of text per window: its end in UTC, then a line for each of its few ranks."""
-    line = F.format_string(f"No. %d: {label} = %s, views = %d", "rank", key, "cnt")
+    line = F.concat(F.lit("No. "), "rank", F.lit(f": {label} = "), key, F.lit(", views = "), "cnt")
     lines = F.sort_array(F.collect_list(F.struct("rank", line.alias("line"))))["line"]
     heading = F.concat(F.lit("Window end: "), utc_text("window_end"))
     return rankings.groupBy("window_end").agg(F.concat_ws("\n", heading, lines).alias("report"))

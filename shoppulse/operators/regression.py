@@ -52,8 +52,7 @@ def least_squares(rows: DataFrame, features: Sequence[str], label: str) -> Linea
     names = [*features, label]
     means = ", ".join(f"avg(`{name}`)" for name in names)
     products = ", ".join(f"covar_pop(`{one}`, `{other}`)" for one in features for other in names)
-    moments = rows.selectExpr("count(*) AS n", f"array({means}) AS mean", f"array({products}) AS cov")
-    n, mean, cov = moments.first()
+    n, mean, cov = rows.selectExpr("count(*)", f"array({means})", f"array({products})").first()
     if n <= len(features):
         return None
 

@@ -24,9 +24,13 @@ from pyspark.sql import functions as F
 from shoppulse.functions.time import TICK, floor_div, micros, period_number, period_start, shift
 from shoppulse.operators.ranking import top_n
 
-# The running sum restarts every so many windows, so neither traffic nor a long log enlarges a group.
+# The running sum restarts every so many windows, which bounds its groups however long the log is.
 _BLOCK = 2048
 
+# Runs that can be this many windows long are thinned in stretches before they are ranked.
+_LONG_RUN = 48
+_STRETCH = 16
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -166,9 +170,20 @@ def top_per_window(
 
     Of runs that cover exactly the same windows only the best ``n`` can ever rank. Dropping the
     others first leaves a number of runs that depends on the windows alone, not on the traffic.
+
+    Long runs are thinned once more, in short stretches of windows: a run is out for a stretch if
+    ``n`` better ones cover all of it.
     """
     contenders = top_n(runs, [*groups, "first", "last"], order, n).drop("rank")
-    return top_n(per_window(contenders, windows), [*groups, "window_end"], order, n)
+    if windows.size < _LONG_RUN * windows.slide:
+        return top_n(per_window(contenders, windows), [*groups, "window_end"], order, n)
+
+    better = Window.partitionBy(*groups, "block").orderBy(*order)
+    covers_stretch = F.col("last") - F.col("first") == _STRETCH - 1
+    beaten_by = F.count_if(covers_stretch).over(better.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = _cut(contenders, _STRETCH).withColumn("is_in", beaten_by < n).where("is_in")
+    ranked = top_n(per_window(pieces, windows), [*groups, "block", "window_end"], order, n)
+    return ranked.drop("block", "is_in")
 
 
 def most_counted(

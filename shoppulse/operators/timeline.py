@@ -121,7 +121,10 @@ class Timeline:
 
         before = {name: f"_before_{name}" for name in values}
         earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
-        summaries = [scan(of_range(values[name])).over(earlier).alias(before[name]) for name in values]
+        summaries = (
+            scan(of_range(value)).over(earlier).alias(before[name])
+            for name, value in values.items()
+        )
         carried = self._hot_rows().groupBy(*self._keys, _RANGE).agg(*summaries)
         rows = self._with_carried(rows, carried).withColumns(
             {name: combine(F.col(name), F.col(before[name])) for name in values}

@@ -36,7 +36,7 @@ def tumbling_counts(events: DataFrame, size: timedelta, keys: Sequence[str] = ()
 def salted_counts(events: DataFrame, size: timedelta, salts: int) -> DataFrame:
     """Events per window, counted under ``salts`` keys and then summed.
 
-    The salt is a hash of ``seq`` rather than a random number, so a repeated task agrees with itself.
+    The salt is a hash of ``seq``, not a random number, so a repeated task agrees with itself.
     """
     salt = F.pmod(F.xxhash64("seq"), F.lit(salts)).alias("salt")
     partial = tumbling(events, size, [salt]).count()

@@ -26,7 +26,8 @@ def _integer(place: int, sql_type: str = "BIGINT") -> str:
 
 
 def _seconds(place: int) -> str:
-    return f"if({_integer(place)} BETWEEN 0 AND 253402300799, to_timestamp({_integer(place)}), NULL)"
+    seconds = _integer(place)
+    return f"if({seconds} BETWEEN 0 AND 253402300799, to_timestamp({seconds}), NULL)"
 
 
 def _typed(log_name: str, columns: str, separator: str = ",") -> str:
@@ -60,7 +61,8 @@ WITH layouts(log_name, mark, expected) AS (
 SELECT log_name, file_name, count(*) AS line_count, count(*) FILTER (fields IS NULL) AS blank_lines,
        count(*) FILTER (fields < expected) AS short_lines,
        count(*) FILTER (fields = expected) AS exact_lines,
-       count(*) FILTER (fields > expected) AS long_lines, coalesce(max(length(line)), 0) AS max_chars
+       count(*) FILTER (fields > expected) AS long_lines,
+       coalesce(max(length(line)), 0) AS max_chars
 FROM (SELECT *, len(string_split(nullif(line, ''), mark)) AS fields
       FROM log_lines JOIN layouts USING (log_name))
 GROUP BY ALL

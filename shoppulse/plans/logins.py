@@ -84,7 +84,8 @@ if_opened AS (
     SELECT o.* FROM if_opened o ANTI JOIN attempts p
       ON p.user_id = o.user_id AND p.place = o.place - 1 AND p.failed
     UNION
-    SELECT o.* FROM bursts b JOIN if_opened o ON o.user_id = b.user_id AND o.place = b.last_place + 1
+    SELECT o.* FROM bursts b JOIN if_opened o
+      ON o.user_id = b.user_id AND o.place = b.last_place + 1
 )
 SELECT user_id, seq AS first_seq, ts AS first_fail_ts, last_ts AS last_fail_ts, fail_count
 FROM bursts WHERE survives AND fail_count >= 2
@@ -98,7 +99,8 @@ def login_fail_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 LOGIN_ATTACKS_SQL = f"""
 WITH marked AS (
-    SELECT *, (lag(failed) OVER w AND ts <= lag(ts) OVER w + INTERVAL 2 SECOND) IS NOT TRUE AS starts
+    SELECT *,
+           (lag(failed) OVER w AND ts <= lag(ts) OVER w + INTERVAL 2 SECOND) IS NOT TRUE AS starts
     FROM ({_ATTEMPTS}) WINDOW w AS (PARTITION BY user_id ORDER BY place)
 ), numbered AS (
     SELECT *, count_if(starts) OVER (PARTITION BY user_id ORDER BY place) AS attack
@@ -130,7 +132,8 @@ def login_fails_by_address_stream(spark: SparkSession, folder: str) -> DataFrame
 LOGIN_TAKEOVERS_SQL = f"""
 SELECT seq, user_id, ip, ts, lag(ts) OVER w AS last_fail_ts,
        place - 1 - coalesce(
-           max(place) FILTER (NOT failed) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0
+           max(place) FILTER (NOT failed) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           0
        ) AS fail_count
 FROM ({_ATTEMPTS}) WINDOW w AS (PARTITION BY user_id ORDER BY place)
 QUALIFY login_state = 'success' AND fail_count >= 3

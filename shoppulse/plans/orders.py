@@ -16,7 +16,8 @@ _CREATES = f"{_STEPS} AND event_type = 'create'"
 _PAYS = f"{_STEPS} AND event_type = 'pay'"
 _WITH_NEXT_PAY = f"""
 SELECT seq AS create_seq, order_id, ts AS create_ts, ts + INTERVAL 15 MINUTE AS deadline,
-       (SELECT min(p.ts) FROM ({_PAYS}) p WHERE p.order_id = c.order_id AND p.ts >= c.ts) AS next_pay
+       (SELECT min(p.ts) FROM ({_PAYS}) p
+        WHERE p.order_id = c.order_id AND p.ts >= c.ts) AS next_pay
 FROM ({_CREATES}) c
 """
 _FIRST_CREATES = f"SELECT DISTINCT ON (order_id) * FROM ({_WITH_NEXT_PAY}) ORDER BY create_ts"

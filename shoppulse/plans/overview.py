@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.analytics import lateness, overview
@@ -10,17 +12,27 @@ from shoppulse.plans.fragments import VIEWS, hour_end
 from shoppulse.plans.logins import LOGIN_FAIL_PAIRS_SQL
 from shoppulse.plans.marketing import PROMOTIONS_SQL
 from shoppulse.plans.orders import ORDER_OUTCOMES_SQL
-from shoppulse.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
+from shoppulse.sources.logs import (
+    ACCESS,
+    AD_CLICKS,
+    BEHAVIOR,
+    LOGINS,
+    MARKETING,
+    ORDERS,
+    RECEIPTS,
+    Log,
+)
 from shoppulse.sources.tables import load
 
 _ASSUMED_ASCENDING = (BEHAVIOR, AD_CLICKS, ORDERS, RECEIPTS)
+_ARRIVING = (*_ASSUMED_ASCENDING, ACCESS, LOGINS)
 
 OPERATIONS_BOARD_SQL = f"""
 WITH happenings AS (
     SELECT ts, 'pv' AS kind, user_id FROM ({VIEWS})
     UNION ALL SELECT ts, 'marketing', NULL FROM ({PROMOTIONS_SQL})
     UNION ALL SELECT ts, 'click', NULL FROM ({CAPPED_CLICKS_SQL})
-    UNION ALL SELECT ts, 'fail', NULL FROM login_events WHERE login_state = 'fail' AND ts IS NOT NULL
+    UNION ALL SELECT ts, 'fail', NULL FROM login_events WHERE login_state = 'fail'
     UNION ALL SELECT create_ts, result_state, NULL FROM ({ORDER_OUTCOMES_SQL})
 )
 SELECT {hour_end()} AS window_end, count(*) FILTER (kind = 'pv') AS pv,
@@ -29,7 +41,7 @@ SELECT {hour_end()} AS window_end, count(*) FILTER (kind = 'pv') AS pv,
        count(*) FILTER (kind = 'fail') AS login_fails,
        count(*) FILTER (kind IN ('paid', 'timeout')) AS creates,
        count(*) FILTER (kind = 'timeout') AS timeouts
-FROM happenings GROUP BY ALL
+FROM happenings WHERE ts IS NOT NULL GROUP BY ALL
 """
 
 
@@ -55,16 +67,19 @@ def user_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
     return overview.user_risk_profile(*(load(spark, folder, table) for table in tables))
 
 
-_ARRIVALS = " UNION ALL ".join(
-    f"SELECT '{log.table}' AS table_name, seq, ts FROM {log.table}" for log in _ASSUMED_ASCENDING
-)
+def _lags(logs: Sequence[Log]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{log.table}' AS table_name, ts,
+                   (epoch_us(max(ts) OVER (ORDER BY seq)) - epoch_us(ts)) / 1e6 AS lag_s
+            FROM {log.table} WHERE ts IS NOT NULL"""
+        for log in logs
+    )
+
+
 OUT_OF_ORDER_AUDIT_SQL = f"""
 SELECT table_name, {hour_end()} AS window_end, count(*) AS row_count,
-       count(*) FILTER (newest > ts) AS out_of_order,
-       max(epoch_us(newest) - epoch_us(ts)) / 1e6 AS max_lag_s
-FROM (SELECT *, max(ts) OVER (PARTITION BY table_name ORDER BY seq) AS newest
-      FROM ({_ARRIVALS}) WHERE ts IS NOT NULL)
-GROUP BY ALL
+       count(*) FILTER (lag_s > 0) AS out_of_order, max(lag_s) AS max_lag_s
+FROM ({_lags(_ASSUMED_ASCENDING)}) GROUP BY ALL
 """
 
 
@@ -72,3 +87,16 @@ def out_of_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour, how far the logs that should ascend in time fail to."""
     logs = {log.table: load(spark, folder, log) for log in _ASSUMED_ASCENDING}
     return lateness.out_of_order_audit(logs)
+
+
+WATERMARK_LOSSES_SQL = f"""
+SELECT table_name, count(*) AS row_count, delay_s, count(*) FILTER (lag_s > delay_s) AS late_rows,
+       late_rows / row_count AS late_share
+FROM (SELECT *, unnest([0, 1, 3, 10, 60, 600, 3600])::DOUBLE AS delay_s FROM ({_lags(_ARRIVING)}))
+GROUP BY table_name, delay_s
+"""
+
+
+def watermark_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each log a watermark would leave behind, for delays up to an hour."""
+    return lateness.watermark_losses({log.table: load(spark, folder, log) for log in _ARRIVING})

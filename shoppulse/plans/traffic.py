@@ -141,7 +141,8 @@ def category_behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
 NEW_AND_RETURNING_VISITORS_SQL = f"""
 WITH visits AS (SELECT DISTINCT user_id, {shop_day()} AS day FROM ({USER_VIEWS}))
 SELECT day, count(*) AS uv, count(*) FILTER (NOT seen) AS new_visitors,
-       count(*) FILTER (seen) AS returning_visitors, count(*) FILTER (just_seen) AS from_previous_day
+       count(*) FILTER (seen) AS returning_visitors,
+       count(*) FILTER (just_seen) AS from_previous_day
 FROM (
     SELECT day,
            EXISTS (FROM visits e WHERE e.user_id = v.user_id AND e.day < v.day) AS seen,

@@ -11,7 +11,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Window spans compress very well and expand after the shuffle; few bytes can be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A micro-batch uses more generated classes than the default 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -38,7 +38,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Log(Table):
-    """A table that also has a text form: unquoted fields by position, ``None`` for an unused one."""
+    """A table that also has a text form: unquoted fields by position, ``None`` where unused."""
 
     name: str
     fields: tuple[Field | None, ...]

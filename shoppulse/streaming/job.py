@@ -73,9 +73,14 @@ class StreamJob:
         self._sources: list[str] = []
         self._queries: list[_Query] = []
         self._awaits_end = False
-        self.reads_all_at_once = self._start_or_resume(
-            {"input_format": options.input_format, **parameters}
-        )
+        self._start_note = f"{self._checkpoint}/first_start.json"
+        parameters["input_format"] = options.input_format
+        self._parameters = {name: str(value) for name, value in parameters.items()}
+        self.reads_all_at_once = options.mode == "finished" and not options.files_per_batch
+        if first := storage.read_note(spark, self._start_note):
+            if first["parameters"] != self._parameters:
+                raise CannotResumeError(f"{output} was started with {first['parameters']}")
+            self.reads_all_at_once = first["at_once"]
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
@@ -118,7 +123,7 @@ class StreamJob:
         self.each_batch(query, stream_text(self.spark, source, self._reader_options()), number)
 
     def parse(self, log: Log, source: str, handler: BatchHandler) -> None:
-        """Call ``handler`` with the good lines of each micro-batch of text or of a raw-lines table."""
+        """Call ``handler`` with the good lines of each micro-batch of text or raw lines."""
 
         def check(lines: DataFrame, batch_id: int) -> None:
             parsed = parse_lines(lines, log)
@@ -158,7 +163,7 @@ class StreamJob:
         end = self.spark.readStream.text(storage.make_folder(self.spark, self._end_folder))
         clocks = F.array(*map(instant, times))
         marker = end.select(F.explode(clocks).alias(CLOCK))
-        # A constant column must be nullable with or without the marker, or the state's schema changes.
+        # A constant must be nullable with or without the marker, or the state's schema changes.
         constants = [field.name for field in events.schema if not field.nullable]
         nullable = {name: F.when(F.col("ts").isNotNull(), F.col(name)) for name in constants}
         return events.withColumns(nullable).unionByName(marker, allowMissingColumns=True)
@@ -179,7 +184,7 @@ class StreamJob:
         return marked.withWatermark(CLOCK, f"{delay} microseconds")
 
     def expiring(self, events: DataFrame, time: str = "ts") -> DataFrame:
-        """For results that need no closing: a watermark that only frees state, if disorder is set."""
+        """For results that need no closing: a watermark that frees state, if disorder is set."""
         if self.options.disorder is None:
             return events
         # Spark treats a row exactly on the watermark as late, and keeps watermarks in milliseconds.
@@ -194,7 +199,7 @@ class StreamJob:
     def each_batch(
         self, query: str, stream: DataFrame, handler: BatchHandler, output_mode: str = "append"
     ) -> None:
-        """Add a query that calls ``handler``, which must be safe to repeat, with each micro-batch."""
+        """Add a query that gives each micro-batch to ``handler``, which must be safe to repeat."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # A stateful query has its own session, without adaptive execution. A union belongs to
@@ -215,6 +220,9 @@ class StreamJob:
                 f"the input changed after {self._output} was finished; use a new output folder, "
                 "and mode 'catch-up' or 'follow' while a log still grows"
             )
+        at_once = self.reads_all_at_once and self._awaits_end
+        start = {"parameters": self._parameters, "at_once": at_once}
+        storage.write_note(self.spark, self._start_note, start)
         if self.options.mode == "follow":
             self._follow()
             return
@@ -263,24 +271,13 @@ class StreamJob:
         return options
 
     def _is_paced(self) -> bool:
-        """Once the end marker exists, all remaining files must arrive in one micro-batch with it."""
+        """Once the end marker exists, all remaining files must share a micro-batch with it."""
         is_open = self._bytes_at_end is None and not self.reads_all_at_once
         return is_open and bool(self.options.files_per_batch)
 
     def _input_bytes(self) -> int:
         return sum(storage.total_bytes(self.spark, source) for source in self._sources)
 
-    def _start_or_resume(self, parameters: dict[str, object]) -> bool:
-        """Record how the job first started, or check this run against that record."""
-        path = f"{self._checkpoint}/first_start.json"
-        given = {name: str(value) for name, value in parameters.items()}
-        at_once = self.options.mode == "finished" and not self.options.files_per_batch
-        storage.write_note(self.spark, path, {"parameters": given, "at_once": at_once})
-        first = storage.read_note(self.spark, path)
-        if first["parameters"] != given:
-            raise CannotResumeError(f"{self._output} has {first['parameters']}, not {given}")
-        return first["at_once"]
-
 
 def _with_clock(events: DataFrame, time: str = "ts") -> DataFrame:
     """A watermark starts at 1970, so earlier events are clocked just after it and are not late."""

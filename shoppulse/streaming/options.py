@@ -45,7 +45,8 @@ class StreamOptions:
     )
 
     def __post_init__(self) -> None:
-        for name, choices in {"mode": Mode, "input_format": InputFormat, "bad_lines": BadLines}.items():
+        literals = {"mode": Mode, "input_format": InputFormat, "bad_lines": BadLines}
+        for name, choices in literals.items():
             if getattr(self, name) not in get_args(choices):
                 raise ValueError(f"{name} must be one of {get_args(choices)}")
         if self.disorder is not None and self.disorder < timedelta(0):

@@ -62,6 +62,10 @@ class Step:
         """``rows``, computed once for the rest of this step."""
         return self._cleanup.enter_context(cached(rows))
 
+    def cache_to_carry(self, rows: DataFrame) -> DataFrame:
+        """The same for rows whose second use is to be carried, which the last step does not do."""
+        return rows if self.is_last else self.cache(rows)
+
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append to one of the job's tables; a repeated step does not double its rows."""
         append_batch(rows, self._job.path(table), self.batch_id, partition_by)
@@ -75,7 +79,7 @@ class EventStep(Step):
     end: Column
 
     def decides(self, last_relevant: Column | str) -> Column:
-        """Whether a result is final as of this step, given the last time that can still change it."""
+        """Whether a result becomes final in this step, given the last time that can change it."""
         at = F.col(last_relevant) if isinstance(last_relevant, str) else last_relevant
         return (self.start <= at) & (at < self.end)
 
@@ -84,7 +88,7 @@ class EventStep(Step):
         return results.where(self.decides(shift("window_end", -TICK)))
 
     def with_history(self, reach: timedelta, fresh: DataFrame | None = None) -> DataFrame:
-        """This step's rows, or ``fresh`` ones derived from them, and those of the ``reach`` before."""
+        """This step's rows, or ``fresh`` ones made from them, and those of the ``reach`` before."""
         rows = self.resume("history", self.rows if fresh is None else fresh)
         self.carry("history", rows.where(F.col("ts") >= shift(self.end, -reach)))
         return rows
@@ -130,7 +134,7 @@ def panes_in_event_order(
     keys: Sequence[str],
     handler: Callable[[EventStep], None],
 ) -> None:
-    """The same for counts: a row holds ``keys``, a pane's start as ``ts``, and its events as ``cnt``.
+    """The same for counts: a row has ``keys``, a pane's start as ``ts`` and its events as ``cnt``.
 
     The state has one count per key and pane instead of one per key and overlapping window.
     """

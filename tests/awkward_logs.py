@@ -21,6 +21,7 @@ from tests.support import EPOCH, arrow_table
 # No log but the access log is more out of order than this.
 DISORDER = timedelta(seconds=30)
 
+_DELAYS = (0, 0, 0, 1, 4, 25)
 _CROWDS = (0, 16 * 3600, 24 * 3600)
 _USERS = [7] * 8 + [-(2**63), 2**63 - 1, 0, -1, 1000, 9596, 11, 12, 13]
 _DAMAGED = [
@@ -57,7 +58,7 @@ class _Maker:
     def events(self, count: int, spread: int, *columns: Sequence[Any]) -> list[tuple]:
         return [(*map(self.pick, columns), self.pick([self.time(spread)])) for _ in range(count)]
 
-    def arrivals(self, rows: list[tuple], delays: Sequence[int] = (0, 0, 0, 1, 4, 25)) -> list[tuple]:
+    def arrivals(self, rows: list[tuple], delays: Sequence[int] = _DELAYS) -> list[tuple]:
         """Repeat a few rows, number all in a delayed order with gaps, and shuffle them."""
         rows = rows + self.random.sample(rows, len(rows) // 20)
         rows.sort(key=lambda row: (row[-1] or 0) + self.random.choice(delays))
@@ -90,7 +91,8 @@ def _marketing(make: _Maker) -> list[tuple]:
 def _ad_clicks(make: _Maker) -> list[tuple]:
     places = ["north"] * 4 + ["North", "north ", "", "東"]
     users = [7] * 8 + [-1] * 6 + [0, 2**63 - 1]
-    return make.arrivals(make.events(2400, 900, users, [1] * 30 + [*range(2, 9)], places, ["alpha"]))
+    ads = [1] * 30 + list(range(2, 9))
+    return make.arrivals(make.events(2400, 900, users, ads, places, ["alpha"]))
 
 
 def _logins(make: _Maker) -> list[tuple]:

@@ -50,7 +50,8 @@ def test_a_request_is_diverted_when_its_last_window_expires(spark):
     log = requests(spark, (660, "/"), (4, "/kept"), (661, "/"), (4, "/diverted"), (5, "/kept"))
     marked = lateness.with_watermark(log, SECOND)
     assert rows_of(LateWindows().too_late(marked), "url", "watermark") == [("/diverted", 660)]
-    assert rows_of(LateWindows().count_updates(marked)) == [(2, "/kept", 600, 1), (5, "/kept", 605, 1)]
+    updates = rows_of(LateWindows().count_updates(marked))
+    assert updates == [(2, "/kept", 600, 1), (5, "/kept", 605, 1)]
 
 
 @pytest.mark.parametrize("limit", [100, 1200])

@@ -20,7 +20,8 @@ MINUTES = {"size": MINUTE, "slide": MINUTE}
 
 
 def views(folder, *items_and_times):
-    return deliver(folder / "in", BEHAVIOR, [(ts, item, 1, "pv", ts) for item, ts in items_and_times])
+    rows = [(ts, item, 1, "pv", ts) for item, ts in items_and_times]
+    return deliver(folder / "in", BEHAVIOR, rows)
 
 
 def failures(folder, *users_and_times):
@@ -40,8 +41,8 @@ def hot_items_are_reported_when_their_window_closes(spark, folder):
 
 def the_statement_retracts_a_leader_that_is_overtaken(spark, folder):
     def run(source):
-        windows = {"size": 2 * MINUTE, "slide": MINUTE}
-        return items.hot_items_sql(spark, source, str(folder), **windows, n=1, view="clickstream", options=LIVE)
+        given = {"size": 2 * MINUTE, "slide": MINUTE, "n": 1, "view": "clickstream"}
+        return items.hot_items_sql(spark, source, str(folder), **given, options=LIVE)
 
     assert rows_of(run(views(folder, (1, 10), (2, 60)))) == [(1, 1, 60, 1), (1, 1, 120, 1)]
     assert (2, 2, 120, 1) in rows_of(run(views(folder, (2, 70), (3, 120))))
@@ -53,7 +54,8 @@ def the_statement_retracts_a_leader_that_is_overtaken(spark, folder):
 
 def the_table_of_counts_holds_every_item_and_can_be_queried(spark, folder):
     source = views(folder, (1, 10), (2, 20), (2, 30), (3, 60))
-    ranked = items.hot_items_table(spark, source, str(folder), **MINUTES, n=1, view="tallies", options=LIVE)
+    given = {**MINUTES, "n": 1, "view": "tallies"}
+    ranked = items.hot_items_table(spark, source, str(folder), **given, options=LIVE)
     assert rows_of(ranked) == [(2, 60, 2, 1)]
     assert rows_of(spark.sql("SELECT * FROM tallies")) == [(1, 60, 1), (2, 60, 2)]
 
@@ -105,8 +107,8 @@ def an_order_times_out_without_another_event_of_its_own(spark, folder):
         outcomes = orders.order_timeout(spark, source, str(folder), options=LIVE)
         return rows_of(outcomes, "order_id", "result_state")
 
-    first = run((1, "create", "", 1), (2, "create", "", 5), (2, "pay", "t", 9), (3, "pay", "u", 900))
-    assert first == [(2, "paid")]
+    created = [(1, "create", "", 1), (2, "create", "", 5)]
+    assert run(*created, (2, "pay", "t", 9), (3, "pay", "u", 900)) == [(2, "paid")]
     assert run((4, "create", "", 901)) == [(1, "timeout"), (2, "paid")]
     assert len(list(folder.glob("outcomes/result_state=*"))) == 2
 
@@ -189,7 +191,9 @@ def test_following_picks_up_files_that_appear_later(spark, tmp_path):
             time.sleep(0.1)
 
     with ThreadPoolExecutor(1) as pool:
-        following = pool.submit(ingest.land_log_lines, session, source, str(tmp_path), options=options)
+        following = pool.submit(
+            ingest.land_log_lines, session, source, str(tmp_path), options=options
+        )
         try:
             await_batch(0)
             deliver(tmp_path / "in", LINES, [("ad", "b.log", "second")])

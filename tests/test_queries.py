@@ -85,6 +85,7 @@ BATCH_QUERIES = {
     overview.hourly_operations_board: overview.OPERATIONS_BOARD_SQL,
     overview.user_risk_profile: overview.USER_RISK_PROFILE_SQL,
     overview.out_of_order_audit: overview.OUT_OF_ORDER_AUDIT_SQL,
+    overview.watermark_losses: overview.WATERMARK_LOSSES_SQL,
 }
 
 # These meet the awkward tables in test_resuming.py, cut into pieces.

@@ -1,4 +1,4 @@
-"""Tables that are updated in place survive repeats and stops, and untouched parts stay untouched."""
+"""Tables that are updated in place survive repeats and stops, and other parts stay untouched."""
 
 from datetime import UTC, date, datetime
 
@@ -31,9 +31,10 @@ def stop_when_writing(monkeypatch, table_name):
     monkeypatch.setattr(merges, "replace_partitions", write)
 
 
-def test_hourly_traffic_corrects_old_hours_and_finishes_a_stopped_load(spark, tmp_path, monkeypatch):
+def test_hourly_traffic_corrects_hours_and_finishes_a_stopped_load(spark, tmp_path, monkeypatch):
     def add(*users_and_times):
-        return deliver(tmp_path / "in", BEHAVIOR, [(u, 1, 1, "pv", ts) for u, ts in users_and_times])
+        rows = [(user, 1, 1, "pv", ts) for user, ts in users_and_times]
+        return deliver(tmp_path / "in", BEHAVIOR, rows)
 
     def merge(source):
         return rows_of(merges.hourly_traffic(spark, source, str(tmp_path), loads=1))

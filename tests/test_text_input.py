@@ -120,10 +120,10 @@ def test_ingest_adds_only_new_files_in_one_folder_per_date(spark, tmp_path):
 
 
 def test_landed_text_feeds_the_ingest_job(spark, tmp_path):
-    source = add_file(tmp_path / "in", "7,é,fail,5", "")
-    manifest = ingest.land_log_lines(spark, source, f"{tmp_path}/raw", log_name="login", options=TEXT)
+    source, raw = add_file(tmp_path / "in", "7,é,fail,5", ""), f"{tmp_path}/raw"
+    manifest = ingest.land_log_lines(spark, source, raw, log_name="login", options=TEXT)
     assert rows_of(manifest.drop("file_name")) == [("login", 2, 1, 2, 11)]
-    typed = ingest.ingest_log(spark, LOGINS, f"{tmp_path}/raw/lines", f"{tmp_path}/typed")
+    typed = ingest.ingest_log(spark, LOGINS, f"{raw}/lines", f"{tmp_path}/typed")
     assert rows_of(typed) == [(1, 7, "é", "fail", 5)]
 
 

@@ -89,7 +89,8 @@ def attack_clusters(spark, folder):
     for cluster in clusters:
         users = [member for member in cluster if isinstance(member, int)]
         if len(users) > 1:
-            expected += [(user, min(users), len(users), len(cluster) - len(users)) for user in users]
+            addresses = len(cluster) - len(users)
+            expected += [(user, min(users), len(users), addresses) for user in users]
     assert expected and rows_of(logins.login_attack_clusters(spark, folder)) == sorted(expected)
 
 
