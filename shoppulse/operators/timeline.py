@@ -11,6 +11,7 @@ Without a hot key the plan is one plain window.
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -44,9 +45,15 @@ class Timeline:
         The ``order`` columns must be non-null integers or timestamps that leave no ties in a key.
         This runs two light jobs, a count and a sample, that read only the key and order columns.
         """
-        position = _position(rows, keys, order)
-        cuts = _choose_cuts(rows.select(*position))
-        return cls(_with_ranges(rows, position, cuts) if cuts else rows, keys, order, bool(cuts))
+        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+        position = _position(rows, key_hash, order)
+        cuts = _choose_cuts(rows.select(*keys, *order), key_hash, position)
+        if cuts:
+            number = _cuts_passed(F.col("_at"), sorted(itertools.chain(*cuts.values())))
+            rows = rows.withColumn(_HOT, key_hash.isin(*cuts))
+            rows = rows.withColumn("_at", F.when(F.col(_HOT), position))
+            rows = rows.withColumn(_RANGE, number).drop("_at")
+        return cls(rows, keys, order, is_split=bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -135,7 +142,8 @@ class Timeline:
         return [F.desc(name) if self._descending else F.asc(name) for name in names]
 
     def _window(self) -> WindowSpec:
-        partition = [*self._keys, _RANGE] if self.is_split else self._keys
+        # Naming the flag here lets Spark move a filter on it in front of the window's shuffle.
+        partition = [*self._keys, _HOT, _RANGE] if self.is_split else self._keys
         return Window.partitionBy(*partition).orderBy(*self._sorted(self._order))
 
     def _across_ranges(self) -> WindowSpec:
@@ -156,50 +164,43 @@ class Timeline:
         return rows.withColumn(_PART, part).join(F.broadcast(per_range), _PART, "left").drop(_PART)
 
 
-def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
-    """A row's place in the table as integers: a hash of its key, then its order columns."""
+def _position(rows: DataFrame, key_hash: Column, order: Sequence[str]) -> Column:
+    """A row's key hash and order columns as one text that sorts as they do.
+
+    Each number becomes 16 hex digits with its sign bit flipped.
+    """
     types = dict(rows.dtypes)
-    places = [F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order]
-    numbers = [F.xxhash64(*keys) if keys else F.lit(0), *places]
-    return [number.cast("bigint").alias(f"_p{at}") for at, number in enumerate(numbers)]
+    places = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order)
+    unsigned = (number.cast("bigint").bitwiseXOR(-(2**63)) for number in (key_hash, *places))
+    return F.concat(*(F.lpad(F.hex(number), 16, "0") for number in unsigned))
 
 
-def _choose_cuts(positions: DataFrame) -> list[tuple[int, ...]]:
-    """Sorted positions that cut each key with over half a shuffle partition into small ranges."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _choose_cuts(rows: DataFrame, key_hash: Column, position: Column) -> dict[int, list[str]]:
+    """By key hash, positions that cut each key with over half a shuffle partition into ranges."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(partitions * _RANGES_PER_PARTITION, MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = positions.sample(min(1.0, sample_size / max(positions.count(), 1)), seed=0)
-    cuts = []
-    for _, group in itertools.groupby(sorted(map(tuple, sample.collect())), lambda row: row[0]):
-        of_key = list(group)
-        if len(of_key) >= sample_size / (2 * partitions):
-            cuts += of_key[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
-    return cuts
-
-
-def _with_ranges(
-    rows: DataFrame, position: Sequence[Column], cuts: Sequence[tuple[int, ...]]
-) -> DataFrame:
-    """Add the number of cuts at or before each hot row; null for the other rows.
-
-    It is a binary search with one projection per level, which keeps it in generated code. The cuts
-    are literals, so a task that runs again assigns the same ranges.
+    sample = rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
+    sampled = defaultdict(list)
+    for key, place in sample.select(key_hash, position).collect():
+        sampled[key].append(place)
+    enough = max(sample_size / (2 * partitions), _SAMPLES_PER_RANGE)
+    return {
+        key: sorted(places)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+        for key, places in sampled.items()
+        if len(places) > enough
+    }
+
+
+def _cuts_passed(position: Column, cuts: Sequence[str]) -> Column:
+    """How many of the sorted ``cuts`` are at or before ``position``, by binary search.
+
+    The cuts are a literal in the plan, so a task that runs again assigns the same ranges.
     """
-    is_hot = position[0].isin(sorted({cut[0] for cut in cuts}))
-    searched = rows.select("*", *position, is_hot.alias(_HOT), F.when(is_hot, 0).alias("_node"))
-    for level in reversed(range(len(cuts).bit_length())):
-        passed = _is_past(cuts[2**level - 1 :: 2 ** (level + 1)])
-        searched = searched.withColumn("_node", F.expr(f"2 * _node + if({passed}, 1, 0)"))
-    # The generator keeps the optimizer from substituting the levels into one another.
-    return searched.select(*rows.columns, _HOT, F.explode(F.array("_node")).alias(_RANGE))
-
-
-def _is_past(pivots: Sequence[tuple[int, ...]]) -> str:
-    """SQL for whether a row's position is at or after the pivot that ``_node`` points to."""
-    condition = "true"
-    for at, values in reversed(list(enumerate(zip(*pivots, strict=True)))):
-        pivot = f"get(from_json('{list(values)}', 'array<bigint>'), _node)"
-        if len(set(values)) == 1:
-            pivot = f"{values[0]}L"
-        condition = f"if(_p{at} = {pivot}, {condition}, _p{at} > {pivot})"
-    return f"_node < {len(pivots)} AND {condition}"
+    table = F.split(F.lit(",".join(cuts)), ",")
+    strides = [2**level for level in reversed(range(len(cuts).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.try_element_at(table, further) <= position, further).otherwise(passed)
+
+    return F.when(position.isNotNull(), F.aggregate(F.lit(strides), F.lit(0), advance))
