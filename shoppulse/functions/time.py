@@ -21,6 +21,11 @@ def micros(duration: timedelta) -> int:
     return duration // TICK
 
 
+def interval(duration: timedelta) -> str:
+    """A duration as the text that Spark's windows, watermarks and triggers take."""
+    return f"{micros(duration)} microseconds"
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division that rounds down, also below zero."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

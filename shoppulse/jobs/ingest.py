@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoppulse.analytics.files import manifest
 from shoppulse.functions.time import day_of
-from shoppulse.sinks.tables import append_batch
 from shoppulse.sources.logs import LINES, Log
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
@@ -34,7 +33,7 @@ def land_log_lines(
         return lines.withColumn("log", F.url_encode("log_name"))
 
     def land(lines: DataFrame, batch_id: int) -> None:
-        append_batch(with_folder(lines), job.path("lines"), batch_id, ["log"])
+        job.publish("lines", with_folder(lines), batch_id, "log")
 
     if options.input_format == "table":
         job.append("lines", with_folder(job.read(LINES, source)), ["log"])
@@ -62,8 +61,10 @@ def ingest_log(
     job = StreamJob(spark, output, options, log=log.name)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        folders = {"day": day_of("ts")} if "ts" in rows.columns else {}
-        append_batch(rows.withColumns(folders), job.path("accepted"), batch_id, list(folders))
+        if "ts" in rows.columns:
+            job.publish("accepted", rows.withColumn("day", day_of("ts")), batch_id, "day")
+        else:
+            job.publish("accepted", rows, batch_id)
 
     job.parse(log, source, store)
     job.run()

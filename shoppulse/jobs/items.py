@@ -11,7 +11,7 @@ from shoppulse import storage
 from shoppulse.analytics import items
 from shoppulse.analytics.items import PAST_HOUR, TOP_ITEMS
 from shoppulse.analytics.selection import page_views
-from shoppulse.functions.time import instant, micros
+from shoppulse.functions.time import instant, interval, micros
 from shoppulse.operators import sliding
 from shoppulse.operators.ranking import apply_changes, changes_between
 from shoppulse.operators.sliding import Sliding
@@ -103,9 +103,9 @@ def hot_items_sql(
     Writes ``changelog`` and returns what remains once it is applied.
     """
     windows = Sliding(size, slide)
-    lengths = {"size": size, "slide": slide, "pane": windows.pane}
-    intervals = {name: f"{micros(length)} microseconds" for name, length in lengths.items()}
-    sql = statement.format(view=view, n=n, **intervals)
+    sql = statement.format(
+        view=view, n=n, size=interval(size), slide=interval(slide), pane=interval(windows.pane)
+    )
     job = StreamJob(spark, output, options, size=size, slide=slide, statement=sql)
     events = job.read(BEHAVIOR, source).where("ts IS NOT NULL").drop("user_id", "category_id")
 
@@ -152,7 +152,7 @@ def hot_items_table(
 
     def count(step: EventStep) -> None:
         counts = sliding.sliding_counts(step.with_history(size), windows, ["item_id"], F.col("cnt"))
-        job.pass_on("counts", step.closed_windows(counts), step.batch_id)
+        step.publish("counts", step.closed_windows(counts))
 
     def rank(counts: DataFrame, batch_id: int) -> None:
         with handovers.of_batch(batch_id) as handover:
@@ -160,7 +160,7 @@ def hot_items_table(
             published = nothing if carried is None else carried
             candidates = counts.unionByName(published.drop("row_num"))
             with storage.cached(spark.sql(_RANK_COUNTS, counts=candidates, n=n)) as ranked:
-                append_batch(changes_between(published, ranked), job.path("changelog"), batch_id)
+                job.publish("changelog", changes_between(published, ranked), batch_id)
                 handover.carry("published", ranked)
 
     views = page_views(job.read(BEHAVIOR, source), "item_id")

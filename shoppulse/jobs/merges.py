@@ -31,12 +31,18 @@ _BLACKLIST = (
 )
 
 
+def _require_a_load(loads: int) -> None:
+    if loads < 1:
+        raise ValueError(f"loads must be at least 1, got {loads}")
+
+
 def hourly_traffic(spark: SparkSession, source: str, output: str, *, loads: int = 3) -> DataFrame:
     """Merge the rows that are new in the behaviour log into the hourly table ``traffic``.
 
     The new rows are taken in ``loads`` ranges of ``seq``. A load rewrites only the hours that it
     has views for, however old they are. A load that was interrupted is finished first.
     """
+    _require_a_load(loads)
     behavior, ledger = read_table(spark, source, BEHAVIOR.schema), f"{output}/_loads"
 
     def upper_bound(load: int) -> int | None:
@@ -73,7 +79,7 @@ def merge_traffic(behavior: DataFrame, output: str, load: int) -> None:
     counts = tumbling_counts(page_views(behavior), HOUR, ["user_id"]).withColumns(
         {"day": day_of("window_end"), "hour": period_number("window_end", HOUR)}
     )
-    append_batch(counts.sortWithinPartitions("day", "hour"), f"{output}/visits", load, ["day"])
+    append_batch(counts.sortWithinPartitions("day", "hour"), f"{output}/visits", load, "day")
     schema = f"{counts.schema.toDDL()}, batch int"
     visits = read_output(behavior.sparkSession, f"{output}/visits", schema)
     touched = partitions_of(visits.where(F.col("batch") == load), "hour")
@@ -101,6 +107,7 @@ def merge_blacklist(
     The days are taken in ``loads`` groups. ``offences`` keeps each day's offenders, and a load
     rewrites only the hash buckets of the blacklist in which it has any.
     """
+    _require_a_load(loads)
     rule, ad_clicks = ClickCap(cap, zone), clicks(read_table(spark, source, AD_CLICKS.schema))
     days = sorted(days or partitions_of(ad_clicks.select(day_of("ts", zone)), "day"))
     per_load = max(math.ceil(len(days) / loads), 1)

@@ -51,7 +51,7 @@ def order_timeout(
     def decide(step: EventStep) -> None:
         outcomes = step.cache_to_carry(order_outcomes(step.resume("open", step.rows), limit))
         is_open = F.col("pay_ts").isNull() & (F.col("deadline") > step.end)
-        step.publish("outcomes", outcomes.where(~is_open), ["result_state"])
+        step.publish("outcomes", outcomes.where(~is_open), "result_state")
         step.carry("open", _as_creations(outcomes.where(is_open)))
 
     events = order_steps(job.read(ORDERS, source), "create", "pay").drop("tx_id")
@@ -85,7 +85,7 @@ def order_settlement(
         confirmations = recent.where("event_type IS NULL")
         results = step.cache_to_carry(settlements(events, confirmations, limit, (lower, upper)))
         last_relevant = F.coalesce(shift("pay_ts", receipt_wait), shift("create_ts", limit - TICK))
-        step.publish("settlements", results.where(last_relevant < step.end), ["status"])
+        step.publish("settlements", results.where(last_relevant < step.end), "status")
         step.carry("open", _as_creations(results.where(last_relevant >= step.end)))
 
     streams = [

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse import storage
 from shoppulse.analytics import pages
 from shoppulse.analytics.lateness import with_watermark
 from shoppulse.analytics.pages import (
@@ -146,7 +147,8 @@ def backfill_hot_pages(
 ) -> DataFrame:
     """Rebuild the ``rankings`` of the hot-pages job from the finished log, counting every request.
 
-    Replaces the given UTC ``days``, or all days of the log, and leaves the others untouched.
+    Replaces the given UTC ``days``, or all days of the log, and leaves the others untouched. If the
+    folder has text ``reports``, those days' reports are written again too.
     """
 
     def feeds(day: date) -> Column:
@@ -158,4 +160,8 @@ def backfill_hot_pages(
         access = access.where(reduce(operator.or_, map(feeds, days)))
     ranked = pages.hot_pages(access, Sliding(size, slide), n)
     replace_days(ranked.withColumn("day", day_of("window_end")), f"{output}/rankings", days)
-    return read_output(spark, f"{output}/rankings", f"day date, {RANKINGS}")
+    stored = read_output(spark, f"{output}/rankings", f"day date, {RANKINGS}")
+    if storage.exists(spark, f"{output}/reports"):
+        rebuilt = stored.where(F.col("day").isin(*days)) if days else stored
+        write_reports(pages.page_reports(rebuilt), f"{output}/reports")
+    return stored

@@ -62,7 +62,7 @@ def reconcile_payments(
     def match(step: EventStep) -> None:
         paired = step.cache_to_carry(payments.pair_off(step.resume("waiting", step.rows), wait))
         is_waiting = F.col("partner").isNull() & F.col("is_last") & (shift("ts", wait) >= step.end)
-        step.publish("outcomes", payments.as_outcomes(paired.where(~is_waiting)), ["status"])
+        step.publish("outcomes", payments.as_outcomes(paired.where(~is_waiting)), "status")
         step.carry("waiting", paired.where(is_waiting).select(*step.rows.columns))
 
     streams = [

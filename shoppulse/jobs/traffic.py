@@ -136,7 +136,7 @@ def running_unique_visitors(
             stored = job.table("running_counts", f"{result}, slot bigint, day date, batch bigint")
             earlier = stored.where(F.col("day").isin(touched) & (F.col("batch") < step.batch_id))
         counts = traffic.running_unique_visitors(step.rows, size, slots, earlier)
-        step.publish("running_counts", counts.withColumn("day", day_of("window_end")), ["day"])
+        step.publish("running_counts", counts.withColumn("day", day_of("window_end")), "day")
 
     views = page_views(job.read(BEHAVIOR, source), "user_id").drop("item_id", "category_id")
     rows_in_arrival_order(job, views, advance)

@@ -7,11 +7,13 @@ not with the length of its longest chain.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators.joins import with_group_totals
-from shoppulse.storage import cut_lineage
+from shoppulse.storage import OwnFolder, cut_lineage, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +21,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are linked only to themselves are left out.
     """
-    links = cut_lineage(_links(edges, F.greatest(*edges.columns), F.least(*edges.columns)))
+    spark, passes = edges.sparkSession, itertools.count()
+    scratch = scratch_folder(spark)
+    folder = OwnFolder(spark, scratch, next(passes))
+    links = _links(edges, F.greatest(*edges.columns), F.least(*edges.columns))
+    links = cut_lineage(links, folder.path)
     while not _is_star_forest(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        superseded, folder = folder, OwnFolder(spark, scratch, next(passes))
+        links = cut_lineage(_small_star(_large_star(links)), folder.path)
+        superseded.remove()
     roots = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(roots).toDF("node", "component")
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import micros, window_end
+from shoppulse.functions.time import interval, window_end
 
 # The column that carries a stream's watermark.
 CLOCK = "clock"
@@ -20,7 +20,7 @@ def tumbling(events: DataFrame, size: timedelta, keys: Sequence[Column | str] =
     A watermarked stream is also grouped by Spark's own ``window`` of the same size. That adds no
     groups, but tells Spark when a group is complete and its state can go.
     """
-    closing = [F.window(CLOCK, f"{micros(size)} microseconds")] if CLOCK in events.columns else []
+    closing = [F.window(CLOCK, interval(size))] if CLOCK in events.columns else []
     return events.groupBy(*closing, window_end("ts", size), *keys)
 
 

@@ -24,4 +24,4 @@ def write_reports(reports: DataFrame, folder: str, batch_id: int | None = None)
     if batch_id is None:
         replace_partitions(paragraphs, folder, ["day"], "text")
     else:
-        append_batch(paragraphs, folder, batch_id, ["day"], "text")
+        append_batch(paragraphs, folder, batch_id, "day", "text")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse import storage
-from shoppulse.sources.tables import read_output, read_table
+from shoppulse.sources.tables import no_rows, read_table
 
 
 def replace_partitions(
@@ -25,12 +25,23 @@ def append_batch(
     rows: DataFrame,
     table: str,
     batch_id: int,
-    partition_by: Sequence[str] = (),
+    partition: str | None = None,
     file_format: str = "parquet",
 ) -> None:
-    """Add ``rows`` under ``batch=<batch_id>``, so that a repeated batch takes its own place."""
-    numbered = rows.withColumn("batch", F.lit(batch_id))
-    replace_partitions(numbered, table, [*partition_by, "batch"], file_format)
+    """Add ``rows`` in a folder ``batch=<batch_id>``, one per non-null ``partition`` if it is named.
+
+    Each folder appears whole, and a repeated batch writes only those that are still missing. A
+    stream that follows the table therefore never sees the same rows under new file names.
+    """
+    spark, numbered = rows.sparkSession, rows.withColumn("batch", F.lit(batch_id))
+    levels = [partition] if partition else []
+    folders = "/".join([table, *(f"{level}=*" for level in levels), f"batch={batch_id}"])
+    if storage.matches(spark, folders):
+        if not partition:
+            return
+        written = spark.read.load(folders, file_format, numbered.schema, basePath=table)
+        numbered = numbered.where(~F.col(partition).isin(partitions_of(written, partition)))
+    replace_partitions(numbered, table, [*levels, "batch"], file_format)
 
 
 def partitions_of(rows: DataFrame, partition: str) -> list[Any]:
@@ -63,7 +74,10 @@ def upsert(
     partition, repeating the batch restores the partition from the staged copy.
     """
     spark, staging = changes.sparkSession, f"{table}/_staging"
-    touched = F.col(partition).isin(partitions_of(changes, partition))
+    partitions = partitions_of(changes, partition)
+    if not partitions:
+        return no_rows(spark, changes.schema)
+    touched = F.col(partition).isin(partitions)
 
     def swap_in(folder: str) -> None:
         replace_partitions(read_table(spark, f"{folder}/rows", changes.schema), table, [partition])
@@ -85,7 +99,7 @@ def upsert(
         storage.write_note(spark, f"{draft.path}/complete.json", True)
         swap_in(draft.path)
         draft.remove()
-    return read_output(spark, table, changes.schema).where(touched)
+    return read_table(spark, table, changes.schema).where(touched)
 
 
 def write_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

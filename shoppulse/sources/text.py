@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.sources.logs import Log
@@ -46,13 +47,15 @@ def stream_text(spark: SparkSession, path: str, options: Mapping[str, str]) -> D
 def number_lines(text: DataFrame, log_name: str, after: int = 0) -> DataFrame:
     """Give each line its ``seq``, from ``after + 1``: oldest file first, then by name and position.
 
-    The lines are neither sorted nor gathered. Each task numbers its own split, and only the
-    splits' line counts, one row per split, are added up in order.
+    The lines are neither sorted nor gathered. Each task numbers its own split, and only the splits'
+    line counts are added up in order: one row per split, like the file listing itself. As a literal
+    table their size is known, so Spark broadcasts them if they fit and shuffles otherwise.
     """
     placed = text.withColumn("place", F.monotonically_increasing_id())
-    splits = placed.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("place").alias("top"))
-    lines_before = F.sum("lines").over(Window.orderBy(*_SPLIT)) - F.col("lines")
-    offsets = splits.select(*_SPLIT, (lines_before + after + 1 - F.col("top")).alias("offset"))
+    counts = placed.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    splits = counts.toArrow().sort_by([(name, "ascending") for name in _SPLIT])
+    offset = after + splits["lines"].to_numpy().cumsum() - splits["last"].to_numpy()
+    offsets = text.sparkSession.createDataFrame(splits.append_column("offset", pa.array(offset)))
     return placed.join(offsets, _SPLIT).select(
         (F.col("place") + F.col("offset")).alias("seq"),
         F.lit(log_name).alias("log_name"),

@@ -36,12 +36,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shoppulse-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Save ``rows`` in the shared folder, so that a lost executor costs a re-read and no more."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def cut_lineage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Save ``rows`` in the shared folder, so that a lost executor costs a re-read and no more.
+
+    A written table also resets Spark's size estimate, which ``checkpoint`` keeps and every
+    self-join squares, until a loop spends its time multiplying huge numbers.
+    """
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shoppulse import storage
-from shoppulse.functions.time import instant, micros
+from shoppulse.functions.time import TICK, instant, interval
 from shoppulse.operators.tumbling import CLOCK
 from shoppulse.sinks.tables import append_batch
 from shoppulse.sources.logs import LINES, Log, Table
@@ -22,25 +21,13 @@ from shoppulse.sources.tables import no_rows, read_output, stream_table
 from shoppulse.sources.text import number_lines, parse_lines, stream_text
 from shoppulse.streaming.handover import Handovers
 from shoppulse.streaming.options import StreamOptions
-
-logger = logging.getLogger(__name__)
+from shoppulse.streaming.running import drain, follow
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # In epoch microseconds, some 30,000 years ahead: later than any event, and longer than any delay.
 END_OF_TIME = 10**18
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State lives on the executors' disks instead of their heaps, and a commit uploads only its changes.
-_STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-_SETTINGS_LOCK = threading.Lock()
-
 
 class CannotResumeError(RuntimeError):
     """Going on from the stored checkpoint would give wrong results."""
@@ -104,7 +91,7 @@ class StreamJob:
         if not isinstance(table, Log):
             raise ValueError(f"{table.table} has no text form")
         typed = f"input/{table.table}"
-        self.parse(table, source, lambda rows, batch_id: self.pass_on(typed, rows, batch_id))
+        self.parse(table, source, partial(self.publish, typed))
         return self.read_own(typed, table.schema)
 
     def each_text_batch(self, log_name: str, source: str, handler: BatchHandler) -> None:
@@ -130,24 +117,23 @@ class StreamJob:
             if self.options.bad_lines == "fail":
                 parsed.require_clean()
             else:
-                append_batch(parsed.rejected, self.path("quarantine"), batch_id, ["log_name"])
+                self.publish("quarantine", parsed.rejected, batch_id, "log_name")
             handler(parsed.accepted, batch_id)
 
         if self.options.input_format == "text":
             self.each_text_batch(log.name, source, check)
         else:
-            self.each_batch(f"lines_{log.name}", self._stream_source(source, LINES.schema), check)
+            lines = self._stream_source(source, LINES.schema).where(F.col("log_name") == log.name)
+            self.each_batch(f"lines_{log.name}", lines, check)
 
-    def pass_on(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Append to a table that a later query streams.
-
-        A batch that is there already is kept: written again, its files would look new.
-        """
-        if not storage.exists(self.spark, f"{self.path(table)}/batch={batch_id}"):
-            append_batch(rows, self.path(table), batch_id)
+    def publish(
+        self, table: str, rows: DataFrame, batch_id: int, partition: str | None = None
+    ) -> None:
+        """Append a micro-batch's rows to one of the job's tables, once however often it runs."""
+        append_batch(rows, self.path(table), batch_id, partition)
 
     def read_own(self, table: str, schema: str) -> DataFrame:
-        """A stream of what an earlier query of this job writes with :meth:`pass_on`."""
+        """A stream of what an earlier query of this job writes with :meth:`publish`."""
         folder = storage.make_folder(self.spark, self.path(table))
         options = {**self._reader_options(limited=False), "recursiveFileLookup": "true"}
         return stream_table(self.spark, folder, schema, options)
@@ -178,18 +164,18 @@ class StreamJob:
         disorder = self.options.disorder
         if disorder is None and self.options.mode == "follow":
             raise ValueError("following a log needs a tolerated disorder, or no window would close")
-        delay = END_OF_TIME if disorder is None else micros(disorder)
+        delay = END_OF_TIME * TICK if disorder is None else disorder
         times = [END_OF_TIME, 3 * END_OF_TIME] if announce_end else [3 * END_OF_TIME]
         marked = self.with_end_marker(_with_clock(events), *times)
-        return marked.withWatermark(CLOCK, f"{delay} microseconds")
+        return marked.withWatermark(CLOCK, interval(delay))
 
     def expiring(self, events: DataFrame, time: str = "ts") -> DataFrame:
         """For results that need no closing: a watermark that frees state, if disorder is set."""
         if self.options.disorder is None:
             return events
         # Spark treats a row exactly on the watermark as late, and keeps watermarks in milliseconds.
-        delay = micros(self.options.disorder) + 1000
-        return _with_clock(events, time).withWatermark(CLOCK, f"{delay} microseconds")
+        delay = self.options.disorder + timedelta(milliseconds=1)
+        return _with_clock(events, time).withWatermark(CLOCK, interval(delay))
 
     def append(self, table: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add a query that appends ``stream`` to one of the job's tables, exactly once."""
@@ -224,40 +210,15 @@ class StreamJob:
         start = {"parameters": self._parameters, "at_once": at_once}
         storage.write_note(self.spark, self._start_note, start)
         if self.options.mode == "follow":
-            self._follow()
+            follow(self.spark, [query.writer for query in self._queries], self.options.trigger)
             return
         for query in self._queries:
             if query.awaits_end and self.options.mode == "finished" and self._bytes_at_end is None:
                 if self._is_paced():
-                    self._drain(query)
+                    drain(self.spark, query.writer)
                 self._bytes_at_end = self._input_bytes()
                 storage.write_note(self.spark, self._end_note, self._bytes_at_end)
-            self._drain(query)
-
-    def _drain(self, query: _Query) -> None:
-        with self._started(query.writer.trigger(availableNow=True)) as running:
-            running.awaitTermination()
-
-    def _follow(self) -> None:
-        interval = f"{micros(self.options.trigger)} microseconds"
-        with ExitStack() as stack:
-            running = [
-                stack.enter_context(self._started(query.writer.trigger(processingTime=interval)))
-                for query in self._queries
-            ]
-            while not any(query.awaitTermination(1) for query in running):
-                pass
-
-    @contextmanager
-    def _started(self, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-        with _SETTINGS_LOCK, _default_settings(self.spark):
-            query = writer.start()
-        try:
-            yield query
-        finally:
-            query.stop()
-        if self.options.disorder is not None:
-            _report_dropped_rows(query)
+            drain(self.spark, query.writer)
 
     def _stream_source(self, source: str, schema: str) -> DataFrame:
         self._sources.append(source)
@@ -282,25 +243,3 @@ class StreamJob:
 def _with_clock(events: DataFrame, time: str = "ts") -> DataFrame:
     """A watermark starts at 1970, so earlier events are clocked just after it and are not late."""
     return events.withColumn(CLOCK, F.greatest(time, instant(1)))
-
-
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, while a starting query copies them."""
-    defaults = dict(_STATE_DEFAULTS)
-    if storage.is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
-def _report_dropped_rows(query: StreamingQuery) -> None:
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        logger.warning("at least %d rows came later than the tolerated disorder", dropped)

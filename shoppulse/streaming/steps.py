@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import TICK, instant, shift, window_end
 from shoppulse.operators.tumbling import CLOCK, tumbling_counts
-from shoppulse.sinks.tables import append_batch
 from shoppulse.storage import cached
 from shoppulse.streaming.handover import Handover
 from shoppulse.streaming.job import END_OF_TIME, StreamJob
@@ -66,9 +65,9 @@ class Step:
         """The same for rows whose second use is to be carried, which the last step does not do."""
         return rows if self.is_last else self.cache(rows)
 
-    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def publish(self, table: str, rows: DataFrame, partition: str | None = None) -> None:
         """Append to one of the job's tables; a repeated step does not double its rows."""
-        append_batch(rows, self._job.path(table), self.batch_id, partition_by)
+        self._job.publish(table, rows, self.batch_id, partition)
 
 
 @dataclass(frozen=True)
@@ -173,17 +172,23 @@ def rows_in_arrival_order(
 ) -> None:
     """Hand each micro-batch to ``handler``, and fail if it does not continue the log's ``seq``.
 
-    Rows may lie in any order within the files that arrive together. With ``announce_end`` a
-    finished log ends with a step that has ``is_last`` set.
+    Every event needs a ``ts``. Rows may lie in any order within the files that arrive together.
+    With ``announce_end`` a finished log ends with a step that has ``is_last`` set.
     """
     handovers = job.handovers(_QUERY)
 
     def run_step(batch: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
             batch = cleanup.enter_context(cached(batch))
-            first_seq, last_seq, newest, is_last = batch.selectExpr(
-                "min(seq)", "max(seq)", "unix_micros(max(ts))", "count_if(seq IS NULL) > 0"
+            first_seq, last_seq, newest, is_last, lacks_seq = batch.selectExpr(
+                "min(seq)",
+                "max(seq)",
+                "unix_micros(max(ts))",
+                "count(ts) < count(*)",
+                "count(seq) < count(ts)",
             ).first()
+            if lacks_seq:
+                raise OutOfOrderError("the order of arrival is unknown for rows without a seq")
             if first_seq is None and not is_last:
                 return
             handover = cleanup.enter_context(handovers.of_batch(batch_id))
@@ -192,7 +197,7 @@ def rows_in_arrival_order(
                 if first_seq <= before.get("seq", first_seq - 1):
                     raise OutOfOrderError(f"seq {first_seq} arrived after seq {before['seq']}")
                 handover.position.update(seq=last_seq, ts=max(newest, before.get("ts", newest)))
-            rows = batch.where("seq IS NOT NULL").drop(CLOCK)
+            rows = batch.where("ts IS NOT NULL").drop(CLOCK)
             times = instant(before.get("ts")), instant(handover.position.get("ts"))
             handler(ArrivalStep(rows, batch_id, is_last, job, handover, cleanup, *times))
 

@@ -46,7 +46,7 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def _started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield pool, {}
     pool.shutdown(cancel_futures=True)
 

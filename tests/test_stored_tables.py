@@ -86,6 +86,16 @@ def test_the_leaderboard_changelog_grows_by_what_is_new(spark, awkward, tmp_path
     assert_matches_sql(append(), awkward, TOP_N_CHANGELOG_SQL)
 
 
+def test_a_repeated_batch_adds_only_its_missing_folders(spark, tmp_path):
+    rows = small_table(spark, [(FIRST_DAY, 1), (SECOND_DAY, 2)], "day date, value int")
+    tables.append_batch(rows.where("value = 1"), str(tmp_path), 7, "day")
+    written_before_the_stop = set(tmp_path.rglob("*.parquet"))
+    for _ in range(2):
+        tables.append_batch(rows, str(tmp_path), 7, "day")
+    assert rows_of(spark.read.parquet(str(tmp_path)), "day", "value") == rows_of(rows)
+    assert written_before_the_stop < set(tmp_path.rglob("*.parquet"))
+
+
 def test_an_upsert_restores_a_partition_lost_in_mid_swap(spark, tmp_path, monkeypatch):
     table, schema = str(tmp_path / "table"), "part int, key int, value string"
 
