@@ -145,10 +145,8 @@ def live_retractions(
 def view_to_buy_conversion(behavior: DataFrame, within: timedelta = 15 * MINUTE) -> DataFrame:
     """Per item, the share of views after which the viewer bought it in less than ``within``."""
     keys = ["user_id", "item_id"]
-    actions = complete(behavior, *keys, "ts")
-    views = page_views(actions).select(*keys, "ts", "seq")
-    purchases = actions.where("behavior = 'buy'").select(*keys, "ts", "seq")
-    followed = asof_join(views, purchases, keys, following="purchase")
+    actions = complete(behavior.where("behavior IN ('pv', 'buy')"), *keys, "ts")
+    followed = asof_join(actions, keys, F.col("behavior") == "buy", following="purchase")
     counts = followed.groupBy("item_id").agg(
         F.count("*").alias("view_count"),
         F.count_if(F.col("purchase.ts") < shift("ts", within)).alias("converted"),

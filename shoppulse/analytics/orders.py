@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.payments import RECEIPT_BOUNDS
-from shoppulse.analytics.selection import order_steps, with_transaction
+from shoppulse.analytics.selection import creations_and_payments, with_transaction
 from shoppulse.functions.time import (
     HOUR,
     MINUTE,
@@ -28,13 +28,13 @@ from shoppulse.operators.quantiles import percentiles
 PAY_LIMIT = 15 * MINUTE
 
 
-def _steps(orders: DataFrame, event_type: str, *extra: str) -> DataFrame:
-    return order_steps(orders, event_type).select("seq", "order_id", "ts", *extra)
+def _is(event_type: str) -> Column:
+    return F.col("event_type") == event_type
 
 
 def _with_next_payment(orders: DataFrame) -> DataFrame:
     """Each creation with ``next_pay_ts``, its order's first payment from then on, however late."""
-    created = asof_join(_steps(orders, "create"), _steps(orders, "pay"), ["order_id"], "payment")
+    created = asof_join(creations_and_payments(orders), ["order_id"], _is("pay"), "payment")
     return created.selectExpr(
         "seq AS create_seq", "order_id", "ts AS create_ts", "payment.ts AS next_pay_ts"
     )
@@ -118,9 +118,9 @@ def pay_delay_quantiles(
 def payments_without_order(orders: DataFrame, limit: timedelta = PAY_LIMIT) -> DataFrame:
     """The payments that no creation less than ``limit`` earlier expects, and why."""
     pays = asof_join(
-        _steps(orders, "pay", "tx_id"),
-        _steps(orders, "create"),
+        creations_and_payments(orders),
         ["order_id"],
+        _is("create"),
         following="next_create",
         preceding="last_create",
     )
@@ -141,31 +141,39 @@ def payments_without_order(orders: DataFrame, limit: timedelta = PAY_LIMIT) -> D
     )
 
 
+def receipt_steps(receipts: DataFrame) -> DataFrame:
+    """Receipts as events of the type ``receipt``, to be stacked with the order events."""
+    return with_transaction(receipts).withColumn("event_type", F.lit("receipt"))
+
+
 def settlements(
-    orders: DataFrame,
-    receipts: DataFrame,
+    events: DataFrame,
     limit: timedelta = PAY_LIMIT,
     bounds: tuple[timedelta, timedelta] = RECEIPT_BOUNDS,
 ) -> DataFrame:
     """Every creation with its first payment in time and that payment's first receipt in ``bounds``.
 
-    ``status`` is ``timeout`` with no payment, ``unconfirmed`` with no receipt, else ``settled``.
+    ``events`` stacks the creations, the payments and :func:`receipt_steps`. ``status`` is
+    ``timeout`` with no payment, ``unconfirmed`` with no receipt, and otherwise ``settled``.
     """
     lower, upper = bounds
-    pays = _steps(orders, "pay", "tx_id")
-    confirmed = asof_join(
-        pays.withColumns({"pay_ts": F.col("ts"), "ts": shift("ts", lower)}),
-        with_transaction(receipts).select("seq", "tx_id", "ts", "pay_channel"),
+    earliest_receipt = F.when(_is("pay"), shift("ts", lower)).otherwise(F.col("ts"))
+    paid = asof_join(
+        events.where(~_is("create")).withColumns({"pay_ts": F.col("ts"), "ts": earliest_receipt}),
         ["tx_id"],
+        _is("receipt"),
         following="receipt",
-    ).select(
-        "seq",
-        "order_id",
-        F.col("pay_ts").alias("ts"),
-        "tx_id",
-        F.when(F.col("receipt.ts") <= shift("pay_ts", upper), F.col("receipt")).alias("receipt"),
+        target_columns=["pay_channel"],
+    )
+    receipt = F.when(F.col("receipt.ts") <= shift("pay_ts", upper), F.col("receipt"))
+    confirmed = paid.withColumns({"ts": F.col("pay_ts"), "receipt": receipt})
+    created = asof_join(
+        events.where(_is("create")).unionByName(confirmed, allowMissingColumns=True),
+        ["order_id"],
+        _is("pay"),
+        following="payment",
+        target_columns=["tx_id", "receipt"],
     )
-    created = asof_join(_steps(orders, "create"), confirmed, ["order_id"], following="payment")
     payment = F.when(F.col("payment.ts") < shift("ts", limit), F.col("payment"))
     status = (
         F.when(payment.isNull(), "timeout")

@@ -61,9 +61,9 @@ def failures_with_address(logins: DataFrame) -> DataFrame:
     return complete(logins.where("login_state = 'fail' AND ip != ''"), "user_id")
 
 
-def order_steps(orders: DataFrame, *event_types: str) -> DataFrame:
-    """The order events of these types that name an order and a time."""
-    return complete(orders.where(F.col("event_type").isin(*event_types)), "order_id", "ts")
+def creations_and_payments(orders: DataFrame) -> DataFrame:
+    """The events that decide whether an order is paid; they must name the order and a time."""
+    return complete(orders.where("event_type IN ('create', 'pay')"), "order_id", "ts")
 
 
 def with_transaction(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.analytics.orders import PAY_LIMIT, order_outcomes, settlements
+from shoppulse.analytics.orders import PAY_LIMIT, order_outcomes, receipt_steps, settlements
 from shoppulse.analytics.payments import RECEIPT_BOUNDS
-from shoppulse.analytics.selection import order_steps, with_transaction
+from shoppulse.analytics.selection import creations_and_payments
 from shoppulse.functions.time import SECOND, TICK, shift
 from shoppulse.sources.logs import ORDERS, RECEIPTS
 from shoppulse.streaming.job import StreamJob
@@ -54,7 +54,7 @@ def order_timeout(
         step.publish("outcomes", outcomes.where(~is_open), "result_state")
         step.carry("open", _as_creations(outcomes.where(is_open)))
 
-    events = order_steps(job.read(ORDERS, source), "create", "pay").drop("tx_id")
+    events = creations_and_payments(job.read(ORDERS, source)).drop("tx_id")
     rows_in_event_order(job, [events], SECOND, decide)
     job.run()
     return job.table("outcomes", _OUTCOMES)
@@ -79,18 +79,17 @@ def order_settlement(
     receipt_wait = max(upper, timedelta(0))
 
     def settle(step: EventStep) -> None:
-        is_creation = F.col("event_type").eqNullSafe("create")
+        is_creation = F.col("event_type") == "create"
         recent = step.with_history(receipt_wait + abs(lower), step.rows.where(~is_creation))
         events = step.resume("open", step.rows.where(is_creation)).unionByName(recent)
-        confirmations = recent.where("event_type IS NULL")
-        results = step.cache_to_carry(settlements(events, confirmations, limit, (lower, upper)))
+        results = step.cache_to_carry(settlements(events, limit, (lower, upper)))
         last_relevant = F.coalesce(shift("pay_ts", receipt_wait), shift("create_ts", limit - TICK))
         step.publish("settlements", results.where(last_relevant < step.end), "status")
         step.carry("open", _as_creations(results.where(last_relevant >= step.end)))
 
     streams = [
-        order_steps(job.read(ORDERS, orders), "create", "pay"),
-        with_transaction(job.read(RECEIPTS, receipts)),
+        creations_and_payments(job.read(ORDERS, orders)),
+        receipt_steps(job.read(RECEIPTS, receipts)),
     ]
     rows_in_event_order(job, streams, SECOND, settle)
     job.run()

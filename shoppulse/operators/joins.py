@@ -47,28 +47,27 @@ def interval_join(
 
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
+    events: DataFrame,
     keys: Sequence[str],
+    is_target: Column,
     following: str,
     preceding: str | None = None,
+    target_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Each left row with its nearest right rows of the same key, at any distance in time.
+    """The events that are no targets, each with the nearest targets of its key at any distance.
 
-    Both sides need ``ts`` and a unique ``seq``. The struct column ``following`` holds the first
-    right row at or after the left row's time, and ``preceding``, if asked for, the last one
-    strictly before it. The sides are merged into one sorted sequence, so no pairs are ever formed.
+    ``events`` holds both sides, and needs ``ts`` and a ``seq`` that is unique on each. The struct
+    ``following`` has the ``ts`` and ``target_columns`` of the first target at or after the event, and
+    ``preceding``, if asked for, those of the last one strictly before it. Both sides are read as
+    one sorted sequence, so no pairs are ever formed.
     """
-    payload = F.struct(*(name for name in right.columns if name not in keys))
-    merged = left.withColumn("_side", F.lit(0)).unionByName(
-        right.select(*keys, "ts", "seq", F.lit(1).alias("_side"), payload.alias("_right")),
-        allowMissingColumns=True,
-    )
-    timeline = Timeline.of(merged, keys, ["ts", "_side", "seq"])
+    sided = events.withColumn("_side", F.when(is_target, 1).otherwise(0))
+    target = F.when(F.col("_side") == 1, F.struct("ts", *target_columns))
+    timeline = Timeline.of(sided, keys, ["ts", "_side", "seq"])
     if preceding:
-        timeline = timeline.last_known(**{preceding: F.col("_right")})
-    timeline = timeline.reversed().last_known(**{following: F.col("_right")})
-    return timeline.rows.where("_side = 0").drop("_side", "_right")
+        timeline = timeline.last_known(**{preceding: target})
+    timeline = timeline.reversed().last_known(**{following: target})
+    return timeline.rows.where("_side = 0").drop("_side")
 
 
 def with_group_totals(

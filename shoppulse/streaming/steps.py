@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import TICK, instant, shift, window_end
+from shoppulse.functions.time import TICK, instant, shift
 from shoppulse.operators.tumbling import CLOCK, tumbling_counts
 from shoppulse.storage import cached
 from shoppulse.streaming.handover import Handover
@@ -114,12 +114,11 @@ def rows_in_event_order(
     arrives all at once is one step, and none of its rows has to wait in the state store.
     """
     if job.reads_all_at_once:
-        marked = job.with_end_marker(_stacked(streams), END_OF_TIME)
-        released = marked.drop(CLOCK).withColumn("window_end", window_end("ts", every))
+        _only_step(job, _stacked(streams), handler)
     else:
         events = _stacked([job.watermarked(stream, announce_end=True) for stream in streams])
-        released = tumbling_counts(events, every, events.drop(CLOCK).columns).drop("cnt")
-    _each_event_step(job, released, handler)
+        released = tumbling_counts(events, every, events.drop(CLOCK).columns)
+        _each_event_step(job, released.drop("cnt"), handler)
 
 
 def _stacked(streams: Sequence[DataFrame]) -> DataFrame:
@@ -141,6 +140,16 @@ def panes_in_event_order(
     _each_event_step(job, released.withColumn("ts", shift("window_end", -pane)), handler)
 
 
+def _only_step(job: StreamJob, events: DataFrame, handler: Callable[[EventStep], None]) -> None:
+    def run_step(batch: DataFrame, batch_id: int) -> None:
+        with job.handovers(_QUERY).of_batch(batch_id) as handover, ExitStack() as cleanup:
+            rows = batch.where(F.col(CLOCK).isNull()).drop(CLOCK)
+            times = instant(-END_OF_TIME), instant(END_OF_TIME)
+            handler(EventStep(rows, batch_id, True, job, handover, cleanup, *times))
+
+    job.each_batch(_QUERY, job.with_end_marker(events, END_OF_TIME), run_step)
+
+
 def _each_event_step(
     job: StreamJob, released: DataFrame, handler: Callable[[EventStep], None]
 ) -> None:
