@@ -43,7 +43,8 @@ def hot_items_by_viewers(
 ) -> DataFrame:
     """Items ranked by their different viewers, which reloading a page cannot raise."""
     views = page_views(behavior, "user_id", "item_id")
-    spans = sliding.distinct_spans(views, windows, ["item_id"], "user_id")
+    per_viewer = sliding.count_spans(views, windows, ["item_id", "user_id"])
+    spans = sliding.distinct_spans(per_viewer, ["item_id"], "user_id")
     runs = sliding.levels(spans, ["item_id"]).withColumnRenamed("members", "viewers")
     ranked = sliding.top_per_window(runs, windows, [F.desc("viewers"), F.asc("item_id")], n)
     return ranked.select("window_end", "rank", "item_id", "viewers", "cnt")

@@ -201,13 +201,10 @@ def fail_bursts(logins: DataFrame, span: timedelta = QUICK_GAP, min_failures: in
 
 
 def busy_addresses(
-    failures: DataFrame,
-    windows: Sliding = ADDRESS_WINDOWS,
-    min_users: int = MANY_ACCOUNTS,
-    weight: Column | int = 1,
+    failure_spans: DataFrame, windows: Sliding = ADDRESS_WINDOWS, min_users: int = MANY_ACCOUNTS
 ) -> DataFrame:
-    """The addresses whose ``failures`` name at least ``min_users`` accounts in one window."""
-    spans = sliding.distinct_spans(failures, windows, ["ip"], "user_id", weight)
+    """Addresses with at least ``min_users`` accounts in a window, from spans per ip and user."""
+    spans = sliding.distinct_spans(failure_spans, ["ip"], "user_id")
     runs = sliding.levels(spans, ["ip"]).where(F.col("members") >= min_users)
     return sliding.per_window(runs, windows).selectExpr(
         "window_end", "ip", "members AS user_count", "cnt AS fail_count"

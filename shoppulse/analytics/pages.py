@@ -75,8 +75,8 @@ class LateWindows:
         return requests.where(self.windows.last("ts") < self.first_unexpired("watermark"))
 
     def counted_spans(self, requests: DataFrame) -> DataFrame:
-        """Spans over the windows in which the requests count, on time or late."""
-        return self._counted(requests).drop("seq", "watermark")
+        """Merged spans over the windows in which the requests count, on time or late."""
+        return _merged(self._counted(requests))
 
     def count_updates(self, requests: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """A page's corrected count after each late request, for every window that it corrects.
@@ -87,13 +87,13 @@ class LateWindows:
         """
         keys = ["url", "window_end"]
         late = sliding.clip(self._counted(requests), last=self.windows.first("watermark") - 1)
-        settled = self._on_time_spans(requests)
+        settled = self._on_time(requests).drop("seq", "watermark")
         if earlier is not None:
             settled = settled.unionByName(earlier)
         spans = settled.withColumn("late", F.lit(0)).unionByName(
             late.selectExpr("url", "first", "last", "0 AS cnt", "1 AS late")
         )
-        corrected = sliding.levels(spans, ["url"]).where("late > 0")
+        corrected = sliding.levels(_merged(spans), ["url"]).where("late > 0")
         bases = sliding.per_window(corrected, self.windows).select(*keys, "cnt")
         updates = sliding.per_window(late, self.windows).select("seq", *keys)
         placed = Timeline.of(updates, keys, ["seq"]).running_sum(place=F.lit(1)).rows
@@ -106,16 +106,20 @@ class LateWindows:
             ranked = sliding.most_counted(spans, self.windows, "url", n)
             return ranked.withColumnsRenamed({"url": f"{label}_url", "cnt": f"{label}_cnt"})
 
-        first = ranking(self._on_time_spans(requests), "first")
+        first = ranking(_merged(self._on_time(requests)), "first")
         final = ranking(self.counted_spans(requests), "final")
         return first.join(final, ["window_end", "rank"], "right").where(
             "NOT (first_url <=> final_url AND first_cnt <=> final_cnt)"
         )
 
     def _counted(self, requests: DataFrame) -> DataFrame:
-        spans = sliding.count_spans(requests, self.windows, ["seq", "watermark", "url"])
+        singles = requests.selectExpr("seq", "watermark", "url", "ts", "1 AS cnt")
+        spans = sliding.pane_spans(singles, self.windows)
         return sliding.clip(spans, first=self.first_unexpired("watermark"))
 
-    def _on_time_spans(self, requests: DataFrame) -> DataFrame:
-        on_time = sliding.clip(self._counted(requests), first=self.windows.first("watermark"))
-        return on_time.drop("seq", "watermark")
+    def _on_time(self, requests: DataFrame) -> DataFrame:
+        return sliding.clip(self._counted(requests), first=self.windows.first("watermark"))
+
+
+def _merged(request_spans: DataFrame) -> DataFrame:
+    return sliding.merge_spans(request_spans.drop("seq", "watermark"), ["url"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.selection import page_views
@@ -101,10 +101,10 @@ def bitmap_size_accuracy(
     return counts.withColumn("missed", F.expr("exact_uv - slot_uv"))
 
 
-def sliding_traffic(views: DataFrame, windows: Sliding, weight: Column | int = 1) -> DataFrame:
-    """Views as ``pv`` and exact different viewers as ``uv`` in each sliding window."""
-    runs = sliding.levels(sliding.distinct_spans(views, windows, [], "user_id", weight), [])
-    return sliding.per_window(runs, windows).selectExpr("window_end", "cnt AS pv", "members AS uv")
+def sliding_traffic(user_spans: DataFrame, windows: Sliding) -> DataFrame:
+    """Views as ``pv`` and exact viewers as ``uv`` per window, from spans of views per user."""
+    totals = sliding.window_totals(sliding.distinct_spans(user_spans, [], "user_id"), windows, [])
+    return totals.withColumnsRenamed({"cnt": "pv", "members": "uv"})
 
 
 def new_and_returning_visitors(behavior: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:

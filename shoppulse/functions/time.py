@@ -27,7 +27,7 @@ def interval(duration: timedelta) -> str:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division towards minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

@@ -11,7 +11,7 @@ from shoppulse.analytics.ads import CAP_KEY, DAILY_CAP, ClickCap
 from shoppulse.analytics.items import PAST_HOUR
 from shoppulse.analytics.selection import clicks
 from shoppulse.functions.time import day_of, shift
-from shoppulse.operators.sliding import Sliding, sliding_counts
+from shoppulse.operators.sliding import Sliding, window_totals
 from shoppulse.operators.tumbling import tumbling_counts
 from shoppulse.sources.logs import AD_CLICKS
 from shoppulse.streaming.job import StreamJob
@@ -52,7 +52,7 @@ def ad_clicks_by_province(
         step.publish("warnings", rule.warnings(numbered))
         panes = tumbling_counts(rule.passed(numbered), windows.pane, ["province"])
         panes = panes.select("province", shift("window_end", -windows.pane).alias("ts"), "cnt")
-        counts = sliding_counts(step.with_history(size, panes), windows, ["province"], F.col("cnt"))
+        counts = window_totals(step.spans(windows, panes), windows, ["province"])
         step.publish("counts", step.closed_windows(counts))
 
     events = clicks(job.read(AD_CLICKS, source)).drop("city")

@@ -71,8 +71,8 @@ def hot_items(
     job = StreamJob(spark, output, options, size=size, slide=slide, n=n)
 
     def rank(step: EventStep) -> None:
-        spans = sliding.count_spans(step.with_history(size), windows, ["item_id"], F.col("cnt"))
-        ranked = step.cache(step.closed_windows(sliding.most_counted(spans, windows, "item_id", n)))
+        leaders = sliding.most_counted(step.spans(windows), windows, "item_id", n)
+        ranked = step.cache(step.closed_windows(leaders))
         step.publish("rankings", ranked)
         write_reports(items.item_reports(ranked), job.path("reports"), step.batch_id)
 
@@ -151,7 +151,7 @@ def hot_items_table(
     nothing = no_rows(spark, f"{_COUNTS}, row_num int")
 
     def count(step: EventStep) -> None:
-        counts = sliding.sliding_counts(step.with_history(size), windows, ["item_id"], F.col("cnt"))
+        counts = sliding.window_totals(step.spans(windows), windows, ["item_id"])
         step.publish("counts", step.closed_windows(counts))
 
     def rank(counts: DataFrame, batch_id: int) -> None:

@@ -159,7 +159,7 @@ def login_fails_by_address(
     job = StreamJob(spark, output, options, size=size, slide=slide, min_users=min_users)
 
     def flag(step: EventStep) -> None:
-        busy = logins.busy_addresses(step.with_history(size), windows, min_users, F.col("cnt"))
+        busy = logins.busy_addresses(step.spans(windows), windows, min_users)
         step.publish("addresses", step.closed_windows(busy))
 
     failures = complete(failures_with_address(job.read(LOGINS, source)), "ts")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoppulse.analytics.marketing import LABELS, PAST_HOUR_BY_SECONDS, as_totals
 from shoppulse.analytics.selection import promotions
-from shoppulse.operators.sliding import Sliding, sliding_counts
+from shoppulse.operators.sliding import Sliding, window_totals
 from shoppulse.sources.logs import MARKETING
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
@@ -18,15 +17,11 @@ from shoppulse.streaming.steps import EventStep, panes_in_event_order
 
 
 def _count_promotions(
-    job: StreamJob,
-    source: str,
-    windows: Sliding,
-    keys: Sequence[str],
-    label: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+    job: StreamJob, source: str, windows: Sliding, keys: Sequence[str]
 ) -> DataFrame:
     def count(step: EventStep) -> None:
-        counts = sliding_counts(step.with_history(windows.size), windows, keys, F.col("cnt"))
-        step.publish("counts", label(step.closed_windows(counts)))
+        counts = step.closed_windows(window_totals(step.spans(windows), windows, keys))
+        step.publish("counts", counts if keys else as_totals(counts))
 
     panes_in_event_order(job, promotions(job.read(MARKETING, source)), windows.pane, keys, count)
     job.run()
@@ -58,4 +53,4 @@ def marketing_total(
 ) -> DataFrame:
     """Write the number of all events other than uninstalls per window to ``counts``."""
     job = StreamJob(spark, output, options, size=size, slide=slide)
-    return _count_promotions(job, source, Sliding(size, slide), [], as_totals)
+    return _count_promotions(job, source, Sliding(size, slide), keys=[])

@@ -158,7 +158,7 @@ def sliding_traffic(
     job = StreamJob(spark, output, options, size=size, slide=slide)
 
     def count(step: EventStep) -> None:
-        figures = traffic.sliding_traffic(step.with_history(size), windows, F.col("cnt"))
+        figures = traffic.sliding_traffic(step.spans(windows), windows)
         step.publish("traffic", step.closed_windows(figures))
 
     views = page_views(job.read(BEHAVIOR, source))

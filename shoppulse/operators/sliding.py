@@ -68,31 +68,31 @@ def span(first: Column, last: Column, **measures: Column | int) -> Column:
 
 
 def spans_of(rows: DataFrame, keys: Sequence[str], *spans: Column) -> DataFrame:
-    """The table of spans that results when every row contributes each of ``spans``."""
-    return rows.select(*keys, F.inline(F.array(*spans)))
+    """The merged spans that result when every row contributes each of ``spans``."""
+    return merge_spans(rows.select(*keys, F.inline(F.array(*spans))), keys)
 
 
-def count_spans(
-    events: DataFrame, windows: Sliding, keys: Sequence[str], weight: Column | int = 1
-) -> DataFrame:
-    """Spans that count ``events`` as ``cnt``. A row that stands for several events has a weight."""
-    whole = span(windows.first("ts"), windows.last("ts"), cnt=weight)
-    return events.select(*keys, whole.alias("span")).select(*keys, "span.*")
+def pane_spans(panes: DataFrame, windows: Sliding) -> DataFrame:
+    """Rows that each stand for ``cnt`` events at ``ts``, as spans. It needs no shuffle."""
+    return panes.withColumns({"first": windows.first("ts"), "last": windows.last("ts")}).drop("ts")
 
 
-def distinct_spans(
-    events: DataFrame, windows: Sliding, keys: Sequence[str], member: str, weight: Column | int = 1
-) -> DataFrame:
-    """Spans that count events as ``cnt`` and different non-null ``member`` values as ``members``.
+def count_spans(events: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
+    """Merged spans that count ``events`` as ``cnt``."""
+    singles = events.select(*keys, "ts", F.lit(1).alias("cnt"))
+    return merge_spans(pane_spans(singles, windows), keys)
+
+
+def distinct_spans(spans: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """From merged spans per key and ``member``, spans per key that also count non-null ``members``.
 
     A member counts only in the windows that its previous span did not reach, which turns an exact
     distinct count into a sum. However busy a member is, it has one span per pane at most.
     """
     first, last = F.col("first"), F.col("last")
-    seen = merge_spans(count_spans(events, windows, [*keys, member], weight), [*keys, member])
     reached = F.lag(last).over(Window.partitionBy(*keys, member).orderBy(last, first))
     return spans_of(
-        seen.withColumn("new_from", F.greatest(first, reached + 1)),
+        spans.withColumn("new_from", F.greatest(first, reached + 1)),
         keys,
         span(first, F.col("new_from") - 1, cnt=F.col("cnt"), members=0),
         span(F.col("new_from"), last, cnt=F.col("cnt"), members=F.col(member).isNotNull()),
@@ -128,13 +128,11 @@ def _cut(spans: DataFrame, length: int) -> DataFrame:
 
 
 def levels(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up overlapping spans into runs of windows with constant, not all zero, totals per key."""
+    """Add up merged spans into runs of windows with constant, not all zero, totals per key."""
     measures = _measures(spans, keys)
     up = F.struct(F.col("first"), *measures)
     down = F.struct((F.col("last") + 1).alias("first"), *((-F.col(m)).alias(m) for m in measures))
-    steps = _cut(merge_spans(spans, keys), _BLOCK).select(
-        *keys, "block", F.inline(F.array(up, down))
-    )
+    steps = _cut(spans, _BLOCK).select(*keys, "block", F.inline(F.array(up, down)))
     in_order = Window.partitionBy(*keys, "block").orderBy("first")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = steps.select(
@@ -155,12 +153,15 @@ def per_window(runs: DataFrame, windows: Sliding) -> DataFrame:
     )
 
 
-def sliding_counts(
-    events: DataFrame, windows: Sliding, keys: Sequence[str] = (), weight: Column | int = 1
-) -> DataFrame:
+def window_totals(spans: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``window_end`` and the summed measures for every window that a key covers."""
+    totals = per_window(levels(spans, keys), windows)
+    return totals.select(*keys, "window_end", *_measures(spans, keys))
+
+
+def sliding_counts(events: DataFrame, windows: Sliding, keys: Sequence[str] = ()) -> DataFrame:
     """``keys``, ``window_end`` and ``cnt`` for every window and key that has events."""
-    runs = levels(count_spans(events, windows, keys, weight), keys)
-    return per_window(runs, windows).select(*keys, "window_end", "cnt")
+    return window_totals(count_spans(events, windows, keys), windows, keys)
 
 
 def top_per_window(

@@ -16,8 +16,6 @@ from shoppulse.sources.tables import streamable
 InputFormat = Literal["table", "text"]
 BadLines = Literal["fail", "quarantine"]
 
-REJECTED_SCHEMA = "log_name string, file_name string, seq bigint, reason string, line string"
-
 _SPLIT = ["modified", "file_name", "split_start"]
 
 

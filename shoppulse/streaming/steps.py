@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import TICK, instant, shift
+from shoppulse.operators.sliding import Sliding, pane_spans
 from shoppulse.operators.tumbling import CLOCK, tumbling_counts
 from shoppulse.storage import cached
 from shoppulse.streaming.handover import Handover
@@ -92,6 +93,10 @@ class EventStep(Step):
         self.carry("history", rows.where(F.col("ts") >= shift(self.end, -reach)))
         return rows
 
+    def spans(self, windows: Sliding, panes: DataFrame | None = None) -> DataFrame:
+        """This step's pane counts as spans, with the earlier ones that its windows still cover."""
+        return pane_spans(self.with_history(windows.size, panes), windows)
+
 
 @dataclass(frozen=True)
 class ArrivalStep(Step):

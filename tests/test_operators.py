@@ -83,8 +83,9 @@ def test_sliding_windows(size, slide, spark, side_by_side):
         ]
 
         log, windows = log_of(spark, BEHAVIOR, events), Sliding(size * SECOND, slide * SECOND)
-        spans = sliding.distinct_spans(log, windows, ["item_id"], "user_id")
-        totals = sliding.per_window(sliding.levels(spans, ["item_id"]), windows)
+        per_user = sliding.count_spans(log, windows, ["item_id", "user_id"])
+        spans = sliding.distinct_spans(per_user, ["item_id"], "user_id")
+        totals = sliding.window_totals(spans, windows, ["item_id"])
         assert rows_of(totals, "item_id", "window_end", "cnt", "members") == in_order(
             (*key, len(users), len(set(users))) for key, users in viewers.items()
         )
