@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -87,13 +88,15 @@ def running_unique_visitors(
 def bitmap_size_accuracy(
     behavior: DataFrame, slot_counts: Sequence[int] = CANDIDATE_SLOT_COUNTS
 ) -> DataFrame:
-    """Per hour and slot count, how many viewers are missed because they share a slot."""
+    """Per hour and slot count, how many viewers are missed because they share a slot.
+
+    Each user is hashed once, to a common multiple of the counts, from which every slot follows.
+    """
     users = page_views(behavior, "user_id").select(window_end("ts", HOUR), "user_id").distinct()
-    candidates = (
-        F.struct(F.lit(count).cast("bigint").alias("slot_count"), Slots(count).of("user_id"))
-        for count in slot_counts
-    )
-    slots = users.select("window_end", F.inline(F.array(*candidates)))
+    hashed = users.select("window_end", Slots(math.lcm(*slot_counts)).of("user_id"))
+    candidates = F.explode(F.lit(list(slot_counts)).cast("array<bigint>"))
+    sized = hashed.withColumn("slot_count", candidates)
+    slots = sized.withColumn("slot", F.expr("slot % slot_count"))
     sharing = slots.groupBy("window_end", "slot_count", "slot").count()
     counts = sharing.groupBy("window_end", "slot_count").agg(
         F.sum("count").alias("exact_uv"), F.count("*").alias("slot_uv")

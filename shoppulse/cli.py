@@ -16,6 +16,7 @@ from typing import Any, Literal, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse import plans
+from shoppulse.functions.time import DAY, HOUR, MINUTE, SECOND
 from shoppulse.jobs import (
     ads,
     console,
@@ -23,6 +24,7 @@ from shoppulse.jobs import (
     from_text,
     ingest,
     items,
+    lateness,
     logins,
     marketing,
     merges,
@@ -38,7 +40,52 @@ from shoppulse.streaming.options import StreamOptions
 
 Job = Callable[..., DataFrame]
 
-_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+_UNITS = {"d": DAY, "h": HOUR, "m": MINUTE, "s": SECOND, "ms": SECOND / 1000}
+
+# A parameter means the same in every job that has it.
+MEANINGS = {
+    "source": "the log: a file, a folder or a glob pattern",
+    "orders": "the order log",
+    "receipts": "the receipt log",
+    "output": "the folder for what the job writes",
+    "log": f"which log it is: {', '.join(LOGS)}",
+    "log_name": "which log the text files belong to",
+    "log_zone": "the time zone of the clock times in text files",
+    "input_format": "a Parquet table or headerless text files",
+    "bad_lines": "what a malformed line does",
+    "size": "the length of a window",
+    "slide": "the time from one window's start to the next",
+    "n": "how many ranks to keep",
+    "delay": "how far the watermark trails the newest event time",
+    "lateness": "how long a closed window still accepts requests",
+    "view": "the name under which SQL sees the rows",
+    "statement": "SQL to use instead, with {view}, {size}, {slide}, {pane} and {n} filled in",
+    "until": "the time up to which the log is complete, in ISO form",
+    "days": "the days to process; all of them if left out",
+    "loads": "in how many parts to merge the input",
+    "slot_count": "the number of bits per window",
+    "multiplier": "the base of the hash that gives a user's slot",
+    "cap": "the clicks that pass per user, ad and day",
+    "zone": "the time zone in which days begin",
+    "every": "how much event time one step covers",
+    "gap": "the longest time from one failure to the next",
+    "count": "the number of failures in a row",
+    "within": "the failures must take less than this",
+    "span": "how long the timer runs",
+    "min_failures": "the fewest failures that are reported",
+    "min_users": "the fewest accounts that are reported",
+    "limit": "an order must be paid in less than this",
+    "lower": "the least receipt time minus payment time; write a negative one as --lower=-3s",
+    "upper": "the greatest receipt time minus payment time",
+    "wait": "how long a payment or receipt waits for the other",
+    "model": "the folder of the stored line",
+    "fit": "fit a new line, or use the stored one",
+    "label": "a text to print in front of every row",
+    "rows": "the most rows to print per micro-batch",
+    "name": "the query, as docs/queries.md lists it",
+    "folder": "the folder that holds one <table>.parquet per log",
+    "show": "print this many rows of the result",
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -64,6 +111,7 @@ def query(spark: SparkSession, name: str, folder: str, output: str) -> DataFrame
 JOBS: tuple[Job, ...] = (
     ingest.land_log_lines,
     ingest.ingest_log,
+    lateness.late_events,
     items.hot_items,
     items.hot_items_sql,
     items.hot_items_table,
@@ -113,7 +161,7 @@ def duration(text: str) -> timedelta:
     match = re.fullmatch(rf"(-?\d+)({'|'.join(_UNITS)})", text)
     if not match:
         raise argparse.ArgumentTypeError(f"{text!r} is not a duration such as 5s, 15m or 1h")
-    return timedelta(**{_UNITS[match[2]]: int(match[1])})
+    return int(match[1]) * _UNITS[match[2]]
 
 
 def _moment(text: str) -> datetime:
@@ -142,10 +190,20 @@ def _value_settings(annotation: Any) -> dict[str, Any]:
     return {"type": readers.get(annotation, annotation)}
 
 
+def _as_typed(value: Any) -> str:
+    """A default as one would type it."""
+    if not isinstance(value, timedelta):
+        return str(value)
+    return next(f"{value // length}{unit}" for unit, length in _UNITS.items() if not value % length)
+
+
 def _add_option(
     parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any, meaning: str = ""
 ) -> None:
-    flag, hint = f"--{name.replace('_', '-')}", f"{meaning} (default: %(default)s)".strip()
+    hint = meaning or MEANINGS[name]
+    if default and "\n" not in _as_typed(default):
+        hint += f" (default: {_as_typed(default)})"
+    flag = f"--{name.replace('_', '-')}"
     parser.add_argument(flag, default=default, help=hint, **_value_settings(annotation))
 
 
@@ -175,8 +233,9 @@ def build_parser() -> argparse.ArgumentParser:
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
             else:
-                command.add_argument(parameter.name, **_value_settings(parameter.annotation))
-        _add_option(command, "show", int, 0, "print this many rows of the result")
+                settings = _value_settings(parameter.annotation)
+                command.add_argument(parameter.name, help=MEANINGS[parameter.name], **settings)
+        _add_option(command, "show", int, 0)
     return parser
 
 

@@ -9,7 +9,7 @@ LAST_SECOND_OF_9999 = 253_402_300_799
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A *+[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
-_CLOCK_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_CLOCK_TIME = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4}):((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)\z"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -41,6 +41,5 @@ def finite_double(text: Column) -> Column:
 
 def clock_time(text: Column, zone: str = "UTC") -> Column:
     """A real date and time in ``zone``, written exactly as ``dd/MM/yyyy:HH:mm:ss``."""
-    parts = F.split(F.when(text.rlike(_CLOCK_TIME), F.replace(text, F.lit("/"), F.lit(":"))), ":")
-    day, month, year, hour, minute, second = (parts[at].cast("int") for at in range(6))
-    return F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit(zone))
+    iso = F.regexp_replace(F.regexp_extract(text, _CLOCK_TIME, 0), _CLOCK_TIME, "$3-$2-$1T$4Z")
+    return F.to_utc_timestamp(iso.try_cast("timestamp"), zone)

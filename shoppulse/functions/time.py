@@ -69,9 +69,9 @@ def day_of(ts: Column | str, zone: str = "UTC") -> Column:
     return F.date_from_unix_date(period_number(local, DAY).cast("int")).alias("day")
 
 
-def day_start(day: date, zone: str = "UTC") -> Column:
+def day_start(day: Column | date, zone: str = "UTC") -> Column:
     """The instant at which ``day`` begins in ``zone``."""
-    return F.make_timestamp_ltz(*map(F.lit, (day.year, day.month, day.day, 0, 0, 0, zone)))
+    return F.to_utc_timestamp(period_start(F.unix_date(F.lit(day)), DAY), zone)
 
 
 def utc_text(ts: Column | str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import logins
-from shoppulse.analytics.lateness import behind_watermark, with_watermark
 from shoppulse.analytics.logins import (
     ADDRESS_WINDOWS,
     EXPECTED_DISORDER,
@@ -19,17 +18,12 @@ from shoppulse.analytics.logins import (
 )
 from shoppulse.analytics.selection import complete, failures_with_address, login_attempts
 from shoppulse.functions.time import SECOND, TICK, shift
+from shoppulse.jobs.lateness import late_events
 from shoppulse.operators.sliding import Sliding
 from shoppulse.sources.logs import LOGINS
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
-from shoppulse.streaming.steps import (
-    ArrivalStep,
-    EventStep,
-    panes_in_event_order,
-    rows_in_arrival_order,
-    rows_in_event_order,
-)
+from shoppulse.streaming.steps import EventStep, panes_in_event_order, rows_in_event_order
 
 _WARNINGS = (
     "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, last_seq bigint, "
@@ -177,13 +171,5 @@ def late_logins(
     delay: timedelta = EXPECTED_DISORDER,
     options: StreamOptions = FINISHED_LOG,
 ) -> DataFrame:
-    """Write to ``late_logins`` the attempts that trail an earlier arrival by over ``delay``."""
-    job = StreamJob(spark, output, options, delay=delay)
-
-    def divert(step: ArrivalStep) -> None:
-        attempts = with_watermark(step.rows, delay, step.newest_before)
-        step.publish("late_logins", behind_watermark(attempts))
-
-    rows_in_arrival_order(job, complete(job.read(LOGINS, source), "ts"), divert)
-    job.run()
-    return job.table("late_logins", f"{LOGINS.schema}, watermark timestamp")
+    """Write to ``late_events`` the attempts that trail an earlier arrival by over ``delay``."""
+    return late_events(spark, LOGINS, source, output, delay=delay, options=options)

@@ -7,6 +7,7 @@ repeated, also after a stop at any point, and gives the same table.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from datetime import date
@@ -18,12 +19,13 @@ from shoppulse import storage
 from shoppulse.analytics import ads
 from shoppulse.analytics.ads import DAILY_CAP, ClickCap
 from shoppulse.analytics.selection import clicks, page_views
-from shoppulse.functions.time import DAY, HOUR, day_of, day_start, period_number
+from shoppulse.functions.time import HOUR, day_of, day_start, period_number
 from shoppulse.operators.tumbling import tumbling_counts
-from shoppulse.sinks.tables import append_batch, partitions_of, replace_partitions
+from shoppulse.sinks.tables import append_batch, in_partitions_of, replace_partitions
 from shoppulse.sources.logs import AD_CLICKS, BEHAVIOR
 from shoppulse.sources.tables import read_output, read_table
 
+_EPOCH = date(1970, 1, 1)
 _BLACKLIST_BUCKETS = 16
 _BLACKLIST = (
     "user_id bigint, ad_id bigint, first_day date, last_day date, offence_days bigint, "
@@ -82,11 +84,9 @@ def merge_traffic(behavior: DataFrame, output: str, load: int) -> None:
     append_batch(counts.sortWithinPartitions("day", "hour"), f"{output}/visits", load, "day")
     schema = f"{counts.schema.toDDL()}, batch int"
     visits = read_output(behavior.sparkSession, f"{output}/visits", schema)
-    touched = partitions_of(visits.where(F.col("batch") == load), "hour")
-    days = sorted({date(1970, 1, 1) + hour * HOUR for hour in touched})
-    hours = visits.where(F.col("day").isin(days) & F.col("hour").isin(touched)).groupBy(
-        "hour", "window_end"
-    )
+    loaded = visits.where(F.col("batch") == load)
+    touched = in_partitions_of(loaded, "day") & in_partitions_of(loaded, "hour")
+    hours = visits.where(touched).groupBy("hour", "window_end")
     totals = hours.agg(F.sum("cnt").alias("pv"), F.count_distinct("user_id").alias("uv"))
     writers = behavior.sparkSession.sparkContext.defaultParallelism
     replace_partitions(totals.repartition(writers, "hour"), f"{output}/traffic", ["hour"])
@@ -109,21 +109,24 @@ def merge_blacklist(
     """
     _require_a_load(loads)
     rule, ad_clicks = ClickCap(cap, zone), clicks(read_table(spark, source, AD_CLICKS.schema))
-    days = sorted(days or partitions_of(ad_clicks.select(day_of("ts", zone)), "day"))
-    per_load = max(math.ceil(len(days) / loads), 1)
-    for start in range(0, len(days), per_load):
-        load = days[start : start + per_load]
-        in_range = F.col("ts").between(day_start(load[0], zone), day_start(load[-1] + DAY, zone))
-        offences = ads.offences(ad_clicks.where(in_range), rule)
-        _merge_offences(offences.where(F.col("day").isin(load)), output)
+    numbers = sorted({(day - _EPOCH).days for day in days} or _day_numbers(ad_clicks, zone))
+    for load in itertools.batched(numbers, max(math.ceil(len(numbers) / loads), 1)):
+        bounds = (day_start(F.date_from_unix_date(F.lit(n)), zone) for n in (load[0], load[-1] + 1))
+        offences = ads.offences(ad_clicks.where(F.col("ts").between(*bounds)), rule)
+        _merge_offences(offences.where(F.unix_date("day").isin(*load)), output)
     return read_output(spark, f"{output}/blacklist", _BLACKLIST)
 
 
+def _day_numbers(events: DataFrame, zone: str) -> list[int]:
+    """The days on which there are events, counted from 1970."""
+    return [day for (day,) in events.select(F.unix_date(day_of("ts", zone))).distinct().collect()]
+
+
 def _merge_offences(offences: DataFrame, output: str) -> None:
     bucket = F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(_BLACKLIST_BUCKETS))
     with storage.cached(offences) as fresh:
-        touched = partitions_of(fresh.withColumn("bucket", bucket), "bucket")
+        touched = in_partitions_of(fresh.withColumn("bucket", bucket), "bucket")
         replace_partitions(fresh.hint("rebalance", "day"), f"{output}/offences", ["day"])
     known = read_output(offences.sparkSession, f"{output}/offences", offences.schema)
-    entries = ads.blacklist(known.where(bucket.isin(touched))).withColumn("bucket", bucket)
+    entries = ads.blacklist(known).withColumn("bucket", bucket).where(touched)
     replace_partitions(entries.hint("rebalance", "bucket"), f"{output}/blacklist", ["bucket"])

@@ -16,7 +16,7 @@ from shoppulse.functions.time import HOUR, SHOP_ZONE, day_of, window_end
 from shoppulse.functions.visitors import Slots, estimated_visitors
 from shoppulse.operators.sliding import Sliding
 from shoppulse.operators.tumbling import tumbling_counts, tumbling_distinct
-from shoppulse.sinks.tables import partitions_of, replace_partitions, upsert
+from shoppulse.sinks.tables import in_partitions_of, replace_partitions, upsert
 from shoppulse.sources.logs import BEHAVIOR
 from shoppulse.sources.tables import read_output, read_table
 from shoppulse.streaming.job import StreamJob
@@ -132,9 +132,9 @@ def running_unique_visitors(
     def advance(step: ArrivalStep) -> None:
         earlier = None
         if step.batch_id > 0:
-            touched = partitions_of(step.rows.select(day_of(window_end("ts", size))), "day")
+            touched = in_partitions_of(step.rows.select(day_of(window_end("ts", size))), "day")
             stored = job.table("running_counts", f"{result}, slot bigint, day date, batch bigint")
-            earlier = stored.where(F.col("day").isin(touched) & (F.col("batch") < step.batch_id))
+            earlier = stored.where(touched & (F.col("batch") < step.batch_id))
         counts = traffic.running_unique_visitors(step.rows, size, slots, earlier)
         step.publish("running_counts", counts.withColumn("day", day_of("window_end")), "day")
 

@@ -58,8 +58,8 @@ def asof_join(
 
     ``events`` holds both sides, and needs ``ts`` and a ``seq`` that is unique on each. The struct
     ``following`` has the ``ts`` and ``target_columns`` of the first target at or after the event,
-    and ``preceding``, if asked for, those of the last one strictly before it. Both sides are read as
-    one sorted sequence, so no pairs are ever formed.
+    and ``preceding``, if asked for, those of the last one strictly before it. Both sides are
+    read as one sorted sequence, so no pairs are ever formed.
     """
     sided = events.withColumn("_side", F.when(is_target, 1).otherwise(0))
     target = F.when(F.col("_side") == 1, F.struct("ts", *target_columns))

@@ -147,7 +147,9 @@ class Timeline:
         return Window.partitionBy(*partition).orderBy(*self._sorted(self._order))
 
     def _across_ranges(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(*self._sorted([_RANGE]))
+        # One row per range is fine in one task; the constant spares Spark's warning about that.
+        partition = self._keys or [F.col(_RANGE) >= 0]
+        return Window.partitionBy(*partition).orderBy(*self._sorted([_RANGE]))
 
     def _hot_rows(self) -> DataFrame:
         return self._rows.where(_HOT)

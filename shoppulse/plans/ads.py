@@ -46,7 +46,7 @@ def ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_clicks_by_province_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the stream."""
+    """Capped clicks per province in the past hour, every five minutes, from the stream."""
     return jobs.ad_clicks_by_province(spark, AD_CLICKS.path_in(folder), scratch_folder(spark))
 
 

@@ -82,7 +82,7 @@ TYPED_BEHAVIOR_SQL = _typed(
 
 
 def ingest_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed behaviour log."""
+    """The behaviour log's raw lines loaded into a typed table, with bad lines quarantined."""
     return _ingest(spark, folder, logs.BEHAVIOR)
 
 
@@ -98,7 +98,7 @@ TYPED_ACCESS_LOG_SQL = _typed(
 
 
 def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed access log."""
+    """The access log's raw lines loaded into a typed table, with bad lines quarantined."""
     return _ingest(spark, folder, logs.ACCESS)
 
 
@@ -110,7 +110,7 @@ TYPED_AD_CLICKS_SQL = _typed(
 
 
 def ingest_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed ad-click log."""
+    """The ad-click log's raw lines loaded into a typed table, with bad lines quarantined."""
     return _ingest(spark, folder, logs.AD_CLICKS)
 
 
@@ -120,7 +120,7 @@ TYPED_LOGINS_SQL = _typed(
 
 
 def ingest_logins(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed login log."""
+    """The login log's raw lines loaded into a typed table, with bad lines quarantined."""
     return _ingest(spark, folder, logs.LOGINS)
 
 
@@ -130,7 +130,7 @@ TYPED_ORDER_EVENTS_SQL = _typed(
 
 
 def ingest_order_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed order log."""
+    """The order log's raw lines loaded into a typed table, with bad lines quarantined."""
     return _ingest(spark, folder, logs.ORDERS)
 
 
@@ -138,7 +138,7 @@ TYPED_RECEIPTS_SQL = _typed("receipt", f"f[1] AS tx_id, f[2] AS pay_channel, {_s
 
 
 def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed receipt log."""
+    """The receipt log's raw lines loaded into a typed table, with bad lines quarantined."""
     return _ingest(spark, folder, logs.RECEIPTS)
 
 
@@ -152,7 +152,7 @@ TYPED_POINTS_SQL = f"SELECT * FROM ({_POINTS}) WHERE isfinite(x) AND isfinite(la
 
 
 def ingest_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed pairs of feature and label."""
+    """Raw pairs of feature and label loaded into a typed table, with bad lines quarantined."""
     return _ingest(spark, folder, logs.POINTS)
 
 

@@ -28,7 +28,7 @@ def hot_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rankings as the streaming job publishes them."""
+    """The five most viewed items of the past hour, as the streaming job publishes them."""
     return jobs.hot_items(spark, BEHAVIOR.path_in(folder), scratch_folder(spark))
 
 
@@ -36,7 +36,7 @@ NUMBERED_HOT_ITEMS_SQL = f"SELECT item_id, cnt, window_end, rank AS row_num FROM
 
 
 def hot_items_sql_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of the changelog of the hot-items statement."""
+    """The five hot items by one SQL statement: what remains of its add and retract rows."""
     return jobs.hot_items_sql(spark, BEHAVIOR.path_in(folder), scratch_folder(spark))
 
 
@@ -44,7 +44,7 @@ RANKED_ITEM_COUNTS_SQL = f"SELECT item_id, window_end, cnt, rank AS row_num FROM
 
 
 def hot_items_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of the changelog that ranks the stored table of item counts."""
+    """The five hot items from a stored table of counts: what remains of the changelog."""
     return jobs.hot_items_table(spark, BEHAVIOR.path_in(folder), scratch_folder(spark))
 
 

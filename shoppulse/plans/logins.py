@@ -33,7 +33,7 @@ def login_fail_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def login_fail_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the stream."""
+    """Failures that directly follow another by at most two seconds, from the stream."""
     return jobs.login_fail_pairs(spark, LOGINS.path_in(folder), scratch_folder(spark))
 
 
@@ -54,7 +54,7 @@ def login_fail_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def login_fail_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the stream."""
+    """Three failures in a row in less than five seconds, from the stream."""
     return jobs.login_fail_sequences(spark, LOGINS.path_in(folder), scratch_folder(spark))
 
 

@@ -30,7 +30,7 @@ def channel_behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_marketing_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the stream."""
+    """Events per channel and behaviour in the past hour, every five seconds, from the stream."""
     return jobs.channel_marketing(spark, MARKETING.path_in(folder), scratch_folder(spark))
 
 
@@ -43,7 +43,7 @@ def marketing_total_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marketing_total_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the stream."""
+    """All marketing events in the past hour, every five seconds, from the stream."""
     return jobs.marketing_total(spark, MARKETING.path_in(folder), scratch_folder(spark))
 
 

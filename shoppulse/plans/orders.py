@@ -50,7 +50,7 @@ FROM ({_WITH_NEXT_PAY}) WHERE (next_pay < deadline) IS NOT TRUE
 
 
 def orders_timed_out(spark: SparkSession, folder: str) -> DataFrame:
-    """The other orders, as paid too late or left unpaid."""
+    """The orders not paid within fifteen minutes, as paid too late or left unpaid."""
     return orders.orders_timed_out(load(spark, folder, ORDERS))
 
 

@@ -47,7 +47,7 @@ def pay_receipt_interval_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pay_receipt_join_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the two streams."""
+    """Payments with their receipts from three seconds before to five after, from two streams."""
     return jobs.pay_receipt_join(spark, *_paths(folder), scratch_folder(spark))
 
 
@@ -78,7 +78,7 @@ def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_payments_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the two streams."""
+    """Payments and receipts paired one to one within five seconds, and the rest, from streams."""
     return jobs.reconcile_payments(spark, *_paths(folder), scratch_folder(spark))
 
 

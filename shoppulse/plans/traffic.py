@@ -35,12 +35,12 @@ def hourly_page_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_page_views_salted(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, counted under ten salts and then summed."""
+    """The site's views per hour, counted under ten salts and then summed."""
     return traffic.hourly_page_views_salted(load(spark, folder, BEHAVIOR))
 
 
 def page_views_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the stream."""
+    """The site's views per hour, from the stream."""
     return jobs.page_view_counts(spark, BEHAVIOR.path_in(folder), scratch_folder(spark))
 
 
@@ -56,12 +56,12 @@ def hourly_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, from the stream."""
+    """The exact number of different viewers per hour, from the stream."""
     return jobs.unique_visitors(spark, BEHAVIOR.path_in(folder), scratch_folder(spark))
 
 
 def hourly_unique_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of the same, from a stream with a sketch per hour."""
+    """An estimate of the different viewers per hour, from a stream with one sketch per hour."""
     return jobs.estimated_unique_visitors(spark, BEHAVIOR.path_in(folder), scratch_folder(spark))
 
 
@@ -77,7 +77,7 @@ def hourly_unique_visitors_bitmap(spark: SparkSession, folder: str) -> DataFrame
 
 
 def unique_visitors_bitmap_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, as the keyed table that the streaming job keeps current."""
+    """The slots that viewers occupy per hour, as the keyed table that a stream keeps current."""
     return jobs.unique_visitors_bitmap(spark, BEHAVIOR.path_in(folder), scratch_folder(spark))
 
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse import storage
-from shoppulse.sources.tables import no_rows, read_table
+from shoppulse.sources.tables import read_table
 
 
 def replace_partitions(
@@ -40,13 +39,20 @@ def append_batch(
         if not partition:
             return
         written = spark.read.load(folders, file_format, numbered.schema, basePath=table)
-        numbered = numbered.where(~F.col(partition).isin(partitions_of(written, partition)))
+        numbered = numbered.where(~in_partitions_of(written, partition))
     replace_partitions(numbered, table, [*levels, "batch"], file_format)
 
 
-def partitions_of(rows: DataFrame, partition: str) -> list[Any]:
-    """The partition values that occur in ``rows``: one per folder, however many rows there are."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+def _partition_names(rows: DataFrame, partition: str) -> list[str]:
+    """One value per folder, however many rows there are; as text, which also holds stray dates."""
+    return [name for (name,) in rows.select(F.col(partition).cast("string")).distinct().collect()]
+
+
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """A filter for the partitions that ``rows`` has, with which a scan skips all other folders."""
+    kind = rows.schema[partition].dataType
+    values = (F.lit(name).cast(kind) for name in _partition_names(rows, partition))
+    return F.col(partition).isin(list(values))
 
 
 def replace_days(rows: DataFrame, table: str, days: Sequence[date] = ()) -> None:
@@ -59,7 +65,7 @@ def replace_days(rows: DataFrame, table: str, days: Sequence[date] = ()) -> None
         return
     with storage.cached(rows.where(F.col("day").isin(*days))) as named:
         replace_partitions(named, table, ["day"])
-        for day in set(days) - set(partitions_of(named, "day")):
+        for day in set(map(str, days)) - set(_partition_names(named, "day")):
             if storage.exists(rows.sparkSession, f"{table}/day={day}"):
                 named.limit(0).drop("day").write.mode("overwrite").parquet(f"{table}/day={day}")
 
@@ -74,10 +80,12 @@ def upsert(
     partition, repeating the batch restores the partition from the staged copy.
     """
     spark, staging = changes.sparkSession, f"{table}/_staging"
-    partitions = partitions_of(changes, partition)
-    if not partitions:
-        return no_rows(spark, changes.schema)
-    touched = F.col(partition).isin(partitions)
+    if changes.count() == 0:
+        return changes
+    if not storage.exists(spark, table):
+        replace_partitions(changes.hint("rebalance", partition), table, [partition])
+        return read_table(spark, table, changes.schema)
+    touched = in_partitions_of(changes, partition)
 
     def swap_in(folder: str) -> None:
         replace_partitions(read_table(spark, f"{folder}/rows", changes.schema), table, [partition])
@@ -89,8 +97,6 @@ def upsert(
     ]
     if interrupted:
         swap_in(interrupted[0])
-    elif not storage.exists(spark, table):
-        replace_partitions(changes.hint("rebalance", partition), table, [partition])
     else:
         stored = read_table(spark, table, changes.schema).where(touched)
         merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)

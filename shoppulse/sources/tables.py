@@ -56,9 +56,10 @@ def streamable(spark: SparkSession, path: str) -> str:
     """
     needs_name = storage.matches(spark, f"{path}/{{*=*,_spark_metadata}}")
     is_flat = not needs_name and storage.exists(spark, path) and storage.matches(spark, f"{path}/*")
-    if not is_flat and not storage.is_file(spark, path):
-        return path
     folder, slash, name = path.rstrip("/").rpartition("/")
+    has_own_name = name not in {"", ".", ".."} and not folder.endswith(":/")
+    if not (is_flat and has_own_name) and not storage.is_file(spark, path):
+        return path
     return folder + slash + "{" + name.replace(",", r"\,") + "}"
 
 

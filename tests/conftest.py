@@ -30,6 +30,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def narrow_spark(spark: SparkSession) -> SparkSession:
+    """The same with two partitions, for tests that mostly wait for state stores to commit."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the smallest sample tables."""

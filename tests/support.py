@@ -97,8 +97,11 @@ def _same(got: Any, wanted: Any) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
-    """Compare a result's columns and rows with a statement's, and return the number of rows."""
-    expected = sql_result(folder, sql)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
+    """Compare a result's columns, types and rows with a statement's; return the row count."""
+    actual, expected = result.toArrow(), sql_result(folder, sql)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    order = [(name, "ascending") for name in expected.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(rows_of(actual), rows_of(expected))
     return len(expected)

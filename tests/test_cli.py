@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +39,14 @@ def test_every_job_explains_itself(job, capsys):
     assert "output" in capsys.readouterr().out
 
 
+def test_the_documents_list_every_job_and_query():
+    root = Path(__file__).parents[1]
+    listed = re.findall(r"^\| `(\w+)` \| (.*?) \|", (root / "docs/queries.md").read_text(), re.M)
+    assert dict(listed) == {name: query.__doc__ for name, query in cli.named_queries().items()}
+    readme = (root / "README.md").read_text()
+    assert all(job.__name__.replace("_", "-") in readme for job in cli.JOBS)
+
+
 def test_a_job_runs_and_shows_its_result(spark, tmp_path, capsys):
     source = deliver(tmp_path / "in", BEHAVIOR, [(1, 4242, 1, "pv", 0)])
     cli.main(["hot-items", source, f"{tmp_path}/out", "--size", "10m", "--show", "5"], spark)

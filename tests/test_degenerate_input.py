@@ -20,9 +20,9 @@ def empty(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_logs_give_empty_results(name, spark, empty, side_by_side):
+def test_empty_logs_give_empty_results(name, narrow_spark, empty, side_by_side):
     expected = [(0, None, None, None)] if name == "linear_fit_stream" else []
-    assert side_by_side(lambda name: rows_of(QUERIES[name](spark, empty))) == expected
+    assert side_by_side(lambda name: rows_of(QUERIES[name](narrow_spark, empty))) == expected
 
 
 def test_one_feature_value_gives_no_line(spark):

@@ -160,10 +160,10 @@ def a_job_refuses_to_resume_when_that_would_be_wrong(spark, folder):
         a_job_refuses_to_resume_when_that_would_be_wrong,
     ],
 )
-def test_scenario(scenario, spark, tmp_path, side_by_side):
+def test_scenario(scenario, narrow_spark, tmp_path, side_by_side):
     def play(scenario):
         (tmp_path / scenario.__name__).mkdir()
-        scenario(spark, tmp_path / scenario.__name__)
+        scenario(narrow_spark, tmp_path / scenario.__name__)
 
     side_by_side(play)
 

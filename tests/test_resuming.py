@@ -98,7 +98,7 @@ def forget_last_commits(output: Path) -> None:
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_growing_log_with_stops_and_a_crash(job, spark, awkward, tmp_path, side_by_side):
+def test_a_growing_log_with_stops_and_a_crash(job, narrow_spark, awkward, tmp_path, side_by_side):
     def check(job):
         sql, *tables = JOBS[job]
         folder = tmp_path / job.__name__
@@ -107,7 +107,7 @@ def test_a_growing_log_with_stops_and_a_crash(job, spark, awkward, tmp_path, sid
         def run(piece, mode):
             sources = [deliver_piece(t.path_in(awkward), folder / t.table, piece) for t in tables]
             options = StreamOptions(mode, DISORDER)
-            return job(spark, *sources, str(folder / "output"), options=options)
+            return job(narrow_spark, *sources, str(folder / "output"), options=options)
 
         assert not run(0, "catch-up").isEmpty(), "results must appear while the log still grows"
         forget_last_commits(folder / "output")
@@ -129,7 +129,7 @@ def test_a_growing_log_with_stops_and_a_crash(job, spark, awkward, tmp_path, sid
         payments.reconcile_payments,
     ],
 )
-def test_by_default_no_row_is_late_in_any_order(job, spark, awkward, tmp_path, side_by_side):
+def test_by_default_no_row_is_late_in_any_order(job, narrow_spark, awkward, tmp_path, side_by_side):
     def check(job):
         sql, *tables = JOBS[job]
         folder = tmp_path / job.__name__
@@ -140,7 +140,7 @@ def test_by_default_no_row_is_late_in_any_order(job, spark, awkward, tmp_path, s
                 for t in tables
             ]
         for options in (StreamOptions(files_per_batch=1), StreamOptions()):
-            result = job(spark, *sources, str(folder / "output"), options=options)
+            result = job(narrow_spark, *sources, str(folder / "output"), options=options)
             assert_matches_sql(result, awkward, sql)
 
     side_by_side(check)

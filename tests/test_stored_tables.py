@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime
 import pytest
 
 from shoppulse import storage
-from shoppulse.jobs import items, merges, pages
+from shoppulse.functions.fields import LAST_SECOND_OF_9999
+from shoppulse.jobs import items, merges, pages, traffic
 from shoppulse.plans.ads import BLACKLIST_SQL
 from shoppulse.plans.items import TOP_N_CHANGELOG_SQL
 from shoppulse.plans.pages import HOT_PAGES_BY_DAY_SQL
@@ -63,6 +64,23 @@ def test_the_blacklist_ignores_the_order_repeats_and_stops_of_its_loads(
     assert_matches_sql(merge(SECOND_DAY), awkward, BLACKLIST_SQL)
 
 
+def test_merges_cope_with_a_time_at_the_very_end_of_the_calendar(spark, tmp_path):
+    views = deliver(tmp_path / "views", BEHAVIOR, [(1, 1, 1, "pv", LAST_SECOND_OF_9999)])
+    clicks = deliver(tmp_path / "clicks", AD_CLICKS, [(1, 1, "", "", LAST_SECOND_OF_9999)])
+    assert rows_of(merges.hourly_traffic(spark, views, str(tmp_path)), "pv") == [(1,)]
+    listed = merges.merge_blacklist(spark, clicks, str(tmp_path), cap=0)
+    assert rows_of(listed, "offence_days", "dropped_clicks") == [(1, 1)]
+
+
+def test_visitor_sketches_merge_across_overlapping_runs(spark, tmp_path):
+    def run(name, users):
+        source = deliver(tmp_path / name, BEHAVIOR, [(user, 1, 3, "pv", 0) for user in users])
+        return rows_of(traffic.category_visitors(spark, source, str(tmp_path)))
+
+    run("first", [1, 2])
+    assert run("second", [2, 3]) == [(3, None, 3), (3, FIRST_DAY, 3)]
+
+
 def test_a_backfill_replaces_its_days_and_no_others(spark, awkward, tmp_path):
     def rebuild(day, source=ACCESS.path_in(awkward)):
         return pages.backfill_hot_pages(spark, source, str(tmp_path), days=[day])
