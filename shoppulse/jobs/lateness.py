@@ -33,6 +33,6 @@ def late_events(
         events = with_watermark(step.rows, delay, step.newest_before)
         step.publish("late_events", behind_watermark(events))
 
-    rows_in_arrival_order(job, complete(job.read(log, source), "ts"), divert)
+    rows_in_arrival_order(job, complete(job.read_in_seq_order(log, source), "ts"), divert)
     job.run()
     return job.table("late_events", f"{log.schema}, watermark timestamp")

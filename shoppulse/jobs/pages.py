@@ -78,7 +78,7 @@ def hot_pages(
         days = upsert(dated, job.path("rankings"), ["window_end"], "day", step.batch_id)
         write_reports(pages.page_reports(days), job.path("reports"))
 
-    requests = page_requests(job.read(access_log(log_zone), source))
+    requests = page_requests(job.read_in_seq_order(access_log(log_zone), source))
     rows_in_arrival_order(job, requests, revise, announce_end=True)
     job.run()
     return job.table("rankings", RANKINGS)
@@ -103,7 +103,7 @@ def late_page_requests(
         requests = with_watermark(step.rows, delay, step.newest_before)
         step.publish("late_requests", policy.too_late(requests))
 
-    rows_in_arrival_order(job, page_requests(job.read(ACCESS, source)), divert)
+    rows_in_arrival_order(job, page_requests(job.read_in_seq_order(ACCESS, source)), divert)
     job.run()
     return job.table("late_requests", LATE_REQUESTS)
 
@@ -129,7 +129,7 @@ def late_count_updates(
         spans = step.resume("unexpired", policy.counted_spans(requests))
         _carry_unexpired(step, spans, policy, delay)
 
-    requests = page_requests(job.read(ACCESS, source)).select("seq", "ts", "url")
+    requests = page_requests(job.read_in_seq_order(ACCESS, source)).select("seq", "ts", "url")
     rows_in_arrival_order(job, requests, correct)
     job.run()
     return job.table("updates", "seq bigint, url string, window_end timestamp, cnt bigint")

@@ -138,8 +138,8 @@ def running_unique_visitors(
         counts = traffic.running_unique_visitors(step.rows, size, slots, earlier)
         step.publish("running_counts", counts.withColumn("day", day_of("window_end")), "day")
 
-    views = page_views(job.read(BEHAVIOR, source), "user_id").drop("item_id", "category_id")
-    rows_in_arrival_order(job, views, advance)
+    views = page_views(job.read_in_seq_order(BEHAVIOR, source), "user_id")
+    rows_in_arrival_order(job, views.drop("item_id", "category_id"), advance)
     job.run()
     return job.table("running_counts", result)
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from shoppulse.functions.time import TICK, period_number, shift
 from shoppulse.operators.timeline import Timeline
 from shoppulse.operators.tumbling import CLOCK
+from shoppulse.session import shuffle_partitions
+
+_SALTS_PER_PARTITION = 4
 
 
 def interval_join(
@@ -81,8 +84,8 @@ def with_group_totals(
 
     The key is salted with a hash of ``spread_by``, both to total it and to join the totals back.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * salts)))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     whole_key = Window.partitionBy(key)
     totals = salted.groupBy(key, "_salt").agg(
         *(aggregate(aggregate(value)).over(whole_key).alias(name) for name, value in values.items())

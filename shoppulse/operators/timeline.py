@@ -18,6 +18,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoppulse.session import shuffle_partitions
+
 # The number of ranges bounds the sample, the list of cuts and every broadcast in this module.
 MAX_RANGES = 20_000
 _RANGES_PER_PARTITION = 16
@@ -179,7 +181,7 @@ def _position(rows: DataFrame, key_hash: Column, order: Sequence[str]) -> Column
 
 def _choose_cuts(rows: DataFrame, key_hash: Column, position: Column) -> dict[int, list[str]]:
     """By key hash, positions that cut each key with over half a shuffle partition into ranges."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sample_size = min(partitions * _RANGES_PER_PARTITION, MAX_RANGES) * _SAMPLES_PER_RANGE
     sample = rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
     sampled = defaultdict(list)

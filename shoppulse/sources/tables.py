@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,3 +72,15 @@ def stream_table(
     struct = _struct(schema)
     reader = spark.readStream.schema(struct).options(**options)
     return reader.parquet(streamable(spark, path)).select(*struct.names)
+
+
+def files_follow_seq(spark: SparkSession, path: str) -> bool:
+    """Whether each of a table's files continues the ``seq`` of the next older one."""
+    rows = spark.read.schema("seq bigint").parquet(path)
+    per_file = rows.groupBy("_metadata.file_path", "_metadata.file_modification_time")
+    spans = per_file.agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    files = spans.where("first IS NOT NULL").orderBy("first").collect()
+    return all(
+        older.last < newer.first and older.file_modification_time < newer.file_modification_time
+        for older, newer in itertools.pairwise(files)
+    )

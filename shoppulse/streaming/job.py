@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -17,12 +18,14 @@ from shoppulse.functions.time import TICK, instant, interval
 from shoppulse.operators.tumbling import CLOCK
 from shoppulse.sinks.tables import append_batch
 from shoppulse.sources.logs import LINES, Log, Table
-from shoppulse.sources.tables import no_rows, read_output, stream_table
+from shoppulse.sources.tables import files_follow_seq, no_rows, read_output, stream_table
 from shoppulse.sources.text import number_lines, parse_lines, stream_text
 from shoppulse.streaming.handover import Handovers
 from shoppulse.streaming.options import StreamOptions
 from shoppulse.streaming.running import drain, follow
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # In epoch microseconds, some 30,000 years ahead: later than any event, and longer than any delay.
@@ -94,6 +97,14 @@ class StreamJob:
         self.parse(table, source, partial(self.publish, typed))
         return self.read_own(typed, table.schema)
 
+    def read_in_seq_order(self, log: Log, source: str) -> DataFrame:
+        """The same, but a table whose files interleave in ``seq`` is not cut between its files."""
+        is_cut = self.options.input_format == "table" and self._is_paced()
+        if is_cut and not files_follow_seq(self.spark, source):
+            logger.warning("reading the files of %s together: they are not in seq order", source)
+            return self._stream_source(source, log.schema, limited=False)
+        return self.read(log, source)
+
     def each_text_batch(self, log_name: str, source: str, handler: BatchHandler) -> None:
         """Call ``handler`` with each micro-batch of text lines, numbered on from the one before."""
         query = f"lines_{log_name}"
@@ -220,9 +231,9 @@ class StreamJob:
                 storage.write_note(self.spark, self._end_note, self._bytes_at_end)
             drain(self.spark, query.writer)
 
-    def _stream_source(self, source: str, schema: str) -> DataFrame:
+    def _stream_source(self, source: str, schema: str, limited: bool = True) -> DataFrame:
         self._sources.append(source)
-        return stream_table(self.spark, source, schema, self._reader_options())
+        return stream_table(self.spark, source, schema, self._reader_options(limited))
 
     def _reader_options(self, limited: bool = True) -> dict[str, str]:
         # By default a file stream skips files that are a week older than the newest it has seen.

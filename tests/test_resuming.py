@@ -124,6 +124,9 @@ def test_a_growing_log_with_stops_and_a_crash(job, narrow_spark, awkward, tmp_pa
         items.hot_items,
         traffic.unique_visitors,
         traffic.unique_visitors_bitmap,
+        traffic.running_unique_visitors,
+        pages.hot_pages,
+        logins.late_logins,
         ads.ad_clicks_by_province,
         payments.pay_receipt_join,
         payments.reconcile_payments,
@@ -144,3 +147,25 @@ def test_by_default_no_row_is_late_in_any_order(job, narrow_spark, awkward, tmp_
             assert_matches_sql(result, awkward, sql)
 
     side_by_side(check)
+
+
+def test_files_in_arrival_order_become_one_micro_batch_each(narrow_spark, awkward, tmp_path):
+    for piece in range(len(CUTS) - 1):
+        source = deliver_piece(LOGINS.path_in(awkward), tmp_path / "in", piece)
+    options = StreamOptions(files_per_batch=1)
+    late = logins.late_logins(narrow_spark, source, str(tmp_path), options=options)
+    assert_matches_sql(late, awkward, login_plans.LATE_LOGINS_SQL)
+    assert len(list(tmp_path.glob("late_events/batch=*"))) == len(CUTS) - 1
+
+
+@pytest.mark.parametrize(
+    "job", [items.hot_items, ads.ad_clicks_by_province, orders.order_timeout, pages.hot_pages]
+)
+def test_a_crash_at_the_end_of_a_finished_log(job, narrow_spark, awkward, tmp_path, side_by_side):
+    def check(job):
+        (sql, table), output = JOBS[job], tmp_path / job.__name__
+        job(narrow_spark, table.path_in(awkward), str(output))
+        forget_last_commits(output)
+        assert_matches_sql(job(narrow_spark, table.path_in(awkward), str(output)), awkward, sql)
+
+    side_by_side(check)
