@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shoppulse.sources.logs import ORDERS, RECEIPTS
 from shoppulse.sources.tables import read_table
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
-from shoppulse.streaming.steps import EventStep, rows_in_event_order
+from shoppulse.streaming.steps import EventStep, all_rows_at_once, rows_in_event_order
 
 _PAIRS = (
     "tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, receipt_seq bigint, "
@@ -34,11 +35,26 @@ def pay_receipt_join(
     upper: timedelta = RECEIPT_BOUNDS[1],
     options: StreamOptions = FINISHED_LOG,
 ) -> DataFrame:
-    """Write to ``pairs`` every payment with each receipt dated ``lower`` to ``upper`` after it."""
+    """Write to ``pairs`` every payment with each receipt dated ``lower`` to ``upper`` after it.
+
+    Growing logs meet in a stream-stream join, which reports a pair as soon as both rows are there.
+    Logs that arrive all at once are joined inside their micro-batch and need no state.
+    """
     job = StreamJob(spark, output, options, lower=lower, upper=upper)
-    pays = job.expiring(payments.payment_side(job.read(ORDERS, orders)), "pay_ts")
-    confirmations = job.expiring(payments.receipt_side(job.read(RECEIPTS, receipts)), "receipt_ts")
-    job.append("pairs", interval_join(pays, confirmations, "tx_id", PAIR_TIMES, (lower, upper)))
+    pays = payments.payment_side(job.read(ORDERS, orders))
+    confirmations = payments.receipt_side(job.read(RECEIPTS, receipts))
+    join = partial(interval_join, key="tx_id", times=PAIR_TIMES, bounds=(lower, upper))
+
+    def join_all(step: EventStep) -> None:
+        paid = step.rows.where("pay_ts IS NOT NULL").select(*pays.columns)
+        confirmed = step.rows.where("receipt_ts IS NOT NULL").select(*confirmations.columns)
+        step.publish("pairs", join(paid, confirmed))
+
+    if job.reads_all_at_once:
+        all_rows_at_once(job, [pays, confirmations], join_all)
+    else:
+        waiting = job.expiring(pays, "pay_ts"), job.expiring(confirmations, "receipt_ts")
+        job.append("pairs", join(*waiting))
     job.run()
     return job.table("pairs", _PAIRS)
 

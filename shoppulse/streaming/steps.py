@@ -119,13 +119,27 @@ def rows_in_event_order(
     arrives all at once is one step, and none of its rows has to wait in the state store.
     """
     if job.reads_all_at_once:
-        _only_step(job, _stacked(streams), handler)
+        all_rows_at_once(job, streams, handler)
     else:
         events = _stacked([job.watermarked(stream, announce_end=True) for stream in streams])
         released = tumbling_counts(events, every, events.drop(CLOCK).columns)
         _each_event_step(job, released.drop("cnt"), handler)
 
 
+def all_rows_at_once(
+    job: StreamJob, streams: Sequence[DataFrame], handler: Callable[[EventStep], None]
+) -> None:
+    """Hand the single micro-batch of a job that ``reads_all_at_once`` to ``handler``."""
+
+    def run_step(batch: DataFrame, batch_id: int) -> None:
+        with job.handovers(_QUERY).of_batch(batch_id) as handover, ExitStack() as cleanup:
+            rows = batch.where(F.col(CLOCK).isNull()).drop(CLOCK)
+            times = instant(-END_OF_TIME), instant(END_OF_TIME)
+            handler(EventStep(rows, batch_id, True, job, handover, cleanup, *times))
+
+    job.each_batch(_QUERY, job.with_end_marker(_stacked(streams), END_OF_TIME), run_step)
+
+
 def _stacked(streams: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
 
@@ -137,7 +151,7 @@ def panes_in_event_order(
     keys: Sequence[str],
     handler: Callable[[EventStep], None],
 ) -> None:
-    """The same for counts: a row has ``keys``, a pane's start as ``ts`` and its events as ``cnt``.
+    """Hand counts to ``handler`` in event order: ``keys``, a pane's start as ``ts``, and ``cnt``.
 
     The state has one count per key and pane instead of one per key and overlapping window.
     """
@@ -145,16 +159,6 @@ def panes_in_event_order(
     _each_event_step(job, released.withColumn("ts", shift("window_end", -pane)), handler)
 
 
-def _only_step(job: StreamJob, events: DataFrame, handler: Callable[[EventStep], None]) -> None:
-    def run_step(batch: DataFrame, batch_id: int) -> None:
-        with job.handovers(_QUERY).of_batch(batch_id) as handover, ExitStack() as cleanup:
-            rows = batch.where(F.col(CLOCK).isNull()).drop(CLOCK)
-            times = instant(-END_OF_TIME), instant(END_OF_TIME)
-            handler(EventStep(rows, batch_id, True, job, handover, cleanup, *times))
-
-    job.each_batch(_QUERY, job.with_end_marker(events, END_OF_TIME), run_step)
-
-
 def _each_event_step(
     job: StreamJob, released: DataFrame, handler: Callable[[EventStep], None]
 ) -> None:

@@ -95,7 +95,8 @@ def test_a_bad_line_stops_a_job_until_it_may_be_quarantined(spark, tmp_path):
 def test_two_text_streams_find_a_pair_that_spans_a_stop(spark, tmp_path):
     def run(order, receipt):
         sources = add_file(tmp_path / "orders", order), add_file(tmp_path / "receipts", receipt)
-        pairs = payments.pay_receipt_join(spark, *sources, str(tmp_path / "out"), options=TEXT)
+        growing = StreamOptions(mode="catch-up", input_format="text")
+        pairs = payments.pay_receipt_join(spark, *sources, str(tmp_path / "out"), options=growing)
         return rows_of(pairs, "tx_id", "pay_seq", "receipt_seq")
 
     assert run("1,pay,a,100", "b,card,101") == []
