@@ -56,16 +56,42 @@ def ingest_log(
     """Load one log from raw lines or text files into the typed table ``accepted``.
 
     Events get one folder per UTC date. Bad lines go to ``quarantine`` with a reason, or stop the
-    job. Loaded files are remembered, so a later run adds only what is new.
+    job. A later run adds only what is new: loaded files are remembered, and a table's lines are
+    also known by their ``seq`` if they come again in another file.
     """
     job = StreamJob(spark, output, options, log=log.name)
+    handovers = job.handovers("lines")
 
-    def store(rows: DataFrame, batch_id: int) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
+        rows = job.parse(log, lines, batch_id)
         if "ts" in rows.columns:
             job.publish("accepted", rows.withColumn("day", day_of("ts")), batch_id, "day")
         else:
             job.publish("accepted", rows, batch_id)
 
-    job.parse(log, source, store)
+    def store_unseen(lines: DataFrame, batch_id: int) -> None:
+        first, last = lines.agg(F.min("seq"), F.max("seq")).first()
+        if first is None:
+            return
+        with handovers.of_batch(batch_id) as handover:
+            reached = handover.position.get("seq", first - 1)
+            if first <= reached:
+                loaded = _loaded_before(job, batch_id).where(F.col("seq").between(first, last))
+                lines = lines.join(loaded, "seq", "left_anti")
+            store(lines, batch_id)
+            handover.position["seq"] = max(reached, last)
+
+    if options.input_format == "text":
+        job.each_text_batch(log.name, source, store)
+    else:
+        own_lines = job.read(LINES, source).where(F.col("log_name") == log.name)
+        job.each_batch("lines", own_lines, store_unseen)
     job.run()
     return job.table("accepted", log.schema)
+
+
+def _loaded_before(job: StreamJob, batch_id: int) -> DataFrame:
+    """The ``seq`` of every line that an earlier micro-batch accepted or quarantined."""
+    schema = "seq bigint, batch bigint"
+    loaded = job.table("accepted", schema).unionByName(job.table("quarantine", schema))
+    return loaded.where(F.col("batch") < batch_id)

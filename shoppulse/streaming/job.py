@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from shoppulse import storage
 from shoppulse.functions.time import TICK, instant, interval
 from shoppulse.operators.tumbling import CLOCK
 from shoppulse.sinks.tables import append_batch
-from shoppulse.sources.logs import LINES, Log, Table
+from shoppulse.sources.logs import Log, Table
 from shoppulse.sources.tables import files_follow_seq, no_rows, read_output, stream_table
 from shoppulse.sources.text import number_lines, parse_lines, stream_text
 from shoppulse.streaming.handover import Handovers
@@ -94,7 +93,11 @@ class StreamJob:
         if not isinstance(table, Log):
             raise ValueError(f"{table.table} has no text form")
         typed = f"input/{table.table}"
-        self.parse(table, source, partial(self.publish, typed))
+
+        def store(lines: DataFrame, batch_id: int) -> None:
+            self.publish(typed, self.parse(table, lines, batch_id), batch_id)
+
+        self.each_text_batch(table.name, source, store)
         return self.read_own(typed, table.schema)
 
     def read_in_seq_order(self, log: Log, source: str) -> DataFrame:
@@ -120,22 +123,14 @@ class StreamJob:
         self._sources.append(source)
         self.each_batch(query, stream_text(self.spark, source, self._reader_options()), number)
 
-    def parse(self, log: Log, source: str, handler: BatchHandler) -> None:
-        """Call ``handler`` with the good lines of each micro-batch of text or raw lines."""
-
-        def check(lines: DataFrame, batch_id: int) -> None:
-            parsed = parse_lines(lines, log)
-            if self.options.bad_lines == "fail":
-                parsed.require_clean()
-            else:
-                self.publish("quarantine", parsed.rejected, batch_id, "log_name")
-            handler(parsed.accepted, batch_id)
-
-        if self.options.input_format == "text":
-            self.each_text_batch(log.name, source, check)
+    def parse(self, log: Log, lines: DataFrame, batch_id: int) -> DataFrame:
+        """A micro-batch's lines as typed rows; bad ones stop the job or go to ``quarantine``."""
+        parsed = parse_lines(lines, log)
+        if self.options.bad_lines == "fail":
+            parsed.require_clean()
         else:
-            lines = self._stream_source(source, LINES.schema).where(F.col("log_name") == log.name)
-            self.each_batch(f"lines_{log.name}", lines, check)
+            self.publish("quarantine", parsed.rejected, batch_id, "log_name")
+        return parsed.accepted
 
     def publish(
         self, table: str, rows: DataFrame, batch_id: int, partition: str | None = None

@@ -1,6 +1,8 @@
 """Tables that are updated in place survive repeats and stops, and other parts stay untouched."""
 
+import tempfile
 from datetime import UTC, date, datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -157,3 +159,18 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     folder = storage.scratch_folder(spark)
     assert folder.startswith(configured or spark.sparkContext.getCheckpointDir())
     assert folder != storage.scratch_folder(spark)
+
+
+@pytest.mark.parametrize("master", ["local[8]", "local-cluster[2,1,1024]", "yarn"])
+def test_only_a_local_session_may_do_without_a_shared_folder(master, tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    unconfigured = SimpleNamespace(conf={}, sparkContext=context)
+    if master == "local[8]":
+        assert storage.shared_folder(unconfigured).startswith(str(tmp_path))
+    else:
+        with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
+            storage.shared_folder(unconfigured)

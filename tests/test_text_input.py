@@ -10,7 +10,7 @@ from shoppulse.jobs import forecast, from_text, ingest, logins, payments
 from shoppulse.sources.logs import ACCESS, BEHAVIOR, LINES, LOGINS, POINTS, access_log
 from shoppulse.sources.text import MalformedLineError, number_lines, parse_lines, read_text
 from shoppulse.streaming.options import StreamOptions
-from tests.support import log_of, rows_of
+from tests.support import deliver, log_of, rows_of
 
 TEXT = StreamOptions(input_format="text")
 FORGIVING_TEXT = StreamOptions(input_format="text", bad_lines="quarantine")
@@ -120,6 +120,24 @@ def test_ingest_adds_only_new_files_in_one_folder_per_date(spark, tmp_path):
     assert file_name.endswith("/1.log") and (seq, reason) == (2, "bad user_id")
 
 
+def test_ingest_knows_a_tables_lines_when_they_come_again_in_another_file(spark, tmp_path):
+    def ingested(name, *lines):
+        source = deliver(tmp_path / name, LINES, [("login", "a.log", line) for line in lines])
+        return rows_of(ingest.ingest_log(spark, LOGINS, source, str(tmp_path)), "seq")
+
+    assert ingested("first", "7,,fail,5", "oops") == [(1,)]
+    assert ingested("compacted", "7,,fail,5", "oops", "7,,fail,5") == [(1,), (3,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "seq") == [(2,)]
+
+
+def test_strict_ingest_writes_nothing_of_a_batch_with_a_bad_line(spark, tmp_path):
+    lines = [("login", "a.log", "7,,fail,5"), ("login", "a.log", None)]
+    source = deliver(tmp_path / "in", LINES, lines)
+    with pytest.raises(StreamingQueryException, match="null line at seq 2 in a.log"):
+        ingest.ingest_log(spark, LOGINS, source, str(tmp_path), options=StreamOptions())
+    assert not (tmp_path / "accepted").exists()
+
+
 def test_landed_text_feeds_the_ingest_job(spark, tmp_path):
     source, raw = add_file(tmp_path / "in", "7,é,fail,5", ""), f"{tmp_path}/raw"
     manifest = ingest.land_log_lines(spark, source, raw, log_name="login", options=TEXT)
