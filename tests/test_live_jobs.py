@@ -128,6 +128,20 @@ def payments_wait_for_a_receipt_log_that_lags(spark, folder):
     assert len(list(folder.glob("outcomes/status=*"))) == 3
 
 
+def the_join_forgets_rows_that_can_find_no_more_partners(spark, folder):
+    sources = (
+        deliver(folder / "orders", ORDERS, [(1, "pay", "old", 10), (2, "pay", "new", 500)]),
+        deliver(folder / "receipts", RECEIPTS, [("old", "card", 11), ("new", "card", 499)]),
+    )
+    pairs = payments.pay_receipt_join(spark, *sources, str(folder), options=LIVE)
+    assert rows_of(pairs, "tx_id") == [("new",), ("old",)]
+    checkpoint = folder / "_checkpoint/queries/pairs"
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
+    for side in ("left", "right"):
+        state = spark.read.load(str(checkpoint), "statestore", joinSide=side)
+        assert set(rows_of(state.select("key.field0"))) == {("new",)}
+
+
 def files_that_go_back_in_the_log_are_refused(spark, folder):
     logins.late_logins(spark, failures(folder, (1, 10), (2, 11)), str(folder))
     elsewhere = deliver(folder / "elsewhere", LOGINS, [(3, "", "fail", 12)])
@@ -156,6 +170,7 @@ def a_job_refuses_to_resume_when_that_would_be_wrong(spark, folder):
         a_burst_is_reported_without_another_attempt_by_its_user,
         an_order_times_out_without_another_event_of_its_own,
         payments_wait_for_a_receipt_log_that_lags,
+        the_join_forgets_rows_that_can_find_no_more_partners,
         files_that_go_back_in_the_log_are_refused,
         a_job_refuses_to_resume_when_that_would_be_wrong,
     ],
