@@ -28,6 +28,13 @@ def failures(folder, *users_and_times):
     return deliver(folder / "in", LOGINS, [(user, "", "fail", ts) for user, ts in users_and_times])
 
 
+def orders_and_receipts(folder, order_events, receipts):
+    return (
+        deliver(folder / "orders", ORDERS, order_events),
+        deliver(folder / "receipts", RECEIPTS, [(tx, "card", ts) for tx, ts in receipts]),
+    )
+
+
 def report_text(output):
     return "".join(path.read_text() for path in sorted(output.glob("reports/**/*.txt")))
 
@@ -101,6 +108,37 @@ def a_burst_is_reported_without_another_attempt_by_its_user(spark, folder):
     assert run(failures(folder, (7, 12), (2, 13))) == [(7, 3)]
 
 
+def a_failure_on_the_edge_of_a_step_still_continues_a_run(spark, folder):
+    def run(source):
+        jobs = (logins.login_fail_pairs, logins.login_alerts)
+        results = (job(spark, source, f"{folder}/{job.__name__}", options=LIVE) for job in jobs)
+        return [rows_of(result, "user_id", "first_fail_ts", "last_fail_ts") for result in results]
+
+    assert run(failures(folder, (7, 10), (1, 11), (2, 12))) == [[], []]
+    assert run(failures(folder, (7, 12), (3, 15), (4, 16))) == [[(7, 10, 12)]] * 2
+
+
+def a_receipt_on_the_edge_of_a_step_still_finds_its_payment(spark, folder):
+    def run(pays, receipts):
+        sources = orders_and_receipts(folder, [(1, "pay", *pay) for pay in pays], receipts)
+        outcomes = payments.reconcile_payments(spark, *sources, str(folder), options=LIVE)
+        return rows_of(outcomes, "tx_id", "status")
+
+    assert run([("a", 10), ("b", 14), ("c", 15)], [("d", 15)]) == []
+    assert run([("e", 16)], [("a", 15), ("f", 16)]) == [("a", "matched")]
+
+
+def an_early_receipt_is_kept_until_its_order_is_settled(spark, folder):
+    def run(order_events, receipts):
+        sources = orders_and_receipts(folder, order_events, receipts)
+        settled = orders.order_settlement(spark, *sources, str(folder), options=LIVE)
+        return rows_of(settled, "status", "receipt_ts")
+
+    paid = [(1, "create", "", 2), (1, "pay", "a", 10), (2, "pay", "b", 14), (3, "pay", "c", 15)]
+    assert run(paid, [("a", 7), ("d", 15)]) == []
+    assert run([(4, "pay", "e", 16)], [("f", 16)]) == [("settled", 7)]
+
+
 def an_order_times_out_without_another_event_of_its_own(spark, folder):
     def run(*rows):
         source = deliver(folder / "in", ORDERS, rows)
@@ -115,10 +153,7 @@ def an_order_times_out_without_another_event_of_its_own(spark, folder):
 
 def payments_wait_for_a_receipt_log_that_lags(spark, folder):
     def run(pays, receipts):
-        sources = (
-            deliver(folder / "orders", ORDERS, [(1, "pay", *pay) for pay in pays]),
-            deliver(folder / "receipts", RECEIPTS, [(tx, "card", ts) for tx, ts in receipts]),
-        )
+        sources = orders_and_receipts(folder, [(1, "pay", *pay) for pay in pays], receipts)
         outcomes = payments.reconcile_payments(spark, *sources, str(folder), options=LIVE)
         return rows_of(outcomes, "tx_id", "status")
 
@@ -129,10 +164,8 @@ def payments_wait_for_a_receipt_log_that_lags(spark, folder):
 
 
 def the_join_forgets_rows_that_can_find_no_more_partners(spark, folder):
-    sources = (
-        deliver(folder / "orders", ORDERS, [(1, "pay", "old", 10), (2, "pay", "new", 500)]),
-        deliver(folder / "receipts", RECEIPTS, [("old", "card", 11), ("new", "card", 499)]),
-    )
+    pays = [(1, "pay", "old", 10), (2, "pay", "new", 500)]
+    sources = orders_and_receipts(folder, pays, [("old", 11), ("new", 499)])
     pairs = payments.pay_receipt_join(spark, *sources, str(folder), options=LIVE)
     assert rows_of(pairs, "tx_id") == [("new",), ("old",)]
     checkpoint = folder / "_checkpoint/queries/pairs"
@@ -168,6 +201,9 @@ def a_job_refuses_to_resume_when_that_would_be_wrong(spark, folder):
         an_open_hour_has_a_current_slot_count,
         a_click_over_the_cap_warns_once_and_is_not_counted,
         a_burst_is_reported_without_another_attempt_by_its_user,
+        a_failure_on_the_edge_of_a_step_still_continues_a_run,
+        a_receipt_on_the_edge_of_a_step_still_finds_its_payment,
+        an_early_receipt_is_kept_until_its_order_is_settled,
         an_order_times_out_without_another_event_of_its_own,
         payments_wait_for_a_receipt_log_that_lags,
         the_join_forgets_rows_that_can_find_no_more_partners,
