@@ -15,7 +15,7 @@ from shoppulse.functions.time import instant, interval, micros
 from shoppulse.operators import sliding
 from shoppulse.operators.ranking import apply_changes, changes_between
 from shoppulse.operators.sliding import Sliding
-from shoppulse.sinks.reports import write_reports
+from shoppulse.sinks.reports import append_reports, replace_reports
 from shoppulse.sinks.tables import append_batch, write_table
 from shoppulse.sources.logs import BEHAVIOR
 from shoppulse.sources.tables import no_rows, read_output, read_table
@@ -74,7 +74,7 @@ def hot_items(
         leaders = sliding.most_counted(step.spans(windows), windows, "item_id", n)
         ranked = step.cache(step.closed_windows(leaders))
         step.publish("rankings", ranked)
-        write_reports(items.item_reports(ranked), job.path("reports"), step.batch_id)
+        append_reports(items.item_reports(ranked), job.path("reports"), step.batch_id)
 
     views = page_views(job.read(BEHAVIOR, source), "item_id")
     panes_in_event_order(job, views, windows.pane, ["item_id"], rank)
@@ -187,7 +187,7 @@ def ranking_report(
     behavior = read_table(spark, source, BEHAVIOR.schema)
     reports = items.item_reports(items.hot_items(behavior, Sliding(size, slide), n))
     blocks = write_table(reports, f"{output}/blocks")
-    write_reports(blocks, f"{output}/reports")
+    replace_reports(blocks, f"{output}/reports")
     return blocks
 
 

@@ -24,7 +24,7 @@ from shoppulse.analytics.selection import page_requests
 from shoppulse.functions.time import DAY, day_of, day_start, shift
 from shoppulse.operators import sliding
 from shoppulse.operators.sliding import Sliding
-from shoppulse.sinks.reports import write_reports
+from shoppulse.sinks.reports import replace_reports
 from shoppulse.sinks.tables import replace_days, upsert
 from shoppulse.sources.logs import ACCESS, access_log
 from shoppulse.sources.tables import read_output, read_table
@@ -76,7 +76,7 @@ def hot_pages(
         ranked = sliding.most_counted(spans, windows, "url", n)
         dated = step.cache(ranked.withColumn("day", day_of("window_end")))
         days = upsert(dated, job.path("rankings"), ["window_end"], "day", step.batch_id)
-        write_reports(pages.page_reports(days), job.path("reports"))
+        replace_reports(pages.page_reports(days), job.path("reports"))
 
     requests = page_requests(job.read_in_seq_order(access_log(log_zone), source))
     rows_in_arrival_order(job, requests, revise, announce_end=True)
@@ -162,6 +162,5 @@ def backfill_hot_pages(
     replace_days(ranked.withColumn("day", day_of("window_end")), f"{output}/rankings", days)
     stored = read_output(spark, f"{output}/rankings", f"day date, {RANKINGS}")
     if storage.exists(spark, f"{output}/reports"):
-        rebuilt = stored.where(F.col("day").isin(*days)) if days else stored
-        write_reports(pages.page_reports(rebuilt), f"{output}/reports")
+        replace_reports(pages.page_reports(stored), f"{output}/reports", days)
     return stored

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import day_of
-from shoppulse.sinks.tables import append_batch, replace_partitions
+from shoppulse.sinks.tables import append_batch, replace_days
+
+
+def append_reports(reports: DataFrame, folder: str, batch_id: int) -> None:
+    """Add each window's ``report`` to its UTC day, in a text file of this micro-batch."""
+    append_batch(_by_day(reports), folder, batch_id, "day", "text")
+
 
+def replace_reports(reports: DataFrame, folder: str, days: Sequence[date] = ()) -> None:
+    """Write one text file per UTC day, in place of ``days`` or of the reports' own days."""
+    replace_days(_by_day(reports), folder, days, "text")
 
-def write_reports(reports: DataFrame, folder: str, batch_id: int | None = None) -> None:
-    """Write each window's ``report`` in time order, in one text file per UTC day.
 
-    With a ``batch_id`` the file is added to its day; without one it replaces the day. A day has one
-    short block per window, however much traffic there was.
-    """
-    paragraphs = (
+def _by_day(reports: DataFrame) -> DataFrame:
+    """A day's reports together and in order: one short block per window, whatever the traffic."""
+    return (
         reports.withColumn("day", day_of("window_end"))
         .repartition("day")
         .sortWithinPartitions("day", "window_end")
         .select("day", F.concat("report", F.lit("\n")).alias("report"))
     )
-    if batch_id is None:
-        replace_partitions(paragraphs, folder, ["day"], "text")
-    else:
-        append_batch(paragraphs, folder, batch_id, "day", "text")

@@ -55,19 +55,22 @@ def in_partitions_of(rows: DataFrame, partition: str) -> Column:
     return F.col(partition).isin(list(values))
 
 
-def replace_days(rows: DataFrame, table: str, days: Sequence[date] = ()) -> None:
+def replace_days(
+    rows: DataFrame, table: str, days: Sequence[date] = (), file_format: str = "parquet"
+) -> None:
     """Replace the folders of ``days``, or of every ``day`` in ``rows`` if none is named.
 
     A named day that has no rows any more is left empty instead of keeping its old ones.
     """
     if not days:
-        replace_partitions(rows, table, ["day"])
+        replace_partitions(rows, table, ["day"], file_format)
         return
     with storage.cached(rows.where(F.col("day").isin(*days))) as named:
-        replace_partitions(named, table, ["day"])
+        replace_partitions(named, table, ["day"], file_format)
         for day in set(map(str, days)) - set(_partition_names(named, "day")):
             if storage.exists(rows.sparkSession, f"{table}/day={day}"):
-                named.limit(0).drop("day").write.mode("overwrite").parquet(f"{table}/day={day}")
+                nothing = named.limit(0).drop("day")
+                nothing.write.save(f"{table}/day={day}", file_format, "overwrite")
 
 
 def upsert(

@@ -8,6 +8,7 @@ import pytest
 
 from shoppulse import storage
 from shoppulse.functions.fields import LAST_SECOND_OF_9999
+from shoppulse.functions.time import MINUTE
 from shoppulse.jobs import items, merges, pages, traffic
 from shoppulse.plans.ads import BLACKLIST_SQL
 from shoppulse.plans.items import TOP_N_CHANGELOG_SQL
@@ -96,6 +97,24 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, awkward, tmp_path):
     assert untouched and untouched == list(tmp_path.glob(f"rankings/day={FIRST_DAY}/*"))
 
 
+def test_a_backfill_puts_requests_that_came_too_late_into_the_live_jobs_reports(spark, tmp_path):
+    def reported():
+        lines = "".join(path.read_text() for path in tmp_path.glob("reports/*/*.txt")).splitlines()
+        return [line.removeprefix("No. 1: page = ") for line in lines if line.startswith("No.")]
+
+    arrivals = [("/a", 10), ("/c", 500), ("/b", 20), ("/b", 30), ("/d", 200)]
+    rows = [("192.0.2.1", "-", ts, "GET", url) for url, ts in arrivals]
+    source, output = deliver(tmp_path / "in", ACCESS, rows), str(tmp_path)
+    given = {"size": MINUTE, "slide": MINUTE, "n": 1}
+    pages.hot_pages(spark, source, output, **given)
+    assert reported() == ["/a, views = 1", "/c, views = 1"]
+    pages.backfill_hot_pages(spark, source, output, days=[FIRST_DAY], **given)
+    assert reported() == ["/b, views = 2", "/d, views = 1", "/c, views = 1"]
+    empty = deliver(tmp_path / "empty", ACCESS, [])
+    pages.backfill_hot_pages(spark, empty, output, days=[FIRST_DAY], **given)
+    assert reported() == []
+
+
 def test_the_leaderboard_changelog_grows_by_what_is_new(spark, awkward, tmp_path):
     def append(until=None):
         source = BEHAVIOR.path_in(awkward)
