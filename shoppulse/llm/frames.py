@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def broadcast_if_small(narrow: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of fixed-width rows, and broadcast it only if it is within the bound.
 
-    Beyond the bound the join shuffles and gives the same rows.
+    Beyond the bound the join gives the same rows by a shuffle of two plain sides, which is the form
+    in which adaptive execution splits a hot key over several tasks.
     """
     return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
 
@@ -43,6 +45,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def constant_array(values: Iterable[float], element_type: str) -> Column:
+    """Numbers as one literal, which costs a single call into the JVM however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, however often lambdas refer to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,0 +1,123 @@
+"""Many small entries packed into one Spark row for each shard that they are shuffled to.
+
+As a row of its own an n-gram would cost some 40 bytes and a microsecond in every shuffle; in a
+parcel it costs about two bytes a word. Packing has no step per parcel, so with very many shards
+this degrades to an ordinary shuffle of rows and no further.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from shoppulse.llm.arrays import bytes_of, offsets_of, run_sums, to_binary
+from shoppulse.session import shuffle_partitions
+
+SCHEMA = "shard bigint, kind bigint, numbers binary, weights binary, owners binary, runs binary"
+
+_BYTE_LIMITS = np.uint64(128) ** np.arange(1, 10, dtype=np.uint64)
+
+
+class Entries(NamedTuple):
+    """Per entry a row of mostly small unsigned ``numbers``, a row of ``weights`` and an owner."""
+
+    numbers: np.ndarray
+    weights: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(
+        cls, numbers: np.ndarray, *weights: np.ndarray, owners: np.ndarray | int = 0
+    ) -> Entries:
+        """From a matrix of numbers and any columns of weights."""
+        floats = np.array(weights, np.float64).reshape(len(weights), len(numbers)).T
+        owned = np.broadcast_to(np.asarray(owners, np.int64), len(numbers))
+        return cls(numbers.astype(np.uint64, copy=False), floats, owned)
+
+    @classmethod
+    def joined(cls, parts: Iterable[Entries]) -> Entries:
+        """One or more parts of the same shape, end to end."""
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+Inbox = Iterator[tuple[int, Entries]]
+
+
+def _to_varints(values: np.ndarray, per_parcel: np.ndarray) -> pa.BinaryArray:
+    """Seven bits to a byte, whose top bit says that another follows."""
+    lengths = np.searchsorted(_BYTE_LIMITS, values, side="right") + 1
+    data, at = np.empty(lengths.sum(), np.uint8), offsets_of(lengths)[:-1]
+    while len(values):
+        goes_on = values >= 128
+        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        values, at = values[longer] >> np.uint64(7), at[longer] + 1
+    return to_binary(data, run_sums(lengths, per_parcel))
+
+
+def _from_varints(packed: pa.Array) -> np.ndarray:
+    data = bytes_of(packed)[0]
+    at = np.flatnonzero(data < 128)
+    values, unfinished = data[at].astype(np.uint64), np.arange(len(at))
+    while len(longer := np.flatnonzero(data[at - 1] >= 128)):
+        unfinished, at = unfinished[longer], at[longer] - 1
+        values[unfinished] = values[unfinished] << np.uint64(7) | data[at] & 127
+    return values
+
+
+def pack(kind: int, shards: np.ndarray | int, entries: Entries) -> Iterator[pa.RecordBatch]:
+    """One parcel for each shard that an entry is bound for. A run of one owner names it once."""
+    size = len(entries.owners)
+    if not size:
+        return
+    shards = np.broadcast_to(shards, size)
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+    shards, (numbers, weights, owners) = shards[order], (part.take(order, 0) for part in entries)
+    opens = np.append(True, shards[1:] != shards[:-1])
+    runs = np.flatnonzero(opens | np.append(True, owners[1:] != owners[:-1]))
+    starts = np.flatnonzero(opens)
+    sizes = np.diff(starts, append=size)
+    runs_per_parcel = np.diff(np.searchsorted(runs, starts), append=len(runs))
+    yield pa.record_batch(
+        {
+            "shard": shards[starts].astype(np.int64),
+            "kind": np.full(len(starts), kind, np.int64),
+            "numbers": _to_varints(numbers.ravel(), sizes * numbers.shape[1]),
+            "weights": to_binary(weights.ravel(), sizes * weights[0].nbytes),
+            "owners": to_binary(owners[runs], runs_per_parcel * owners.itemsize),
+            "runs": _to_varints(np.diff(runs, append=size).view(np.uint64), runs_per_parcel),
+        }
+    )
+
+
+def unpack(parcels: pa.RecordBatch) -> Entries:
+    """The entries of one or more parcels of the same kind."""
+    runs = _from_varints(parcels["runs"]).view(np.int64)
+    owners = np.repeat(bytes_of(parcels["owners"])[0].view(np.int64), runs)
+    weights = bytes_of(parcels["weights"])[0].view(np.float64).reshape(len(owners), -1)
+    return Entries(_from_varints(parcels["numbers"]).reshape(len(owners), -1), weights, owners)
+
+
+def by_shard(
+    parcels: DataFrame, handle: Callable[[int, Inbox], Iterator[pa.RecordBatch]], schema: str = SCHEMA
+) -> DataFrame:
+    """Shuffle the parcels and stream each shard's entries through ``handle``, by rising kind."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Entries]]:
+        for batch in batches:
+            shard, kind = batch["shard"].to_numpy(), batch["kind"].to_numpy()
+            starts = np.flatnonzero(np.diff(shard, prepend=-1) | np.diff(kind, prepend=-1))
+            for start, end in itertools.pairwise([*starts, len(batch)]):
+                yield int(shard[start]), int(kind[start]), unpack(batch[start:end])
+
+    def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own in itertools.groupby(pieces(batches), lambda piece: piece[0]):
+            yield from handle(shard, (piece[1:] for piece in own))
+
+    dealt = parcels.repartition(shuffle_partitions(parcels.sparkSession), "shard")
+    return dealt.sortWithinPartitions("shard", "kind").mapInArrow(each_shard, schema)

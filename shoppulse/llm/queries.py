@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import byte_pairs, quality, toxicity, word_pieces
+from shoppulse.llm import (
+    byte_pairs,
+    decontamination,
+    katz,
+    near_duplicates,
+    neighbours,
+    quality,
+    secret_scan,
+    sharding,
+    toxicity,
+    word_pieces,
+)
+from shoppulse.llm.frames import stored
 from shoppulse.sources.tables import read_table
 
 SCHEMAS = {
@@ -24,6 +36,7 @@ SCHEMAS = {
 TOXIC_FROM = 0.5
 GOOD_QUALITY_FROM = 0.3
 CLASSIFIER_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,6 +73,33 @@ def byte_pair_codec() -> byte_pairs.BytePairCodec:
     return byte_pairs.BytePairCodec.from_rank_file(_tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def secret_model(docs: DataFrame) -> secret_scan.SecretModel:
+    """The models of random and of ordinary strings, fitted on samples drawn from ``docs``."""
+    return secret_scan.fit_secret_model(secret_scan.weakly_labelled_samples(docs))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place among 16 shards of equal bytes, cut by language, source and length.
+
+    A document's size is its bytes plus one for a separator.
+    """
+    size = (F.zeroifnull(F.octet_length("text")) + 1).cast("bigint")
+    docs = load(spark, folder, "documents").withColumns({"size": size, "text_crc32": F.crc32("text")})
+    rows = stored(docs.drop("text"))
+    tree = sharding.fit_shard_tree(
+        rows, ["lang", "source", "n_chars"], "size", key=["doc_id", "text_crc32"], shards=16
+    )
+    return sharding.assign_shards(rows, tree).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic, learnt from four fifths of the labels."""
     docs = load(spark, folder, "documents")
@@ -67,6 +107,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(toxicity.score_toxicity(docs, model, output="score"), TOXIC_FROM)
 
 
+def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, learnt from nine tenths of them, beside a baseline."""
+    docs = load(spark, folder, "documents").withColumn("held_out", _held_out(LANGUAGE_MODEL_FOLDS))
+    model = katz.fit_katz(docs.where("NOT held_out"))
+    scored = katz.score_katz(docs, {"base": model.additive_unigrams(0.1), "katz": model})
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "katz.n_tokens",
+        F.col("base.n_seen").alias("n_known"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.col("base.log10_probability").alias("base_score"),
+        F.col("katz.log10_probability").alias("score"),
+    )
+
+
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of greedy word pieces in each document, with a public vocabulary of 32,000."""
     vocabulary = word_pieces.vocabulary_from_sentencepiece(_tokenizer_file("piece_bpe_32k.model"))
@@ -74,6 +130,11 @@ def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_tokens")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, named by the least id in it."""
+    return near_duplicates.near_duplicate_classes(load(spark, folder, "documents"))
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     both_ways = byte_pairs.round_trip(load(spark, folder, "documents"), byte_pair_codec())
@@ -91,3 +152,37 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = load(spark, folder, "documents")
     scored = quality.score_quality(docs, quality_model(spark, docs, folder), output="score")
     return _predictions(scored, GOOD_QUALITY_FROM)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of 100."""
+    vectors = load(spark, folder, "embeddings")
+    index = neighbours.build_index(vectors)
+    found = neighbours.nearest_neighbours(index, vectors.where("vec_id % 100 = 0"))
+    return found.withColumnsRenamed({"neighbour_id": "vec_id", "distance": "score"})
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.concat_ws(",", each)
+
+    docs, kinds = load(spark, folder, "documents"), [rule.kind for rule in secret_scan.RULES]
+    return secret_scan.find_secrets(docs, secret_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of how many items."""
+    docs, benchmark = load(spark, folder, "documents"), load(spark, folder, "benchmark")
+    flagged = decontamination.flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items")
