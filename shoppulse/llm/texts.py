@@ -79,7 +79,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """The runs of characters between Unicode white space."""
-        return cls.of_lists(pc.utf8_split_whitespace(texts))
+        # Untrimmed, white space at the very end of a block can come out of Arrow as a word.
+        return cls.of_lists(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every occurrence."""
