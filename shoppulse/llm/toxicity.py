@@ -33,6 +33,8 @@ _SCORING_BLOCK_BYTES = 4 << 20
 _FITTING_BLOCK_BYTES = 1 << 19
 # An average is taken per this many n-grams, those of some hundred words, so inputs are near one.
 _PER_GRAMS = 1000
+# Each training step hides this share of the n-grams, as misspellings do, so none is relied on alone.
+_DROPOUT = 0.3
 
 
 def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -160,7 +162,7 @@ def _train(
     optimiser, penalty = Adam(weights, 0.05, steps), sparsity / len(labels)
     for _ in range(steps):
         batch = random.permutation(len(labels))[:512]
-        bag = bags[batch]
+        bag = bags[batch] * (random.random(bags.shape[1]) >= _DROPOUT)
         hidden = bag @ embeddings
         errors = _softmax(hidden @ output + bias) - np.eye(2, dtype=np.float32)[labels[batch]]
         errors /= len(batch)
