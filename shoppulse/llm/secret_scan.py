@@ -92,8 +92,11 @@ class SecretModel:
 
     def log_likelihood_ratio(self, value: Column) -> Column:
         """The evidence, in nats, that a string is random."""
-        table = constant_array(self.log_ratios, "double")
-        return F.aggregate(_transitions(value), F.lit(0.0), lambda total, one: total + table[one])
+
+        def summed(table: Column) -> Column:
+            return F.aggregate(_transitions(value), F.lit(0.0), lambda sum_, one: sum_ + table[one])
+
+        return let(constant_array(self.log_ratios, "double"), summed)
 
 
 def fit_secret_model(
