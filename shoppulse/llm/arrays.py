@@ -12,15 +12,20 @@ import pyarrow as pa
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# So many values stay in the processor's cache through all steps of a hash.
+_CACHED_VALUES = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each integer. Different integers get different hashes."""
-    mixed = values.astype(np.uint64)
-    mixed += _INCREMENT
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS, strict=True):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= multiplier
-    mixed ^= mixed >> np.uint64(31)
+    mixed = values.astype(np.uint64, order="C")
+    for start in range(0, mixed.size, _CACHED_VALUES):
+        part = mixed.reshape(-1)[start : start + _CACHED_VALUES]
+        part += _INCREMENT
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS, strict=True):
+            part ^= part >> np.uint64(shift)
+            part *= multiplier
+        part ^= part >> np.uint64(31)
     return mixed
 
 
