@@ -12,15 +12,13 @@ all of its seeds in the scan, and only the few that pass go on to the join.
 
 from __future__ import annotations
 
-import functools
 import itertools
-import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.frames import broadcast_if_small, stored, unused_name
+from shoppulse.llm.frames import broadcast_if_small, let, stored, unused_name
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The filter is broadcast as at most 2**22 words of 64 bits, enough for some 25 million seeds.
@@ -69,9 +67,9 @@ def _seeds(texts: DataFrame, spaced: SpacedSeeds) -> DataFrame:
 
 
 def _around(spaced: SpacedSeeds) -> Column:
-    """The words of all windows that could hold the seed, with nulls beyond the text."""
-    offsets = range(-spaced.reach, spaced.window)
-    return F.array(*(F.get("words", F.col("at") + offset) for offset in offsets))
+    """The words of all windows that could hold the seed."""
+    before = F.least("at", F.lit(spaced.reach))
+    return F.slice("words", F.col("at") - before + 1, before + spaced.window)
 
 
 def _passing(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -85,28 +83,33 @@ def _passing(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _verified(hits: DataFrame, spaced: SpacedSeeds) -> DataFrame:
-    """The hits inside an overlap, with its ``first_word``, ``end_word`` and ``substitutions``."""
-    ours, theirs, at = F.col("around"), F.col("item_around"), F.col("at")
-    differs = [(ours[i] != theirs[i]).cast("int") for i in range(spaced.reach + spaced.window)]
-    # A window that runs off either text sums to null.
-    sums = (sum(differs[i : i + spaced.window]) for i in range(spaced.reach + 1))
-    hits = hits.withColumn("changed", F.array(*sums))
-    starts = [
-        F.when(F.col("changed")[i] <= spaced.substitutions, at - spaced.reach + i)
-        for i in range(spaced.reach + 1)
-    ]
-
-    same = (theirs[i].isNull() | ours[i].eqNullSafe(theirs[i]) for i in range(len(differs)))
-    is_short = (F.col("item_at") == 0) & (F.col("item_words") < spaced.window)
-    is_whole = functools.reduce(operator.and_, same, is_short)
-    overlap = {
-        "first_word": (at, F.array_min(F.array(*starts))),
-        "end_word": (at + F.col("item_words"), F.array_max(F.array(*starts)) + spaced.window),
-        "substitutions": (F.lit(0), F.array_min("changed")),
-    }
-    return hits.withColumns(
-        {name: F.when(is_whole, whole).otherwise(part) for name, (whole, part) in overlap.items()}
-    ).where("first_word IS NOT NULL")
+    """``first_word``, ``end_word`` and ``substitutions`` of each close enough window around a hit.
+
+    Lambdas keep this out of the scan's generated code, which would get too long for the JVM to
+    compile.
+    """
+    at, reach = F.col("at"), F.lit(spaced.reach)
+    before = F.least(at, "item_at", reach)
+    size = F.least("item_words", F.lit(spaced.window))
+    allowed = F.when(size == spaced.window, spaced.substitutions).otherwise(0)
+
+    def aligned(words: str, seed_at: str) -> Column:
+        return F.slice(words, F.least(seed_at, reach) - before + 1, before + spaced.window)
+
+    def windows(differs: Column) -> Column:
+        def window(start: Column) -> Column:
+            # A window that runs off either text sums to null.
+            places = F.sequence(start, start + size - 1)
+            changed = F.aggregate(places, F.lit(0), lambda sum_, place: sum_ + F.get(differs, place))
+            first = at - before + start
+            return F.struct(first.alias("first_word"), (first + size).alias("end_word"), changed.alias("substitutions"))
+
+        return F.transform(F.sequence(F.lit(0), before), window)
+
+    sides = aligned("around", "at"), aligned("item_around", "item_at")
+    tried = let(F.zip_with(*sides, lambda ours, theirs: (ours != theirs).cast("int")), windows)
+    close = F.filter(tried, lambda one: one["substitutions"] <= allowed)
+    return hits.select("document", "item_id", F.inline(close))
 
 
 def _overlaps(
