@@ -25,15 +25,15 @@ def get_requests(access: DataFrame) -> DataFrame:
 
 
 def drop_static_assets(access: DataFrame) -> DataFrame:
-    """The requests whose url is known and has no static ending, so ``/a.js?v=1`` stays."""
+    """The requests whose url has no static ending, so ``/a.js?v=1`` and an unknown url stay."""
     for ending in STATIC_ENDINGS:
-        access = access.where(~F.col("url").endswith(ending))
+        access = access.where(F.col("url").isNull() | ~F.col("url").endswith(ending))
     return access
 
 
 def page_requests(access: DataFrame) -> DataFrame:
-    """The requests that fetch a page and have a time."""
-    return complete(drop_static_assets(get_requests(access)), "ts")
+    """The requests that fetch a known page and have a time."""
+    return complete(drop_static_assets(get_requests(access)), "ts", "url")
 
 
 def drop_uninstalls(marketing: DataFrame) -> DataFrame:

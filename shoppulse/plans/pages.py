@@ -36,7 +36,7 @@ def filter_get_requests(spark: SparkSession, folder: str) -> DataFrame:
     return selection.get_requests(load(spark, folder, ACCESS))
 
 
-NON_STATIC_REQUESTS_SQL = f"SELECT * FROM access_requests WHERE {_IS_PAGE}"
+NON_STATIC_REQUESTS_SQL = f"SELECT * FROM access_requests WHERE url IS NULL OR {_IS_PAGE}"
 
 
 def drop_static_assets(spark: SparkSession, folder: str) -> DataFrame:
