@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -9,11 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import TICK, period_number, shift
+from shoppulse.operators.sampling import sample_numbers
 from shoppulse.operators.timeline import Timeline
 from shoppulse.operators.tumbling import CLOCK
 from shoppulse.session import shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
+_SAMPLES_PER_PIECE = 10
+_PIECES_PER_PARTITION = 16
+_MAX_PIECES = 2000
 
 
 def interval_join(
@@ -26,8 +31,8 @@ def interval_join(
     """Every pair with one key whose right time minus left time is within ``bounds``, inclusive.
 
     A period of time is part of the join key. That spreads a hot key over the tasks and lets a row
-    meet only its neighbours. Streams work too: if they have a watermarked ``clock``, a bound on
-    the two clocks tells Spark how long it must keep each side.
+    meet only its neighbours; in tables, a flood within one period is spread too. Streams work if
+    they have a watermarked ``clock``: a bound on the two tells Spark how long to keep each side.
     """
     (left_ts, right_ts), (lower, upper) = times, bounds
     if lower > upper:
@@ -45,10 +50,31 @@ def interval_join(
         farthest = F.lit(max(abs(lower), abs(upper)))
         left_clock = F.col("_left_clock")
         condition &= F.col("_right_clock").between(left_clock - farthest, left_clock + farthest)
-    pairs = probes.join(targets, condition)
+    elif floods := _floods(probes, key):
+        piece = F.pmod(F.xxhash64(*left.columns), _pieces(floods, key, F.col("_period")))
+        pieces = _pieces(floods, "_right_key", period_number(right_ts, period))
+        probes = probes.withColumn("_piece", piece)
+        targets = targets.withColumn("_right_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        condition &= F.col("_piece") == F.col("_right_piece")
+    pairs = probes.join(targets, condition).drop("_piece", "_right_piece")
     return pairs.drop("_period", "_right_key", "_left_clock", "_right_clock")
 
 
+def _floods(probes: DataFrame, key: str) -> dict[int, int]:
+    """By the hash of a key and period that has many of the rows, into how many pieces to cut it."""
+    pieces = min(shuffle_partitions(probes.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    numbers = [F.xxhash64(key, "_period"), F.xxhash64(*probes.columns)]
+    drawn = Counter(cell for cell, _ in sample_numbers(probes, numbers, pieces * _SAMPLES_PER_PIECE))
+    shares = {cell: count // _SAMPLES_PER_PIECE for cell, count in drawn.items()}
+    return {cell: share for cell, share in shares.items() if share > 1}
+
+
+def _pieces(floods: dict[int, int], key: str, period: Column) -> Column:
+    cell = F.xxhash64(key, period)
+    table = F.map_from_arrays(F.lit(list(floods)), F.lit(list(floods.values())))
+    return F.when(cell.isin(*floods), table[cell]).otherwise(1)
+
+
 def asof_join(
     events: DataFrame,
     keys: Sequence[str],

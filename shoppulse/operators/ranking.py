@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import utc_text
+from shoppulse.session import shuffle_partitions
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
@@ -15,9 +16,14 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], n: in
 
     Spark turns the filter into a limit that each task applies before the shuffle, for ``n`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``, so a huge group never meets in one place.
+    For a greater ``n`` the rows are first ranked within salted parts of their group.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+        in_part = F.row_number().over(Window.partitionBy(*groups, salt).orderBy(*order))
+        rows = rows.withColumn("rank", in_part).where(F.col("rank") <= n)
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
@@ -45,6 +51,13 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.select((F.col("balance") > 0).alias("is_add"), *after.columns)
 
 
+def net_changes(changelog: DataFrame) -> DataFrame:
+    """A changelog without the pairs of an add and a retract row that cancel each other."""
+    balances = _balance(changelog)
+    each = F.array_repeat(F.col("balance") > 0, F.abs("balance").cast("int"))
+    return balances.withColumn("is_add", F.explode(each)).select(*changelog.columns)
+
+
 def apply_changes(changelog: DataFrame) -> DataFrame:
     """The rows that remain once every add and retract row has been applied."""
     return _balance(changelog).where("balance > 0").drop("balance")

@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoppulse.operators.sampling import sample_numbers
 from shoppulse.session import shuffle_partitions
 
 # The number of ranges bounds the sample, the list of cuts and every broadcast in this module.
@@ -45,15 +46,16 @@ class Timeline:
         """Order ``rows`` within ``keys``; with no keys the whole table is one sequence.
 
         The ``order`` columns must be non-null integers or timestamps that leave no ties in a key.
-        This runs two light jobs, a count and a sample, that read only the key and order columns.
+        This runs one light job, a sample that reads only the key and order columns.
         """
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        position = _position(rows, key_hash, order)
-        cuts = _choose_cuts(rows.select(*keys, *order), key_hash, position)
+        key_hash, types = F.xxhash64(*keys) if keys else F.lit(0), dict(rows.dtypes)
+        places = (F.unix_micros(x) if types[x] == "timestamp" else F.col(x) for x in order)
+        numbers = [number.cast("bigint") for number in (key_hash, *places)]
+        cuts = _choose_cuts(rows, numbers)
         if cuts:
             number = _cuts_passed(F.col("_at"), sorted(itertools.chain(*cuts.values())))
             rows = rows.withColumn(_HOT, key_hash.isin(*cuts))
-            rows = rows.withColumn("_at", F.when(F.col(_HOT), position))
+            rows = rows.withColumn("_at", F.when(F.col(_HOT), _position(numbers)))
             rows = rows.withColumn(_RANGE, number).drop("_at")
         return cls(rows, keys, order, is_split=bool(cuts))
 
@@ -168,25 +170,21 @@ class Timeline:
         return rows.withColumn(_PART, part).join(F.broadcast(per_range), _PART, "left").drop(_PART)
 
 
-def _position(rows: DataFrame, key_hash: Column, order: Sequence[str]) -> Column:
+def _position(numbers: Sequence[Column]) -> Column:
     """A row's key hash and order columns as one text that sorts as they do.
 
     Each number becomes 16 hex digits with its sign bit flipped.
     """
-    types = dict(rows.dtypes)
-    places = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order)
-    unsigned = (number.cast("bigint").bitwiseXOR(-(2**63)) for number in (key_hash, *places))
-    return F.concat(*(F.lpad(F.hex(number), 16, "0") for number in unsigned))
+    return F.concat(*(F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0") for number in numbers))
 
 
-def _choose_cuts(rows: DataFrame, key_hash: Column, position: Column) -> dict[int, list[str]]:
+def _choose_cuts(rows: DataFrame, numbers: Sequence[Column]) -> dict[int, list[str]]:
     """By key hash, positions that cut each key with over half a shuffle partition into ranges."""
     partitions = shuffle_partitions(rows.sparkSession)
     sample_size = min(partitions * _RANGES_PER_PARTITION, MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
     sampled = defaultdict(list)
-    for key, place in sample.select(key_hash, position).collect():
-        sampled[key].append(place)
+    for drawn in sample_numbers(rows, numbers, sample_size):
+        sampled[drawn[0]].append("".join(f"{number + 2**63:016X}" for number in drawn))
     enough = max(sample_size / (2 * partitions), _SAMPLES_PER_RANGE)
     return {
         key: sorted(places)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
