@@ -6,13 +6,10 @@ other attempt breaks a run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shoppulse.analytics.selection import failures_with_address, login_attempts
 from shoppulse.functions.time import MINUTE, SECOND, TICK, micros, shift
@@ -21,6 +18,7 @@ from shoppulse.operators.components import connected_components
 from shoppulse.operators.joins import with_group_totals
 from shoppulse.operators.sliding import Sliding
 from shoppulse.operators.timeline import Timeline
+from shoppulse.operators.timers import with_timer_start
 
 QUICK_GAP = 2 * SECOND
 SEQUENCE_LENGTH = 3
@@ -149,30 +147,10 @@ def attacks(logins: DataFrame, gap: timedelta = QUICK_GAP, min_failures: int = 2
     return as_alerts(chains, min_failures, "ip_count")
 
 
-def _timer_opener(span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A scan over sorted instants that adds ``opened``, the start of the timer each falls under."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, opened = None, 0
-        for batch in batches:
-            users, chains, times = (batch[name].to_pylist() for name in ("user_id", "chain", "at"))
-            starts = []
-            for user, chain, at in zip(users, chains, times, strict=True):
-                if (user, chain) != current or at > opened + span:
-                    current, opened = (user, chain), at
-                starts.append(opened)
-            yield batch.append_column("opened", pa.array(starts, pa.int64()))
-
-    return scan
-
-
 def failure_timers(tallies: DataFrame, span: timedelta) -> DataFrame:
     """One row per timer: a failure starts one if none is running, and it runs for ``span``.
 
-    A timer is ``cancelled`` if an attempt that did not fail falls inside. Where a timer starts
-    depends on all the timers before it, which no window function can say. The one sequential scan
-    is kept small: it sees a row per distinct instant of a chain, not per attempt, and never holds
-    more than an Arrow batch.
+    A timer is ``cancelled`` if an attempt that did not fail falls inside.
     """
     chained = chain_failures(tallies, span)
     moment = F.when(F.col("failed"), F.col("ts")).alias("moment")
@@ -181,11 +159,7 @@ def failure_timers(tallies: DataFrame, span: timedelta) -> DataFrame:
         F.sum("attempts").alias("attempts"),
         F.unix_micros(F.min("began").ts).alias("at"),
     )
-    in_order = instants.repartition("user_id", "chain").sortWithinPartitions(
-        "user_id", "chain", F.desc("failed"), "at"
-    )
-    schema = StructType([*in_order.schema, StructField("opened", LongType())])
-    timed = in_order.mapInArrow(_timer_opener(micros(span)), schema)
+    timed = with_timer_start(instants, ["user_id", "chain"], micros(span))
     timers = timed.groupBy("user_id", "chain", "opened").agg(
         F.min("began").alias("began"),
         F.max("moment").alias("last_fail_ts"),
