@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.selection import page_requests
-from shoppulse.functions.time import MINUTE, SECOND, day_of, shift
+from shoppulse.functions.time import MINUTE, SECOND, day_of, floor_div, period_number, period_start, shift
 from shoppulse.operators import sliding
 from shoppulse.operators.ranking import render_reports
 from shoppulse.operators.sliding import Sliding
@@ -21,6 +21,9 @@ TOP_PAGES = 3
 REQUEST_DELAY = SECOND
 ALLOWED_LATENESS = MINUTE
 
+# So many late requests for one page and window meet its count in one task.
+_UPDATES_PER_PIECE = 10_000
+
 
 def url_view_counts(access: DataFrame, windows: Sliding = PAST_TEN_MINUTES) -> DataFrame:
     """Every page's requests in each window, however late they arrived."""
@@ -60,7 +63,8 @@ class LateWindows:
 
     In each of its windows a request is *on time* while the window is open, *late* but still
     counted until it expires, and lost afterwards. The methods take page requests that have a
-    ``watermark`` column, as :func:`shoppulse.analytics.lateness.with_watermark` adds it.
+    ``watermark`` column, as :func:`shoppulse.analytics.lateness.with_watermark` adds it, or the
+    same requests :meth:`condensed`.
     """
 
     windows: Sliding = PAST_TEN_MINUTES
@@ -70,9 +74,17 @@ class LateWindows:
         """The number of the earliest window that still accepts requests."""
         return self.windows.first(shift(watermark, -self.lateness))
 
+    def condensed(self, requests: DataFrame) -> DataFrame:
+        """The requests with a ``cnt``; those on time in all windows are a row per page and pane."""
+        is_late = self.windows.first("watermark") > self.windows.first("ts")
+        pane = period_start(period_number("ts", self.windows.pane), self.windows.pane)
+        shared = {"url": F.col("url"), "ts": pane, "watermark": pane}
+        kept = (F.when(is_late, F.col(x)).otherwise(shared.get(x)).alias(x) for x in requests.columns)
+        return requests.groupBy(*kept).agg(F.count("*").alias("cnt"))
+
     def too_late(self, requests: DataFrame) -> DataFrame:
         """The requests whose windows have all expired."""
-        return requests.where(self.windows.last("ts") < self.first_unexpired("watermark"))
+        return requests.where(self.windows.last("ts") < self.first_unexpired("watermark")).drop("cnt")
 
     def counted_spans(self, requests: DataFrame) -> DataFrame:
         """Merged spans over the windows in which the requests count, on time or late."""
@@ -94,27 +106,32 @@ class LateWindows:
             late.selectExpr("url", "first", "last", "0 AS cnt", "1 AS late")
         )
         corrected = sliding.levels(_merged(spans), ["url"]).where("late > 0")
-        bases = sliding.per_window(corrected, self.windows).select(*keys, "cnt")
+        pieces = F.explode(F.sequence(F.lit(0), floor_div(F.col("late"), _UPDATES_PER_PIECE)))
+        bases = sliding.per_window(corrected, self.windows).withColumn("piece", pieces)
         updates = sliding.per_window(late, self.windows).select("seq", *keys)
         placed = Timeline.of(updates, keys, ["seq"]).running_sum(place=F.lit(1)).rows
-        return placed.join(bases, keys).selectExpr("seq", *keys, "cnt + place AS cnt")
+        placed = placed.withColumn("piece", floor_div(F.col("place"), _UPDATES_PER_PIECE))
+        return placed.join(bases, [*keys, "piece"]).selectExpr("seq", *keys, "cnt + place AS cnt")
 
     def revisions(self, requests: DataFrame, n: int = TOP_PAGES) -> DataFrame:
         """The ranks at which a window's final ranking differs from the one at its close."""
-
-        def ranking(spans: DataFrame, label: str) -> DataFrame:
-            ranked = sliding.most_counted(spans, self.windows, "url", n)
-            return ranked.withColumnsRenamed({"url": f"{label}_url", "cnt": f"{label}_cnt"})
-
-        first = ranking(_merged(self._on_time(requests)), "first")
-        final = ranking(self.counted_spans(requests), "final")
-        return first.join(final, ["window_end", "rank"], "right").where(
-            "NOT (first_url <=> final_url AND first_cnt <=> final_cnt)"
+        first_open = F.greatest("first", self.windows.first("watermark"))
+        stages = F.stack(F.lit(2), F.lit("first"), first_open, F.lit("final"), "first")
+        spans = self._counted(requests).select("url", "last", "cnt", stages.alias("stage", "first"))
+        spans = sliding.merge_spans(spans, ["stage", "url"])
+        ranked = sliding.most_counted(spans, self.windows, "url", n, ["stage"])
+        entries = (
+            F.max(F.when(F.col("stage") == stage, F.col(name))).alias(f"{stage}_{name}")
+            for stage in ("first", "final")
+            for name in ("url", "cnt")
         )
+        compared = ranked.groupBy("window_end", "rank").agg(*entries)
+        return compared.where("NOT (first_url <=> final_url AND first_cnt <=> final_cnt)")
 
     def _counted(self, requests: DataFrame) -> DataFrame:
-        singles = requests.selectExpr("seq", "watermark", "url", "ts", "1 AS cnt")
-        spans = sliding.pane_spans(singles, self.windows)
+        count = "cnt" if "cnt" in requests.columns else "1 AS cnt"
+        counted = requests.selectExpr("seq", "watermark", "url", "ts", count)
+        spans = sliding.pane_spans(counted, self.windows)
         return sliding.clip(spans, first=self.first_unexpired("watermark"))
 
     def _on_time(self, requests: DataFrame) -> DataFrame:
