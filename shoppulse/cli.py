@@ -60,8 +60,9 @@ MEANINGS = {
     "lateness": "how long a closed window still accepts requests",
     "view": "the name under which SQL sees the rows",
     "statement": "SQL to use instead, with {view}, {size}, {slide}, {pane} and {n} filled in",
-    "until": "the time up to which the log is complete, in ISO form",
+    "until": "the end of the last window to publish, in ISO form",
     "days": "the days to process; all of them if left out",
+    "buckets": "into how many hash partitions the table is cut",
     "loads": "in how many parts to merge the input",
     "slot_count": "the number of bits per window",
     "multiplier": "the base of the hash that gives a user's slot",
@@ -81,7 +82,6 @@ MEANINGS = {
     "model": "the folder of the stored line",
     "fit": "fit a new line, or use the stored one",
     "label": "a text to print in front of every row",
-    "rows": "the most rows to print per micro-batch",
     "name": "the query, as docs/queries.md lists it",
     "folder": "the folder that holds one <table>.parquet per log",
     "show": "print this many rows of the result",

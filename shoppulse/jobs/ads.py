@@ -13,6 +13,7 @@ from shoppulse.analytics.selection import clicks
 from shoppulse.functions.time import day_of, shift
 from shoppulse.operators.sliding import Sliding, window_totals
 from shoppulse.operators.tumbling import tumbling_counts
+from shoppulse.sinks.tables import append_batch
 from shoppulse.sources.logs import AD_CLICKS
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
@@ -21,12 +22,22 @@ from shoppulse.streaming.steps import EventStep, rows_in_event_order
 WARNINGS = "user_id bigint, ad_id bigint, day date, seq bigint, ts timestamp, warning_msg string"
 
 
-def _number_clicks(step: EventStep, cap: ClickCap) -> DataFrame:
-    """Number the step's clicks on from the day's counters, and carry the open day's counters."""
-    counts = step.resume("counters", cap.daily_clicks(step.rows))
-    today = counts.where(F.col("day") >= day_of(step.end, cap.zone))
-    step.carry("counters", today.groupBy(*CAP_KEY).agg(F.sum("clicks").alias("clicks")))
-    return cap.number(step.rows, step.carried("counters"))
+def _number_clicks(job: StreamJob, step: EventStep, cap: ClickCap) -> DataFrame:
+    """Number the step's clicks on from those of the same day before it.
+
+    Each step appends its own counts to ``daily_clicks``, so no counter is ever rewritten, and only
+    those of the users and ads in this step are added up.
+    """
+    added = cap.daily_clicks(step.rows)
+    earlier = None
+    if not step.corrects:
+        stored = job.table("daily_clicks", f"{added.schema.toDDL()}, batch bigint")
+        is_earlier = (F.col("day") >= day_of(step.start, cap.zone)) & (F.col("batch") < step.batch_id)
+        touched = stored.where(is_earlier).join(added, CAP_KEY, "left_semi")
+        earlier = touched.groupBy(*CAP_KEY).agg(F.sum("clicks").alias("clicks"))
+    if not step.is_last:
+        append_batch(added, job.path("daily_clicks"), step.batch_id, "day")
+    return cap.number(step.rows, earlier)
 
 
 def ad_clicks_by_province(
@@ -48,14 +59,14 @@ def ad_clicks_by_province(
     job = StreamJob(spark, output, options, cap=rule, size=size, slide=slide)
 
     def count(step: EventStep) -> None:
-        numbered = step.cache(_number_clicks(step, rule))
+        numbered = step.cache(_number_clicks(job, step, rule))
         step.publish("warnings", rule.warnings(numbered))
         panes = tumbling_counts(rule.passed(numbered), windows.pane, ["province"])
         panes = panes.select("province", shift("window_end", -windows.pane).alias("ts"), "cnt")
         counts = window_totals(step.spans(windows, panes), windows, ["province"])
         step.publish("counts", step.closed_windows(counts))
 
-    events = clicks(job.read(AD_CLICKS, source)).drop("city")
+    events = job.feed(AD_CLICKS, source, lambda log: clicks(log).drop("city"))
     rows_in_event_order(job, [events], windows.pane, count)
     job.run()
     return job.table("counts", "province string, window_end timestamp, cnt bigint")
@@ -79,9 +90,9 @@ def blacklist_warnings(
     job = StreamJob(spark, output, options, cap=rule, every=every)
 
     def warn(step: EventStep) -> None:
-        step.publish("warnings", rule.warnings(_number_clicks(step, rule)))
+        step.publish("warnings", rule.warnings(_number_clicks(job, step, rule)))
 
-    events = clicks(job.read(AD_CLICKS, source)).drop("province", "city")
+    events = job.feed(AD_CLICKS, source, lambda log: clicks(log).drop("province", "city"))
     rows_in_event_order(job, [events], every, warn)
     job.run()
     return job.table("warnings", WARNINGS)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoppulse.sources.logs import Table
+from shoppulse import storage
+from shoppulse.sinks.console import print_rows
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
 
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_FILES_AT_ONCE = 1000
+
 
 def tail(
     spark: SparkSession,
@@ -16,18 +20,22 @@ def tail(
     output: str,
     *,
     label: str | None = None,
-    rows: int = 20,
     options: StreamOptions = FINISHED_LOG,
 ) -> DataFrame:
-    """Print what is appended to a result table, up to ``rows`` per micro-batch, under a ``label``.
+    """Print every row that is appended to a result table, under a ``label``; return its files.
 
-    ``output`` only remembers what has been printed. The table must have had its first rows.
+    ``output`` only remembers what has been printed. The table need not exist yet, since what is
+    followed is the list of its files.
     """
-    table = spark.read.parquet(source)
     job = StreamJob(spark, output, options)
-    added = job.read(Table(source, table.schema.toDDL()), source)
-    if label:
-        added = added.select(F.lit(label).alias("output"), "*")
-    job.add("console", added.writeStream.format("console").options(numRows=rows, truncate=False))
+
+    def show(files: DataFrame, _batch_id: int) -> None:
+        if paths := [file.path for file in files.collect()]:
+            print_rows(spark.read.option("basePath", source).parquet(*paths), label)
+
+    pace = {"maxFilesPerTrigger": str(_FILES_AT_ONCE), **job.reader_options()}
+    storage.make_folder(spark, source)
+    added = spark.readStream.load(source, "binaryFile", _FILES, **_LISTING, **pace)
+    job.each_batch("console", added.select("path"), show)
     job.run()
-    return table
+    return spark.read.load(source, "binaryFile", _FILES, **_LISTING).drop("content")

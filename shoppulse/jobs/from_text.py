@@ -1,4 +1,4 @@
-"""Batch jobs that go from raw lines to an answer in one run, without a typed table in between."""
+"""Batch jobs that go from raw lines to an answer in one run, parsing each line once."""
 
 from __future__ import annotations
 
@@ -14,7 +14,15 @@ from shoppulse.operators.sliding import Sliding
 from shoppulse.sinks.tables import write_table
 from shoppulse.sources.logs import BEHAVIOR, LINES, ORDERS, RECEIPTS, Log, access_log
 from shoppulse.sources.tables import read_table
-from shoppulse.sources.text import BadLines, InputFormat, number_lines, parse_lines, read_text
+from shoppulse.sources.text import (
+    BadLines,
+    InputFormat,
+    ParsedLines,
+    number_lines,
+    parse_lines,
+    read_text,
+)
+from shoppulse.storage import cut_lineage
 
 
 def accepted_lines(
@@ -30,7 +38,7 @@ def accepted_lines(
         lines = number_lines(read_text(spark, source), log.name)
     else:
         lines = read_table(spark, source, LINES.schema)
-    parsed = parse_lines(lines, log)
+    parsed = ParsedLines(log, cut_lineage(parse_lines(lines, log).rows))
     if bad_lines == "quarantine":
         write_table(parsed.rejected.drop("log_name"), f"{output}/quarantine/log_name={log.name}")
     else:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoppulse.analytics.files import manifest
 from shoppulse.functions.time import day_of
 from shoppulse.sources.logs import LINES, Log
-from shoppulse.streaming.job import StreamJob
+from shoppulse.sources.text import ParsedLines
+from shoppulse.streaming.job import StreamJob, parsing_once
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
 
 QUARANTINING = StreamOptions(bad_lines="quarantine")
@@ -62,30 +63,30 @@ def ingest_log(
     job = StreamJob(spark, output, options, log=log.name)
     handovers = job.handovers("lines")
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        rows = job.parse(log, lines, batch_id)
+    def store(parsed: ParsedLines, batch_id: int) -> None:
+        rows = job.accept(parsed, batch_id)
         if "ts" in rows.columns:
             job.publish("accepted", rows.withColumn("day", day_of("ts")), batch_id, "day")
         else:
             job.publish("accepted", rows, batch_id)
 
-    def store_unseen(lines: DataFrame, batch_id: int) -> None:
-        first, last = lines.agg(F.min("seq"), F.max("seq")).first()
+    def store_unseen(parsed: ParsedLines, batch_id: int) -> None:
+        first, last = parsed.rows.agg(F.min("seq"), F.max("seq")).first()
         if first is None:
             return
         with handovers.of_batch(batch_id) as handover:
             reached = handover.position.get("seq", first - 1)
             if first <= reached:
                 loaded = _loaded_before(job, batch_id).where(F.col("seq").between(first, last))
-                lines = lines.join(loaded, "seq", "left_anti")
-            store(lines, batch_id)
+                parsed = ParsedLines(log, parsed.rows.join(loaded, "seq", "left_anti"))
+            store(parsed, batch_id)
             handover.position["seq"] = max(reached, last)
 
     if options.input_format == "text":
-        job.each_text_batch(log.name, source, store)
+        job.each_text_batch(log.name, source, parsing_once(log, store))
     else:
         own_lines = job.read(LINES, source).where(F.col("log_name") == log.name)
-        job.each_batch("lines", own_lines, store_unseen)
+        job.each_batch("lines", own_lines, parsing_once(log, store_unseen))
     job.run()
     return job.table("accepted", log.schema)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shoppulse import storage
 from shoppulse.analytics import items
 from shoppulse.analytics.items import PAST_HOUR, TOP_ITEMS
-from shoppulse.analytics.selection import page_views
-from shoppulse.functions.time import instant, interval, micros
+from shoppulse.analytics.selection import complete, page_views
+from shoppulse.functions.time import instant, interval, shift
 from shoppulse.operators import sliding
-from shoppulse.operators.ranking import apply_changes, changes_between
+from shoppulse.operators.ranking import apply_changes, changes_between, net_changes
 from shoppulse.operators.sliding import Sliding
 from shoppulse.sinks.reports import append_reports, replace_reports
 from shoppulse.sinks.tables import append_batch, write_table
@@ -23,26 +23,22 @@ from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
 from shoppulse.streaming.steps import EventStep, panes_in_event_order, rows_in_event_order
 
-HOT_ITEMS_STATEMENT = """
+_RANK_PANES = """
 SELECT item_id, cnt, window_end, row_num
 FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
     FROM (
-        SELECT item_id, window.end AS window_end, sum(views) AS cnt
-        FROM (
-            SELECT item_id, window.start AS pane_start, count(*) AS views
-            FROM {view}
-            WHERE behavior = 'pv' AND item_id IS NOT NULL
-            GROUP BY item_id, window(ts, '{pane}')
-        )
-        GROUP BY item_id, window(pane_start, '{size}', '{slide}')
+        SELECT item_id, window.end AS window_end, sum(cnt) AS cnt
+        FROM {view}
+        WHERE behavior = 'pv'
+        GROUP BY item_id, window(ts, '{size}', '{slide}')
     )
 )
 WHERE row_num <= {n}
 """
 
 _RANK_COUNTS = """
-SELECT item_id, window_end, cnt, row_num
+SELECT item_id, window_end, cnt, row_num, batch
 FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
     FROM {counts}
@@ -53,6 +49,14 @@ WHERE row_num <= {n}
 _COUNTS = "item_id bigint, window_end timestamp, cnt bigint"
 
 
+def _item_views(behavior: DataFrame) -> DataFrame:
+    return page_views(behavior, "item_id").drop("user_id", "category_id")
+
+
+def _actions(behavior: DataFrame) -> DataFrame:
+    return complete(behavior, "ts").drop("user_id", "category_id")
+
+
 def hot_items(
     spark: SparkSession,
     source: str,
@@ -65,7 +69,8 @@ def hot_items(
 ) -> DataFrame:
     """Publish the most viewed items of each sliding window as it closes.
 
-    Writes ``rankings`` and the text ``reports``.
+    Writes ``rankings`` and the text ``reports``. After a correction, ``corrections/reports`` has
+    all reports as they should read.
     """
     windows = Sliding(size, slide)
     job = StreamJob(spark, output, options, size=size, slide=slide, n=n)
@@ -74,9 +79,12 @@ def hot_items(
         leaders = sliding.most_counted(step.spans(windows), windows, "item_id", n)
         ranked = step.cache(step.closed_windows(leaders))
         step.publish("rankings", ranked)
-        append_reports(items.item_reports(ranked), job.path("reports"), step.batch_id)
+        if step.corrects:
+            replace_reports(items.item_reports(ranked), job.path("corrections/reports"))
+        else:
+            append_reports(items.item_reports(ranked), job.path("reports"), step.batch_id)
 
-    views = page_views(job.read(BEHAVIOR, source), "item_id")
+    views = job.feed(BEHAVIOR, source, _item_views)
     panes_in_event_order(job, views, windows.pane, ["item_id"], rank)
     job.run()
     return job.table("rankings", "window_end timestamp, rank int, item_id bigint, cnt bigint")
@@ -91,7 +99,7 @@ def hot_items_sql(
     slide: timedelta = PAST_HOUR.slide,
     n: int = TOP_ITEMS,
     view: str = "behavior_events",
-    statement: str = HOT_ITEMS_STATEMENT,
+    statement: str | None = None,
     options: StreamOptions = FINISHED_LOG,
 ) -> DataFrame:
     """Answer one SQL statement over the behaviour stream, as add and retract rows.
@@ -100,33 +108,44 @@ def hot_items_sql(
     that are not yet final. Any statement will do whose rows have a ``window_end`` and depend only
     on the ``size`` before it. Open windows are published too, and corrected as they fill.
 
+    The default statement ranks the items. It needs only counts, so its ``view`` has a row per item
+    and pane, with the views as ``cnt``, and no single event is kept or shuffled.
+
     Writes ``changelog`` and returns what remains once it is applied.
     """
     windows = Sliding(size, slide)
-    sql = statement.format(
+    sql = (statement or _RANK_PANES).format(
         view=view, n=n, size=interval(size), slide=interval(slide), pane=interval(windows.pane)
     )
     job = StreamJob(spark, output, options, size=size, slide=slide, statement=sql)
-    events = job.read(BEHAVIOR, source).where("ts IS NOT NULL").drop("user_id", "category_id")
+    events = job.feed(BEHAVIOR, source, _actions if statement else _item_views)
+    exposed = _actions(events.log).drop("seq")
 
     def answer(rows: DataFrame) -> DataFrame:
-        rows.select("item_id", "behavior", "ts").createOrReplaceTempView(view)
+        rows.drop("seq").createOrReplaceTempView(view)
         return spark.sql(sql)
 
-    nothing = answer(no_rows(spark, events.schema))
+    nothing = answer(no_rows(spark, exposed.schema.toDDL() + ("" if statement else ", cnt bigint")))
+
+    def published() -> DataFrame:
+        return apply_changes(job.table("changelog", changes_between(nothing, nothing).schema))
 
     def revise(step: EventStep) -> None:
         current = answer(step.with_history(size)).where(F.col("window_end") > step.start)
-        current = step.cache(current)
-        step.publish("changelog", changes_between(step.resume("provisional", nothing), current))
+        current = step.cache_to_carry(current)
+        before = published() if step.corrects else step.resume("provisional", nothing)
+        job.publish("changelog", changes_between(before, current), step.batch_id)
         step.carry("provisional", current.where(F.col("window_end") > step.end))
 
-    rows_in_event_order(job, [events], windows.pane, revise)
+    if statement:
+        rows_in_event_order(job, [events], windows.pane, revise)
+    else:
+        panes_in_event_order(job, events, windows.pane, ["item_id", "behavior"], revise)
     try:
         job.run()
     finally:
-        events.drop("seq").createOrReplaceTempView(view)
-    return apply_changes(job.table("changelog", changes_between(nothing, nothing).schema))
+        exposed.createOrReplaceTempView(view)
+    return published()
 
 
 def hot_items_table(
@@ -148,27 +167,42 @@ def hot_items_table(
     windows = Sliding(size, slide)
     job = StreamJob(spark, output, options, size=size, slide=slide, n=n)
     handovers = job.handovers("ranking")
-    nothing = no_rows(spark, f"{_COUNTS}, row_num int")
+    nothing = no_rows(spark, f"{_COUNTS}, row_num int, batch bigint")
 
     def count(step: EventStep) -> None:
         counts = sliding.window_totals(step.spans(windows), windows, ["item_id"])
         step.publish("counts", step.closed_windows(counts))
 
+    def published() -> DataFrame:
+        return apply_changes(job.table("changelog", f"is_add boolean, {_COUNTS}, row_num int"))
+
+    def publish(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        changes = changes_between(before.drop("batch"), after.drop("batch"))
+        job.publish("changelog", changes, batch_id)
+
     def rank(counts: DataFrame, batch_id: int) -> None:
         with handovers.of_batch(batch_id) as handover:
             carried = handover.carried("published")
-            published = nothing if carried is None else carried
-            candidates = counts.unionByName(published.drop("row_num"))
+            before = nothing if carried is None else carried
+            candidates = counts.unionByName(before.drop("row_num"))
             with storage.cached(spark.sql(_RANK_COUNTS, counts=candidates, n=n)) as ranked:
-                job.publish("changelog", changes_between(published, ranked), batch_id)
-                handover.carry("published", ranked)
+                publish(before, ranked, batch_id)
+                # One batch holds all counts of a window, and only the latest can still gain files.
+                (latest,) = ranked.agg(F.max("batch")).first()
+                handover.carry("published", ranked.where(F.col("batch") == F.lit(latest)))
+
+    def rank_again(batch_id: int) -> None:
+        counts = job.table("counts", _COUNTS).withColumn("batch", F.lit(batch_id))
+        publish(published(), spark.sql(_RANK_COUNTS, counts=counts, n=n), batch_id)
 
-    views = page_views(job.read(BEHAVIOR, source), "item_id")
+    views = job.feed(BEHAVIOR, source, _item_views)
     panes_in_event_order(job, views, windows.pane, ["item_id"], count)
-    job.each_batch("ranking", job.read_own("counts", _COUNTS), rank)
+    batch = F.regexp_extract("_metadata.file_path", r"batch=(\d+)/[^/]+$", 1).cast("bigint")
+    job.each_batch("ranking", job.read_own("counts", _COUNTS).withColumn("batch", batch), rank)
+    job.on_correction(rank_again)
     job.run()
     job.table("counts", _COUNTS).createOrReplaceTempView(view)
-    return apply_changes(job.table("changelog", f"is_add boolean, {_COUNTS}, row_num int"))
+    return published()
 
 
 def ranking_report(
@@ -203,20 +237,31 @@ def leaderboard_changelog(
 ) -> DataFrame:
     """Append the add and retract rows with which a consumer keeps one current leaderboard.
 
-    Each run continues ``changelog`` after its last window and reads only the events it needs for
-    that. While the log still grows, ``until`` is the time up to which it is complete.
+    Each run appends to ``changelog`` what is new, including corrections of published windows that
+    newer rows fall into, and reads only the events it needs for that. Windows that end after
+    ``until`` are left for a later run. Returns the changes that do not cancel out.
     """
-    table = f"{output}/changelog"
+    table, ledger = f"{output}/changelog", f"{output}/_runs"
     schema = "window_end timestamp, is_add boolean, rank int, item_id bigint, cnt bigint"
-    (published,) = read_output(spark, table, schema).agg(F.unix_micros(F.max("window_end"))).first()
-    behavior, wanted = read_table(spark, source, BEHAVIOR.schema), F.lit(True)
-    if published is not None:
-        behavior = behavior.where(F.col("ts") >= instant(published - micros(size)))
-        wanted = F.col("window_end") > instant(published)
-    if until is not None:
-        wanted &= F.col("window_end") <= F.lit(until)
-
-    changes = items.leaderboard_changes(items.hot_items(behavior, Sliding(size, slide), n), slide)
-    earlier_runs = sum(name.startswith("batch=") for name in storage.child_names(spark, table))
-    append_batch(changes.where(wanted), table, earlier_runs)
-    return read_output(spark, table, schema)
+    notes = storage.child_names(spark, ledger)
+    done = [name for name in notes if name.endswith(".done.json")]
+    before = storage.read_note(spark, f"{ledger}/{done[-1]}") if done else {"seq": None}
+    views = page_views(read_table(spark, source, BEHAVIOR.schema), "item_id")
+    unread = views if before["seq"] is None else views.where(F.col("seq") > before["seq"])
+    limit = F.unix_micros(F.lit(until).cast("timestamp"))
+    last_seq, earliest, limit = unread.agg(F.max("seq"), F.unix_micros(F.min("ts")), limit).first()
+
+    wanted = F.lit(True) if until is None else F.col("window_end") <= instant(limit)
+    if before["seq"] is not None:
+        settled = F.least(instant(earliest), instant(before["until"]))
+        views = views.where(F.col("ts") >= shift(settled, -size - slide))
+        wanted &= F.col("window_end") > settled
+    changes = items.leaderboard_changes(items.hot_items(views, Sliding(size, slide), n), slide)
+    undone = read_output(spark, table, schema).withColumn("is_add", ~F.col("is_add"))
+
+    run = sum(name.endswith(".begun.json") for name in notes)
+    storage.write_note(spark, f"{ledger}/{run:012d}.begun.json", True)
+    append_batch(net_changes(changes.union(undone).where(wanted)), table, run)
+    reached = {"seq": before["seq"] if last_seq is None else last_seq, "until": limit}
+    storage.write_note(spark, f"{ledger}/{run:012d}.done.json", reached)
+    return net_changes(read_output(spark, table, schema))

@@ -25,7 +25,7 @@ def late_events(
 ) -> DataFrame:
     """Write to ``late_events`` the rows of a log that trail an earlier arrival by over ``delay``.
 
-    They include every row that a job can drop when it tolerates that much disorder.
+    They include every row that can be late for a job that tolerates that much disorder.
     """
     job = StreamJob(spark, output, options, log=log.name, delay=delay)
 
@@ -33,6 +33,7 @@ def late_events(
         events = with_watermark(step.rows, delay, step.newest_before)
         step.publish("late_events", behind_watermark(events))
 
-    rows_in_arrival_order(job, complete(job.read_in_seq_order(log, source), "ts"), divert)
+    events = job.feed(log, source, lambda rows: complete(rows, "ts"), in_seq_order=True)
+    rows_in_arrival_order(job, events, divert)
     job.run()
     return job.table("late_events", f"{log.schema}, watermark timestamp")

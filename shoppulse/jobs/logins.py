@@ -35,6 +35,10 @@ _ALERTS = (
 )
 
 
+def _outcomes(log: DataFrame) -> DataFrame:
+    return login_attempts(log).drop("ip")
+
+
 def login_fail_sequences(
     spark: SparkSession,
     source: str,
@@ -51,7 +55,7 @@ def login_fail_sequences(
         warnings = logins.fail_sequences(step.with_history(within), count, within)
         step.publish("warnings", warnings.where(step.decides("last_fail_ts")))
 
-    rows_in_event_order(job, [login_attempts(job.read(LOGINS, source)).drop("ip")], SECOND, warn)
+    rows_in_event_order(job, [job.feed(LOGINS, source, _outcomes)], SECOND, warn)
     job.run()
     return job.table("warnings", _WARNINGS)
 
@@ -99,7 +103,7 @@ def login_fail_bursts(
         running = timers.where(is_running)
         step.carry("running", _as_tallies(running, "began.seq AS seq", "fail_count AS attempts"))
 
-    rows_in_event_order(job, [login_attempts(job.read(LOGINS, source)).drop("ip")], SECOND, expire)
+    rows_in_event_order(job, [job.feed(LOGINS, source, _outcomes)], SECOND, expire)
     job.run()
     return job.table("bursts", _ALERTS)
 
@@ -133,7 +137,7 @@ def login_alerts(
         ongoing = addresses.join(chains.where(is_ongoing), chain)
         step.carry("ongoing", _as_tallies(ongoing, "seq", "attempts", "ip"))
 
-    rows_in_event_order(job, [login_attempts(job.read(LOGINS, source))], SECOND, fold)
+    rows_in_event_order(job, [job.feed(LOGINS, source, login_attempts)], SECOND, fold)
     job.run()
     return job.table("alerts", f"{_ALERTS}, ip_count bigint")
 
@@ -156,7 +160,7 @@ def login_fails_by_address(
         busy = logins.busy_addresses(step.spans(windows), windows, min_users)
         step.publish("addresses", step.closed_windows(busy))
 
-    failures = complete(failures_with_address(job.read(LOGINS, source)), "ts")
+    failures = job.feed(LOGINS, source, lambda log: complete(failures_with_address(log), "ts"))
     panes_in_event_order(job, failures, windows.pane, ["ip", "user_id"], flag)
     job.run()
     schema = "window_end timestamp, ip string, user_count bigint, fail_count bigint"

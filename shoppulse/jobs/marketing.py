@@ -23,7 +23,7 @@ def _count_promotions(
         counts = step.closed_windows(window_totals(step.spans(windows), windows, keys))
         step.publish("counts", counts if keys else as_totals(counts))
 
-    panes_in_event_order(job, promotions(job.read(MARKETING, source)), windows.pane, keys, count)
+    panes_in_event_order(job, job.feed(MARKETING, source, promotions), windows.pane, keys, count)
     job.run()
     return job.table("counts", "channel string, behavior string, window_end timestamp, cnt bigint")
 

@@ -26,7 +26,6 @@ from shoppulse.sources.logs import AD_CLICKS, BEHAVIOR
 from shoppulse.sources.tables import read_output, read_table
 
 _EPOCH = date(1970, 1, 1)
-_BLACKLIST_BUCKETS = 16
 _BLACKLIST = (
     "user_id bigint, ad_id bigint, first_day date, last_day date, offence_days bigint, "
     "dropped_clicks bigint"
@@ -99,21 +98,26 @@ def merge_blacklist(
     *,
     days: Sequence[date] = (),
     loads: int = 2,
+    buckets: int = 16,
     cap: int = DAILY_CAP.limit,
     zone: str = DAILY_CAP.zone,
 ) -> DataFrame:
     """Merge the click-cap offenders of ``days``, or of all days, into the standing ``blacklist``.
 
     The days are taken in ``loads`` groups. ``offences`` keeps each day's offenders, and a load
-    rewrites only the hash buckets of the blacklist in which it has any.
+    sums up and rewrites only those of the blacklist's hash ``buckets`` in which it has any. Give a
+    long list many more buckets than a load has offenders; their number cannot change later.
     """
     _require_a_load(loads)
+    storage.write_note(spark, f"{output}/_buckets.json", buckets)
+    if (first := storage.read_note(spark, f"{output}/_buckets.json")) != buckets:
+        raise ValueError(f"the blacklist in {output} has {first} buckets")
     rule, ad_clicks = ClickCap(cap, zone), clicks(read_table(spark, source, AD_CLICKS.schema))
     numbers = sorted({(day - _EPOCH).days for day in days} or _day_numbers(ad_clicks, zone))
     for load in itertools.batched(numbers, max(math.ceil(len(numbers) / loads), 1)):
         bounds = (day_start(F.date_from_unix_date(F.lit(n)), zone) for n in (load[0], load[-1] + 1))
         offences = ads.offences(ad_clicks.where(F.col("ts").between(*bounds)), rule)
-        _merge_offences(offences.where(F.unix_date("day").isin(*load)), output)
+        _merge_offences(offences.where(F.unix_date("day").isin(*load)), output, buckets)
     return read_output(spark, f"{output}/blacklist", _BLACKLIST)
 
 
@@ -122,8 +126,8 @@ def _day_numbers(events: DataFrame, zone: str) -> list[int]:
     return [day for (day,) in events.select(F.unix_date(day_of("ts", zone))).distinct().collect()]
 
 
-def _merge_offences(offences: DataFrame, output: str) -> None:
-    bucket = F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(_BLACKLIST_BUCKETS))
+def _merge_offences(offences: DataFrame, output: str, buckets: int) -> None:
+    bucket = F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(buckets))
     with storage.cached(offences) as fresh:
         touched = in_partitions_of(fresh.withColumn("bucket", bucket), "bucket")
         replace_partitions(fresh.hint("rebalance", "day"), f"{output}/offences", ["day"])

@@ -54,7 +54,7 @@ def order_timeout(
         step.publish("outcomes", outcomes.where(~is_open), "result_state")
         step.carry("open", _as_creations(outcomes.where(is_open)))
 
-    events = creations_and_payments(job.read(ORDERS, source)).drop("tx_id")
+    events = job.feed(ORDERS, source, lambda log: creations_and_payments(log).drop("tx_id"))
     rows_in_event_order(job, [events], SECOND, decide)
     job.run()
     return job.table("outcomes", _OUTCOMES)
@@ -87,10 +87,10 @@ def order_settlement(
         step.publish("settlements", results.where(last_relevant < step.end), "status")
         step.carry("open", _as_creations(results.where(last_relevant >= step.end)))
 
-    streams = [
-        creations_and_payments(job.read(ORDERS, orders)),
-        receipt_steps(job.read(RECEIPTS, receipts)),
+    feeds = [
+        job.feed(ORDERS, orders, creations_and_payments),
+        job.feed(RECEIPTS, receipts, receipt_steps),
     ]
-    rows_in_event_order(job, streams, SECOND, settle)
+    rows_in_event_order(job, feeds, SECOND, settle)
     job.run()
     return job.table("settlements", _SETTLEMENTS)

@@ -67,7 +67,7 @@ def hot_pages(
     job = StreamJob(spark, output, options, policy=policy, delay=delay, n=n, log_zone=log_zone)
 
     def revise(step: ArrivalStep) -> None:
-        requests = step.cache(with_watermark(step.rows, delay, step.newest_before))
+        requests = step.cache(policy.condensed(with_watermark(step.rows, delay, step.newest_before)))
         step.publish("late_requests", policy.too_late(requests))
         spans = step.resume("unexpired", policy.counted_spans(requests))
         _carry_unexpired(step, spans, policy, delay)
@@ -78,7 +78,7 @@ def hot_pages(
         days = upsert(dated, job.path("rankings"), ["window_end"], "day", step.batch_id)
         replace_reports(pages.page_reports(days), job.path("reports"))
 
-    requests = page_requests(job.read_in_seq_order(access_log(log_zone), source))
+    requests = job.feed(access_log(log_zone), source, page_requests, in_seq_order=True)
     rows_in_arrival_order(job, requests, revise, announce_end=True)
     job.run()
     return job.table("rankings", RANKINGS)
@@ -103,7 +103,7 @@ def late_page_requests(
         requests = with_watermark(step.rows, delay, step.newest_before)
         step.publish("late_requests", policy.too_late(requests))
 
-    rows_in_arrival_order(job, page_requests(job.read_in_seq_order(ACCESS, source)), divert)
+    rows_in_arrival_order(job, job.feed(ACCESS, source, page_requests, in_seq_order=True), divert)
     job.run()
     return job.table("late_requests", LATE_REQUESTS)
 
@@ -124,13 +124,15 @@ def late_count_updates(
     job = StreamJob(spark, output, options, policy=policy, delay=delay)
 
     def correct(step: ArrivalStep) -> None:
-        requests = step.cache(with_watermark(step.rows, delay, step.newest_before))
+        requests = step.cache(policy.condensed(with_watermark(step.rows, delay, step.newest_before)))
         step.publish("updates", policy.count_updates(requests, step.carried("unexpired")))
         spans = step.resume("unexpired", policy.counted_spans(requests))
         _carry_unexpired(step, spans, policy, delay)
 
-    requests = page_requests(job.read_in_seq_order(ACCESS, source)).select("seq", "ts", "url")
-    rows_in_arrival_order(job, requests, correct)
+    def urls(access: DataFrame) -> DataFrame:
+        return page_requests(access).select("seq", "ts", "url")
+
+    rows_in_arrival_order(job, job.feed(ACCESS, source, urls, in_seq_order=True), correct)
     job.run()
     return job.table("updates", "seq bigint, url string, window_end timestamp, cnt bigint")
 

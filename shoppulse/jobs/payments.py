@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,12 @@ from shoppulse.sources.logs import ORDERS, RECEIPTS
 from shoppulse.sources.tables import read_table
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
-from shoppulse.streaming.steps import EventStep, all_rows_at_once, rows_in_event_order
+from shoppulse.streaming.steps import (
+    EventStep,
+    all_rows_at_once,
+    results_in_event_order,
+    rows_in_event_order,
+)
 
 _PAIRS = (
     "tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, receipt_seq bigint, "
@@ -25,6 +29,10 @@ _PAIRS = (
 )
 
 
+def _timed(side: DataFrame, time: str) -> DataFrame:
+    return side.withColumn("ts", F.col(time))
+
+
 def pay_receipt_join(
     spark: SparkSession,
     orders: str,
@@ -41,20 +49,27 @@ def pay_receipt_join(
     Logs that arrive all at once are joined inside their micro-batch and need no state.
     """
     job = StreamJob(spark, output, options, lower=lower, upper=upper)
-    pays = payments.payment_side(job.read(ORDERS, orders))
-    confirmations = payments.receipt_side(job.read(RECEIPTS, receipts))
-    join = partial(interval_join, key="tx_id", times=PAIR_TIMES, bounds=(lower, upper))
+    pays = job.feed(ORDERS, orders, lambda log: _timed(payments.payment_side(log), "pay_ts"))
+    confirmations = job.feed(
+        RECEIPTS, receipts, lambda log: _timed(payments.receipt_side(log), "receipt_ts")
+    )
+
+    def join(paid: DataFrame, confirmed: DataFrame) -> DataFrame:
+        sides = paid.drop("ts"), confirmed.drop("ts")
+        return interval_join(*sides, "tx_id", PAIR_TIMES, (lower, upper))
 
     def join_all(step: EventStep) -> None:
-        paid = step.rows.where("pay_ts IS NOT NULL").select(*pays.columns)
-        confirmed = step.rows.where("receipt_ts IS NOT NULL").select(*confirmations.columns)
+        paid = step.rows.where("pay_ts IS NOT NULL").select(*pays.events().columns)
+        confirmed = step.rows.where("pay_ts IS NULL").select(*confirmations.events().columns)
         step.publish("pairs", join(paid, confirmed))
 
+    def publish(step: EventStep) -> None:
+        step.publish("pairs", step.rows)
+
     if job.reads_all_at_once:
         all_rows_at_once(job, [pays, confirmations], join_all)
     else:
-        waiting = job.expiring(pays, "pay_ts"), job.expiring(confirmations, "receipt_ts")
-        job.append("pairs", join(*waiting))
+        results_in_event_order(job, [pays, confirmations], join, None, publish)
     job.run()
     return job.table("pairs", _PAIRS)
 
@@ -81,11 +96,11 @@ def reconcile_payments(
         step.publish("outcomes", payments.as_outcomes(paired.where(~is_waiting)), "status")
         step.carry("waiting", paired.where(is_waiting).select(*step.rows.columns))
 
-    streams = [
-        payments.payment_entries(job.read(ORDERS, orders)),
-        payments.receipt_entries(job.read(RECEIPTS, receipts)),
+    feeds = [
+        job.feed(ORDERS, orders, payments.payment_entries),
+        job.feed(RECEIPTS, receipts, payments.receipt_entries),
     ]
-    rows_in_event_order(job, streams, SECOND, match)
+    rows_in_event_order(job, feeds, SECOND, match)
     job.run()
     return job.table("outcomes", f"status string, {_PAIRS}")
 

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse import storage
 from shoppulse.analytics import traffic
 from shoppulse.analytics.items import PAST_HOUR
 from shoppulse.analytics.selection import complete, page_views
@@ -25,12 +24,18 @@ from shoppulse.streaming.steps import (
     ArrivalStep,
     EventStep,
     panes_in_event_order,
+    publish_windows,
+    results_in_event_order,
     rows_in_arrival_order,
 )
 
 _METRIC = "metric string, window_end timestamp, cnt bigint"
 
 
+def _visits(behavior: DataFrame) -> DataFrame:
+    return page_views(behavior, "user_id").select("seq", "user_id", "ts")
+
+
 def page_view_counts(
     spark: SparkSession,
     source: str,
@@ -41,8 +46,12 @@ def page_view_counts(
 ) -> DataFrame:
     """Write the whole site's views per window to ``counts``."""
     job = StreamJob(spark, output, options, size=size)
-    views = job.watermarked(page_views(job.read(BEHAVIOR, source)))
-    job.append("counts", traffic.as_metric(tumbling_counts(views, size), "pv"))
+
+    def count(views: DataFrame) -> DataFrame:
+        return traffic.as_metric(tumbling_counts(views, size), "pv")
+
+    feed = job.feed(BEHAVIOR, source, lambda log: page_views(log).select("seq", "ts"))
+    publish_windows(job, "counts", feed, size, count)
     job.run()
     return job.table("counts", _METRIC)
 
@@ -57,8 +66,11 @@ def unique_visitors(
 ) -> DataFrame:
     """Write the exact number of different viewers per window to ``counts``."""
     job = StreamJob(spark, output, options, size=size)
-    views = job.watermarked(page_views(job.read(BEHAVIOR, source), "user_id"))
-    job.append("counts", traffic.as_metric(tumbling_distinct(views, size, "user_id"), "uv"))
+
+    def count(visits: DataFrame) -> DataFrame:
+        return traffic.as_metric(tumbling_distinct(visits, size, "user_id"), "uv")
+
+    publish_windows(job, "counts", job.feed(BEHAVIOR, source, _visits), size, count)
     job.run()
     return job.table("counts", _METRIC)
 
@@ -73,9 +85,12 @@ def estimated_unique_visitors(
 ) -> DataFrame:
     """Write an estimate of the viewers per window to ``estimates``, from 16 KiB of state each."""
     job = StreamJob(spark, output, options, size=size)
-    views = job.watermarked(page_views(job.read(BEHAVIOR, source), "user_id"))
-    estimate = estimated_visitors(F.col("sketch")).alias("uv_estimate")
-    job.append("estimates", traffic.visitor_sketches(views, size).select("window_end", estimate))
+
+    def estimate(visits: DataFrame) -> DataFrame:
+        visitors = estimated_visitors(F.col("sketch")).alias("uv_estimate")
+        return traffic.visitor_sketches(visits, size).select("window_end", visitors)
+
+    publish_windows(job, "estimates", job.feed(BEHAVIOR, source, _visits), size, estimate)
     job.run()
     return job.table("estimates", "window_end timestamp, uv_estimate bigint")
 
@@ -98,15 +113,20 @@ def unique_visitors_bitmap(
     slots = Slots(slot_count, multiplier)
     job = StreamJob(spark, output, options, size=size, slots=slots)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def occupy(visits: DataFrame) -> DataFrame:
+        return traffic.slot_counts_by_page(visits, size, slots)
+
+    def store(step: EventStep) -> None:
+        if step.rows.isEmpty():
+            return
         day = day_of("window_end")
-        with storage.cached(changed.withColumn("day", day)) as dated:
-            pages = upsert(dated, job.path("pages"), ["window_end", "page"], "day", batch_id)
-        totals = traffic.total_slot_counts(pages).withColumn("day", day)
-        replace_partitions(totals, job.path("counts"), ["day"])
+        changed = step.rows.withColumn("day", day)
+        pages = upsert(changed, job.path("pages"), ["window_end", "page"], "day", step.batch_id)
+        totals = traffic.total_slot_counts(pages)
+        replace_partitions(totals.withColumn("day", day), job.path("counts"), ["day"])
+        job.echo("counts", totals.join(changed, "window_end", "left_semi"))
 
-    views = job.expiring(page_views(job.read(BEHAVIOR, source), "user_id"))
-    job.each_batch("slots", traffic.slot_counts_by_page(views, size, slots), store, "update")
+    results_in_event_order(job, [job.feed(BEHAVIOR, source, _visits)], occupy, size, store, "update")
     job.run()
     return job.table("counts", _METRIC)
 
@@ -138,8 +158,10 @@ def running_unique_visitors(
         counts = traffic.running_unique_visitors(step.rows, size, slots, earlier)
         step.publish("running_counts", counts.withColumn("day", day_of("window_end")), "day")
 
-    views = page_views(job.read_in_seq_order(BEHAVIOR, source), "user_id")
-    rows_in_arrival_order(job, views.drop("item_id", "category_id"), advance)
+    def views(behavior: DataFrame) -> DataFrame:
+        return page_views(behavior, "user_id").drop("item_id", "category_id")
+
+    rows_in_arrival_order(job, job.feed(BEHAVIOR, source, views, in_seq_order=True), advance)
     job.run()
     return job.table("running_counts", result)
 
@@ -161,7 +183,7 @@ def sliding_traffic(
         figures = traffic.sliding_traffic(step.spans(windows), windows)
         step.publish("traffic", step.closed_windows(figures))
 
-    views = page_views(job.read(BEHAVIOR, source))
+    views = job.feed(BEHAVIOR, source, lambda log: page_views(log).select("seq", "user_id", "ts"))
     panes_in_event_order(job, views, windows.pane, ["user_id"], count)
     job.run()
     return job.table("traffic", "window_end timestamp, pv bigint, uv bigint")
@@ -177,11 +199,15 @@ def category_behavior_counts(
 ) -> DataFrame:
     """Write the actions per window, category and kind of behaviour to ``counts``."""
     job = StreamJob(spark, output, options, size=size)
-    actions = job.watermarked(complete(job.read(BEHAVIOR, source), "ts"))
-    counts = tumbling_counts(actions, size, ["category_id", "behavior"])
-    job.append("counts", counts)
+
+    def count(actions: DataFrame) -> DataFrame:
+        return tumbling_counts(actions, size, ["category_id", "behavior"])
+
+    feed = job.feed(BEHAVIOR, source, lambda log: complete(log, "ts").drop("user_id", "item_id"))
+    publish_windows(job, "counts", feed, size, count)
     job.run()
-    return job.table("counts", counts.schema)
+    schema = "window_end timestamp, category_id bigint, behavior string, cnt bigint"
+    return job.table("counts", schema)
 
 
 def category_visitors(

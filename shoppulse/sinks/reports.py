@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import day_of
-from shoppulse.sinks.tables import append_batch, replace_days
+from shoppulse.sinks.tables import replace_days, replace_partitions
 
 
 def append_reports(reports: DataFrame, folder: str, batch_id: int) -> None:
     """Add each window's ``report`` to its UTC day, in a text file of this micro-batch."""
-    append_batch(_by_day(reports), folder, batch_id, "day", "text")
+    numbered = _by_day(reports.withColumn("batch", F.lit(batch_id)), "batch")
+    replace_partitions(numbered, folder, ["day", "batch"], "text")
 
 
 def replace_reports(reports: DataFrame, folder: str, days: Sequence[date] = ()) -> None:
@@ -22,11 +23,11 @@ def replace_reports(reports: DataFrame, folder: str, days: Sequence[date] = ())
     replace_days(_by_day(reports), folder, days, "text")
 
 
-def _by_day(reports: DataFrame) -> DataFrame:
+def _by_day(reports: DataFrame, *kept: str) -> DataFrame:
     """A day's reports together and in order: one short block per window, whatever the traffic."""
     return (
         reports.withColumn("day", day_of("window_end"))
         .repartition("day")
-        .sortWithinPartitions("day", "window_end")
-        .select("day", F.concat("report", F.lit("\n")).alias("report"))
+        .sortWithinPartitions("day", *kept, "window_end")
+        .select("day", *kept, F.concat("report", F.lit("\n")).alias("report"))
     )

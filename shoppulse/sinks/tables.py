@@ -20,27 +20,23 @@ def replace_partitions(
     writer.partitionBy(*partition_by).format(file_format).save(table)
 
 
-def append_batch(
-    rows: DataFrame,
-    table: str,
-    batch_id: int,
-    partition: str | None = None,
-    file_format: str = "parquet",
-) -> None:
+def append_batch(rows: DataFrame, table: str, batch_id: int, partition: str | None = None) -> None:
     """Add ``rows`` in a folder ``batch=<batch_id>``, one per non-null ``partition`` if it is named.
 
-    Each folder appears whole, and a repeated batch writes only those that are still missing. A
-    stream that follows the table therefore never sees the same rows under new file names.
+    A repeated batch adds exactly the rows that its folders still lack. That completes a commit
+    which stopped halfway, as it can on an object store, and a stream that follows the table never
+    sees the same rows under new file names.
     """
-    spark, numbered = rows.sparkSession, rows.withColumn("batch", F.lit(batch_id))
-    levels = [partition] if partition else []
-    folders = "/".join([table, *(f"{level}=*" for level in levels), f"batch={batch_id}"])
-    if storage.matches(spark, folders):
-        if not partition:
-            return
-        written = spark.read.load(folders, file_format, numbered.schema, basePath=table)
-        numbered = numbered.where(~in_partitions_of(written, partition))
-    replace_partitions(numbered, table, [*levels, "batch"], file_format)
+    spark, levels = rows.sparkSession, [partition, "batch"] if partition else ["batch"]
+    numbered = rows.withColumn("batch", F.lit(batch_id))
+    folders = "/".join([table, *(f"{level}=*" for level in levels[:-1]), f"batch={batch_id}"])
+    if not storage.matches(spark, folders):
+        replace_partitions(numbered, table, levels)
+        return
+    named = numbered.withColumns({level: F.col(level).cast("string") for level in levels})
+    written = spark.read.load(folders, "parquet", named.schema, basePath=table)
+    missing = named.exceptAll(written.select(*named.columns))
+    missing.write.partitionBy(*levels).parquet(table, "append")
 
 
 def _partition_names(rows: DataFrame, partition: str) -> list[str]:

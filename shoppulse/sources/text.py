@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from shoppulse.sources.logs import Log
 from shoppulse.sources.tables import streamable
+from shoppulse.storage import cut_lineage
 
 InputFormat = Literal["table", "text"]
 BadLines = Literal["fail", "quarantine"]
 
 _SPLIT = ["modified", "file_name", "split_start"]
+_ORIGIN = ["log_name", "file_name", "line"]
 
 
 class MalformedLineError(ValueError):
@@ -42,14 +44,19 @@ def stream_text(spark: SparkSession, path: str, options: Mapping[str, str]) -> D
     return _with_origin(spark.readStream.options(**options).text(streamable(spark, path)))
 
 
-def number_lines(text: DataFrame, log_name: str, after: int = 0) -> DataFrame:
+def number_lines(
+    text: DataFrame, log_name: str, after: int = 0, scratch: str | None = None
+) -> DataFrame:
     """Give each line its ``seq``, from ``after + 1``: oldest file first, then by name and position.
 
     The lines are neither sorted nor gathered. Each task numbers its own split, and only the splits'
     line counts are added up in order: one row per split, like the file listing itself. As a literal
     table their size is known, so Spark broadcasts them if they fit and shuffles otherwise.
+
+    Spark may cut the files differently in every scan, so the lines are stored with their places
+    once, in ``scratch`` or the shared folder, and both counted and numbered from that copy.
     """
-    placed = text.withColumn("place", F.monotonically_increasing_id())
+    placed = cut_lineage(text.withColumn("place", F.monotonically_increasing_id()), scratch)
     counts = placed.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
     splits = counts.toArrow().sort_by([(name, "ascending") for name in _SPLIT])
     offset = after + splits["lines"].to_numpy().cumsum() - splits["last"].to_numpy()
@@ -64,10 +71,21 @@ def number_lines(text: DataFrame, log_name: str, after: int = 0) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """A log's lines, each in exactly one of two tables."""
+    """A log's lines, each either accepted or rejected. To parse only once, keep ``rows``."""
+
+    log: Log
+    rows: DataFrame
 
-    accepted: DataFrame
-    rejected: DataFrame
+    @property
+    def accepted(self) -> DataFrame:
+        """The typed rows."""
+        return self.rows.where("reason IS NULL").select(*self.log.columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The bad lines as they were, each with its ``reason``."""
+        bad = self.rows.where("reason IS NOT NULL")
+        return bad.select("log_name", "file_name", "seq", "reason", "line")
 
     def require_clean(self) -> None:
         """Raise :class:`MalformedLineError` for the first rejected line, if there is one."""
@@ -96,9 +114,5 @@ def parse_lines(lines: DataFrame, log: Log) -> ParsedLines:
     ).withColumn("reason", _rejection_reason(log))
     # A filter cannot move below a generator. If it did, it would repeat the split for every field.
     judged = typed.withColumn("reason", F.explode(F.array("reason")))
-    return ParsedLines(
-        accepted=judged.where(F.col("reason").isNull()).select(*log.columns),
-        rejected=judged.where(F.col("reason").isNotNull()).select(
-            "log_name", "file_name", "seq", "reason", "line"
-        ),
-    )
+    evidence = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in _ORIGIN)
+    return ParsedLines(log, judged.select(*log.columns, "reason", *evidence))

@@ -116,18 +116,21 @@ def write_note(spark: SparkSession, path: str, content: Any) -> None:
         raise OSError(f"could not write {path}")
 
 
-def read_note(spark: SparkSession, path: str) -> Any:
-    """The value that :func:`write_note` stored, or ``None``."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     files, target = _locate(spark, path)
-    if not files.exists(target):
-        return None
     stream = files.open(target)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`write_note` stored, or ``None``."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def batch_folders(spark: SparkSession, parent: str) -> list[tuple[int, str]]:
     """The batch and path of every :class:`OwnFolder` that any run left here, the latest first."""
     names = reversed(child_names(spark, parent))

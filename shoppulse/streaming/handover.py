@@ -37,6 +37,10 @@ class Handover:
         rows.write.parquet(f"{self._outgoing}/{name}")
         self._outgoing_schemas[name] = rows.schema.jsonValue()
 
+    def scratch(self, name: str) -> str:
+        """A folder for this micro-batch's own use, which goes when the hand-over does."""
+        return f"{self._outgoing}/{name}"
+
     def complete(self) -> None:
         """Make the rows and the current ``position`` visible to later micro-batches."""
         note = {"position": self.position, "tables": self._outgoing_schemas}

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shoppulse import storage
-from shoppulse.functions.time import TICK, instant, interval
+from shoppulse.functions.time import instant, interval
+from shoppulse.operators.ranking import apply_changes, changes_between
 from shoppulse.operators.tumbling import CLOCK
+from shoppulse.sinks.console import print_rows
 from shoppulse.sinks.tables import append_batch
 from shoppulse.sources.logs import Log, Table
-from shoppulse.sources.tables import files_follow_seq, no_rows, read_output, stream_table
-from shoppulse.sources.text import number_lines, parse_lines, stream_text
+from shoppulse.sources.tables import (
+    files_follow_seq,
+    no_rows,
+    read_output,
+    read_table,
+    stream_table,
+)
+from shoppulse.sources.text import ParsedLines, number_lines, parse_lines, stream_text
 from shoppulse.streaming.handover import Handovers
 from shoppulse.streaming.options import StreamOptions
 from shoppulse.streaming.running import drain, follow
@@ -29,12 +39,32 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 # In epoch microseconds, some 30,000 years ahead: later than any event, and longer than any delay.
 END_OF_TIME = 10**18
+# Corrections are numbered from here, beyond the number of any micro-batch.
+FIRST_CORRECTION = 10**9
 
 
 class CannotResumeError(RuntimeError):
     """Going on from the stored checkpoint would give wrong results."""
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The events that a job selects from one log, as a stream and as they stand in the whole log."""
+
+    name: str
+    log: DataFrame
+    read_whole_log: Callable[[], DataFrame]
+    select: Callable[[DataFrame], DataFrame]
+
+    def events(self) -> DataFrame:
+        """The stream of selected events."""
+        return self.select(self.log)
+
+    def all_events(self) -> DataFrame:
+        """All selected events so far, as a batch."""
+        return self.select(self.read_whole_log())
+
+
 @dataclass(frozen=True)
 class _Query:
     writer: DataStreamWriter
@@ -49,6 +79,10 @@ class StreamJob:
 
     ``reads_all_at_once`` is set if the log was already finished when the job first started, and so
     arrives in a single micro-batch.
+
+    A row that comes after its results were published, behind the watermark or after the log was
+    taken for finished, is not lost. A finishing run then computes the results of the whole log and
+    appends what differs to ``corrections/<table>``, as add and retract rows.
     """
 
     def __init__(
@@ -60,7 +94,9 @@ class StreamJob:
         self._end_note = f"{self._end_folder}/input_bytes.json"
         self._bytes_at_end = storage.read_note(spark, self._end_note)
         self._sources: list[str] = []
+        self._feeds: list[Feed] = []
         self._queries: list[_Query] = []
+        self._correctors: list[Callable[[int], None]] = []
         self._awaits_end = False
         self._start_note = f"{self._checkpoint}/first_start.json"
         parameters["input_format"] = options.input_format
@@ -76,8 +112,13 @@ class StreamJob:
         return f"{self._output}/{table}"
 
     def table(self, name: str, schema: StructType | str) -> DataFrame:
-        """What one of the job's tables holds now."""
-        return read_output(self.spark, self.path(name), schema)
+        """What one of the job's tables holds now, with its corrections applied."""
+        rows = read_output(self.spark, self.path(name), schema)
+        corrections = self.path(f"corrections/{name}")
+        if not storage.matches(self.spark, f"{corrections}/batch=*"):
+            return rows
+        added = rows.withColumn("is_add", F.lit(True))
+        return apply_changes(added.union(read_table(self.spark, corrections, added.schema)))
 
     def handovers(self, query: str) -> Handovers:
         """Where the micro-batches of a query leave rows for one another."""
@@ -92,16 +133,29 @@ class StreamJob:
             return self._stream_source(source, table.schema)
         if not isinstance(table, Log):
             raise ValueError(f"{table.table} has no text form")
-        typed = f"input/{table.table}"
-
-        def store(lines: DataFrame, batch_id: int) -> None:
-            self.publish(typed, self.parse(table, lines, batch_id), batch_id)
 
-        self.each_text_batch(table.name, source, store)
-        return self.read_own(typed, table.schema)
-
-    def read_in_seq_order(self, log: Log, source: str) -> DataFrame:
-        """The same, but a table whose files interleave in ``seq`` is not cut between its files."""
+        def store(parsed: ParsedLines, batch_id: int) -> None:
+            append_batch(self.accept(parsed, batch_id), self.path(_typed(table)), batch_id)
+
+        self.each_text_batch(table.name, source, parsing_once(table, store))
+        return self.read_own(_typed(table), table.schema)
+
+    def feed(
+        self,
+        table: Table,
+        source: str,
+        select: Callable[[DataFrame], DataFrame],
+        in_seq_order: bool = False,
+    ) -> Feed:
+        """The rows and columns that ``select`` takes from a log; each must have a ``ts``."""
+        log = (self._read_in_seq_order if in_seq_order else self.read)(table, source)
+        stored = source if self.options.input_format == "table" else self.path(_typed(table))
+        whole = partial(read_table, self.spark, stored, table.schema)
+        self._feeds.append(Feed(table.table, log, whole, select))
+        return self._feeds[-1]
+
+    def _read_in_seq_order(self, log: Table, source: str) -> DataFrame:
+        """A table whose files interleave in ``seq`` is not cut between its files."""
         is_cut = self.options.input_format == "table" and self._is_paced()
         if is_cut and not files_follow_seq(self.spark, source):
             logger.warning("reading the files of %s together: they are not in seq order", source)
@@ -116,16 +170,15 @@ class StreamJob:
         def number(text: DataFrame, batch_id: int) -> None:
             with handovers.of_batch(batch_id) as handover:
                 lines_before = handover.position.get("lines", 0)
-                with storage.cached(number_lines(text, log_name, lines_before)) as lines:
-                    handover.position["lines"] = lines_before + lines.count()
-                    handler(lines, batch_id)
+                lines = number_lines(text, log_name, lines_before, handover.scratch("lines"))
+                handover.position["lines"] = lines_before + lines.count()
+                handler(lines, batch_id)
 
         self._sources.append(source)
-        self.each_batch(query, stream_text(self.spark, source, self._reader_options()), number)
+        self.each_batch(query, stream_text(self.spark, source, self.reader_options()), number)
 
-    def parse(self, log: Log, lines: DataFrame, batch_id: int) -> DataFrame:
-        """A micro-batch's lines as typed rows; bad ones stop the job or go to ``quarantine``."""
-        parsed = parse_lines(lines, log)
+    def accept(self, parsed: ParsedLines, batch_id: int) -> DataFrame:
+        """A micro-batch's typed rows; bad lines stop the job or go to ``quarantine``."""
         if self.options.bad_lines == "fail":
             parsed.require_clean()
         else:
@@ -137,51 +190,62 @@ class StreamJob:
     ) -> None:
         """Append a micro-batch's rows to one of the job's tables, once however often it runs."""
         append_batch(rows, self.path(table), batch_id, partition)
+        if self.options.echo:
+            written = read_output(self.spark, self.path(table), f"{rows.schema.toDDL()}, batch int")
+            self.echo(table, written.where(F.col("batch") == batch_id).drop("batch"))
+
+    def echo(self, table: str, rows: DataFrame) -> None:
+        """Print rows that were just written to a table, if the options ask for that."""
+        if self.options.echo:
+            print_rows(rows, table)
+
+    def on_correction(self, corrector: Callable[[int], None]) -> None:
+        """Have ``corrector`` called with a fresh batch number whenever results lack some rows."""
+        self._correctors.append(corrector)
+
+    def correct(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Append the corrections after which a table holds exactly ``rows``."""
+        changes = changes_between(self.table(table, rows.schema), rows)
+        self.publish(f"corrections/{table}", changes, batch_id)
 
     def read_own(self, table: str, schema: str) -> DataFrame:
         """A stream of what an earlier query of this job writes with :meth:`publish`."""
         folder = storage.make_folder(self.spark, self.path(table))
-        options = {**self._reader_options(limited=False), "recursiveFileLookup": "true"}
+        options = {**self.reader_options(limited=False), "recursiveFileLookup": "true"}
         return stream_table(self.spark, folder, schema, options)
 
-    def with_end_marker(self, events: DataFrame, *times: int) -> DataFrame:
-        """``events`` and, once the log is finished, a row per time that is null but for ``clock``.
+    def with_end_marker(self, events: DataFrame) -> DataFrame:
+        """``events`` and, once the log is finished, a row that is null but for a far ``clock``.
 
         Spark never learns that a file stream has ended, and would leave the last windows open.
         """
-        if self.reads_all_at_once and self.options.mode != "finished":
-            raise CannotResumeError(f"{self._output} was started on a finished log")
         self._awaits_end = True
         end = self.spark.readStream.text(storage.make_folder(self.spark, self._end_folder))
-        clocks = F.array(*map(instant, times))
-        marker = end.select(F.explode(clocks).alias(CLOCK))
+        marker = end.select(instant(2 * END_OF_TIME).alias(CLOCK))
         # A constant must be nullable with or without the marker, or the state's schema changes.
         constants = [field.name for field in events.schema if not field.nullable]
         nullable = {name: F.when(F.col("ts").isNotNull(), F.col(name)) for name in constants}
         return events.withColumns(nullable).unionByName(marker, allowMissingColumns=True)
 
-    def watermarked(self, events: DataFrame, announce_end: bool = False) -> DataFrame:
-        """``events`` with a watermark on ``clock`` that passes every event at the end of the log.
+    def watermarked(self, feed: Feed, delay: timedelta) -> DataFrame:
+        """A feed's events with a watermark on ``clock``, which passes them all when the log ends.
 
-        Filter the events before, not after: Spark would move the filter in front of the watermark,
-        where it would remove the end marker. With ``announce_end`` one last window closes after all
-        real ones, with a null ``window_end``.
+        Every row of the log moves the watermark, also one that the feed does not select.
         """
-        disorder = self.options.disorder
-        if disorder is None and self.options.mode == "follow":
-            raise ValueError("following a log needs a tolerated disorder, or no window would close")
-        delay = END_OF_TIME * TICK if disorder is None else disorder
-        times = [END_OF_TIME, 3 * END_OF_TIME] if announce_end else [3 * END_OF_TIME]
-        marked = self.with_end_marker(_with_clock(events), *times)
-        return marked.withWatermark(CLOCK, interval(delay))
-
-    def expiring(self, events: DataFrame, time: str = "ts") -> DataFrame:
-        """For results that need no closing: a watermark that frees state, if disorder is set."""
-        if self.options.disorder is None:
-            return events
-        # Spark treats a row exactly on the watermark as late, and keeps watermarks in milliseconds.
-        delay = self.options.disorder + timedelta(milliseconds=1)
-        return _with_clock(events, time).withWatermark(CLOCK, interval(delay))
+        clocked = self.with_end_marker(feed.events().withColumn(CLOCK, clock_of("ts")))
+        if not self.reads_all_at_once:
+            ticks = feed.log.select(clock_of("ts").alias(CLOCK))
+            clocked = clocked.unionByName(ticks, allowMissingColumns=True)
+        # Spark would move a plain test of ``ts`` in front of the watermark, and so hide the ticks.
+        is_event = F.coalesce(F.col("ts") <= F.col(CLOCK), F.lit(False))
+        return clocked.withWatermark(CLOCK, interval(delay)).where(is_event)
+
+    def watermark(self, query: str, batch_id: int) -> int:
+        """The watermark, in epoch microseconds, up to which a micro-batch releases its state."""
+        if batch_id < 0:
+            return 0
+        logged = storage.read_bytes(self.spark, f"{self._query_folder(query)}/offsets/{batch_id}")
+        return json.loads(logged.splitlines()[1])["batchWatermarkMs"] * 1000
 
     def append(self, table: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add a query that appends ``stream`` to one of the job's tables, exactly once."""
@@ -202,35 +266,68 @@ class StreamJob:
 
     def add(self, query: str, writer: DataStreamWriter) -> None:
         """Add a query with any sink; ``query`` names its checkpoint."""
-        writer = writer.option("checkpointLocation", f"{self._checkpoint}/queries/{query}")
+        writer = writer.option("checkpointLocation", self._query_folder(query))
         self._queries.append(_Query(writer, self._awaits_end))
 
     def run(self) -> None:
         """Run the queries for as long as the options' ``mode`` says."""
-        if self._bytes_at_end is not None and self._bytes_at_end != self._input_bytes():
-            raise CannotResumeError(
-                f"the input changed after {self._output} was finished; use a new output folder, "
-                "and mode 'catch-up' or 'follow' while a log still grows"
-            )
         at_once = self.reads_all_at_once and self._awaits_end
+        was_finished = at_once or self._bytes_at_end is not None
+        if was_finished and self.options.mode == "follow":
+            raise CannotResumeError(f"{self._output} was finished; follow into a new output folder")
         start = {"parameters": self._parameters, "at_once": at_once}
         storage.write_note(self.spark, self._start_note, start)
+        self._note_first_files()
         if self.options.mode == "follow":
             follow(self.spark, [query.writer for query in self._queries], self.options.trigger)
             return
+        finishes = was_finished or self.options.mode == "finished"
         for query in self._queries:
-            if query.awaits_end and self.options.mode == "finished" and self._bytes_at_end is None:
+            if query.awaits_end and finishes and self._bytes_at_end is None:
                 if self._is_paced():
                     drain(self.spark, query.writer)
                 self._bytes_at_end = self._input_bytes()
                 storage.write_note(self.spark, self._end_note, self._bytes_at_end)
             drain(self.spark, query.writer)
+        if self._bytes_at_end is not None:
+            self._correct_if_rows_were_missed()
+
+    def _correct_if_rows_were_missed(self) -> None:
+        """Every attempt gets a new number, so the next one also completes one that stopped."""
+        spark, ledger = self.spark, f"{self._checkpoint}/corrections"
+        attempts = sum(name.endswith(".begun.json") for name in storage.child_names(spark, ledger))
+        covered = storage.read_note(spark, f"{ledger}/{attempts - 1}.done.json")
+        present = [self._input_bytes(), storage.total_bytes(spark, self.path("late_rows"))]
+        if present == (covered if attempts else [self._bytes_at_end, 0]):
+            return
+        for feed in self._feeds:
+            first = storage.read_note(spark, self._first_file_note(feed))
+            if first and first not in feed.read_whole_log().inputFiles():
+                raise CannotResumeError(f"late rows cannot be counted: the log has lost {first}")
+        storage.write_note(spark, f"{ledger}/{attempts}.begun.json", True)
+        for corrector in self._correctors:
+            corrector(FIRST_CORRECTION + attempts)
+        storage.write_note(spark, f"{ledger}/{attempts}.done.json", present)
+
+    def _note_first_files(self) -> None:
+        """A correction from a log whose start has been deleted would retract good results."""
+        for feed in self._feeds if self._correctors else ():
+            is_noted = storage.exists(self.spark, self._first_file_note(feed))
+            if not is_noted and (files := feed.read_whole_log().inputFiles()):
+                storage.write_note(self.spark, self._first_file_note(feed), min(files))
+
+    def _first_file_note(self, feed: Feed) -> str:
+        return f"{self._checkpoint}/first_file/{feed.name}.json"
+
+    def _query_folder(self, query: str) -> str:
+        return f"{self._checkpoint}/queries/{query}"
 
     def _stream_source(self, source: str, schema: str, limited: bool = True) -> DataFrame:
         self._sources.append(source)
-        return stream_table(self.spark, source, schema, self._reader_options(limited))
+        return stream_table(self.spark, source, schema, self.reader_options(limited))
 
-    def _reader_options(self, limited: bool = True) -> dict[str, str]:
+    def reader_options(self, limited: bool = True) -> dict[str, str]:
+        """How this job's file streams are read; if ``limited``, at the pace of its options."""
         # By default a file stream skips files that are a week older than the newest it has seen.
         options = {"maxFileAge": "36500d"}
         if limited and self._is_paced():
@@ -246,6 +343,20 @@ class StreamJob:
         return sum(storage.total_bytes(self.spark, source) for source in self._sources)
 
 
-def _with_clock(events: DataFrame, time: str = "ts") -> DataFrame:
+def clock_of(ts: Column | str) -> Column:
     """A watermark starts at 1970, so earlier events are clocked just after it and are not late."""
-    return events.withColumn(CLOCK, F.greatest(time, instant(1)))
+    return F.greatest(ts, instant(1))
+
+
+def parsing_once(log: Log, handler: Callable[[ParsedLines, int], None]) -> BatchHandler:
+    """A handler of raw lines that reads and parses them once, however ``handler`` uses them."""
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        with storage.cached(parse_lines(lines, log).rows) as rows:
+            handler(ParsedLines(log, rows), batch_id)
+
+    return handle
+
+
+def _typed(table: Table) -> str:
+    return f"input/{table.table}"

@@ -24,11 +24,11 @@ class StreamOptions:
             "follow: keep running and pick up new files"
         },
     )
-    disorder: timedelta | None = field(
-        default=None,
+    disorder: timedelta = field(
+        default=3 * SECOND,
         metadata={
-            "help": "how far a row may trail the newest event time; results wait this long and "
-            "later rows are dropped. Unset, nothing is dropped and results wait for the log's end"
+            "help": "how long live results wait for rows that trail the newest event time; later "
+            "rows are kept in late_rows, and counted once the log is finished"
         },
     )
     input_format: InputFormat = field(
@@ -43,13 +43,14 @@ class StreamOptions:
     trigger: timedelta = field(
         default=10 * SECOND, metadata={"help": "how often to look for new files when following"}
     )
+    echo: bool = field(default=False, metadata={"help": "print result rows as they are published"})
 
     def __post_init__(self) -> None:
         literals = {"mode": Mode, "input_format": InputFormat, "bad_lines": BadLines}
         for name, choices in literals.items():
             if getattr(self, name) not in get_args(choices):
                 raise ValueError(f"{name} must be one of {get_args(choices)}")
-        if self.disorder is not None and self.disorder < timedelta(0):
+        if self.disorder < timedelta(0):
             raise ValueError(f"disorder must not be negative, got {self.disorder}")
 
 

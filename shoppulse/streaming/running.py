@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -14,8 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoppulse import storage
 from shoppulse.functions.time import interval
 
-logger = logging.getLogger(__name__)
-
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State lives on the executors' disks instead of their heaps, and a commit uploads only its changes.
 _STATE_DEFAULTS = {
@@ -26,7 +23,7 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SETTINGS_LOCK = threading.Lock()
-_POLL_SECONDS = 30
+_POLL_SECONDS = 5
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
@@ -43,22 +40,8 @@ def follow(spark: SparkSession, writers: Sequence[DataStreamWriter], every: time
 
 
 def _await_first(*queries: StreamingQuery) -> None:
-    """Wait until one of the queries ends, and meanwhile warn of rows that a watermark drops."""
-    reported = dict.fromkeys(queries, -1)
-    has_ended = False
-    while not has_ended:
-        has_ended = any(query.awaitTermination(_POLL_SECONDS) for query in queries)
-        reported = {query: _report_dropped_rows(query, after) for query, after in reported.items()}
-
-
-def _report_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
-    """Log the losses of the micro-batches after ``after_batch``, and return the last one seen."""
-    for batch in query.recentProgress:
-        if batch.batchId > after_batch and batch.numInputRows:
-            after_batch = batch.batchId
-            if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                logger.warning("at least %d rows came later than the tolerated disorder", dropped)
-    return after_batch
+    while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+        continue
 
 
 @contextmanager

@@ -6,10 +6,14 @@ time, run the same skew-proof code as the batch queries on it, and carry over wh
 
 Two orders are offered. In *event* order, Spark's state store holds rows until the watermark passes
 them. In *arrival* order, micro-batches are taken as they come and checked to follow ``seq``.
+
+Rows that the watermark has already passed go to ``late_rows``. To count them, the finishing run
+gives the job one more step, which holds the whole log and publishes only corrections.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -19,14 +23,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import TICK, instant, shift
+from shoppulse.functions.time import TICK, instant, micros, shift
 from shoppulse.operators.sliding import Sliding, pane_spans
 from shoppulse.operators.tumbling import CLOCK, tumbling_counts
 from shoppulse.storage import cached
 from shoppulse.streaming.handover import Handover
-from shoppulse.streaming.job import END_OF_TIME, StreamJob
+from shoppulse.streaming.job import END_OF_TIME, FIRST_CORRECTION, Feed, StreamJob, clock_of
+
+logger = logging.getLogger(__name__)
 
 _QUERY = "steps"
+_RELEASED = "_released"
 
 
 class OutOfOrderError(ValueError):
@@ -41,12 +48,17 @@ class Step:
     batch_id: int
     is_last: bool
     _job: StreamJob
-    _handover: Handover
+    _handover: Handover | None
     _cleanup: ExitStack
 
+    @property
+    def corrects(self) -> bool:
+        """Whether ``rows`` are the whole log again, of which earlier steps have missed some."""
+        return self.batch_id >= FIRST_CORRECTION
+
     def carried(self, name: str) -> DataFrame | None:
         """The rows that the previous step left under ``name``; ``None`` in the first step."""
-        return self._handover.carried(name)
+        return self._handover.carried(name) if self._handover else None
 
     def resume(self, name: str, fresh: DataFrame) -> DataFrame:
         """``fresh`` together with the rows carried under ``name``."""
@@ -68,7 +80,10 @@ class Step:
 
     def publish(self, table: str, rows: DataFrame, partition: str | None = None) -> None:
         """Append to one of the job's tables; a repeated step does not double its rows."""
-        self._job.publish(table, rows, self.batch_id, partition)
+        if self.corrects:
+            self._job.correct(table, rows, self.batch_id)
+        else:
+            self._job.publish(table, rows, self.batch_id, partition)
 
 
 @dataclass(frozen=True)
@@ -106,92 +121,144 @@ class ArrivalStep(Step):
     newest: Column
 
 
+EventHandler = Callable[[EventStep], None]
+
+
 def rows_in_event_order(
-    job: StreamJob,
-    streams: Sequence[DataFrame],
-    every: timedelta,
-    handler: Callable[[EventStep], None],
+    job: StreamJob, feeds: Sequence[Feed], every: timedelta, handler: EventHandler
 ) -> None:
-    """Hand the rows of ``streams`` to ``handler`` in steps that end at multiples of ``every``.
+    """Hand the rows of ``feeds`` to ``handler`` in steps that end at multiples of ``every``.
 
-    The state is keyed by the whole row, ``seq`` included, so no key is hot. With several streams
-    time advances with the slowest, and after a restart only once each has had a new row. A log that
-    arrives all at once is one step, and none of its rows has to wait in the state store.
+    The state is keyed by the whole row, ``seq`` included, so no key is hot. A log that arrives all
+    at once is one step, and none of its rows has to wait in the state store.
     """
+
+    def held_back(*events: DataFrame) -> DataFrame:
+        rows = _stacked(events)
+        if not rows.isStreaming:
+            return rows
+        return tumbling_counts(rows, every, rows.drop(CLOCK).columns).drop("window_end", "cnt")
+
     if job.reads_all_at_once:
-        all_rows_at_once(job, streams, handler)
+        all_rows_at_once(job, feeds, handler)
     else:
-        events = _stacked([job.watermarked(stream, announce_end=True) for stream in streams])
-        released = tumbling_counts(events, every, events.drop(CLOCK).columns)
-        _each_event_step(job, released.drop("cnt"), handler)
+        results_in_event_order(job, feeds, held_back, every, handler)
 
 
-def all_rows_at_once(
-    job: StreamJob, streams: Sequence[DataFrame], handler: Callable[[EventStep], None]
-) -> None:
-    """Hand the single micro-batch of a job that ``reads_all_at_once`` to ``handler``."""
+def all_rows_at_once(job: StreamJob, feeds: Sequence[Feed], handler: EventHandler) -> None:
+    """Hand the first micro-batch of a job that ``reads_all_at_once`` to ``handler``."""
 
     def run_step(batch: DataFrame, batch_id: int) -> None:
-        with job.handovers(_QUERY).of_batch(batch_id) as handover, ExitStack() as cleanup:
-            rows = batch.where(F.col(CLOCK).isNull()).drop(CLOCK)
-            times = instant(-END_OF_TIME), instant(END_OF_TIME)
-            handler(EventStep(rows, batch_id, True, job, handover, cleanup, *times))
+        if batch_id == 0:
+            _whole_log_step(job, batch.where(F.col(CLOCK).isNull()).drop(CLOCK), handler, batch_id)
+
+    def correct(batch_id: int) -> None:
+        _whole_log_step(job, _stacked([feed.all_events() for feed in feeds]), handler, batch_id)
+
+    events = _stacked([feed.events() for feed in feeds])
+    job.each_batch(_QUERY, job.with_end_marker(events), run_step)
+    job.on_correction(correct)
+
 
-    job.each_batch(_QUERY, job.with_end_marker(_stacked(streams), END_OF_TIME), run_step)
+def _whole_log_step(job: StreamJob, rows: DataFrame, handler: EventHandler, batch_id: int) -> None:
+    with cached(rows), ExitStack() as cleanup:
+        times = instant(-END_OF_TIME), instant(END_OF_TIME)
+        handler(EventStep(rows, batch_id, True, job, None, cleanup, *times))
 
 
-def _stacked(streams: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def panes_in_event_order(
-    job: StreamJob,
-    events: DataFrame,
-    pane: timedelta,
-    keys: Sequence[str],
-    handler: Callable[[EventStep], None],
+    job: StreamJob, feed: Feed, pane: timedelta, keys: Sequence[str], handler: EventHandler
 ) -> None:
     """Hand counts to ``handler`` in event order: ``keys``, a pane's start as ``ts``, and ``cnt``.
 
     The state has one count per key and pane instead of one per key and overlapping window.
     """
-    released = tumbling_counts(job.watermarked(events, announce_end=True), pane, keys)
-    _each_event_step(job, released.withColumn("ts", shift("window_end", -pane)), handler)
 
+    def count(events: DataFrame) -> DataFrame:
+        counts = tumbling_counts(events, pane, keys)
+        return counts.withColumn("ts", shift("window_end", -pane)).drop("window_end")
+
+    results_in_event_order(job, [feed], count, pane, handler)
 
-def _each_event_step(
-    job: StreamJob, released: DataFrame, handler: Callable[[EventStep], None]
+
+def publish_windows(
+    job: StreamJob,
+    table: str,
+    feed: Feed,
+    size: timedelta,
+    aggregate: Callable[[DataFrame], DataFrame],
 ) -> None:
+    """Append to ``table`` what ``aggregate`` makes of each fixed window of ``size``, as it closes."""
+    results_in_event_order(job, [feed], aggregate, size, lambda step: step.publish(table, step.rows))
+
+
+def results_in_event_order(
+    job: StreamJob,
+    feeds: Sequence[Feed],
+    operate: Callable[..., DataFrame],
+    window: timedelta | None,
+    handler: EventHandler,
+    output_mode: str = "append",
+) -> None:
+    """Hand to ``handler`` what a stateful operation on ``feeds`` releases as the watermark moves.
+
+    ``operate`` gets a DataFrame per feed and must work on streams and batches alike. It aggregates
+    in fixed windows of length ``window``, or else joins. A step ends at the watermark, and runs
+    even if that releases no row. With several feeds time advances with the slowest, and after a
+    restart only once each has had a new row.
+    """
     handovers = job.handovers(_QUERY)
+    # A join takes a row exactly on the watermark for late, and watermarks are in milliseconds.
+    delay = job.options.disorder + timedelta(milliseconds=0 if window else 1)
+    released = operate(*(job.watermarked(feed, delay) for feed in feeds))
+    # Spark's state drops late rows unseen, so all events also pass by it to be looked at.
+    passing = [] if job.reads_all_at_once else feeds
+    names = [feed.name for feed in passing]
+
+    def reached(batch_id: int) -> int:
+        watermark = job.watermark(_QUERY, batch_id)
+        end = watermark - watermark % micros(window) if window else watermark + 1
+        return min(end, END_OF_TIME) if end > 1 else -END_OF_TIME
 
     def run_step(batch: DataFrame, batch_id: int) -> None:
-        with ExitStack() as cleanup:
-            batch = cleanup.enter_context(cached(batch))
-            reached, is_last = batch.selectExpr(
-                "unix_micros(max(window_end))", "count_if(window_end IS NULL) > 0"
-            ).first()
-            if reached is None and not is_last:
-                return
-            handover = cleanup.enter_context(handovers.of_batch(batch_id))
-            start = handover.position.get("end", -END_OF_TIME)
-            end = handover.position["end"] = END_OF_TIME if is_last else reached
-            rows = batch.where("window_end IS NOT NULL").drop("window_end")
-            times = instant(start), instant(end)
-            handler(EventStep(rows, batch_id, is_last, job, handover, cleanup, *times))
-
-    job.each_batch(_QUERY, released, run_step)
+        start, end = reached(batch_id - 1), reached(batch_id)
+        wanted = F.col(_RELEASED)
+        for name in names:
+            wanted |= F.col(name).isNotNull() & (clock_of(f"{name}.ts") < instant(start))
+        with cached(batch.where(wanted)) as kept, ExitStack() as cleanup:
+            fresh, *late = kept.agg(*map(F.count, [_RELEASED, *names])).first()
+            for name, count in zip(names, late, strict=True):
+                if count:
+                    logger.warning("%d rows of %s came later than the tolerated disorder", count, name)
+                    rows = kept.where(F.col(name).isNotNull()).select(f"{name}.*")
+                    job.publish(f"late_rows/{name}", rows, batch_id)
+            if fresh or start < end:
+                handover = cleanup.enter_context(handovers.of_batch(batch_id))
+                rows, is_last = kept.where(_RELEASED).select(*released.columns), end == END_OF_TIME
+                times = instant(start), instant(end)
+                handler(EventStep(rows, batch_id, is_last, job, handover, cleanup, *times))
+
+    def correct(batch_id: int) -> None:
+        _whole_log_step(job, operate(*(feed.all_events() for feed in feeds)), handler, batch_id)
+
+    bypass = (feed.events().select(F.struct("*").alias(feed.name)) for feed in passing)
+    job.each_batch(
+        _QUERY, _stacked([released.withColumn(_RELEASED, F.lit(True)), *bypass]), run_step, output_mode
+    )
+    job.on_correction(correct)
 
 
 def rows_in_arrival_order(
-    job: StreamJob,
-    events: DataFrame,
-    handler: Callable[[ArrivalStep], None],
-    announce_end: bool = False,
+    job: StreamJob, feed: Feed, handler: Callable[[ArrivalStep], None], announce_end: bool = False
 ) -> None:
     """Hand each micro-batch to ``handler``, and fail if it does not continue the log's ``seq``.
 
-    Every event needs a ``ts``. Rows may lie in any order within the files that arrive together.
-    With ``announce_end`` a finished log ends with a step that has ``is_last`` set.
+    Rows may lie in any order within the files that arrive together. With ``announce_end`` a
+    finished log ends with a step that has ``is_last`` set.
     """
     handovers = job.handovers(_QUERY)
 
@@ -211,6 +278,9 @@ def rows_in_arrival_order(
                 return
             handover = cleanup.enter_context(handovers.of_batch(batch_id))
             before = dict(handover.position)
+            if before.get("has_ended"):
+                return
+            handover.position["has_ended"] = is_last
             if first_seq is not None:
                 if first_seq <= before.get("seq", first_seq - 1):
                     raise OutOfOrderError(f"seq {first_seq} arrived after seq {before['seq']}")
@@ -219,5 +289,13 @@ def rows_in_arrival_order(
             times = instant(before.get("ts")), instant(handover.position.get("ts"))
             handler(ArrivalStep(rows, batch_id, is_last, job, handover, cleanup, *times))
 
-    stream = job.with_end_marker(events, END_OF_TIME) if announce_end else events
+    def correct(batch_id: int) -> None:
+        with cached(feed.all_events()) as rows, ExitStack() as cleanup:
+            times = instant(None), instant(END_OF_TIME)
+            handler(ArrivalStep(rows, batch_id, True, job, None, cleanup, *times))
+
+    stream = feed.events()
+    if announce_end:
+        stream = job.with_end_marker(stream)
+        job.on_correction(correct)
     job.each_batch(_QUERY, stream, run_step)

@@ -51,8 +51,21 @@ def test_a_job_runs_and_shows_its_result(spark, tmp_path, capsys):
     source = deliver(tmp_path / "in", BEHAVIOR, [(1, 4242, 1, "pv", 0)])
     cli.main(["hot-items", source, f"{tmp_path}/out", "--size", "10m", "--show", "5"], spark)
     assert capsys.readouterr().out.count("4242") == 2
-    cli.main(["tail", f"{tmp_path}/out/rankings", f"{tmp_path}/seen", "--label", "hot"], spark)
-    assert (tmp_path / "seen/_checkpoint/queries/console/commits/0").exists()
+
+
+def test_every_published_row_is_printed_once_by_the_job_and_by_tail(spark, tmp_path, capsys):
+    def printed(*arguments):
+        cli.main(arguments, spark)
+        return sorted(capsys.readouterr().out.splitlines())
+
+    tail = "tail", f"{tmp_path}/out/rankings", f"{tmp_path}/seen", "--label", "rankings"
+    assert printed(*tail) == []
+    source = deliver(tmp_path / "in", BEHAVIOR, [(1, item, 1, "pv", 0) for item in range(3)])
+    echoed = printed("hot-items", source, f"{tmp_path}/out", "--echo")
+    first = '{"window_end":"1970-01-01T00:05:00.000Z","rank":1,"item_id":0,"cnt":1}'
+    assert len(echoed) == 36 and echoed[0] == f"rankings> {first}"
+    assert [line.replace(',"batch":1', "") for line in printed(*tail)] == echoed
+    assert printed(*tail) == []
 
 
 def test_a_named_query_writes_its_result(spark, sample, tmp_path):

@@ -106,6 +106,30 @@ def a_burst_is_reported_without_another_attempt_by_its_user(spark, folder):
 
     assert run(failures(folder, (7, 10), (7, 11), (1, 12))) == []
     assert run(failures(folder, (7, 12), (2, 13))) == [(7, 3)]
+    assert run(failures(folder, (8, 20), (8, 21), (None, 50_000))) == [(7, 3), (8, 2)]
+
+
+def one_far_later_row_of_no_interest_closes_windows_and_deadlines(spark, folder):
+    by_default = StreamOptions(mode="catch-up")
+    behavior = deliver(folder / "in", BEHAVIOR, [(1, 42, 1, "pv", 10), (1, 7, 1, "buy", 50_000)])
+    assert items.hot_items(spark, behavior, f"{folder}/items", options=by_default).count() == 12
+
+    order_events = [(1, "create", "", 10), (2, "modify", "", 50_000)]
+    sources = orders_and_receipts(folder, order_events, [("stray", 20), ("", 50_000)])
+    outcomes = orders.order_timeout(spark, sources[0], f"{folder}/timeouts", options=by_default)
+    assert rows_of(outcomes, "order_id", "result_state") == [(1, "timeout")]
+    matches = payments.reconcile_payments(spark, *sources, f"{folder}/matches", options=by_default)
+    assert rows_of(matches, "tx_id", "status") == [("stray", "unmatched_receipt")]
+
+
+def a_statement_of_ones_own_sees_every_event(spark, folder):
+    statement = (
+        "SELECT behavior, window.end AS window_end, count(*) AS events FROM {view} "
+        "GROUP BY behavior, window(ts, '{size}')"
+    )
+    source = deliver(folder / "in", BEHAVIOR, [(1, 1, 1, "buy", 5)] * 2 + [(1, 1, 1, "pv", 60)])
+    given = {**MINUTES, "statement": statement, "view": "all_actions"}
+    assert rows_of(items.hot_items_sql(spark, source, str(folder), **given, options=LIVE)) == [("buy", 60, 2)]
 
 
 def a_failure_on_the_edge_of_a_step_still_continues_a_run(spark, folder):
@@ -168,7 +192,7 @@ def the_join_forgets_rows_that_can_find_no_more_partners(spark, folder):
     sources = orders_and_receipts(folder, pays, [("old", 11), ("new", 499)])
     pairs = payments.pay_receipt_join(spark, *sources, str(folder), options=LIVE)
     assert rows_of(pairs, "tx_id") == [("new",), ("old",)]
-    checkpoint = folder / "_checkpoint/queries/pairs"
+    checkpoint = folder / "_checkpoint/queries/steps"
     assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
     for side in ("left", "right"):
         state = spark.read.load(str(checkpoint), "statestore", joinSide=side)
@@ -187,8 +211,12 @@ def a_job_refuses_to_resume_when_that_would_be_wrong(spark, folder):
     traffic.page_view_counts(spark, source, str(folder))
     with pytest.raises(CannotResumeError, match="size"):
         traffic.page_view_counts(spark, source, str(folder), size=MINUTE)
-    with pytest.raises(CannotResumeError, match="input changed"):
-        traffic.page_view_counts(spark, views(folder, (1, 20)), str(folder))
+    with pytest.raises(CannotResumeError, match="finished"):
+        traffic.page_view_counts(spark, source, str(folder), options=StreamOptions("follow"))
+    views(folder, (1, 20), (2, 30))
+    (folder / "in/0.parquet").unlink()
+    with pytest.raises(CannotResumeError, match="has lost"):
+        traffic.page_view_counts(spark, source, str(folder))
 
 
 @pytest.mark.parametrize(
@@ -201,6 +229,8 @@ def a_job_refuses_to_resume_when_that_would_be_wrong(spark, folder):
         an_open_hour_has_a_current_slot_count,
         a_click_over_the_cap_warns_once_and_is_not_counted,
         a_burst_is_reported_without_another_attempt_by_its_user,
+        one_far_later_row_of_no_interest_closes_windows_and_deadlines,
+        a_statement_of_ones_own_sees_every_event,
         a_failure_on_the_edge_of_a_step_still_continues_a_run,
         a_receipt_on_the_edge_of_a_step_still_finds_its_payment,
         an_early_receipt_is_kept_until_its_order_is_settled,
@@ -219,14 +249,23 @@ def test_scenario(scenario, narrow_spark, tmp_path, side_by_side):
     side_by_side(play)
 
 
-def test_rows_beyond_the_tolerated_disorder_are_reported(spark, tmp_path, caplog):
-    def run(source):
-        return rows_of(traffic.page_view_counts(spark, source, str(tmp_path), options=LIVE))
+def test_rows_beyond_the_tolerated_disorder_are_kept_and_counted_at_the_end(narrow_spark, tmp_path, caplog):
+    spark = narrow_spark
+
+    def run(source, options=LIVE):
+        return rows_of(traffic.page_view_counts(spark, source, str(tmp_path), options=options))
 
     published = run(views(tmp_path, (1, 10), (1, 3600)))
     with caplog.at_level(logging.WARNING):
-        assert run(views(tmp_path, (1, 20))) == published == [("pv", 3600, 1)]
+        assert run(source := views(tmp_path, (1, 20))) == published == [("pv", 3600, 1)]
     assert "later than the tolerated disorder" in caplog.text
+    assert rows_of(spark.read.parquet(f"{tmp_path}/late_rows/user_behavior"), "ts") == [(20,)]
+
+    for _ in range(2):
+        assert run(source, StreamOptions()) == [("pv", 3600, 2), ("pv", 7200, 1)]
+    corrections = spark.read.parquet(f"{tmp_path}/corrections/counts")
+    assert rows_of(corrections, "is_add", "window_end", "cnt") == [(False, 3600, 1), (True, 3600, 2)]
+    assert len(list(tmp_path.glob("_checkpoint/corrections/*.begun.json"))) == 1
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

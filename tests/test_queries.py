@@ -125,7 +125,10 @@ STATEMENTS = BATCH_QUERIES | STREAM_QUERIES
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_on_sample_tables(query, spark, sample, side_by_side):
-    side_by_side(lambda query: assert_matches_sql(query(spark, sample), sample, STATEMENTS[query]))
+    def compare(query):
+        return assert_matches_sql(query(spark, sample), sample, STATEMENTS[query])
+
+    assert side_by_side(compare) > 0
 
 
 @pytest.mark.parametrize("query", BATCH_QUERIES)

@@ -106,7 +106,7 @@ def test_a_growing_log_with_stops_and_a_crash(job, narrow_spark, awkward, tmp_pa
 
         def run(piece, mode):
             sources = [deliver_piece(t.path_in(awkward), folder / t.table, piece) for t in tables]
-            options = StreamOptions(mode, DISORDER)
+            options = StreamOptions() if mode == "finished" else StreamOptions(mode, DISORDER)
             return job(narrow_spark, *sources, str(folder / "output"), options=options)
 
         assert not run(0, "catch-up").isEmpty(), "results must appear while the log still grows"
@@ -118,21 +118,19 @@ def test_a_growing_log_with_stops_and_a_crash(job, narrow_spark, awkward, tmp_pa
     side_by_side(check)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        items.hot_items,
-        traffic.unique_visitors,
-        traffic.unique_visitors_bitmap,
-        traffic.running_unique_visitors,
-        pages.hot_pages,
-        logins.late_logins,
-        ads.ad_clicks_by_province,
-        payments.pay_receipt_join,
-        payments.reconcile_payments,
-    ],
-)
-def test_by_default_no_row_is_late_in_any_order(job, narrow_spark, awkward, tmp_path, side_by_side):
+IN_ARRIVAL_ORDER = {
+    pages.hot_pages,
+    pages.late_count_updates,
+    pages.late_page_requests,
+    traffic.running_unique_visitors,
+    logins.late_logins,
+    ingest.land_log_lines,
+    forecast.linear_fit_stream,
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_no_row_is_lost_however_late(job, narrow_spark, awkward, tmp_path, side_by_side):
     def check(job):
         sql, *tables = JOBS[job]
         folder = tmp_path / job.__name__
@@ -142,9 +140,30 @@ def test_by_default_no_row_is_late_in_any_order(job, narrow_spark, awkward, tmp_
                 deliver_piece(t.path_in(awkward), folder / t.table, piece, in_arrival_order=False)
                 for t in tables
             ]
-        for options in (StreamOptions(files_per_batch=1), StreamOptions()):
-            result = job(narrow_spark, *sources, str(folder / "output"), options=options)
-            assert_matches_sql(result, awkward, sql)
+        paced = StreamOptions(files_per_batch=1)
+        assert_matches_sql(job(narrow_spark, *sources, f"{folder}/output", options=paced), awkward, sql)
+        for table in tables:
+            late_files = folder.glob(f"output/late_rows/{table.table}/batch=*/*.parquet")
+            assert any(late_files) == (job not in IN_ARRIVAL_ORDER)
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_default_run_that_crashed_goes_on_with_more_files(job, narrow_spark, awkward, tmp_path, side_by_side):
+    def check(job):
+        sql, *tables = JOBS[job]
+        folder = tmp_path / job.__name__
+        folder.mkdir()
+
+        def run(*pieces):
+            for piece in pieces:
+                sources = [deliver_piece(t.path_in(awkward), folder / t.table, piece) for t in tables]
+            return job(narrow_spark, *sources, str(folder / "output"))
+
+        run(0)
+        forget_last_commits(folder / "output")
+        assert_matches_sql(run(1, 2), awkward, sql)
 
     side_by_side(check)
 

@@ -34,7 +34,7 @@ def plan_of(result):
 )
 def test_no_plan_pairs_all_rows_gathers_them_or_calls_python_per_row(query, spark, sample):
     plan = plan_of(query(spark, sample))
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Arrow|Pandas", plan)
 
 
 def test_hot_items_reads_three_columns_and_filters_in_the_scan(spark, sample):

@@ -10,6 +10,7 @@ from shoppulse import storage
 from shoppulse.functions.fields import LAST_SECOND_OF_9999
 from shoppulse.functions.time import MINUTE
 from shoppulse.jobs import items, merges, pages, traffic
+from shoppulse.operators.ranking import apply_changes
 from shoppulse.plans.ads import BLACKLIST_SQL
 from shoppulse.plans.items import TOP_N_CHANGELOG_SQL
 from shoppulse.plans.pages import HOT_PAGES_BY_DAY_SQL
@@ -125,8 +126,19 @@ def test_the_leaderboard_changelog_grows_by_what_is_new(spark, awkward, tmp_path
     assert_matches_sql(append(), awkward, TOP_N_CHANGELOG_SQL)
 
 
-def test_a_repeated_batch_adds_only_its_missing_folders(spark, tmp_path):
-    rows = small_table(spark, [(FIRST_DAY, 1), (SECOND_DAY, 2)], "day date, value int")
+def test_a_second_changelog_run_corrects_the_windows_that_new_rows_touch(spark, tmp_path):
+    for items_and_times in ([(1, 10)], [(2, 1000), (2, 1001)], [(3, 20_000)], [(1, 5), (1, 310)]):
+        rows = [(1, item, 1, "pv", ts) for item, ts in items_and_times]
+        source = deliver(tmp_path / "in", BEHAVIOR, rows)
+        grown = items.leaderboard_changelog(spark, source, f"{tmp_path}/grown")
+    assert rows_of(grown) == rows_of(items.leaderboard_changelog(spark, source, f"{tmp_path}/once"))
+    stored = spark.read.parquet(f"{tmp_path}/grown/changelog").where("unix_seconds(window_end) <= 3900")
+    assert rows_of(apply_changes(stored.drop("window_end", "batch"))) == [(1, 2, 2), (2, 1, 1)]
+
+
+def test_a_repeated_batch_adds_only_its_missing_rows(spark, tmp_path):
+    values = [(FIRST_DAY, 1), (FIRST_DAY, 3), (FIRST_DAY, 3), (SECOND_DAY, 2)]
+    rows = small_table(spark, values, "day date, value int")
     tables.append_batch(rows.where("value = 1"), str(tmp_path), 7, "day")
     written_before_the_stop = set(tmp_path.rglob("*.parquet"))
     for _ in range(2):

@@ -81,6 +81,14 @@ def test_lines_are_numbered_in_order_across_splits_and_compressed_files(spark, t
     assert rows_of(lines, "seq", "line") == [(10 + n, str(n)) for n in range(1, 1001)]
 
 
+def test_numbered_lines_survive_a_change_of_split_borders(spark, tmp_path):
+    folder, session = add_file(tmp_path / "in", *range(1, 501)), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = number_lines(read_text(session, folder), "any")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    assert rows_of(lines, "seq", "line") == [(n, str(n)) for n in range(1, 501)]
+
+
 def test_a_bad_line_stops_a_job_until_it_may_be_quarantined(spark, tmp_path):
     lines = ("7,192.0.2.1,fail,100", "7,oops", "7,192.0.2.1,fail,101")
     source, output = add_file(tmp_path / "in", *lines), str(tmp_path / "out")
