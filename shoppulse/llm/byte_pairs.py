@@ -186,7 +186,7 @@ def decode(
 def round_trip(
     docs: DataFrame, codec: BytePairCodec, text: str = "text", output: str = "round_trip"
 ) -> DataFrame:
-    """:func:`encode`, then :func:`decode`, in one step: a struct of ``token_ids`` and ``decoded``."""
+    """:func:`encode` and :func:`decode` in one step: a struct of ``token_ids`` and ``decoded``."""
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
         ids = codec.encode_block(texts)

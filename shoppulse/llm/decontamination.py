@@ -100,9 +100,15 @@ def _verified(hits: DataFrame, spaced: SpacedSeeds) -> DataFrame:
         def window(start: Column) -> Column:
             # A window that runs off either text sums to null.
             places = F.sequence(start, start + size - 1)
-            changed = F.aggregate(places, F.lit(0), lambda sum_, place: sum_ + F.get(differs, place))
+            changed = F.aggregate(
+                places, F.lit(0), lambda sum_, place: sum_ + F.get(differs, place)
+            )
             first = at - before + start
-            return F.struct(first.alias("first_word"), (first + size).alias("end_word"), changed.alias("substitutions"))
+            return F.struct(
+                first.alias("first_word"),
+                (first + size).alias("end_word"),
+                changed.alias("substitutions"),
+            )
 
         return F.transform(F.sequence(F.lit(0), before), window)
 

@@ -52,7 +52,7 @@ _SCORE = "struct<n_tokens: bigint, n_seen: bigint, log10_probability: double>"
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A level and a stored table for each order from 1, and the size of what they were counted on."""
+    """A level and a stored table for each order from 1, and the size of the corpus counted."""
 
     codes: WordCodes
     levels: Sequence[Level]
@@ -128,7 +128,9 @@ def _collect_summaries(parcels: DataFrame, shapes: dict[int, tuple[int, int]]) -
     }
     rows = by_shard(parcels.where(F.col("kind").isin(*shapes)), add_up).toArrow()
     own = {kind: rows.filter(rows["kind"].to_numpy() == kind).to_batches() for kind in shapes}
-    return [Entries.joined([nothing[kind], *map(unpack, filter(len, own[kind]))]) for kind in shapes]
+    return [
+        Entries.joined([nothing[kind], *map(unpack, filter(len, own[kind]))]) for kind in shapes
+    ]
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -287,7 +289,9 @@ def _pack_tallies(tallies: Entries, level: Level) -> Batches:
     return pack(TALLIES, tallies.owners % level.layout.shards, tallies)
 
 
-def _tally(owners: np.ndarray, factors: np.ndarray, backed_off: np.ndarray | None = None) -> Entries:
+def _tally(
+    owners: np.ndarray, factors: np.ndarray, backed_off: np.ndarray | None = None
+) -> Entries:
     """The factors of each run of one owner, summed as logarithms."""
     starts = np.flatnonzero(owners != np.append(~owners[:1], owners[:-1]))
     numbers = np.zeros((len(starts), 3), np.uint64)

@@ -238,13 +238,17 @@ def _shared_classes(docs: DataFrame, similarity: Similarity, key: str, text: str
     shared = stored(shared.where("size > 1").drop("size"))
     members = stored(banded.join(broadcast_if_small(shared), "bucket"))
     wanted = stored(nodes.select("node", "digest").join(members, "node", "left_semi"))
-    texts = stored(rows.join(broadcast_if_small(wanted), "digest").select("node", "text").distinct())
+    texts = stored(
+        rows.join(broadcast_if_small(wanted), "digest").select("node", "text").distinct()
+    )
 
     components = broadcast_if_small(_components(members, texts, similarity))
     classed = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
     classed = classed.withColumn("component", F.coalesce("component", "node"))
     leader = F.min(F.struct(F.col("key").isNull().alias("lacks_key"), "key", "digest"))
-    classes = classed.groupBy("component").agg(leader.alias("leader"), F.sum("copies").alias("rows"))
+    classes = classed.groupBy("component").agg(
+        leader.alias("leader"), F.sum("copies").alias("rows")
+    )
     return stored(
         classed.join(broadcast_if_small(stored(classes)), "component").select(
             "digest",

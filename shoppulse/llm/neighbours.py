@@ -150,7 +150,7 @@ def nearest_neighbours(
     beam: int = 128,
     block_rows: int = 16_384,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``neighbour_id`` and ``distance`` of each query's ``k`` nearest found.
+    """``query_id``, ``rank``, ``neighbour_id`` and ``distance`` of each query's ``k`` nearest.
 
     Distances are exact, in double precision, and of equal ones the smaller id ranks first. A row
     with the query's own id is never its neighbour. Queries are usable under the same conditions as

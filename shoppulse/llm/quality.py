@@ -231,6 +231,6 @@ def score_quality(
 def explain_quality(
     docs: DataFrame, model: QualityModel, text: str = "text", output: str = "passages"
 ) -> DataFrame:
-    """``docs`` with the passages of each text in order: their ``words`` and attention ``weight``."""
+    """``docs`` with each text's passages in order: their ``words`` and attention ``weight``."""
     passages = "array<struct<words: bigint, weight: double>>"
     return with_text_result(docs, text, output, passages, model.attention, _BLOCK_BYTES)

@@ -26,11 +26,12 @@ from shoppulse.llm import (
 from shoppulse.llm.frames import stored
 from shoppulse.sources.tables import read_table
 
+# Narrower numbers in the files are widened as they are read.
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 TOXIC_FROM = 0.5
@@ -81,11 +82,11 @@ def secret_model(docs: DataFrame) -> secret_scan.SecretModel:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 16 shards of equal bytes, cut by language, source and length.
 
-    A document's size is its bytes plus one for a separator.
+    A document's size is its bytes plus one for a separator. A null text has no bytes.
     """
-    size = (F.zeroifnull(F.octet_length("text")) + 1).cast("bigint")
-    docs = load(spark, folder, "documents").withColumns({"size": size, "text_crc32": F.crc32("text")})
-    rows = stored(docs.drop("text"))
+    text = F.coalesce("text", F.lit(""))
+    measures = {"size": F.octet_length(text).cast("bigint") + 1, "text_crc32": F.crc32(text)}
+    rows = stored(load(spark, folder, "documents").withColumns(measures).drop("text"))
     tree = sharding.fit_shard_tree(
         rows, ["lang", "source", "n_chars"], "size", key=["doc_id", "text_crc32"], shards=16
     )
@@ -169,7 +170,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        each = F.transform(
+            spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
         return F.concat_ws(",", each)
 
     docs, kinds = load(spark, folder, "documents"), [rule.kind for rule in secret_scan.RULES]

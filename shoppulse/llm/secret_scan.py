@@ -56,7 +56,9 @@ def _transitions(value: Column) -> Column:
     states = F.transform(F.split(value, ""), lambda one: F.position(one, F.lit(_ALPHABET)))
 
     def pairs(known: Column) -> Column:
-        return F.transform(known, lambda own, at: F.zeroifnull(F.get(known, at - 1)) * _STATES + own)
+        return F.transform(
+            known, lambda own, at: F.zeroifnull(F.get(known, at - 1)) * _STATES + own
+        )
 
     return let(states, pairs)
 

@@ -133,7 +133,8 @@ def _split_leaves(points: DataFrame, tree: ShardTree) -> ShardTree:
     along = [F.col("positions")[dimension] for dimension in range(len(tree.ranges))]
     spans = F.array(*(F.array(F.min(position), F.max(position)) for position in along))
     nodes, searches = list(tree.nodes), []
-    for number, size, extents in sorted(placed.groupBy("node").agg(F.sum("bytes"), spans).collect()):
+    leaves = placed.groupBy("node").agg(F.sum("bytes"), spans).collect()
+    for number, size, extents in sorted(leaves):
         node = nodes[number]
         if node.shards == 1:
             continue

@@ -33,12 +33,12 @@ _SCORING_BLOCK_BYTES = 4 << 20
 _FITTING_BLOCK_BYTES = 1 << 19
 # An average is taken per this many n-grams, those of some hundred words, so inputs are near one.
 _PER_GRAMS = 1000
-# Each training step hides this share of the n-grams, as misspellings do, so none is relied on alone.
+# Each step hides this share of the n-grams, as misspellings do, so that none is relied on alone.
 _DROPOUT = 0.3
 
 
 def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word numbers and hashes of the n-grams of ``<word>``, a length at a time, then of it whole."""
+    """Word numbers and hashes of the n-grams of ``<word>``, length by length, then of it all."""
     marked = pc.binary_join_element_wise("<", pc.ascii_trim(words, string.punctuation), ">", "")
     lengths = pc.utf8_length(marked).to_numpy()
     joined = "".join(marked.to_numpy(zero_copy_only=False))

@@ -7,7 +7,15 @@ import pytest
 from shoppulse.llm import quality, toxicity
 from shoppulse.llm.training import SampleBound, labelled_sample
 from shoppulse.sources.tables import small_table
-from tests.llm.support import corpus, extras_are_intact, odd_rows, plan_has, prose, with_extras, words
+from tests.llm.support import (
+    corpus,
+    extras_are_intact,
+    odd_rows,
+    plan_has,
+    prose,
+    with_extras,
+    words,
+)
 
 # The insults and their misspellings are made up for the test.
 INSULTS = ["blockheaded", "nincompoop", "dunderwit"]
@@ -54,7 +62,9 @@ def test_held_out_insults_are_found_also_when_misspelt(toxicity_model, insults):
 
 def test_a_text_is_the_average_of_its_subword_vectors(toxicity_model):
     first, second, both = toxicity_model.embed(pa.array(["nincompoop", "an", "Nincompoop! an an"]))
-    grams = [sum(max(len(word) + 3 - n, 0) for n in range(3, 7)) + 1 for word in ("nincompoop", "an")]
+    grams = [
+        sum(max(len(word) + 3 - n, 0) for n in range(3, 7)) + 1 for word in ("nincompoop", "an")
+    ]
     assert np.abs(first).max() > 0
     assert np.allclose(both, np.average([first, second], 0, [grams[0], 2 * grams[1]]), rtol=1e-4)
 
@@ -75,7 +85,9 @@ def test_the_attention_gradients_equal_finite_differences():
     model = quality.QualityModel.untrained(96, np.zeros(quality.FEATURES), 4)
     for weights in model.weights.values():
         weights += draw.normal(0, 0.3, weights.shape)
-    features, sizes, labels = draw.random((6, quality.FEATURES)), np.array([1, 2, 3]), np.array([0, 1, 0])
+    features, sizes, labels = draw.random(
+        (6, quality.FEATURES)
+    ), np.array([1, 2, 3]), np.array([0, 1, 0])
 
     def loss():
         scores = model.forward(features, sizes).probabilities
@@ -101,12 +113,16 @@ def test_odd_rows_are_all_scored_in_the_scan(narrow_spark, request, name):
     assert score(corpus(narrow_spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("fit", "label"), [(toxicity.fit_toxicity, "toxic"), (quality.fit_quality, "quality")])
+@pytest.mark.parametrize(
+    ("fit", "label"), [(toxicity.fit_toxicity, "toxic"), (quality.fit_quality, "quality")]
+)
 def test_fitting_on_nothing_or_on_odd_rows_of_one_class(narrow_spark, fit, label):
     texts = pa.array(["", "one"])
     labels = labels_of(narrow_spark, label, [(key, 1) for key, _ in odd_rows()] + [(-1, None)])
     assert fit(corpus(narrow_spark, []), labels).probabilities(texts).tolist() == [0.5, 0.5]
-    assert (fit(corpus(narrow_spark, odd_rows()), labels, steps=50).probabilities(texts) > 0.5).all()
+    assert (
+        fit(corpus(narrow_spark, odd_rows()), labels, steps=50).probabilities(texts) > 0.5
+    ).all()
 
 
 def test_the_sample_keeps_both_bounds_whatever_the_partitioning(narrow_spark):

@@ -7,10 +7,20 @@ import pytest
 from shoppulse.llm import decontamination
 from shoppulse.llm.decontamination import SpacedSeeds, benchmark_overlaps
 from shoppulse.sources.tables import small_table
-from tests.llm.support import corpus, extras_are_intact, odd_rows, plan_has, prose, with_extras, words
+from tests.llm.support import (
+    corpus,
+    extras_are_intact,
+    odd_rows,
+    plan_has,
+    prose,
+    with_extras,
+    words,
+)
 from tests.support import in_order
 
-ITEMS = [(1, prose(13, 1)), (2, prose(40, 2)), (3, prose(9, 3)), (4, prose(4, 4)), (5, None), (6, "")]
+ITEMS = [
+    (1, prose(13, 1)), (2, prose(40, 2)), (3, prose(9, 3)), (4, prose(4, 4)), (5, None), (6, "")
+]
 
 
 def benchmark(spark, items=ITEMS):

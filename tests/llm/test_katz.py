@@ -50,7 +50,9 @@ def textbook_model(texts, order, limit=5):
         return (1 - sum(seen(context).values())) / (1 - lower)
 
     def probability(gram):
-        return (seen(gram[:-1]).get(gram[-1]) or backoff(gram[:-1]) * probability(gram[1:])) if gram else 1
+        if not gram:
+            return 1
+        return seen(gram[:-1]).get(gram[-1]) or backoff(gram[:-1]) * probability(gram[1:])
 
     return probability
 
@@ -65,7 +67,9 @@ def zipf_text(seed):
 def test_scores_equal_the_textbook_model(narrow_spark, order, max_shared):
     training = [*((n, zipf_text(n)) for n in range(300)), *odd_rows()[:7], *odd_rows()[8:]]
     rows = [*training, *((n, zipf_text(n)) for n in range(300, 360)), odd_rows()[7]]
-    model = fit_katz(corpus(narrow_spark, training), order=order, shard_tokens=900, max_shared=max_shared)
+    model = fit_katz(
+        corpus(narrow_spark, training), order=order, shard_tokens=900, max_shared=max_shared
+    )
     assert all(len(level.frequent_grams) <= max_shared for level in model.levels)
     docs = with_extras(corpus(narrow_spark, rows), "owner", "score", "shard", "katz")
     scored = score_katz(docs, {"katz": model, "base": model.additive_unigrams(0.1)}).collect()
@@ -81,7 +85,9 @@ def test_scores_equal_the_textbook_model(narrow_spark, order, max_shared):
         score = sum(math.log10(probability(gram)) for gram in own)
         base = sum(math.log10((counts[word] + 0.1) / total) for word in words)
         assert row.katz == pytest.approx((len(own), sum(g in known for g in own), score), rel=1e-9)
-        assert row.base == pytest.approx((len(own), sum(w in counts for w in words), base), rel=1e-9)
+        assert row.base == pytest.approx(
+            (len(own), sum(w in counts for w in words), base), rel=1e-9
+        )
 
     for context in [own[0][:-1], *(gram[:-1] for gram in grams(texts[3] + " unseen", order)[-6:])]:
         everything = sum(probability((*context, word)) for word in [*counts, "the unknown word"])

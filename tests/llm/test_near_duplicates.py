@@ -36,7 +36,9 @@ def all_pairs_classes(rows):
             for member in merged:
                 classes[member] = merged
     keys = ([rows[n][0] for n in own if rows[n][0] is not None] for own in classes)
-    return in_order((row[0], min(k, default=None), len(c)) for row, k, c in zip(rows, keys, classes))
+    return in_order(
+        (row[0], min(k, default=None), len(c)) for row, k, c in zip(rows, keys, classes)
+    )
 
 
 def edited(text, changes, seed):

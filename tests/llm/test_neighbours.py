@@ -14,7 +14,9 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 def test_pruning_keeps_one_edge_per_direction():
     graph = Graph.build(np.arange(200, dtype=np.float32)[:, None], degree=4, beam=16, alpha=1.0)
     proposed = np.array([[101, 102, 103, 104, 105, 60]], np.int32)
-    assert graph._diverse(np.array([100]), proposed, 4, 1.0).tolist() == [[101, 60, NO_NODE, NO_NODE]]
+    assert graph._diverse(np.array([100]), proposed, 4, 1.0).tolist() == [
+        [101, 60, NO_NODE, NO_NODE]
+    ]
     assert graph._diverse(np.array([100]), proposed, 4, 1.4).tolist() == [[101, 60, 104, NO_NODE]]
     assert ((graph.edges != NO_NODE).sum(axis=1) <= 4).all()
     assert (graph.search(graph.points, 16)[0][:, 0] == np.arange(200)).all()
@@ -37,8 +39,12 @@ def test_recall_against_brute_force_with_a_tight_cluster_and_a_flood_of_copies(n
         distances = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
         distances[query] = np.inf
         assert [row.rank for row in own] == list(range(1, 11))
-        assert [row.distance for row in own] == pytest.approx(sorted(distances[r.neighbour_id] for r in own))
-        hits += len({row.neighbour_id for row in own} & set(np.argsort(distances, stable=True)[:10]))
+        assert [row.distance for row in own] == pytest.approx(
+            sorted(distances[r.neighbour_id] for r in own)
+        )
+        hits += len(
+            {row.neighbour_id for row in own} & set(np.argsort(distances, stable=True)[:10])
+        )
     assert hits / 900 >= 0.97
 
 

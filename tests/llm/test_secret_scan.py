@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm import secret_scan
 from shoppulse.sources.tables import small_table
-from tests.llm.support import corpus, extras_are_intact, odd_rows, plan_has, prose, with_extras, words
+from tests.llm.support import (
+    corpus,
+    extras_are_intact,
+    odd_rows,
+    plan_has,
+    prose,
+    with_extras,
+    words,
+)
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
@@ -45,16 +53,22 @@ def test_pattern_spans_equal_those_of_python(narrow_spark, model):
     scanned = secret_scan.find_secrets(docs, model)
     found = scanned.collect()
     assert len(found) == len(rows) and extras_are_intact(found, "kind", "start")
-    assert {span.kind for row in found for span in row.secrets} == {"assign", "access", "hex", "random"}
+    assert {span.kind for row in found for span in row.secrets} == {
+        "assign", "access", "hex", "random"
+    }
     for row in found:
-        assert [tuple(span) for span in row.secrets if span.kind != "random"] == pattern_spans(row.text)
+        assert [
+            tuple(span) for span in row.secrets if span.kind != "random"
+        ] == pattern_spans(row.text)
     assert not plan_has(scanned, "Python|Arrow|Pandas|Exchange")
 
 
 def test_held_out_keys_are_told_from_identifiers(narrow_spark, model):
     styles = ["_".join, "".join, "/".join, lambda own: "".join(map(str.title, own)) + "2"]
     ordinary = [styles[n % 4](words(7, 1000 + n)) for n in range(200)] + ["4000123412341234"]
-    rows = [(1, f"é {random_key(n)}.") for n in range(200)] + [(0, f"é {name}.") for name in ordinary]
+    rows = [(1, f"é {random_key(n)}.") for n in range(200)] + [
+        (0, f"é {name}.") for name in ordinary
+    ]
     for row in secret_scan.find_secrets(corpus(narrow_spark, rows), model).collect():
         assert row.secrets == [("random", 2, 30)] * row.doc_id
 

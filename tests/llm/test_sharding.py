@@ -40,7 +40,9 @@ def test_leaves_reach_the_target_although_half_the_rows_are_one_point(skewed, tm
     write_shards(skewed.repartition(3), tree, str(tmp_path / "out"))
     (only_file,) = (tmp_path / "out" / "shard=3").glob("*.parquet")
     written = skewed.sparkSession.read.parquet(str(only_file)).collect()
-    assert [r.doc_id for r in written] == [r.doc_id for r in sorted(shards[3], key=lambda r: r.slot)]
+    assert [r.doc_id for r in written] == [
+        r.doc_id for r in sorted(shards[3], key=lambda r: r.slot)
+    ]
 
 
 def test_the_tree_equals_a_recursive_split_of_sorted_rows(narrow_spark):
@@ -51,7 +53,9 @@ def test_the_tree_equals_a_recursive_split_of_sorted_rows(narrow_spark):
     def leaves(part, count):
         if count == 1:
             return [{row[0] for row in part}]
-        widest = max(spans, key=lambda d: (max(r[d] for r in part) - min(r[d] for r in part)) / spans[d])
+        widest = max(
+            spans, key=lambda d: (max(r[d] for r in part) - min(r[d] for r in part)) / spans[d]
+        )
         part, half = sorted(part, key=lambda row: row[widest]), sum(row[3] for row in part) // 2
         cut = min(range(len(part)), key=lambda n: (abs(sum(r[3] for r in part[:n]) - half), -n))
         return leaves(part[:cut], count // 2) + leaves(part[cut:], count // 2)
@@ -67,7 +71,9 @@ def test_nulls_repeated_rows_and_clashing_columns(narrow_spark):
     rows += [(10 + n, "c", x, 3) for n, x in enumerate(numbers)]
     extras = "node", "positions", "bytes", "tie", "row", "_range"
     table = with_extras(small_table(narrow_spark, rows, SCHEMA), *extras, "shard", "slot")
-    placed = assign_shards(table, fit_shard_tree(table, ["x", "source"], "size", shards=2)).collect()
+    placed = assign_shards(
+        table, fit_shard_tree(table, ["x", "source"], "size", shards=2)
+    ).collect()
     assert len(placed) == len(rows) and extras_are_intact(placed, *extras)
     assert len({row.shard for row in placed if row.doc_id == 2}) == 1
     assert sorted(by_shard(placed)) == [0, 1]

@@ -61,7 +61,9 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(narrow_spark):
     assert len(rows) == len(ROWS) and extras_are_intact(rows, "words")
     for text, count in ((row.text or "", row.n_tokens) for row in rows):
         is_one_long_word = len(text) > 1000 and text.isalpha()
-        assert count == (greedy_count(text, ids) if is_one_long_word else len(tokenizer.encode(text)))
+        assert count == (
+            greedy_count(text, ids) if is_one_long_word else len(tokenizer.encode(text))
+        )
     assert not plan_has(counted, "Exchange")
     assert word_pieces.count_word_pieces(corpus(narrow_spark, []), ["a"]).collect() == []
 
@@ -98,6 +100,8 @@ def test_odd_rows_are_encoded_and_come_back_whole(narrow_spark, codecs):
 
 def test_null_and_unknown_ids_decode_to_a_replacement(narrow_spark):
     codec = byte_pairs.BytePairCodec.of({bytes([byte]): byte for byte in range(256)})
-    rows = small_table(narrow_spark, [(None,), ([],), ([97, None, -1, 256],)], "token_ids array<int>")
+    rows = small_table(
+        narrow_spark, [(None,), ([],), ([97, None, -1, 256],)], "token_ids array<int>"
+    )
     decoded = [row.decoded.decode() for row in byte_pairs.decode(rows, codec).collect()]
     assert decoded == ["", "", "a���"]
