@@ -12,7 +12,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import byte_pairs, decontamination, near_duplicates, quality, queries, secret_scan
+from shoppulse.llm import (
+    byte_pairs,
+    decontamination,
+    near_duplicates,
+    quality,
+    queries,
+    secret_scan,
+)
 from shoppulse.llm.frames import stored, unused_name
 from shoppulse.session import build_session
 
