@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.selection import page_requests
-from shoppulse.functions.time import MINUTE, SECOND, day_of, floor_div, period_number, period_start, shift
+from shoppulse.functions.time import (
+    MINUTE,
+    SECOND,
+    day_of,
+    floor_div,
+    period_number,
+    period_start,
+    shift,
+)
 from shoppulse.operators import sliding
 from shoppulse.operators.ranking import render_reports
 from shoppulse.operators.sliding import Sliding
@@ -79,12 +87,15 @@ class LateWindows:
         is_late = self.windows.first("watermark") > self.windows.first("ts")
         pane = period_start(period_number("ts", self.windows.pane), self.windows.pane)
         shared = {"url": F.col("url"), "ts": pane, "watermark": pane}
-        kept = (F.when(is_late, F.col(x)).otherwise(shared.get(x)).alias(x) for x in requests.columns)
+        kept = (
+            F.when(is_late, F.col(x)).otherwise(shared.get(x)).alias(x) for x in requests.columns
+        )
         return requests.groupBy(*kept).agg(F.count("*").alias("cnt"))
 
     def too_late(self, requests: DataFrame) -> DataFrame:
         """The requests whose windows have all expired."""
-        return requests.where(self.windows.last("ts") < self.first_unexpired("watermark")).drop("cnt")
+        has_expired = self.windows.last("ts") < self.first_unexpired("watermark")
+        return requests.where(has_expired).drop("cnt")
 
     def counted_spans(self, requests: DataFrame) -> DataFrame:
         """Merged spans over the windows in which the requests count, on time or late."""

@@ -32,8 +32,8 @@ def _number_clicks(job: StreamJob, step: EventStep, cap: ClickCap) -> DataFrame:
     earlier = None
     if not step.corrects:
         stored = job.table("daily_clicks", f"{added.schema.toDDL()}, batch bigint")
-        is_earlier = (F.col("day") >= day_of(step.start, cap.zone)) & (F.col("batch") < step.batch_id)
-        touched = stored.where(is_earlier).join(added, CAP_KEY, "left_semi")
+        current = stored.where(F.col("day") >= day_of(step.start, cap.zone))
+        touched = current.where(F.col("batch") < step.batch_id).join(added, CAP_KEY, "left_semi")
         earlier = touched.groupBy(*CAP_KEY).agg(F.sum("clicks").alias("clicks"))
     if not step.is_last:
         append_batch(added, job.path("daily_clicks"), step.batch_id, "day")

@@ -33,6 +33,8 @@ _ALERTS = (
     "user_id bigint, first_seq bigint, first_fail_ts timestamp, last_fail_ts timestamp, "
     "fail_count bigint"
 )
+# The addresses of one ongoing attack are spread over up to this many tasks.
+_ATTACK_SALTS = 64
 
 
 def _outcomes(log: DataFrame) -> DataFrame:
@@ -134,7 +136,10 @@ def login_alerts(
         addresses = chained.groupBy(*chain, "ip").agg(
             F.min("seq").alias("seq"), F.sum("attempts").alias("attempts")
         )
-        ongoing = addresses.join(chains.where(is_ongoing), chain)
+        salted = addresses.withColumn("salt", F.pmod(F.hash("ip"), F.lit(_ATTACK_SALTS)))
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(_ATTACK_SALTS - 1)))
+        attacks = chains.where(is_ongoing).withColumn("salt", every_salt)
+        ongoing = salted.join(attacks, [*chain, "salt"])
         step.carry("ongoing", _as_tallies(ongoing, "seq", "attempts", "ip"))
 
     rows_in_event_order(job, [job.feed(LOGINS, source, login_attempts)], SECOND, fold)

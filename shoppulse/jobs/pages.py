@@ -36,6 +36,11 @@ RANKINGS = "window_end timestamp, rank int, url string, cnt bigint"
 LATE_REQUESTS = f"{ACCESS.schema}, watermark timestamp"
 
 
+def _judged_requests(step: ArrivalStep, policy: LateWindows, delay: timedelta) -> DataFrame:
+    """The step's requests with their watermarks, computed once and kept in condensed form."""
+    return step.cache(policy.condensed(with_watermark(step.rows, delay, step.newest_before)))
+
+
 def _carry_unexpired(
     step: ArrivalStep, spans: DataFrame, policy: LateWindows, delay: timedelta
 ) -> None:
@@ -67,7 +72,7 @@ def hot_pages(
     job = StreamJob(spark, output, options, policy=policy, delay=delay, n=n, log_zone=log_zone)
 
     def revise(step: ArrivalStep) -> None:
-        requests = step.cache(policy.condensed(with_watermark(step.rows, delay, step.newest_before)))
+        requests = _judged_requests(step, policy, delay)
         step.publish("late_requests", policy.too_late(requests))
         spans = step.resume("unexpired", policy.counted_spans(requests))
         _carry_unexpired(step, spans, policy, delay)
@@ -77,6 +82,7 @@ def hot_pages(
         dated = step.cache(ranked.withColumn("day", day_of("window_end")))
         days = upsert(dated, job.path("rankings"), ["window_end"], "day", step.batch_id)
         replace_reports(pages.page_reports(days), job.path("reports"))
+        job.echo("rankings", dated.drop("day"))
 
     requests = job.feed(access_log(log_zone), source, page_requests, in_seq_order=True)
     rows_in_arrival_order(job, requests, revise, announce_end=True)
@@ -124,7 +130,7 @@ def late_count_updates(
     job = StreamJob(spark, output, options, policy=policy, delay=delay)
 
     def correct(step: ArrivalStep) -> None:
-        requests = step.cache(policy.condensed(with_watermark(step.rows, delay, step.newest_before)))
+        requests = _judged_requests(step, policy, delay)
         step.publish("updates", policy.count_updates(requests, step.carried("unexpired")))
         spans = step.resume("unexpired", policy.counted_spans(requests))
         _carry_unexpired(step, spans, policy, delay)

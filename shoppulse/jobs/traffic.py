@@ -126,7 +126,8 @@ def unique_visitors_bitmap(
         replace_partitions(totals.withColumn("day", day), job.path("counts"), ["day"])
         job.echo("counts", totals.join(changed, "window_end", "left_semi"))
 
-    results_in_event_order(job, [job.feed(BEHAVIOR, source, _visits)], occupy, size, store, "update")
+    visits = job.feed(BEHAVIOR, source, _visits)
+    results_in_event_order(job, [visits], occupy, size, store, "update")
     job.run()
     return job.table("counts", _METRIC)
 

@@ -64,7 +64,8 @@ def _floods(probes: DataFrame, key: str) -> dict[int, int]:
     """By the hash of a key and period that has many of the rows, into how many pieces to cut it."""
     pieces = min(shuffle_partitions(probes.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
     numbers = [F.xxhash64(key, "_period"), F.xxhash64(*probes.columns)]
-    drawn = Counter(cell for cell, _ in sample_numbers(probes, numbers, pieces * _SAMPLES_PER_PIECE))
+    sample = sample_numbers(probes, numbers, pieces * _SAMPLES_PER_PIECE)
+    drawn = Counter(cell for cell, _ in sample)
     shares = {cell: count // _SAMPLES_PER_PIECE for cell, count in drawn.items()}
     return {cell: share for cell, share in shares.items() if share > 1}
 

@@ -19,7 +19,7 @@ _SPANS_PER_BLOCK = 256
 
 
 def _starts(times: Column, running: Column, span: int) -> Column:
-    """``running``, the start of a timer or null, followed by the sorted ``times`` that start one."""
+    """``running``, a timer's start or null, and then the sorted ``times`` that start one."""
 
     def advance(starts: Column, at: Column) -> Column:
         is_covered = at <= F.element_at(starts, -1) + span
@@ -28,25 +28,37 @@ def _starts(times: Column, running: Column, span: int) -> Column:
     return F.aggregate(times, F.array(running).cast("array<bigint>"), advance)
 
 
-def _running_at_borders(blocks: DataFrame, span: int, length: int) -> DataFrame:
-    """``running``, the last timer before each block that an earlier timer may reach into."""
-    times = F.col("rows")["at"]
-    could_be_first = F.filter(times, lambda _, n: F.coalesce(F.get(times, n - 1) <= times[0] + span, n == 0))
+def _outcomes(times: Column, span: int) -> Column:
+    """For each row that can be the ``first`` of its block to start a timer, the ``last`` one."""
+
+    def can_be_first(_: Column, number: Column) -> Column:
+        return (number == 0) | (F.get(times, number - 1) <= times[0] + span)
 
     def outcome(first: Column) -> Column:
-        return F.struct(first.alias("first"), F.element_at(_starts(times, first, span), -1).alias("last"))
+        last = F.element_at(_starts(times, first, span), -1)
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    return F.transform(F.filter(times, can_be_first), outcome)
+
+
+def _running_at_borders(blocks: DataFrame, span: int, length: int) -> DataFrame:
+    """``running``, the last timer before each block that an earlier timer may reach into."""
 
     def follow(borders: Column, summary: Column) -> Column:
         running = F.try_element_at(borders, F.lit(-1))["running"]
-        uncovered = F.filter(summary["outcomes"], lambda one: running.isNull() | (one["first"] > running + span))
-        last = F.coalesce(F.get(uncovered, 0)["last"], running)
-        return F.array_append(borders, F.struct((summary["block"] + 1).alias("next"), last.alias("running")))
+        uncovered = F.filter(
+            summary["outcomes"], lambda one: running.isNull() | (one["first"] > running + span)
+        )
+        last = F.coalesce(F.get(uncovered, 0)["last"], running).alias("running")
+        return F.array_append(borders, F.struct((summary["block"] + 1).alias("next"), last))
 
+    times = F.col("rows")["at"]
     reaching = blocks.where(F.element_at(times, -1) + span >= (F.col("block") + 1) * length)
-    summary = F.struct("block", F.transform(could_be_first, outcome).alias("outcomes"))
+    summary = F.struct("block", _outcomes(times, span).alias("outcomes"))
     ordered = reaching.groupBy("key").agg(F.sort_array(F.collect_list(summary)).alias("summaries"))
     nothing = F.array().cast("array<struct<next: bigint, running: bigint>>")
-    return ordered.select(F.col("key").alias("of"), F.inline(F.aggregate("summaries", nothing, follow)))
+    followed = F.aggregate("summaries", nothing, follow)
+    return ordered.select(F.col("key").alias("of"), F.inline(followed))
 
 
 def with_timer_start(rows: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
@@ -56,7 +68,8 @@ def with_timer_start(rows: DataFrame, keys: Sequence[str], span: int) -> DataFra
     and including ``span`` after its start.
     """
     length, others = _SPANS_PER_BLOCK * max(span, 1), rows.drop("at", *keys).columns
-    cells = rows.groupBy(F.struct(*keys).alias("key"), floor_div(F.col("at"), length).alias("block"))
+    block = floor_div(F.col("at"), length).alias("block")
+    cells = rows.groupBy(F.struct(*keys).alias("key"), block)
     blocks = cells.agg(F.sort_array(F.collect_list(F.struct("at", *others))).alias("rows"))
     # Null-safe keys add no filter to either side, so both can read one shuffle of the rows.
     is_border = F.col("key").eqNullSafe(F.col("of")) & F.col("block").eqNullSafe(F.col("next"))

@@ -49,7 +49,7 @@ class CannotResumeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Feed:
-    """The events that a job selects from one log, as a stream and as they stand in the whole log."""
+    """The events that a job selects from one log, both as a stream and as a batch."""
 
     name: str
     log: DataFrame

@@ -192,8 +192,10 @@ def publish_windows(
     size: timedelta,
     aggregate: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Append to ``table`` what ``aggregate`` makes of each fixed window of ``size``, as it closes."""
-    results_in_event_order(job, [feed], aggregate, size, lambda step: step.publish(table, step.rows))
+    """Append to ``table`` what ``aggregate`` makes of each window of ``size``, as it closes."""
+    results_in_event_order(
+        job, [feed], aggregate, size, lambda step: step.publish(table, step.rows)
+    )
 
 
 def results_in_event_order(
@@ -233,7 +235,7 @@ def results_in_event_order(
             fresh, *late = kept.agg(*map(F.count, [_RELEASED, *names])).first()
             for name, count in zip(names, late, strict=True):
                 if count:
-                    logger.warning("%d rows of %s came later than the tolerated disorder", count, name)
+                    logger.warning("%s: %d rows later than the tolerated disorder", name, count)
                     rows = kept.where(F.col(name).isNotNull()).select(f"{name}.*")
                     job.publish(f"late_rows/{name}", rows, batch_id)
             if fresh or start < end:
@@ -246,9 +248,8 @@ def results_in_event_order(
         _whole_log_step(job, operate(*(feed.all_events() for feed in feeds)), handler, batch_id)
 
     bypass = (feed.events().select(F.struct("*").alias(feed.name)) for feed in passing)
-    job.each_batch(
-        _QUERY, _stacked([released.withColumn(_RELEASED, F.lit(True)), *bypass]), run_step, output_mode
-    )
+    stream = _stacked([released.withColumn(_RELEASED, F.lit(True)), *bypass])
+    job.each_batch(_QUERY, stream, run_step, output_mode)
     job.on_correction(correct)
 
 

@@ -73,7 +73,9 @@ def test_one_long_chain_of_failures_needs_no_python(wide_spark, tmp_path):
     chain = deliver(tmp_path, LOGINS, [(7, "", "fail", ts) for ts in range(9000)])
     bursts = login_analytics.fail_bursts(wide_spark.read.parquet(chain))
     assert rows_of(bursts, "first_fail_ts", "fail_count") == [(ts, 3) for ts in range(0, 9000, 3)]
-    assert not re.search("Python|Arrow|Pandas", bursts._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", bursts._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_a_flood_of_one_transaction_is_joined_by_many_tasks(wide_spark):
@@ -134,7 +136,9 @@ def test_a_job_reads_a_log_with_a_hot_key_once(job, tables, spark, tmp_path, pro
     session.conf.set("spark.sql.shuffle.partitions", "64")
     sources = [deliver(tmp_path / t.table, t, map(ONE_HOT_KEY[t], range(900))) for t in tables]
     assert not job(session, *sources, f"{tmp_path}/out").isEmpty()
-    assert 800 * len(tables) < sum(batch.numInputRows for batch in progress) <= 900 * len(tables) + 1
+    assert 800 * len(tables) < sum(
+        batch.numInputRows for batch in progress
+    ) <= 900 * len(tables) + 1
 
 
 def carried_rows(spark, output):
@@ -144,15 +148,21 @@ def carried_rows(spark, output):
     return sum(spark.read.parquet(str(table)).count() for table in tables)
 
 
-@pytest.mark.parametrize("job", [items.hot_items_sql, items.hot_items_table, ads.ad_clicks_by_province])
-def test_what_a_live_job_holds_does_not_grow_from_day_to_day(job, narrow_spark, tmp_path, side_by_side):
+@pytest.mark.parametrize(
+    "job", [items.hot_items_sql, items.hot_items_table, ads.ad_clicks_by_province]
+)
+def test_what_a_live_job_holds_does_not_grow_from_day_to_day(
+    job, narrow_spark, tmp_path, side_by_side
+):
     def check(job):
         folder, held = tmp_path / job.__name__, []
         folder.mkdir()
         for day in range(3):
             times = [(day * DAY + hour * HOUR) / SECOND for hour in range(24)] * 40
             if job is ads.ad_clicks_by_province:
-                source = deliver(folder / "in", AD_CLICKS, [(int(ts), 1, "north", "", ts) for ts in times])
+                source = deliver(
+                    folder / "in", AD_CLICKS, [(int(ts), 1, "north", "", ts) for ts in times]
+                )
             else:
                 source = deliver(folder / "in", BEHAVIOR, [(1, 1, 1, "pv", ts) for ts in times])
             job(narrow_spark, source, str(folder), options=StreamOptions("catch-up", timedelta(0)))
@@ -166,5 +176,7 @@ def test_what_a_live_job_holds_does_not_grow_from_day_to_day(job, narrow_spark,
 def test_a_paced_run_of_a_finished_log_publishes_as_it_goes(narrow_spark, tmp_path):
     for hour in range(3):
         source = deliver(tmp_path / "in", ORDERS, [(hour, "create", "", 3600 * hour + 10)])
-    orders.order_timeout(narrow_spark, source, str(tmp_path), options=StreamOptions(files_per_batch=1))
+    orders.order_timeout(
+        narrow_spark, source, str(tmp_path), options=StreamOptions(files_per_batch=1)
+    )
     assert len(list(tmp_path.glob("outcomes/result_state=timeout/batch=*"))) == 3

@@ -129,7 +129,9 @@ def a_statement_of_ones_own_sees_every_event(spark, folder):
     )
     source = deliver(folder / "in", BEHAVIOR, [(1, 1, 1, "buy", 5)] * 2 + [(1, 1, 1, "pv", 60)])
     given = {**MINUTES, "statement": statement, "view": "all_actions"}
-    assert rows_of(items.hot_items_sql(spark, source, str(folder), **given, options=LIVE)) == [("buy", 60, 2)]
+    assert rows_of(
+        items.hot_items_sql(spark, source, str(folder), **given, options=LIVE)
+    ) == [("buy", 60, 2)]
 
 
 def a_failure_on_the_edge_of_a_step_still_continues_a_run(spark, folder):
@@ -249,7 +251,9 @@ def test_scenario(scenario, narrow_spark, tmp_path, side_by_side):
     side_by_side(play)
 
 
-def test_rows_beyond_the_tolerated_disorder_are_kept_and_counted_at_the_end(narrow_spark, tmp_path, caplog):
+def test_rows_beyond_the_tolerated_disorder_are_kept_and_counted_at_the_end(
+    narrow_spark, tmp_path, caplog
+):
     spark = narrow_spark
 
     def run(source, options=LIVE):
@@ -264,7 +268,9 @@ def test_rows_beyond_the_tolerated_disorder_are_kept_and_counted_at_the_end(narr
     for _ in range(2):
         assert run(source, StreamOptions()) == [("pv", 3600, 2), ("pv", 7200, 1)]
     corrections = spark.read.parquet(f"{tmp_path}/corrections/counts")
-    assert rows_of(corrections, "is_add", "window_end", "cnt") == [(False, 3600, 1), (True, 3600, 2)]
+    assert rows_of(corrections, "is_add", "window_end", "cnt") == [
+        (False, 3600, 1), (True, 3600, 2)
+    ]
     assert len(list(tmp_path.glob("_checkpoint/corrections/*.begun.json"))) == 1
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 

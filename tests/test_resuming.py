@@ -141,7 +141,9 @@ def test_no_row_is_lost_however_late(job, narrow_spark, awkward, tmp_path, side_
                 for t in tables
             ]
         paced = StreamOptions(files_per_batch=1)
-        assert_matches_sql(job(narrow_spark, *sources, f"{folder}/output", options=paced), awkward, sql)
+        assert_matches_sql(
+            job(narrow_spark, *sources, f"{folder}/output", options=paced), awkward, sql
+        )
         for table in tables:
             late_files = folder.glob(f"output/late_rows/{table.table}/batch=*/*.parquet")
             assert any(late_files) == (job not in IN_ARRIVAL_ORDER)
@@ -150,7 +152,9 @@ def test_no_row_is_lost_however_late(job, narrow_spark, awkward, tmp_path, side_
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_default_run_that_crashed_goes_on_with_more_files(job, narrow_spark, awkward, tmp_path, side_by_side):
+def test_a_default_run_that_crashed_goes_on_with_more_files(
+    job, narrow_spark, awkward, tmp_path, side_by_side
+):
     def check(job):
         sql, *tables = JOBS[job]
         folder = tmp_path / job.__name__
@@ -158,7 +162,9 @@ def test_a_default_run_that_crashed_goes_on_with_more_files(job, narrow_spark, a
 
         def run(*pieces):
             for piece in pieces:
-                sources = [deliver_piece(t.path_in(awkward), folder / t.table, piece) for t in tables]
+                sources = [
+                    deliver_piece(t.path_in(awkward), folder / t.table, piece) for t in tables
+                ]
             return job(narrow_spark, *sources, str(folder / "output"))
 
         run(0)

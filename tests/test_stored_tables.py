@@ -132,7 +132,9 @@ def test_a_second_changelog_run_corrects_the_windows_that_new_rows_touch(spark,
         source = deliver(tmp_path / "in", BEHAVIOR, rows)
         grown = items.leaderboard_changelog(spark, source, f"{tmp_path}/grown")
     assert rows_of(grown) == rows_of(items.leaderboard_changelog(spark, source, f"{tmp_path}/once"))
-    stored = spark.read.parquet(f"{tmp_path}/grown/changelog").where("unix_seconds(window_end) <= 3900")
+    stored = spark.read.parquet(f"{tmp_path}/grown/changelog").where(
+        "unix_seconds(window_end) <= 3900"
+    )
     assert rows_of(apply_changes(stored.drop("window_end", "batch"))) == [(1, 2, 2), (2, 1, 1)]
 
 
