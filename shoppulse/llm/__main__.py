@@ -2,18 +2,26 @@
 
 import argparse
 import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.llm import queries
 from shoppulse.session import build_session
 
 
-def main() -> None:
-    """Write the result of the query that the command line names as a new Parquet table."""
-    named = {
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ready-made queries by name."""
+    return {
         name: function
         for name, function in inspect.getmembers(queries, inspect.isfunction)
         if list(inspect.signature(function).parameters) == ["spark", "folder"] and name[0] != "_"
     }
+
+
+def main() -> None:
+    """Write the result of the query that the command line names as a new Parquet table."""
+    named = named_queries()
     parser = argparse.ArgumentParser(prog="shoppulse.llm", description="Run a corpus query.")
     parser.add_argument("query", choices=named)
     parser.add_argument("folder", help="holds one <table>.parquet per corpus table")

@@ -196,5 +196,5 @@ def write_shards(rows: DataFrame, tree: ShardTree, path: str) -> None:
     """Write a new Parquet table with one file per shard, in slot order, by one shuffle."""
     tie = unused_name()
     placed = rows.withColumns({"shard": tree.shard(rows), tie: tree.tie()})
-    ordered = placed.repartition(tree.nodes[0].shards, "shard").sortWithinPartitions("shard", tie)
-    ordered.drop(tie).write.partitionBy("shard").parquet(path)
+    dealt = placed.repartitionById(tree.nodes[0].shards, "shard")
+    dealt.sortWithinPartitions("shard", tie).drop(tie).write.partitionBy("shard").parquet(path)

@@ -57,9 +57,8 @@ def test_pattern_spans_equal_those_of_python(narrow_spark, model):
         "assign", "access", "hex", "random"
     }
     for row in found:
-        assert [
-            tuple(span) for span in row.secrets if span.kind != "random"
-        ] == pattern_spans(row.text)
+        announced = [tuple(span) for span in row.secrets if span.kind != "random"]
+        assert announced == pattern_spans(row.text)
     assert not plan_has(scanned, "Python|Arrow|Pandas|Exchange")
 
 
