@@ -64,7 +64,7 @@ def watermark_losses(
 ) -> DataFrame:
     """Per log and watermark delay, the rows that arrive behind the watermark.
 
-    That is the most that a live job loses with this delay as its tolerated disorder.
+    That is the most rows that are late for a live job with this delay as its tolerated disorder.
     """
     lag, seconds = F.col("lag_s"), (delay.total_seconds() for delay in delays)
     losses = (

@@ -136,9 +136,8 @@ def test_a_job_reads_a_log_with_a_hot_key_once(job, tables, spark, tmp_path, pro
     session.conf.set("spark.sql.shuffle.partitions", "64")
     sources = [deliver(tmp_path / t.table, t, map(ONE_HOT_KEY[t], range(900))) for t in tables]
     assert not job(session, *sources, f"{tmp_path}/out").isEmpty()
-    assert 800 * len(tables) < sum(
-        batch.numInputRows for batch in progress
-    ) <= 900 * len(tables) + 1
+    rows_read = sum(batch.numInputRows for batch in progress)
+    assert 800 * len(tables) < rows_read <= 900 * len(tables) + 1
 
 
 def carried_rows(spark, output):

@@ -129,9 +129,8 @@ def a_statement_of_ones_own_sees_every_event(spark, folder):
     )
     source = deliver(folder / "in", BEHAVIOR, [(1, 1, 1, "buy", 5)] * 2 + [(1, 1, 1, "pv", 60)])
     given = {**MINUTES, "statement": statement, "view": "all_actions"}
-    assert rows_of(
-        items.hot_items_sql(spark, source, str(folder), **given, options=LIVE)
-    ) == [("buy", 60, 2)]
+    answer = items.hot_items_sql(spark, source, str(folder), **given, options=LIVE)
+    assert rows_of(answer) == [("buy", 60, 2)]
 
 
 def a_failure_on_the_edge_of_a_step_still_continues_a_run(spark, folder):
