@@ -7,7 +7,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +52,7 @@ class Feed:
 
     name: str
     log: DataFrame
-    read_whole_log: Callable[[], DataFrame]
+    path: str
     select: Callable[[DataFrame], DataFrame]
 
     def events(self) -> DataFrame:
@@ -62,7 +61,14 @@ class Feed:
 
     def all_events(self) -> DataFrame:
         """All selected events so far, as a batch."""
-        return self.select(self.read_whole_log())
+        return self.select(self._whole_log())
+
+    def files(self) -> list[str]:
+        """The files that the log consists of now."""
+        return self._whole_log().inputFiles()
+
+    def _whole_log(self) -> DataFrame:
+        return read_table(self.log.sparkSession, self.path, self.log.schema)
 
 
 @dataclass(frozen=True)
@@ -91,9 +97,8 @@ class StreamJob:
         self.spark, self.options = spark, options
         self._output, self._checkpoint = output, f"{output}/_checkpoint"
         self._end_folder = f"{self._checkpoint}/end_of_log"
-        self._end_note = f"{self._end_folder}/input_bytes.json"
-        self._bytes_at_end = storage.read_note(spark, self._end_note)
-        self._sources: list[str] = []
+        self._end_note = f"{self._end_folder}/input_size.json"
+        self._size_at_end = storage.read_note(spark, self._end_note)
         self._feeds: list[Feed] = []
         self._queries: list[_Query] = []
         self._correctors: list[Callable[[int], None]] = []
@@ -150,8 +155,7 @@ class StreamJob:
         """The rows and columns that ``select`` takes from a log; each must have a ``ts``."""
         log = (self._read_in_seq_order if in_seq_order else self.read)(table, source)
         stored = source if self.options.input_format == "table" else self.path(_typed(table))
-        whole = partial(read_table, self.spark, stored, table.schema)
-        self._feeds.append(Feed(table.table, log, whole, select))
+        self._feeds.append(Feed(table.table, log, stored, select))
         return self._feeds[-1]
 
     def _read_in_seq_order(self, log: Table, source: str) -> DataFrame:
@@ -174,7 +178,6 @@ class StreamJob:
                 handover.position["lines"] = lines_before + lines.count()
                 handler(lines, batch_id)
 
-        self._sources.append(source)
         self.each_batch(query, stream_text(self.spark, source, self.reader_options()), number)
 
     def accept(self, parsed: ParsedLines, batch_id: int) -> DataFrame:
@@ -272,7 +275,7 @@ class StreamJob:
     def run(self) -> None:
         """Run the queries for as long as the options' ``mode`` says."""
         at_once = self.reads_all_at_once and self._awaits_end
-        was_finished = at_once or self._bytes_at_end is not None
+        was_finished = at_once or self._size_at_end is not None
         if was_finished and self.options.mode == "follow":
             raise CannotResumeError(f"{self._output} was finished; follow into a new output folder")
         start = {"parameters": self._parameters, "at_once": at_once}
@@ -283,13 +286,13 @@ class StreamJob:
             return
         finishes = was_finished or self.options.mode == "finished"
         for query in self._queries:
-            if query.awaits_end and finishes and self._bytes_at_end is None:
+            if query.awaits_end and finishes and self._size_at_end is None:
                 if self._is_paced():
                     drain(self.spark, query.writer)
-                self._bytes_at_end = self._input_bytes()
-                storage.write_note(self.spark, self._end_note, self._bytes_at_end)
+                self._size_at_end = self._input_size()
+                storage.write_note(self.spark, self._end_note, self._size_at_end)
             drain(self.spark, query.writer)
-        if self._bytes_at_end is not None:
+        if self._size_at_end is not None:
             self._correct_if_rows_were_missed()
 
     def _correct_if_rows_were_missed(self) -> None:
@@ -297,12 +300,12 @@ class StreamJob:
         spark, ledger = self.spark, f"{self._checkpoint}/corrections"
         attempts = sum(name.endswith(".begun.json") for name in storage.child_names(spark, ledger))
         covered = storage.read_note(spark, f"{ledger}/{attempts - 1}.done.json")
-        present = [self._input_bytes(), storage.total_bytes(spark, self.path("late_rows"))]
-        if present == (covered if attempts else [self._bytes_at_end, 0]):
+        present = [self._input_size(), storage.total_bytes(spark, self.path("late_rows"))]
+        if present == (covered if attempts else [self._size_at_end, 0]):
             return
         for feed in self._feeds:
             first = storage.read_note(spark, self._first_file_note(feed))
-            if first and first not in feed.read_whole_log().inputFiles():
+            if first and first not in feed.files():
                 raise CannotResumeError(f"late rows cannot be counted: the log has lost {first}")
         storage.write_note(spark, f"{ledger}/{attempts}.begun.json", True)
         for corrector in self._correctors:
@@ -313,7 +316,7 @@ class StreamJob:
         """A correction from a log whose start has been deleted would retract good results."""
         for feed in self._feeds if self._correctors else ():
             is_noted = storage.exists(self.spark, self._first_file_note(feed))
-            if not is_noted and (files := feed.read_whole_log().inputFiles()):
+            if not is_noted and (files := feed.files()):
                 storage.write_note(self.spark, self._first_file_note(feed), min(files))
 
     def _first_file_note(self, feed: Feed) -> str:
@@ -323,7 +326,6 @@ class StreamJob:
         return f"{self._checkpoint}/queries/{query}"
 
     def _stream_source(self, source: str, schema: str, limited: bool = True) -> DataFrame:
-        self._sources.append(source)
         return stream_table(self.spark, source, schema, self.reader_options(limited))
 
     def reader_options(self, limited: bool = True) -> dict[str, str]:
@@ -336,11 +338,12 @@ class StreamJob:
 
     def _is_paced(self) -> bool:
         """Once the end marker exists, all remaining files must share a micro-batch with it."""
-        is_open = self._bytes_at_end is None and not self.reads_all_at_once
+        is_open = self._size_at_end is None and not self.reads_all_at_once
         return is_open and bool(self.options.files_per_batch)
 
-    def _input_bytes(self) -> int:
-        return sum(storage.total_bytes(self.spark, source) for source in self._sources)
+    def _input_size(self) -> list[list[int]]:
+        """The files and bytes of each log. Bytes alone would miss a file that was being written."""
+        return [[len(f.files()), storage.total_bytes(self.spark, f.path)] for f in self._feeds]
 
 
 def clock_of(ts: Column | str) -> Column:

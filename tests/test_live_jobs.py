@@ -207,6 +207,15 @@ def files_that_go_back_in_the_log_are_refused(spark, folder):
         logins.late_logins(spark, elsewhere, str(folder))
 
 
+def a_file_that_was_still_being_written_at_the_end_is_counted_later(spark, folder):
+    failures(folder, (7, 10))
+    source = failures(folder, (7, 11))
+    (folder / "in/1.parquet").rename(folder / "in/_unfinished")
+    assert logins.login_fail_pairs(spark, source, str(folder)).count() == 0
+    (folder / "in/_unfinished").rename(folder / "in/1.parquet")
+    assert logins.login_fail_pairs(spark, source, str(folder)).count() == 1
+
+
 def a_job_refuses_to_resume_when_that_would_be_wrong(spark, folder):
     source = views(folder, (1, 10))
     traffic.page_view_counts(spark, source, str(folder))
@@ -239,6 +248,7 @@ def a_job_refuses_to_resume_when_that_would_be_wrong(spark, folder):
         payments_wait_for_a_receipt_log_that_lags,
         the_join_forgets_rows_that_can_find_no_more_partners,
         files_that_go_back_in_the_log_are_refused,
+        a_file_that_was_still_being_written_at_the_end_is_counted_later,
         a_job_refuses_to_resume_when_that_would_be_wrong,
     ],
 )
