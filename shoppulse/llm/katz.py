@@ -48,6 +48,7 @@ from shoppulse.llm.texts import blocks, bound_batches, text_or_empty
 Batches = Iterator[pa.RecordBatch]
 
 _SCORE = "struct<n_tokens: bigint, n_seen: bigint, log10_probability: double>"
+_UNMERGED_GRAMS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,21 @@ def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     return np.column_stack([distinct, np.bincount(place, counts).astype(np.uint64)])
 
 
+def _merged_counts(parts: Iterator[np.ndarray]) -> np.ndarray:
+    """Add up counted n-grams as they come, so one that every block has is not held that often."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) > max(2 * len(held[0]), _UNMERGED_GRAMS):
+            held = [_merged_once(held)]
+    return _merged_once(held)
+
+
+def _merged_once(parts: list[np.ndarray]) -> np.ndarray:
+    counted = np.vstack(parts)
+    return _counted(counted[:, :-1], counted[:, -1])
+
+
 def _summed(entries: Entries) -> Entries:
     distinct, place = distinct_rows(entries.numbers)
     return Entries.of(distinct, *(np.bincount(place, column) for column in entries.weights.T))
@@ -162,8 +178,7 @@ def _count_grams(
             yield from pack(GRAMS, layout.shard_of(counted[:, :-1]), Entries.of(counted))
 
     def per_shard(shard: int, inbox: Inbox) -> Batches:
-        counted = np.vstack([entries.numbers for _, entries in inbox])
-        counted = _counted(counted[:, :-1], counted[:, -1])
+        counted = _merged_counts(entries.numbers for _, entries in inbox)
         counts = counted[:, -1]
         spectrum = np.bincount(counts[counts <= reliable].view(np.int64), minlength=reliable + 1)
         yield from pack(GRAMS, shard, Entries.of(counted))
@@ -359,10 +374,9 @@ def score_katz(docs: DataFrame, models: Mapping[str, KatzModel], text: str = "te
     with the name of a model is replaced.
     """
     bound_batches(docs.sparkSession)
-    owner, score = unused_name(), unused_name()
-    scored = docs.withColumn(owner, F.xxhash64(text_or_empty(text)))
-    texts = scored.select(owner, text_or_empty(text)).toDF("owner", "text")
-    for name, model in models.items():
-        scores = broadcast_if_small(_scores(texts, model).toDF(owner, score))
-        scored = scored.join(scores, owner).withColumn(name, F.col(score)).drop(score)
-    return scored.drop(owner)
+    owner, text_hash = unused_name(), F.xxhash64(text_or_empty(text))
+    texts = docs.select(text_hash, text_or_empty(text)).toDF("owner", "text")
+    by_model = (_scores(texts, model).toDF(owner, name) for name, model in models.items())
+    scores = stored(functools.reduce(lambda one, other: one.join(other, owner), by_model))
+    keyed = docs.withColumn(owner, text_hash).drop(*models)
+    return keyed.join(broadcast_if_small(scores), owner).drop(owner)

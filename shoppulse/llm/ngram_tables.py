@@ -8,6 +8,7 @@ the split contexts, and a copy of the most frequent n-grams, whose tokens need n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -72,7 +73,7 @@ class WordCodes:
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The codes of words given by hash."""
         rank = self.common.get_indexer(hashes)
-        return np.where(rank >= 0, rank.view(np.uint64), hashes | np.uint64(1 << 63))
+        return np.where(rank >= 0, rank.view(np.uint64), hashes >> 2 | np.uint64(1 << 62))
 
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at every token, and the number of tokens in each text."""
@@ -80,7 +81,9 @@ class WordCodes:
         codes = self.of(hash_strings(words.distinct))[words.occurrences]
         tokens = np.insert(codes, offsets_of(words.per_text)[1:], boundary)
         place = places_in_runs(words.per_text + 1)
-        columns = [np.where(place >= back, np.roll(tokens, back), boundary) for back in range(order)]
+        columns = [
+            np.where(place >= back, np.roll(tokens, back), boundary) for back in range(order)
+        ]
         return np.column_stack(columns[::-1]), words.per_text + 1
 
 
@@ -128,7 +131,7 @@ class Level:
         """The probabilities that are known without asking a shard."""
         return self.probabilities(self.frequent_grams, self.shared_contexts)
 
-    def with_tables(self, inbox: Inbox):
+    def with_tables(self, inbox: Inbox) -> Iterator[tuple[int, Entries, Lookup, Lookup]]:
         """Take a shard's rows from its inbox; yield what follows with probabilities and weights."""
         counted, contexts, tables = [self.frequent_grams[:0]], [self.shared_contexts], None
         for kind, entries in inbox:

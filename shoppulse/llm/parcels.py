@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoppulse.llm.arrays import bytes_of, offsets_of, run_sums, to_binary
-from shoppulse.session import shuffle_partitions
 
 SCHEMA = "shard bigint, kind bigint, numbers binary, weights binary, owners binary, runs binary"
 
-_BYTE_LIMITS = np.uint64(128) ** np.arange(1, 10, dtype=np.uint64)
+# Numbers are converted in chunks that fit the processor's cache.
+_CHUNK = 1 << 15
 
 
 class Entries(NamedTuple):
@@ -48,21 +48,25 @@ class Entries(NamedTuple):
 Inbox = Iterator[tuple[int, Entries]]
 
 
-def _to_varints(values: np.ndarray, per_parcel: np.ndarray) -> pa.BinaryArray:
-    """Seven bits to a byte, whose top bit says that another follows."""
-    lengths = np.searchsorted(_BYTE_LIMITS, values, side="right") + 1
-    data, at = np.empty(lengths.sum(), np.uint8), offsets_of(lengths)[:-1]
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seven bits to a byte, whose top bit says that another follows; and each number's length."""
+    lengths, unfinished, digits = np.zeros(len(values), np.int32), np.arange(len(values)), []
     while len(values):
         goes_on = values >= 128
-        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        digits.append((unfinished, values.astype(np.uint8) | goes_on.view(np.uint8) << 7))
+        lengths[unfinished] = len(digits)
         longer = np.flatnonzero(goes_on)
-        values, at = values[longer] >> np.uint64(7), at[longer] + 1
-    return to_binary(data, run_sums(lengths, per_parcel))
+        values, unfinished = values[longer] >> np.uint64(7), unfinished[longer]
+    starts = offsets_of(lengths)
+    data = np.empty(starts[-1], np.uint8)
+    for place, (number, digit) in enumerate(digits):
+        data[starts[number] + place] = digit
+    return data, lengths
 
 
-def _from_varints(packed: pa.Array) -> np.ndarray:
-    data = bytes_of(packed)[0]
-    at = np.flatnonzero(data < 128)
+def _decoded(data: np.ndarray, first: int) -> np.ndarray:
+    """The numbers that end in the chunk from byte ``first``, each read from its end."""
+    at = first + np.flatnonzero(data[first : first + _CHUNK] < 128)
     values, unfinished = data[at].astype(np.uint64), np.arange(len(at))
     while len(longer := np.flatnonzero(data[at - 1] >= 128)):
         unfinished, at = unfinished[longer], at[longer] - 1
@@ -70,6 +74,17 @@ def _from_varints(packed: pa.Array) -> np.ndarray:
     return values
 
 
+def _to_varints(values: np.ndarray, per_parcel: np.ndarray) -> pa.BinaryArray:
+    chunks = map(_encoded, np.array_split(values, len(values) // _CHUNK + 1))
+    data, lengths = map(np.concatenate, zip(*chunks, strict=True))
+    return to_binary(data, run_sums(lengths, per_parcel))
+
+
+def _from_varints(packed: pa.Array) -> np.ndarray:
+    data = bytes_of(packed)[0]
+    return np.concatenate([_decoded(data, first) for first in range(0, len(data) + 1, _CHUNK)])
+
+
 def pack(kind: int, shards: np.ndarray | int, entries: Entries) -> Iterator[pa.RecordBatch]:
     """One parcel for each shard that an entry is bound for. A run of one owner names it once."""
     size = len(entries.owners)
@@ -104,7 +119,9 @@ def unpack(parcels: pa.RecordBatch) -> Entries:
 
 
 def by_shard(
-    parcels: DataFrame, handle: Callable[[int, Inbox], Iterator[pa.RecordBatch]], schema: str = SCHEMA
+    parcels: DataFrame,
+    handle: Callable[[int, Inbox], Iterator[pa.RecordBatch]],
+    schema: str = SCHEMA,
 ) -> DataFrame:
     """Shuffle the parcels and stream each shard's entries through ``handle``, by rising kind."""
 
@@ -119,5 +136,5 @@ def by_shard(
         for shard, own in itertools.groupby(pieces(batches), lambda piece: piece[0]):
             yield from handle(shard, (piece[1:] for piece in own))
 
-    dealt = parcels.repartition(shuffle_partitions(parcels.sparkSession), "shard")
-    return dealt.sortWithinPartitions("shard", "kind").mapInArrow(each_shard, schema)
+    dealt = parcels.repartition("shard").sortWithinPartitions("shard", "kind")
+    return dealt.mapInArrow(each_shard, schema)
