@@ -34,7 +34,7 @@ _FITTING_BLOCK_BYTES = 1 << 19
 # An average is taken per this many n-grams, those of some hundred words, so inputs are near one.
 _PER_GRAMS = 1000
 # Each step hides this share of the n-grams, as misspellings do, so that none is relied on alone.
-_DROPOUT = 0.3
+_DROPOUT = 0.35
 
 
 def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
