@@ -31,6 +31,8 @@ GRAM_LENGTHS = range(3, 7)
 
 _SCORING_BLOCK_BYTES = 4 << 20
 _FITTING_BLOCK_BYTES = 1 << 19
+# Each of these tasks sends its best n-grams of the bounded sample on to a single one.
+_RANKING_TASKS = 8
 # An average is taken per this many n-grams, those of some hundred words, so inputs are near one.
 _PER_GRAMS = 1000
 # Each step hides this share of the n-grams, as misspellings do, so that none is relied on alone.
@@ -121,7 +123,7 @@ def _telling_grams(sample: DataFrame, keep: int) -> pd.Index:
     texts, toxic = F.sum("texts"), F.sum("toxic")
     association = (toxic - toxic_share * texts) ** 2 / (texts * (size + 1 - texts))
     ranked = partial.groupBy("gram").agg(association.alias("association"))
-    best = ranked.orderBy(F.desc("association"), "gram").limit(keep)
+    best = ranked.coalesce(_RANKING_TASKS).orderBy(F.desc("association"), "gram").limit(keep)
     return pd.Index(best.toArrow()["gram"].to_numpy())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoppulse.llm.frames import stored
 from shoppulse.llm.texts import text_or_empty
 
+_LOT_BITS = 43
 _SAMPLE_PARTITION_BYTES = 2 << 20
 
 
@@ -36,14 +37,23 @@ def labelled_sample(
     known = labels.where(F.col(label).cast("int").isin(0, 1))
     known = known.groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    texts = texts.withColumn("draw", F.xxhash64("key", "text"))
+    lot = F.shiftrightunsigned(F.xxhash64("key"), 64 - _LOT_BITS)
+    of_text = F.shiftrightunsigned(F.xxhash64("text"), _LOT_BITS + 1)
+    texts = texts.withColumn("draw", F.shiftleft(lot, 63 - _LOT_BITS) + of_text)
     sized = texts.select("key", "draw", F.octet_length("text").alias("bytes"))
     candidates = sized.where(F.col("bytes") <= bound.text_bytes).distinct().join(known, "key")
 
-    drawn = candidates.orderBy("draw").limit(bound.rows).toArrow()
+    # Only the keys with the lowest lots are joined and ranked, and more only if they are too few.
+    share = 2 * bound.rows / max(labels.count(), 1)
+    while True:
+        lowest = candidates.where(lot < share * 2**_LOT_BITS)
+        drawn = lowest.orderBy("draw").limit(bound.rows).toArrow()
+        if len(drawn) == bound.rows or share >= 1:
+            break
+        share *= 16
     drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= bound.text_bytes)
-    chosen = docs.sparkSession.createDataFrame(drawn.select(["draw", "label"]))
-    sample = texts.join(F.broadcast(chosen), "draw").select("draw", "text", "label").distinct()
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
+    sample = texts.join(chosen, ["key", "draw"]).select("draw", "text", "label").distinct()
     partitions = int(drawn["bytes"].to_numpy().sum()) // _SAMPLE_PARTITION_BYTES + 1
     return stored(sample.repartition(partitions))
 

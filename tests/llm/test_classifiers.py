@@ -85,9 +85,8 @@ def test_the_attention_gradients_equal_finite_differences():
     model = quality.QualityModel.untrained(96, np.zeros(quality.FEATURES), 4)
     for weights in model.weights.values():
         weights += draw.normal(0, 0.3, weights.shape)
-    features, sizes, labels = draw.random(
-        (6, quality.FEATURES)
-    ), np.array([1, 2, 3]), np.array([0, 1, 0])
+    features = draw.random((6, quality.FEATURES))
+    sizes, labels = np.array([1, 2, 3]), np.array([0, 1, 0])
 
     def loss():
         scores = model.forward(features, sizes).probabilities
@@ -127,7 +126,7 @@ def test_fitting_on_nothing_or_on_odd_rows_of_one_class(narrow_spark, fit, label
 
 def test_the_sample_keeps_both_bounds_whatever_the_partitioning(narrow_spark):
     docs = corpus(narrow_spark, ((n, "x" * 100) for n in range(200)))
-    labels = labels_of(narrow_spark, "y", ((n, n % 2) for n in range(100)))
+    labels = labels_of(narrow_spark, "y", ((n, n % 2) for n in range(100, 3000)))
 
     def sample(rows, bound):
         return sorted(labelled_sample(rows, labels, "y", bound, "doc_id", "text").collect())
