@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from shoppulse.analytics import pages as page_analytics
 from shoppulse.functions.visitors import estimated_visitors, visitor_sketch
-from shoppulse.plans import ads, items, marketing, orders, overview, pages, payments
+from shoppulse.plans import ads, items, logins, marketing, orders, overview, pages, payments
+from shoppulse.streaming.job import StreamJob
+
+UNSCALABLE = "CartesianProduct|NestedLoop|SinglePartition|Python|Arrow|Pandas"
 
 
 def plan_of(result):
@@ -34,7 +37,25 @@ def plan_of(result):
 )
 def test_no_plan_pairs_all_rows_gathers_them_or_calls_python_per_row(query, spark, sample):
     plan = plan_of(query(spark, sample))
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Arrow|Pandas", plan)
+    assert not re.search(UNSCALABLE, plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        items.hot_items_sql_job,
+        logins.login_fail_bursts,
+        orders.order_timeout_job,
+        payments.pay_receipt_join_job,
+    ],
+)
+def test_nor_does_the_plan_of_what_a_job_publishes(job, narrow_spark, sample, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        StreamJob, "publish", lambda _job, _table, rows, *_: plans.append(plan_of(rows))
+    )
+    job(narrow_spark, sample)
+    assert plans and not any(re.search(UNSCALABLE, plan) for plan in plans)
 
 
 def test_hot_items_reads_three_columns_and_filters_in_the_scan(spark, sample):
