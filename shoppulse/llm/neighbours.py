@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import places_in_runs, to_lists
@@ -21,12 +21,12 @@ from shoppulse.llm.frames import stored
 from shoppulse.llm.pruned_graph import NO_NODE, Graph, padded_rows
 from shoppulse.operators.ranking import top_n
 
-_NODE_SCHEMA = "shard int, ids array<bigint>, vector array<double>, edges array<int>, entry boolean"
+_NODE_SCHEMA = (
+    "node int, shard int, ids array<bigint>, vector array<double>, edges array<int>, entry boolean"
+)
 _FOUND_SCHEMA = "query_id bigint, query bigint, id bigint, distance double"
 _QUERIES_AT_ONCE = 128
-# Spare partitions make it rare for the hash to put two groups, each much work, into one task.
-_PARTITIONS_PER_GROUP = 4
-_MAX_PARTITIONS = 200_000
+_MAX_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -54,11 +54,11 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _grouped(rows: DataFrame, groups: int, *keys: str):
-    """Group by ``keys`` and by vector length, in more tasks than the few bytes would be given."""
-    sized = rows.withColumn("dimensions", F.size("vector"))
-    partitions = min(groups * _PARTITIONS_PER_GROUP, _MAX_PARTITIONS)
-    return sized.repartition(partitions, "dimensions", *keys).groupBy("dimensions", *keys)
+def _grouped(rows: DataFrame, group: Column, groups: int) -> GroupedData:
+    """Group by a number and by vector length. Each group, small but much work, gets a task."""
+    tasks = min(groups, _MAX_TASKS)
+    keys = {"task": (group % tasks).cast("int"), "group": group, "dimensions": F.size("vector")}
+    return rows.withColumns(keys).repartitionById(tasks, "task").groupBy(*keys)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -106,7 +106,7 @@ def build_index(
 
     shards = max(-(-vectors.count() // shard_rows), 1)
     dealt = _usable(vectors, key, vector).withColumn("shard", _dealt(shards))
-    nodes = _grouped(dealt, shards, "shard").applyInArrow(build, f"node int, {_NODE_SCHEMA}")
+    nodes = _grouped(dealt, F.col("shard"), shards).applyInArrow(build, _NODE_SCHEMA)
     return GraphIndex(stored(nodes), shards)
 
 
@@ -169,7 +169,8 @@ def nearest_neighbours(
         index.nodes.withColumn("block", _each_of(query_blocks)),
         asking.withColumn("shard", _each_of(index.shards)),
     )
-    shards, blocks = (_grouped(s, index.shards * query_blocks, "shard", "block") for s in sides)
+    visit = F.col("shard").cast("bigint") * query_blocks + F.col("block")
+    shards, blocks = (_grouped(side, visit, index.shards * query_blocks) for side in sides)
     found = shards.cogroup(blocks).applyInArrow(search, _FOUND_SCHEMA)
     ranked = top_n(found, ["query_id", "query"], [F.col("distance"), F.col("id")], k)
     return ranked.select("query_id", "rank", F.col("id").alias("neighbour_id"), "distance")
