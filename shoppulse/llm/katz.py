@@ -48,7 +48,8 @@ from shoppulse.llm.texts import blocks, bound_batches, text_or_empty
 Batches = Iterator[pa.RecordBatch]
 
 _SCORE = "struct<n_tokens: bigint, n_seen: bigint, log10_probability: double>"
-_UNMERGED_GRAMS = 2_000_000
+_BLOCK_BYTES = 3 << 20
+_UNMERGED_GRAMS = 500_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def _merged_counts(parts: Iterator[np.ndarray]) -> np.ndarray:
     held = []
     for part in parts:
         held.append(part)
-        if sum(map(len, held)) > max(2 * len(held[0]), _UNMERGED_GRAMS):
+        if sum(map(len, held)) > 1.5 * len(held[0]) + _UNMERGED_GRAMS:
             held = [_merged_once(held)]
     return _merged_once(held)
 
@@ -153,7 +154,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
     """The stored ``word`` hash and ``count`` of every token."""
 
     def per_block(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in blocks(batches, _BLOCK_BYTES):
             words = words_of(block["text"])
             hashes = np.append(hash_strings(words.distinct), BOUNDARY)
             counts = np.append(np.bincount(words.occurrences), len(block))
@@ -169,7 +170,7 @@ def _count_grams(
     """The stored counts of one order with their summaries, from word counts or else from texts."""
 
     def per_block(batches: Batches) -> Batches:
-        for block in batches if order == 1 else blocks(batches):
+        for block in batches if order == 1 else blocks(batches, _BLOCK_BYTES):
             if order == 1:
                 words = codes.of(block["word"].to_numpy().view(np.uint64))
                 counted = _counted(words[:, None], block["count"].to_numpy())
@@ -259,10 +260,11 @@ def fit_katz(
     common = int(counts[np.cumsum(sizes[::-1])[::-1] > max_shared].max(initial=1)) + 1
     ranked = words.where(F.col("count") >= common).toArrow()
     ranked = ranked.sort_by([("count", "descending"), ("word", "ascending")])
-    codes = WordCodes(pd.Index(ranked["word"].to_numpy().view(np.uint64)))
+    context = docs.sparkSession.sparkContext
+    codes = WordCodes(context.broadcast(pd.Index(ranked["word"].to_numpy().view(np.uint64))))
 
     model = KatzModel(codes, [], [], tokens, int(sizes.sum()))
-    shards = max(tokens // shard_tokens + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    shards = max(tokens // shard_tokens + 1, context.defaultParallelism)
     hot = max(tokens // max_shared + 1, tokens // (64 * shards))
     split = np.empty((0, 0), np.uint64)
     for length in range(1, order + 1):
@@ -271,7 +273,7 @@ def fit_katz(
         frequent = common if length == 1 else max(tokens // max_shared + 1, min(hot, 32))
         source = words if length == 1 else texts
         model = _with_next_order(model, source, layout, frequent, discounted_counts + 1)
-        counted = model.levels[-1].frequent_grams
+        counted = model.levels[-1].frequent_grams.value
         split = counted[counted[:, -1] >= hot, :-1]
     return model
 
@@ -288,7 +290,8 @@ def _with_next_order(
     grams = counts.where(F.col("kind") == GRAMS)
     contexts = _weigh_contexts(grams, layout, discounts, frequent, model)
     (shared,) = _collect_summaries(contexts, {CONTEXT_SUMS: (order - 1, 3)})
-    level = Level(layout, discounts, _normalised(shared), frequent_grams.numbers)
+    for_all_tasks = source.sparkSession.sparkContext.broadcast(frequent_grams.numbers)
+    level = Level(layout, discounts, _normalised(shared), for_all_tasks)
     table = grams.union(contexts.where(F.col("kind") == CONTEXTS))
     return replace(model, levels=[*model.levels, level], tables=[*model.tables, table])
 
@@ -344,7 +347,7 @@ def _scores(texts: DataFrame, model: KatzModel) -> DataFrame:
     codes, top, order = model.codes, model.levels[-1], len(model.levels)
 
     def ask(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in blocks(batches, _BLOCK_BYTES):
             (grams, sizes), owners = codes.grams(block["text"], order), block["owner"].to_numpy()
             rows = np.column_stack([np.ones_like(sizes), sizes, np.zeros_like(sizes)])
             yield from _pack_tallies(_by_owner(Entries.of(rows, 0 * sizes, owners=owners)), top)

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 
 from shoppulse.llm.arrays import hash_strings, hash_tuples, offsets_of, places_in_runs
 from shoppulse.llm.parcels import Entries, Inbox
@@ -68,11 +69,11 @@ class Lookup:
 class WordCodes:
     """A common word's code is its rank, which packs into few bytes; any other's is its hash."""
 
-    common: pd.Index
+    common: Broadcast[pd.Index]
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The codes of words given by hash."""
-        rank = self.common.get_indexer(hashes)
+        rank = self.common.value.get_indexer(hashes)
         return np.where(rank >= 0, rank.view(np.uint64), hashes >> 2 | np.uint64(1 << 62))
 
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +117,7 @@ class Level:
     layout: Layout
     discounts: np.ndarray
     shared_contexts: Entries
-    frequent_grams: np.ndarray
+    frequent_grams: Broadcast[np.ndarray]
     added_count: float = 0.0
 
     def probabilities(self, counted: np.ndarray, contexts: Entries) -> Lookup:
@@ -129,11 +130,11 @@ class Level:
     @cached_property
     def frequent(self) -> Lookup:
         """The probabilities that are known without asking a shard."""
-        return self.probabilities(self.frequent_grams, self.shared_contexts)
+        return self.probabilities(self.frequent_grams.value, self.shared_contexts)
 
     def with_tables(self, inbox: Inbox) -> Iterator[tuple[int, Entries, Lookup, Lookup]]:
         """Take a shard's rows from its inbox; yield what follows with probabilities and weights."""
-        counted, contexts, tables = [self.frequent_grams[:0]], [self.shared_contexts], None
+        counted, contexts, tables = [self.frequent_grams.value[:0]], [self.shared_contexts], None
         for kind, entries in inbox:
             if kind == GRAMS:
                 counted.append(entries.numbers)

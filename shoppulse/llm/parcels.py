@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoppulse.llm.arrays import bytes_of, offsets_of, run_sums, to_binary
+from shoppulse.llm.arrays import bytes_of, offsets_of, run_sums, spans_of_about, to_binary
 
 SCHEMA = "shard bigint, kind bigint, numbers binary, weights binary, owners binary, runs binary"
 
 # Numbers are converted in chunks that fit the processor's cache.
 _CHUNK = 1 << 15
+# Unpacked and worked on, entries take some thirty times their packed size.
+_UNPACKED_AT_ONCE_BYTES = 2 << 20
 
 
 class Entries(NamedTuple):
@@ -129,7 +131,9 @@ def by_shard(
         for batch in batches:
             shard, kind = batch["shard"].to_numpy(), batch["kind"].to_numpy()
             starts = np.flatnonzero(np.diff(shard, prepend=-1) | np.diff(kind, prepend=-1))
-            for start, end in itertools.pairwise([*starts, len(batch)]):
+            sizes = bytes_of(batch["numbers"])[1]
+            ends = [span.stop for span in spans_of_about(sizes, _UNPACKED_AT_ONCE_BYTES)]
+            for start, end in itertools.pairwise(sorted({*starts, *ends})):
                 yield int(shard[start]), int(kind[start]), unpack(batch[start:end])
 
     def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,7 +70,7 @@ def test_scores_equal_the_textbook_model(narrow_spark, order, max_shared):
     model = fit_katz(
         corpus(narrow_spark, training), order=order, shard_tokens=900, max_shared=max_shared
     )
-    assert all(len(level.frequent_grams) <= max_shared for level in model.levels)
+    assert all(len(level.frequent_grams.value) <= max_shared for level in model.levels)
     docs = with_extras(corpus(narrow_spark, rows), "owner", "score", "shard", "katz")
     scored = score_katz(docs, {"katz": model, "base": model.additive_unigrams(0.1)}).collect()
     assert len(scored) == len(rows) and extras_are_intact(scored, "owner", "score", "shard")
