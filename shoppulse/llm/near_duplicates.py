@@ -280,12 +280,26 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One whole row of each class of :func:`near_duplicate_classes`: one with the least key."""
-    digest, class_id = unused_name(), unused_name()
+    """One whole row of each class of :func:`near_duplicate_classes`: one with the least key.
+
+    Whole rows pass through a single join. Only those that repeat the key and text of the row to be
+    kept are grouped as well.
+    """
+    digest, class_id, leads = unused_name(), unused_name(), unused_name()
     classes = _shared_classes(docs, similarity, key, text)
-    classes = classes.withColumnsRenamed({"digest": digest, "class_id": class_id})
+    classes = classes.select("digest", "class_id", "leads").toDF(digest, class_id, leads)
     rows = docs.withColumn(digest, _digest(text))
-    alone = rows.join(broadcast_if_small(classes.select(digest)), digest, "left_anti")
-    leaders = broadcast_if_small(classes.where("leads").select(digest, class_id))
-    leading = rows.join(leaders, digest).where(F.col(key).eqNullSafe(F.col(class_id)))
-    return alone.unionByName(leading.dropDuplicates([digest]).drop(class_id)).drop(digest)
+    is_leader = F.col(leads) & F.col(key).eqNullSafe(F.col(class_id))
+
+    leaders = rows.join(broadcast_if_small(classes), digest).where(is_leader)
+    repeated = stored(leaders.groupBy(classes.columns).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        once_each = rows.limit(0)
+    else:
+        copies = rows.join(broadcast_if_small(repeated), digest).where(is_leader)
+        once_each = copies.dropDuplicates([digest]).drop(class_id, leads)
+        settled = repeated.withColumn(leads, F.lit(False))
+        classes = stored(classes.join(repeated, digest, "left_anti").union(settled))
+    judged = rows.join(broadcast_if_small(classes), digest, "left")
+    kept = judged.where(F.col(leads).isNull() | is_leader).drop(class_id, leads)
+    return kept.unionByName(once_each).drop(digest)

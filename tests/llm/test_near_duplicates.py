@@ -1,11 +1,13 @@
 import itertools
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from shoppulse.llm.darts import WeightedSets, signatures
+from shoppulse.llm.frames import broadcast_if_small
 from shoppulse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import corpus, extras_are_intact, odd_rows, prose, with_extras, words
 from tests.support import in_order
@@ -69,11 +71,16 @@ def test_classes_equal_those_of_comparing_all_pairs(narrow_spark, tile_bytes):
     assert in_order(found.collect()) == all_pairs_classes(rows)
 
 
-def test_one_whole_row_of_each_class_stays(narrow_spark):
-    rows, extras = hard_rows(), ("class_id", "digest", "leads", "bytes")
-    kept = drop_near_duplicates(with_extras(corpus(narrow_spark, rows), *extras)).collect()
+@pytest.mark.parametrize("broadcast_rows", [500_000, -1])
+def test_one_whole_row_of_each_class_stays(narrow_spark, monkeypatch, broadcast_rows):
+    bounded = partial(broadcast_if_small, max_rows=broadcast_rows)
+    monkeypatch.setattr("shoppulse.llm.near_duplicates.broadcast_if_small", bounded)
+    spark, rows = narrow_spark.newSession(), hard_rows()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    extras = "class_id", "digest", "leads", "bytes", "count"
+    kept = drop_near_duplicates(with_extras(corpus(spark, rows), *extras)).collect()
     classes = Counter((least, size) for _, least, size in all_pairs_classes(rows))
-    expected = Counter({least: 0 for least, _ in classes})
+    expected = Counter()
     for (least, size), members in classes.items():
         expected[least] += members // size
     assert Counter(row.doc_id for row in kept) == expected
