@@ -52,9 +52,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has no ids."""
-    encoded = byte_pairs.encode(docs, queries.byte_pair_codec()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has no ids.
+
+    ``round_trips`` says whether the ids decode to the very bytes of the text, as they do for any
+    valid UTF-8.
+    """
+    both = unused_name()
+    encoded = byte_pairs.round_trip(docs, queries.byte_pair_codec(), output=both)
+    ids, original = F.col(both)["token_ids"], F.coalesce("text", F.lit("")).cast("binary")
+    columns = {
+        "token_ids": ids,
+        "n_tokens": F.size(ids).cast("bigint"),
+        "round_trips": F.col(both)["decoded"] == original,
+    }
+    return encoded.withColumns(columns).drop("text", both)
 
 
 STAGES = [
