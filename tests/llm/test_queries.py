@@ -165,11 +165,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(
     assert Counter(decoded.to_pylist()) == Counter(
         (row.text or "").encode() for row in given.collect()
     )
-    assert extras_are_intact(encoded, *extras)
+    assert extras_are_intact(encoded, *extras) and all(row.round_trips for row in encoded)
 
 
 def test_the_pipeline_runs_on_empty_tables(narrow_spark, tmp_path):
     for name, schema in queries.SCHEMAS.items():
         no_rows(narrow_spark, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     encoded = corpus_pipeline.run(narrow_spark, str(tmp_path))
-    assert encoded.columns[-2:] == ["token_ids", "n_tokens"] and encoded.isEmpty()
+    assert encoded.columns[-3:] == ["token_ids", "n_tokens", "round_trips"] and encoded.isEmpty()
