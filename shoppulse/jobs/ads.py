@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shoppulse.analytics.ads import CAP_KEY, DAILY_CAP, ClickCap
 from shoppulse.analytics.items import PAST_HOUR
 from shoppulse.analytics.selection import clicks
-from shoppulse.functions.time import day_of, shift
+from shoppulse.functions.time import day_of
 from shoppulse.operators.sliding import Sliding, window_totals
-from shoppulse.operators.tumbling import tumbling_counts
+from shoppulse.operators.tumbling import pane_counts
 from shoppulse.sinks.tables import append_batch
 from shoppulse.sources.logs import AD_CLICKS
 from shoppulse.streaming.job import StreamJob
@@ -61,8 +61,7 @@ def ad_clicks_by_province(
     def count(step: EventStep) -> None:
         numbered = step.cache(_number_clicks(job, step, rule))
         step.publish("warnings", rule.warnings(numbered))
-        panes = tumbling_counts(rule.passed(numbered), windows.pane, ["province"])
-        panes = panes.select("province", shift("window_end", -windows.pane).alias("ts"), "cnt")
+        panes = pane_counts(rule.passed(numbered), windows.pane, ["province"])
         counts = window_totals(step.spans(windows, panes), windows, ["province"])
         step.publish("counts", step.closed_windows(counts))
 

@@ -15,13 +15,19 @@ from shoppulse.functions.time import instant, interval, shift
 from shoppulse.operators import sliding
 from shoppulse.operators.ranking import apply_changes, changes_between, net_changes
 from shoppulse.operators.sliding import Sliding
+from shoppulse.operators.tumbling import pane_counts
 from shoppulse.sinks.reports import append_reports, replace_reports
 from shoppulse.sinks.tables import append_batch, write_table
 from shoppulse.sources.logs import BEHAVIOR
 from shoppulse.sources.tables import no_rows, read_output, read_table
 from shoppulse.streaming.job import StreamJob
 from shoppulse.streaming.options import FINISHED_LOG, StreamOptions
-from shoppulse.streaming.steps import EventStep, panes_in_event_order, rows_in_event_order
+from shoppulse.streaming.steps import (
+    EventStep,
+    all_rows_at_once,
+    panes_in_event_order,
+    rows_in_event_order,
+)
 
 _RANK_PANES = """
 SELECT item_id, cnt, window_end, row_num
@@ -38,7 +44,7 @@ WHERE row_num <= {n}
 """
 
 _RANK_COUNTS = """
-SELECT item_id, window_end, cnt, row_num, batch
+SELECT item_id, window_end, cnt, row_num, file
 FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
     FROM {counts}
@@ -137,10 +143,13 @@ def hot_items_sql(
         job.publish("changelog", changes_between(before, current), step.batch_id)
         step.carry("provisional", current.where(F.col("window_end") > step.end))
 
+    keys = ["item_id", "behavior"]
     if statement:
         rows_in_event_order(job, [events], windows.pane, revise)
+    elif job.reads_all_at_once:
+        all_rows_at_once(job, [events], revise, lambda rows: pane_counts(rows, windows.pane, keys))
     else:
-        panes_in_event_order(job, events, windows.pane, ["item_id", "behavior"], revise)
+        panes_in_event_order(job, events, windows.pane, keys, revise)
     try:
         job.run()
     finally:
@@ -167,7 +176,7 @@ def hot_items_table(
     windows = Sliding(size, slide)
     job = StreamJob(spark, output, options, size=size, slide=slide, n=n)
     handovers = job.handovers("ranking")
-    nothing = no_rows(spark, f"{_COUNTS}, row_num int, batch bigint")
+    nothing = no_rows(spark, f"{_COUNTS}, row_num int, file string")
 
     def count(step: EventStep) -> None:
         counts = sliding.window_totals(step.spans(windows), windows, ["item_id"])
@@ -177,7 +186,7 @@ def hot_items_table(
         return apply_changes(job.table("changelog", f"is_add boolean, {_COUNTS}, row_num int"))
 
     def publish(before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        changes = changes_between(before.drop("batch"), after.drop("batch"))
+        changes = changes_between(before.drop("file"), after.drop("file"))
         job.publish("changelog", changes, batch_id)
 
     def rank(counts: DataFrame, batch_id: int) -> None:
@@ -188,17 +197,18 @@ def hot_items_table(
             with storage.cached(spark.sql(_RANK_COUNTS, counts=candidates, n=n)) as ranked:
                 publish(before, ranked, batch_id)
                 # One batch holds all counts of a window, and only the latest can still gain files.
-                (latest,) = ranked.agg(F.max("batch")).first()
-                handover.carry("published", ranked.where(F.col("batch") == F.lit(latest)))
+                batch = F.regexp_extract("file", r"batch=(\d+)/[^/]+$", 1).cast("bigint")
+                (latest,) = ranked.agg(F.max(batch)).first()
+                handover.carry("published", ranked.where(batch == F.lit(latest)))
 
     def rank_again(batch_id: int) -> None:
-        counts = job.table("counts", _COUNTS).withColumn("batch", F.lit(batch_id))
+        counts = job.table("counts", _COUNTS).withColumn("file", F.lit(""))
         publish(published(), spark.sql(_RANK_COUNTS, counts=counts, n=n), batch_id)
 
     views = job.feed(BEHAVIOR, source, _item_views)
     panes_in_event_order(job, views, windows.pane, ["item_id"], count)
-    batch = F.regexp_extract("_metadata.file_path", r"batch=(\d+)/[^/]+$", 1).cast("bigint")
-    job.each_batch("ranking", job.read_own("counts", _COUNTS).withColumn("batch", batch), rank)
+    stored = job.read_own("counts", _COUNTS).withColumn("file", F.col("_metadata.file_path"))
+    job.each_batch("ranking", stored, rank)
     job.on_correction(rank_again)
     job.run()
     job.table("counts", _COUNTS).createOrReplaceTempView(view)

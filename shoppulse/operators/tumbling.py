@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import interval, window_end
+from shoppulse.functions.time import interval, shift, window_end
 
 # The column that carries a stream's watermark.
 CLOCK = "clock"
@@ -33,6 +33,12 @@ def tumbling_counts(events: DataFrame, size: timedelta, keys: Sequence[str] = ()
     return tumbling(events, size, keys).agg(F.count("*").alias("cnt")).drop("window")
 
 
+def pane_counts(events: DataFrame, pane: timedelta, keys: Sequence[str]) -> DataFrame:
+    """The same named by each window's start, as rows that stand for ``cnt`` events at ``ts``."""
+    counts = tumbling_counts(events, pane, keys)
+    return counts.withColumn("ts", shift("window_end", -pane)).drop("window_end")
+
+
 def salted_counts(events: DataFrame, size: timedelta, salts: int) -> DataFrame:
     """Events per window, counted under ``salts`` keys and then summed.
 

@@ -18,14 +18,14 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import TICK, instant, micros, shift
 from shoppulse.operators.sliding import Sliding, pane_spans
-from shoppulse.operators.tumbling import CLOCK, tumbling_counts
+from shoppulse.operators.tumbling import CLOCK, pane_counts, tumbling_counts
 from shoppulse.storage import cached
 from shoppulse.streaming.handover import Handover
 from shoppulse.streaming.job import END_OF_TIME, FIRST_CORRECTION, Feed, StreamJob, clock_of
@@ -145,15 +145,22 @@ def rows_in_event_order(
         results_in_event_order(job, feeds, held_back, every, handler)
 
 
-def all_rows_at_once(job: StreamJob, feeds: Sequence[Feed], handler: EventHandler) -> None:
-    """Hand the first micro-batch of a job that ``reads_all_at_once`` to ``handler``."""
+def all_rows_at_once(
+    job: StreamJob,
+    feeds: Sequence[Feed],
+    handler: EventHandler,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Hand the first micro-batch of a job that ``reads_all_at_once``, condensed, to ``handler``."""
 
     def run_step(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            _whole_log_step(job, batch.where(F.col(CLOCK).isNull()).drop(CLOCK), handler, batch_id)
+            rows = batch.where(F.col(CLOCK).isNull()).drop(CLOCK)
+            _whole_log_step(job, condense(rows), handler, batch_id)
 
     def correct(batch_id: int) -> None:
-        _whole_log_step(job, _stacked([feed.all_events() for feed in feeds]), handler, batch_id)
+        rows = _stacked([feed.all_events() for feed in feeds])
+        _whole_log_step(job, condense(rows), handler, batch_id)
 
     events = _stacked([feed.events() for feed in feeds])
     job.each_batch(_QUERY, job.with_end_marker(events), run_step)
@@ -177,12 +184,7 @@ def panes_in_event_order(
 
     The state has one count per key and pane instead of one per key and overlapping window.
     """
-
-    def count(events: DataFrame) -> DataFrame:
-        counts = tumbling_counts(events, pane, keys)
-        return counts.withColumn("ts", shift("window_end", -pane)).drop("window_end")
-
-    results_in_event_order(job, [feed], count, pane, handler)
+    results_in_event_order(job, [feed], partial(pane_counts, pane=pane, keys=keys), pane, handler)
 
 
 def publish_windows(
