@@ -20,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,23 @@ from shoppulse.llm.texts import Words, bound_batches, with_text_result
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that the ``regex`` package knows beyond Unicode 16.0. The tiktoken library
+# takes them for unassigned, and so splits a text around them.
+_AFTER_UNICODE_16 = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = chr(0xFFFF)
+
 _NONE = -1
 
 
@@ -73,11 +91,25 @@ class BytePairCodec:
         keys = left.astype(np.int64) * len(self.tokens) + right
         return self.merged_ids[self.pairs.get_indexer(keys)]
 
+    def split(self, texts: pa.Array) -> Words:
+        """The matches of the pattern in each text, by the letters and numbers of Unicode 16.0."""
+        pattern = regex.compile(self.pattern)
+
+        def matches(text: str, masked: str) -> list[str]:
+            if masked == text:
+                return pattern.findall(text)
+            return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+        masked_texts = pc.replace_substring_regex(texts, _AFTER_UNICODE_16, _NEVER_ASSIGNED)
+        found = [
+            pa.array(matches(text.as_py(), masked.as_py()), pa.string())
+            for text, masked in zip(texts, masked_texts, strict=True)
+        ]
+        return Words.of_lists(to_lists(pa.concat_arrays(found), np.array([*map(len, found)])))
+
     def encode_block(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        find_words = regex.compile(self.pattern).findall
-        found = [pa.array(find_words(text.as_py()), pa.string()) for text in texts]
-        words = Words.of_lists(to_lists(pa.concat_arrays(found), np.array([*map(len, found)])))
+        words = self.split(texts)
         encoded = _Replay(self, words.distinct).run()
         ids = encoded.take(words.occurrences).flatten()
         return to_lists(ids, words.sum_by_text(encoded.value_lengths().to_numpy()))
@@ -160,8 +192,8 @@ def encode(
     """``docs`` with the token ids of each whole text. Nothing is shuffled.
 
     The spelling of a special token is ordinary text, and of equal pairs the leftmost merges first.
-    Letters and numbers are those of the Unicode version that the ``regex`` package knows. A null
-    or empty text has no ids, repeated rows stay, and a column named ``output`` is replaced.
+    Letters and numbers are those of Unicode 16.0, as in the tiktoken library. A null or empty text
+    has no ids, repeated rows stay, and a column named ``output`` is replaced.
     """
     return with_text_result(docs, text, output, "array<int>", codec.encode_block)
 

@@ -85,6 +85,22 @@ def test_replay_equals_merging_word_by_word(codecs, texts):
     assert codec.encode_block(pa.array(texts)).to_pylist() == [*map(library.encode_ordinary, texts)]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    (matched,) = byte_pairs.BytePairCodec.of(ranks, kind).encode_block(pa.array([text])).to_pylist()
+    differing = set(bytes(matched).decode()) ^ set(bytes(library.encode_ordinary(text)).decode())
+    assert len(differing) == 0
+
+
+def test_a_recently_added_letter_splits_a_text_as_in_the_library(codecs):
+    codec, library = codecs
+    texts = ["a\u0558's b", "plain's", "", "7\U00011de0's \U000323b0'll\uffff's"]
+    assert codec.encode_block(pa.array(texts)).to_pylist() == [*map(library.encode_ordinary, texts)]
+
+
 def test_odd_rows_are_encoded_and_come_back_whole(narrow_spark, codecs):
     codec, library = codecs
     docs = with_extras(corpus(narrow_spark, ROWS), "token_ids", "decoded", "words")
