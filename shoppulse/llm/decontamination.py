@@ -90,7 +90,7 @@ def _verified(hits: DataFrame, spaced: SpacedSeeds) -> DataFrame:
     """
     at, reach = F.col("at"), F.lit(spaced.reach)
     before = F.least(at, "item_at", reach)
-    size = F.least("item_words", F.lit(spaced.window))
+    size = F.col("window_words")
     allowed = F.when(size == spaced.window, spaced.substitutions).otherwise(0)
 
     def aligned(words: str, seed_at: str) -> Column:
@@ -118,18 +118,26 @@ def _verified(hits: DataFrame, spaced: SpacedSeeds) -> DataFrame:
     return hits.select("document", "item_id", F.inline(close))
 
 
+def _item_seeds(benchmark: DataFrame, spaced: SpacedSeeds) -> DataFrame:
+    """Each item's seeds with the words around them, once however often the item repeats itself."""
+    return (
+        _seeds(benchmark.select("item_id", "text"), spaced)
+        .select(
+            "seed",
+            "item_id",
+            F.least("at", F.lit(spaced.reach)).alias("item_at"),
+            F.least(F.size("words"), F.lit(spaced.window)).alias("window_words"),
+            _around(spaced).alias("item_around"),
+        )
+        .distinct()
+    )
+
+
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, spaced: SpacedSeeds, key: str, text: str
 ) -> DataFrame:
     """One row per ``document`` and item that overlap."""
-    items = _seeds(benchmark.select("item_id", "text"), spaced).select(
-        "seed",
-        "item_id",
-        F.col("at").alias("item_at"),
-        F.size("words").alias("item_words"),
-        _around(spaced).alias("item_around"),
-    )
-    items = stored(items)
+    items = stored(_item_seeds(benchmark, spaced))
     texts = docs.select(_document(key, text), text).toDF("document", "text")
     likely = _passing(_seeds(texts, spaced), items)
     likely = likely.select("seed", "document", "at", _around(spaced).alias("around"))
@@ -196,7 +204,10 @@ def drop_contaminated(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` that overlap no item, unchanged. An empty benchmark keeps them all."""
-    items = unused_name()
-    flagged = flag_contaminated(docs, benchmark, spaced, key, text, items)
+    """The rows of ``docs`` that overlap no item, unchanged. An empty benchmark keeps them all.
+
+    Items are not told apart here, so words that many of them share are compared only once.
+    """
+    items, as_one_item = unused_name(), benchmark.withColumn("item_id", F.lit(0))
+    flagged = flag_contaminated(docs, as_one_item, spaced, key, text, items)
     return flagged.where(F.col(items) == 0).drop(items)

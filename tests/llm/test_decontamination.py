@@ -76,6 +76,13 @@ def test_each_row_is_kept_or_dropped_by_its_own_text(narrow_spark):
     assert extras_are_intact(kept, "n_items", "document", "count")
 
 
+def test_a_repetitive_item_is_not_compared_place_by_place(narrow_spark):
+    chant = benchmark(narrow_spark, [(1, "la " * 3000)])
+    assert decontamination._item_seeds(chant, SpacedSeeds()).count() < 50
+    docs = corpus(narrow_spark, [(1, "la " * 3000), (2, "la " * 10)])
+    assert benchmark_overlaps(docs, chant).collect() == [(1, 1, 0, 3000, 0)]
+
+
 def test_empty_tables(narrow_spark):
     docs = corpus(narrow_spark, [(1, prose(13, 1))])
     assert decontamination.drop_contaminated(docs, benchmark(narrow_spark, [])).count() == 1
