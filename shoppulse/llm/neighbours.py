@@ -7,7 +7,7 @@ every shard in blocks, and what the beam searches find is ranked by exact distan
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,11 +65,11 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
-def _single_precision(vectors: np.ndarray, shard: np.ndarray) -> np.ndarray:
-    """Vectors in units that suit a shard, so that no squared distance overflows or vanishes."""
+def _scaling(shard: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """To single precision, in units in which no squared distance of a shard overflows or is 0."""
     centre = np.median(shard, axis=0)
     unit = np.median(np.abs(shard - centre).max(axis=1)) or 1.0
-    return np.clip((vectors - centre) / unit, -1e15, 1e15).astype(np.float32)
+    return lambda vectors: np.clip((vectors - centre) / unit, -1e15, 1e15).astype(np.float32)
 
 
 def build_index(
@@ -90,7 +90,7 @@ def build_index(
 
     def build(rows: pa.Table) -> pa.Table:
         distinct, node = np.unique(_matrix(rows), axis=0, return_inverse=True)
-        graph = Graph.build(_single_precision(distinct, distinct), degree, beam, alpha)
+        graph = Graph.build(_scaling(distinct)(distinct), degree, beam, alpha)
         ids, is_edge = rows["id"].to_numpy(), graph.edges != NO_NODE
         numbers = np.arange(len(distinct), dtype=np.int32)
         return pa.table(
@@ -114,8 +114,9 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> Iter
     """The ``k`` nearest rows that a shard's graph finds for each query, other than its own."""
     nodes = nodes.sort_by("node")
     points, edges = _matrix(nodes), nodes["edges"].combine_chunks()
+    scaled = _scaling(points)
     graph = Graph(
-        _single_precision(points, points),
+        scaled(points),
         padded_rows(edges.flatten().to_numpy(), edges.value_lengths().to_numpy()),
         np.flatnonzero(nodes["entry"].to_numpy()),
     )
@@ -123,7 +124,7 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> Iter
     for at in range(0, len(queries), _QUERIES_AT_ONCE):
         asking = queries[at : at + _QUERIES_AT_ONCE]
         wanted = _matrix(asking)
-        best, _ = graph.search(_single_precision(wanted, points), max(beam, k + 1))
+        best, _ = graph.search(scaled(wanted), max(beam, k + 1))
         query, node = np.nonzero(best != NO_NODE)[0], best[best != NO_NODE]
         distance = np.sqrt(((points[node] - wanted[query]) ** 2).sum(axis=1))
 
