@@ -41,37 +41,62 @@ def interval_join(
     reach = F.sequence(*(period_number(shift(left_ts, bound), period) for bound in bounds))
     probes = left.withColumnRenamed(CLOCK, "_left_clock").withColumn("_period", F.explode(reach))
     targets = right.withColumnsRenamed({key: "_right_key", CLOCK: "_right_clock"})
+    right_period = period_number(right_ts, period)
     condition = (
         (F.col(key) == F.col("_right_key"))
-        & (F.col("_period") == period_number(right_ts, period))
+        & (F.col("_period") == right_period)
         & F.col(right_ts).between(shift(left_ts, lower), shift(left_ts, upper))
     )
     if CLOCK in left.columns:
         farthest = F.lit(max(abs(lower), abs(upper)))
         left_clock = F.col("_left_clock")
         condition &= F.col("_right_clock").between(left_clock - farthest, left_clock + farthest)
-    elif floods := _floods(probes, key):
-        piece = F.pmod(F.xxhash64(*left.columns), _pieces(floods, key, F.col("_period")))
-        pieces = _pieces(floods, "_right_key", period_number(right_ts, period))
-        probes = probes.withColumn("_piece", piece)
-        targets = targets.withColumn("_right_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        condition &= F.col("_piece") == F.col("_right_piece")
+    else:
+        # Equal keys of different types, such as int and bigint, have different hashes.
+        key_type = left.select(key).union(right.select(key)).schema[0].dataType
+        cells = (
+            F.xxhash64(F.col(key).cast(key_type), "_period"),
+            F.xxhash64(F.col("_right_key").cast(key_type), right_period),
+        )
+        on_left, on_right = _floods([probes, targets], cells)
+        if on_left or on_right:
+            probes = _in_pieces(probes, "_piece", cells[0], cut=on_left, copied=on_right)
+            targets = _in_pieces(targets, "_right_piece", cells[1], cut=on_right, copied=on_left)
+            condition &= F.col("_piece") == F.col("_right_piece")
     pairs = probes.join(targets, condition).drop("_piece", "_right_piece")
     return pairs.drop("_period", "_right_key", "_left_clock", "_right_clock")
 
 
-def _floods(probes: DataFrame, key: str) -> dict[int, int]:
-    """By the hash of a key and period that has many of the rows, into how many pieces to cut it."""
-    pieces = min(shuffle_partitions(probes.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
-    numbers = [F.xxhash64(key, "_period"), F.xxhash64(*probes.columns)]
-    sample = sample_numbers(probes, numbers, pieces * _SAMPLES_PER_PIECE)
-    drawn = Counter(cell for cell, _ in sample)
-    shares = {cell: count // _SAMPLES_PER_PIECE for cell, count in drawn.items()}
-    return {cell: share for cell, share in shares.items() if share > 1}
+def _floods(sides: Sequence[DataFrame], cells: Sequence[Column]) -> list[dict[int, int]]:
+    """Per side, into how many pieces to cut each cell, a hash of key and period, of many rows.
+
+    A cell that both sides flood is cut on the fuller one.
+    """
+    pieces = min(shuffle_partitions(sides[0].sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    left, right = (
+        rows.select(cell, F.lit(side), F.xxhash64(*rows.columns)).toDF("cell", "side", "row")
+        for side, (rows, cell) in enumerate(zip(sides, cells, strict=True))
+    )
+    numbers = [*map(F.col, left.columns)]
+    drawn = sample_numbers(left.union(right), numbers, pieces * _SAMPLES_PER_PIECE)
+    floods: list[dict[int, int]] = [{}, {}]
+    for (cell, side), count in Counter(sorted(row[:2] for row in drawn)).most_common():
+        if count >= 2 * _SAMPLES_PER_PIECE and cell not in floods[1 - side]:
+            floods[side][cell] = count // _SAMPLES_PER_PIECE
+    return floods
+
+
+def _in_pieces(
+    rows: DataFrame, name: str, cell: Column, cut: dict[int, int], copied: dict[int, int]
+) -> DataFrame:
+    """Deal the rows of the ``cut`` cells to their pieces, and those of ``copied`` ones to all."""
+    own = F.pmod(F.xxhash64(*rows.columns), _pieces(cut, cell))
+    return rows.withColumn(name, F.explode(F.sequence(own, own + _pieces(copied, cell) - 1)))
 
 
-def _pieces(floods: dict[int, int], key: str, period: Column) -> Column:
-    cell = F.xxhash64(key, period)
+def _pieces(floods: dict[int, int], cell: Column) -> Column:
+    if not floods:
+        return F.lit(1)
     table = F.map_from_arrays(F.lit(list(floods)), F.lit(list(floods.values())))
     return F.when(cell.isin(*floods), table[cell]).otherwise(1)
 
