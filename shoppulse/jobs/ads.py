@@ -21,21 +21,30 @@ from shoppulse.streaming.steps import EventStep, rows_in_event_order
 
 WARNINGS = "user_id bigint, ad_id bigint, day date, seq bigint, ts timestamp, warning_msg string"
 
+_BATCHES_PER_COMPACTION = 24
+
+
+def _summed(counters: DataFrame) -> DataFrame:
+    return counters.groupBy(*CAP_KEY).agg(F.sum("clicks").alias("clicks"))
+
 
 def _number_clicks(job: StreamJob, step: EventStep, cap: ClickCap) -> DataFrame:
     """Number the step's clicks on from those of the same day before it.
 
-    Each step appends its own counts to ``daily_clicks``, so no counter is ever rewritten, and only
-    those of the users and ads in this step are added up.
+    Each step appends its own counts to ``daily_clicks``, and adds up only those of its own users
+    and ads. Now and then one appends the open day's totals instead, and later steps start there.
     """
-    added = cap.daily_clicks(step.rows)
-    earlier = None
-    if not step.corrects:
-        stored = job.table("daily_clicks", f"{added.schema.toDDL()}, batch bigint")
-        current = stored.where(F.col("day") >= day_of(step.start, cap.zone))
-        touched = current.where(F.col("batch") < step.batch_id).join(added, CAP_KEY, "left_semi")
-        earlier = touched.groupBy(*CAP_KEY).agg(F.sum("clicks").alias("clicks"))
+    if step.corrects:
+        return cap.number(step.rows)
+    added, first = cap.daily_clicks(step.rows), step.position.get("counters_from", 0)
+    stored = job.table("daily_clicks", f"{added.schema.toDDL()}, batch bigint")
+    recent = stored.where(F.col("batch").between(first, step.batch_id - 1)).drop("batch")
+    current = recent.where(F.col("day") >= day_of(step.start, cap.zone))
+    earlier = _summed(current.join(added, CAP_KEY, "left_semi"))
     if not step.is_last:
+        if step.batch_id - first >= _BATCHES_PER_COMPACTION:
+            added = _summed(added.unionByName(current))
+            step.position["counters_from"] = step.batch_id
         append_batch(added, job.path("daily_clicks"), step.batch_id, "day")
     return cap.number(step.rows, earlier)
 

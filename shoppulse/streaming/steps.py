@@ -19,6 +19,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,11 @@ class Step:
         """Whether ``rows`` are the whole log again, of which earlier steps have missed some."""
         return self.batch_id >= FIRST_CORRECTION
 
+    @property
+    def position(self) -> dict[str, Any]:
+        """Small values from the previous step; the next one gets them as this one leaves them."""
+        return self._handover.position if self._handover else {}
+
     def carried(self, name: str) -> DataFrame | None:
         """The rows that the previous step left under ``name``; ``None`` in the first step."""
         return self._handover.carried(name) if self._handover else None
