@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shoppulse.analytics.lateness import with_watermark
 from shoppulse.analytics.selection import drop_static_assets, page_requests
 from shoppulse.functions.time import DAY, HOUR, MINUTE, SECOND
 from shoppulse.jobs import ads, ingest, items, logins, orders, pages, payments
+from shoppulse.operators.joins import interval_join
 from shoppulse.operators.ranking import top_n
 from shoppulse.operators.sliding import Sliding
 from shoppulse.operators.timers import with_timer_start
@@ -78,15 +80,22 @@ def test_one_long_chain_of_failures_needs_no_python(wide_spark, tmp_path):
     )
 
 
-def test_a_flood_of_one_transaction_is_joined_by_many_tasks(wide_spark):
-    pays = log_of(wide_spark, ORDERS, [(1, "pay", "flood", 100)] * 2000 + [(2, "pay", "lone", 100)])
-    receipts = log_of(wide_spark, RECEIPTS, [("flood", "card", 101)] * 9 + [("lone", "card", 97)])
-    pairs = payment_analytics.pay_receipt_pairs(pays, receipts)
-    expected = [(pay, receipt) for pay in range(1, 2001) for receipt in range(1, 10)]
-    assert rows_of(pairs, "pay_seq", "receipt_seq") == [*expected, (2001, 10)]
+@pytest.mark.parametrize(("paid", "confirmed"), [(2000, 9), (2, 2000), (90, 200)])
+def test_a_flood_of_one_transaction_is_joined_by_many_tasks(wide_spark, paid, confirmed):
+    pays = log_of(wide_spark, ORDERS, [(1, "pay", "flood", 100)] * paid + [(2, "pay", "lone", 100)])
+    receipts = [("flood", "card", 101)] * confirmed + [("lone", "card", 97)]
+    pairs = payment_analytics.pay_receipt_pairs(pays, log_of(wide_spark, RECEIPTS, receipts))
+    expected = [*product(range(1, paid + 1), range(1, confirmed + 1)), (paid + 1, confirmed + 1)]
+    assert rows_of(pairs, "pay_seq", "receipt_seq") == expected
     assert largest_share(pairs) < 0.2
 
 
+def test_a_flood_loses_no_pair_when_the_key_types_differ(wide_spark):
+    left = wide_spark.range(600).selectExpr("id", "7 AS key", "timestamp_seconds(5) AS sent")
+    right = wide_spark.range(1).selectExpr("7L AS key", "timestamp_seconds(5) AS seen")
+    assert interval_join(left, right, "key", ("sent", "seen"), (-SECOND, SECOND)).count() == 600
+
+
 def test_the_late_requests_of_one_page_are_counted_by_many_tasks(wide_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(page_analytics, "_UPDATES_PER_PIECE", 50)
     access = deliver(tmp_path, ACCESS, [("", "-", ts, "GET", "/a") for ts in [5, 70, *[10] * 2000]])
@@ -172,6 +181,17 @@ def test_what_a_live_job_holds_does_not_grow_from_day_to_day(
     side_by_side(check)
 
 
+def test_compacted_click_counters_count_every_click_once(narrow_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ads, "_BATCHES_PER_COMPACTION", 2)
+    for hour in range(7):
+        source = deliver(tmp_path / "in", AD_CLICKS, [(1, 1, "north", "", 3600 * hour + 10)] * 2)
+    paced = StreamOptions(files_per_batch=1)
+    warnings = ads.blacklist_warnings(narrow_spark, source, str(tmp_path), cap=12, options=paced)
+    assert rows_of(warnings, "seq") == [(6001,)]
+    counters = narrow_spark.read.parquet(f"{tmp_path}/daily_clicks")
+    assert max(rows_of(counters, "clicks")) >= (10,)
+
+
 def test_a_paced_run_of_a_finished_log_publishes_as_it_goes(narrow_spark, tmp_path):
     for hour in range(3):
         source = deliver(tmp_path / "in", ORDERS, [(hour, "create", "", 3600 * hour + 10)])
