@@ -48,6 +48,8 @@ _AFTER_UNICODE_16 = (
 )
 _NEVER_ASSIGNED = chr(0xFFFF)
 
+# A replay takes some twenty times the bytes of its block.
+_BLOCK_BYTES = 4 << 20
 _NONE = -1
 
 
@@ -195,7 +197,7 @@ def encode(
     Letters and numbers are those of Unicode 16.0, as in the tiktoken library. A null or empty text
     has no ids, repeated rows stay, and a column named ``output`` is replaced.
     """
-    return with_text_result(docs, text, output, "array<int>", codec.encode_block)
+    return with_text_result(docs, text, output, "array<int>", codec.encode_block, _BLOCK_BYTES)
 
 
 def decode(
@@ -225,4 +227,4 @@ def round_trip(
         return pa.StructArray.from_arrays([ids, codec.decode_block(ids)], ["token_ids", "decoded"])
 
     both = "struct<token_ids: array<int>, decoded: binary>"
-    return with_text_result(docs, text, output, both, there_and_back)
+    return with_text_result(docs, text, output, both, there_and_back, _BLOCK_BYTES)

@@ -33,10 +33,16 @@ def bound_batches(spark: SparkSession) -> None:
 def blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows in blocks of about ``block_bytes`` of their ``text``. No text is ever cut."""
+    """The rows in blocks of about ``block_bytes`` of their ``text``. No text is ever cut.
+
+    A worker lives on from stage to stage, and with an allocator each for Arrow and NumPy it would
+    hold the peaks of both for good. So they share one, which is trimmed after every batch.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         for span in spans_of_about(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
             yield batch[span]
+        pa.system_memory_pool().release_unused()
 
 
 def with_text_result(
