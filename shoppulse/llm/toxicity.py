@@ -5,38 +5,40 @@ that average; vectors and softmax are trained together (Joulin et al., "Bag of T
 Text Classification", 2017). A misspelling that training never saw shares most n-grams, and so most
 of its vector, with the word it stands for.
 
-Abuse is a few words in a long text, and a model with a vector for every n-gram memorises the other
-words instead. So only the n-grams most associated with the label get a vector, and a group penalty
-drives the idle ones among them to zero.
+Every n-gram has the vector of the bucket that it hashes to, and all buckets are trained. Abuse is a
+few words in a long text, so a group penalty holds idle vectors at zero, which would otherwise
+memorise the other words.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import mix, places_in_runs, run_numbers, run_sums, to_lists
-from shoppulse.llm.texts import Words, blocks, with_text_result
-from shoppulse.llm.training import Adam, SampleBound, labelled_sample
+from shoppulse.llm.near_duplicates import Similarity
+from shoppulse.llm.texts import Words, with_text_result
+from shoppulse.llm.training import Adam, SampleBound, labelled_sample, sigmoid
 
 GRAM_LENGTHS = range(3, 7)
 
 _SCORING_BLOCK_BYTES = 4 << 20
-_FITTING_BLOCK_BYTES = 1 << 19
-# Each of these tasks sends its best n-grams of the bounded sample on to a single one.
-_RANKING_TASKS = 8
+# The sample is dealt into this many batches, which the steps take in turn.
+_BATCHES = 16
+_RATE = 0.05
 # An average is taken per this many n-grams, those of some hundred words, so inputs are near one.
 _PER_GRAMS = 1000
 # Each step hides this share of the n-grams, as misspellings do, so that none is relied on alone.
 _DROPOUT = 0.35
+# This share of the spread of a bucket's gradient is added to its penalty, to outweigh chance.
+_NOISE_PENALTY = 0.3
 
 
 def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,11 +57,13 @@ def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield np.arange(len(words)), whole.view(np.int64)
 
 
-def _known_subwords(words: pa.Array, grams: pd.Index) -> tuple[pa.ListArray, np.ndarray]:
-    """Per word, the places in ``grams`` of those n-grams that are there, and how many it has."""
+def _known_subwords(
+    words: pa.Array, buckets: int, active: pd.Index
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Per word, the places in ``active`` of its n-grams' buckets, and how many n-grams it has."""
     owners, places, totals = [], [], np.zeros(len(words), np.int64)
     for word, hashes in _subwords(words):
-        place = grams.get_indexer(hashes)
+        place = active.get_indexer(hashes % buckets)
         owners.append(word[place >= 0])
         places.append(place[place >= 0])
         totals += np.bincount(word, minlength=len(words))
@@ -70,14 +74,6 @@ def _by_word(word: np.ndarray, values: np.ndarray, words: int) -> pa.ListArray:
     return to_lists(values[np.argsort(word, kind="stable")], np.bincount(word, minlength=words))
 
 
-def _count_by_text(words: Words, per_word: pa.ListArray, kinds: int) -> tuple[np.ndarray, ...]:
-    """Text number, n-gram number and count, for each n-gram that a text's words list."""
-    listed = per_word.take(words.occurrences)
-    text = np.repeat(run_numbers(words.per_text), listed.value_lengths().to_numpy())
-    cells, counts = np.unique(text * kinds + listed.flatten().to_numpy(), return_counts=True)
-    return cells // kinds, cells % kinds, counts
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -85,9 +81,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vector for each kept n-gram hash, and a softmax over clean and toxic. Others are zero."""
+    """A vector for each of ``buckets`` buckets of n-grams, and a softmax over clean and toxic.
 
-    grams: pd.Index
+    ``embeddings`` has a row for each ``active`` bucket; training left the others exactly zero.
+    """
+
+    buckets: int
+    active: pd.Index
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
@@ -95,7 +95,7 @@ class ToxicityModel:
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The average n-gram vector of each text."""
         words = Words.of(pc.utf8_lower(texts))
-        known, totals = _known_subwords(words.distinct, self.grams)
+        known, totals = _known_subwords(words.distinct, self.buckets, self.active)
         vectors = self.embeddings[known.flatten().to_numpy()]
         sums = words.sum_by_text(run_sums(vectors, known.value_lengths().to_numpy()))
         return sums * (_PER_GRAMS / np.maximum(words.sum_by_text(totals), 1))[:, None]
@@ -105,78 +105,118 @@ class ToxicityModel:
         return _softmax(self.embed(texts) @ self.output + self.bias)[:, 1]
 
 
-def _telling_grams(sample: DataFrame, keep: int) -> pd.Index:
-    """The ``keep`` n-grams whose presence in a text says most about its label, by chi-square."""
-
-    def texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, _FITTING_BLOCK_BYTES):
-            words = Words.of(pc.utf8_lower(block["text"]))
-            word, hashes = map(np.concatenate, zip(*_subwords(words.distinct)))
-            numbers, grams = pd.factorize(hashes)
-            per_word = _by_word(word, numbers, len(words.distinct))
-            text, gram, _ = _count_by_text(words, per_word, len(grams))
-            toxic = np.bincount(gram[block["label"].to_numpy()[text] == 1], minlength=len(grams))
-            yield pa.record_batch({"gram": grams, "texts": np.bincount(gram), "toxic": toxic})
-
-    size, toxic_share = sample.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
-    partial = sample.mapInArrow(texts_per_gram, "gram bigint, texts bigint, toxic bigint")
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    association = (toxic - toxic_share * texts) ** 2 / (texts * (size + 1 - texts))
-    ranked = partial.groupBy("gram").agg(association.alias("association"))
-    best = ranked.coalesce(_RANKING_TASKS).orderBy(F.desc("association"), "gram").limit(keep)
-    return pd.Index(best.toArrow()["gram"].to_numpy())
-
-
-def _bags(sample: DataFrame, grams: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The weight of every kept n-gram in the average of every sampled text, and the labels."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, _FITTING_BLOCK_BYTES):
-            words = Words.of(pc.utf8_lower(block["text"]))
-            known, totals = _known_subwords(words.distinct, grams)
-            text, gram, counts = _count_by_text(words, known, len(grams))
-            weights = counts * _PER_GRAMS / words.sum_by_text(totals)[text]
-            lengths = np.bincount(text, minlength=len(block))
-            bags = block.select(["draw", "label"])
-            bags = bags.append_column("grams", to_lists(gram.astype(np.int32), lengths))
-            yield bags.append_column("weights", to_lists(weights.astype(np.float32), lengths))
-
-    schema = "draw bigint, label int, grams array<int>, weights array<float>"
-    rows = sample.mapInArrow(weigh, schema).toArrow().sort_by("draw")
-    bags = np.zeros((len(rows), len(grams)), np.float32)
-    text = run_numbers(pc.list_value_length(rows["grams"]).to_numpy())
-    gram, weight = (pc.list_flatten(rows[name]).to_numpy() for name in ("grams", "weights"))
-    bags[text, gram] = weight
-    return bags, rows["label"].to_numpy()
+@dataclass(frozen=True)
+class _Bags:
+    """The weight of every bucket in the average of some labelled texts.
+
+    That matrix is kept as its two sparse factors, which are far smaller: the ``words`` of each text
+    with their ``weights``, and the ``buckets`` of each word.
+    """
+
+    labels: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    per_text: np.ndarray
+    buckets: np.ndarray
+    per_word: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, buckets: int) -> _Bags:
+        """From rows of ``text`` and ``label``."""
+        words = Words.of(pc.utf8_lower(rows["text"].combine_chunks()))
+        kinds = len(words.distinct)
+        word, hashes = map(np.concatenate, zip(*_subwords(words.distinct)))
+        listed = _by_word(word, (hashes % buckets).astype(np.int32), kinds)
+        per_word = np.bincount(word, minlength=kinds)
+        cells = run_numbers(words.per_text) * kinds + words.occurrences
+        cells, counts = np.unique(cells, return_counts=True)
+        text = cells // kinds
+        weights = (counts * _PER_GRAMS / words.sum_by_text(per_word)[text]).astype(np.float32)
+        labels, per_text = rows["label"].to_numpy(), np.bincount(text, minlength=len(rows))
+        return cls(labels, cells % kinds, weights, per_text, listed.flatten().to_numpy(), per_word)
+
+    def by_text(self, per_bucket: np.ndarray) -> np.ndarray:
+        """For each text, the weighted sum of a value given per bucket."""
+        of_words = run_sums(per_bucket.take(self.buckets), self.per_word)
+        return run_sums(of_words[self.words] * self.weights, self.per_text)
+
+    def by_bucket(self, of_texts: np.ndarray, buckets: int) -> np.ndarray:
+        """For each bucket, the weighted sum of a value given per text."""
+        of_words = np.bincount(self.words, np.repeat(of_texts, self.per_text) * self.weights)
+        sums = np.bincount(self.buckets, np.repeat(of_words, self.per_word), buckets)
+        return sums.astype(np.float32)
+
+
+def _batches(sample: pa.Table, buckets: int) -> tuple[list[_Bags], np.ndarray]:
+    """The sample's bags, and the buckets that occur in it, by whose places the bags name them."""
+    firsts = range(min(len(sample), _BATCHES))
+    dealt = (sample.take(np.arange(first, len(sample), _BATCHES)) for first in firsts)
+    bags = [_Bags.of(rows, buckets) for rows in dealt]
+    occurs = np.zeros(buckets, bool)
+    for bag in bags:
+        occurs[bag.buckets] = True
+    place = np.cumsum(occurs, dtype=np.int32) - 1
+    return [replace(bag, buckets=place[bag.buckets]) for bag in bags], np.flatnonzero(occurs)
+
+
+class _ShrinkingAdam:
+    """Adam with a proximal step for the group penalty, so that idle vectors are exactly zero.
+
+    With two classes, the gradient of every vector is a multiple of one direction, so the moments
+    are one number for each.
+    """
+
+    def __init__(self, vectors: np.ndarray, penalty: float, steps: int) -> None:
+        self._vectors, self._penalty, self._steps, self._taken = vectors, penalty, steps, 0
+        self._mean, self._square = np.zeros((2, len(vectors)), np.float32)
+        self.active = np.empty(0, np.int64)
+
+    def step(self, slopes: np.ndarray, direction: np.ndarray) -> None:
+        """Move each vector, in place, against its slope times ``direction``, then shrink it."""
+        rate, length = _RATE * (1 - self._taken / self._steps), float(np.linalg.norm(direction))
+        self._taken += 1
+        self._mean += 0.1 * (slopes - self._mean)
+        self._square += 0.01 * (slopes**2 - self._square)
+        mean = self._mean / (1 - 0.9**self._taken)
+        spread = np.sqrt(self._square * (length**2 / (1 - 0.99**self._taken)))
+        penalty = self._penalty + _NOISE_PENALTY * spread
+        # A zero vector whose gradient is within its penalty would be shrunk straight back.
+        moves = np.abs(mean) * length > penalty
+        moves[self.active] = True
+        rows = np.flatnonzero(moves)
+        size = rate / (spread[rows] + 1e-8)
+        moved = self._vectors[rows] - np.outer(size * mean[rows], direction)
+        left = np.maximum(1 - size * penalty[rows] / (np.linalg.norm(moved, axis=1) + 1e-20), 0)
+        self._vectors[rows] = moved * left[:, None]
+        self.active = rows[left > 0]
 
 
 def _train(
-    bags: np.ndarray, labels: np.ndarray, dimensions: int, steps: int, sparsity: float
-) -> dict[str, np.ndarray]:
-    """Minimise cross-entropy plus the penalty over vectors and softmax together."""
+    batches: list[_Bags], buckets: int, dimensions: int, steps: int, sparsity: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimise cross-entropy plus the penalty over vectors, softmax and bias together."""
     random = np.random.default_rng(0)
-    embeddings = np.zeros((bags.shape[1], dimensions), np.float32)
+    embeddings = np.zeros((buckets, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
-    bias = np.log(np.bincount(labels, minlength=2) + 1, dtype=np.float32)
-    weights = {"embeddings": embeddings, "output": output, "bias": bias}
-    if not len(labels):
-        return weights
-    optimiser, penalty = Adam(weights, 0.05, steps), sparsity / len(labels)
-    for _ in range(steps):
-        batch = random.permutation(len(labels))[:512]
-        bag = bags[batch] * (random.random(bags.shape[1]) >= _DROPOUT)
-        hidden = bag @ embeddings
-        errors = _softmax(hidden @ output + bias) - np.eye(2, dtype=np.float32)[labels[batch]]
-        errors /= len(batch)
-        norms = np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-3
-        optimiser.step(
-            {
-                "embeddings": bag.T @ errors @ output.T + penalty * embeddings / norms,
-                "output": hidden.T @ errors + penalty * output,
-                "bias": errors.sum(axis=0),
-            }
-        )
-    return weights
+    per_label = sum((np.bincount(bags.labels, minlength=2) for bags in batches), np.zeros(2, int))
+    bias = np.log(per_label + 1, dtype=np.float32)
+    if not batches:
+        return embeddings, output, bias
+    penalty, signs = sparsity / int(per_label.sum()), np.array([-1, 1], np.float32)
+    of_vectors = _ShrinkingAdam(embeddings, penalty, steps)
+    of_softmax = Adam({"output": output, "bias": bias}, _RATE, steps)
+    for step in range(steps):
+        bags, active = batches[step % len(batches)], of_vectors.active
+        shown = random.random(buckets, np.float32) >= _DROPOUT
+        # A softmax over two classes reads only the difference of their logits.
+        direction, logits = output @ signs, np.zeros(buckets, np.float32)
+        logits[active] = embeddings[active] @ direction * shown[active]
+        errors = (sigmoid(bags.by_text(logits) + bias @ signs) - bags.labels) / len(bags.labels)
+        slopes = bags.by_bucket(errors, buckets) * shown
+        of_output = np.outer(slopes[active] @ embeddings[active], signs) + penalty * output
+        of_vectors.step(slopes, direction)
+        of_softmax.step({"output": of_output, "bias": errors.sum() * signs})
+    return embeddings, output, bias
 
 
 def fit_toxicity(
@@ -186,19 +226,21 @@ def fit_toxicity(
     key: str = "doc_id",
     text: str = "text",
     bound: SampleBound = SampleBound(),
-    grams: int = 2048,
+    buckets: int = 1 << 20,
     dimensions: int = 8,
     steps: int = 600,
     sparsity: float = 0.3,
 ) -> ToxicityModel:
     """Fit on a sample, within ``bound``, of the documents that ``labels`` marks 0 or 1.
 
-    The executors turn the sample into at most ``bound.rows`` times ``grams`` numbers, and only
-    those are collected. Without any labelled document the model scores every text 0.5.
+    Exact and near copies with the same label count once, also towards the bound. Only the sample is
+    collected. Without any labelled document the model scores every text 0.5.
     """
-    sample = labelled_sample(docs, labels, label, bound, key, text)
-    kept = _telling_grams(sample, grams)
-    return ToxicityModel(kept, **_train(*_bags(sample, kept), dimensions, steps, sparsity))
+    sample = labelled_sample(docs, labels, label, bound, key, text, copies=Similarity())
+    batches, seen = _batches(sample.toArrow().sort_by("draw"), buckets)
+    embeddings, output, bias = _train(batches, len(seen), dimensions, steps, sparsity)
+    is_active = embeddings.any(axis=1)
+    return ToxicityModel(buckets, pd.Index(seen[is_active]), embeddings[is_active], output, bias)
 
 
 def score_toxicity(

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.frames import stored
+from shoppulse.llm.frames import broadcast_if_small, stored
+from shoppulse.llm.near_duplicates import Similarity, near_duplicate_classes
 from shoppulse.llm.texts import text_or_empty
 
 _LOT_BITS = 43
@@ -24,15 +25,35 @@ class SampleBound:
     text_bytes: int = 32 << 20
 
 
+def _first_copies(candidates: DataFrame, texts: DataFrame, copies: Similarity) -> DataFrame:
+    """The candidate with the lowest ``draw`` for each label of each class of near duplicates.
+
+    Copies that differ in their label both stay: the few words between them may be the reason.
+    """
+    candidates = stored(candidates)
+    own = stored(texts.join(broadcast_if_small(candidates), ["key", "draw"], "left_semi"))
+    classes = near_duplicate_classes(own, copies, key="draw").distinct()
+    first = F.min(F.struct("draw", "key", "bytes")).alias("first")
+    groups = candidates.join(classes, "draw").groupBy("class_id", "label")
+    return groups.agg(first).select("first.*", "label")
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound, key: str, text: str
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    bound: SampleBound,
+    key: str,
+    text: str,
+    copies: Similarity | None = None,
 ) -> DataFrame:
     """A stored table of ``draw``, ``text`` and ``label`` for a uniform sample of labelled texts.
 
     Rows are drawn in the order of ``draw``, a hash, until a bound is reached, so the sample does
     not depend on partitioning. Rows with a null key or a label other than 0 and 1 take no part,
     repeated rows count once, and of contradicting labels 1 wins. No text outside the sample is
-    shuffled.
+    shuffled, unless ``copies`` is given: then drawn texts that are so alike and have one label
+    count once, and drawing goes on until different texts reach the bound.
     """
     known = labels.where(F.col(label).cast("int").isin(0, 1))
     known = known.groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
@@ -46,7 +67,10 @@ def labelled_sample(
     # Only the keys with the lowest lots are joined and ranked, and more only if they are too few.
     share = 2 * bound.rows / max(labels.count(), 1)
     while True:
-        lowest = candidates.where(lot < share * 2**_LOT_BITS)
+        is_low = lot < share * 2**_LOT_BITS
+        lowest = candidates.where(is_low)
+        if copies:
+            lowest = _first_copies(lowest, texts.where(is_low), copies)
         drawn = lowest.orderBy("draw").limit(bound.rows).toArrow()
         if len(drawn) == bound.rows or share >= 1:
             break

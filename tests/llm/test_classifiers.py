@@ -1,10 +1,12 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shoppulse.llm import quality, toxicity
+from shoppulse.llm.near_duplicates import Similarity
 from shoppulse.llm.training import SampleBound, labelled_sample
 from shoppulse.sources.tables import small_table
 from tests.llm.support import (
@@ -29,6 +31,12 @@ def insulting(seed, insults=INSULTS):
     return " ".join(text)
 
 
+def rare_words(count, seed, letters=string.ascii_lowercase):
+    """Strings of random letters, made up for the test, that share few long n-grams."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(letters, k=10)) for _ in range(count)]
+
+
 def spoilt(seed):
     """Four passages, of which the one numbered ``seed % 4`` is junk."""
     text = words(4 * 96, seed)
@@ -60,6 +68,32 @@ def test_held_out_insults_are_found_also_when_misspelt(toxicity_model, insults):
     assert (toxic >= 0.5).mean() >= 0.95 and (clean < 0.5).all()
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_insults_are_found_when_two_texts_each_hold_a_third_of_the_rows(narrow_spark, ending):
+    # No insult has these letters, so none can be found through an n-gram of the filler.
+    filler = rare_words(800, 0, "fgjqsvxyz")
+    copied = [" ".join(filler[:400]), " ".join([*filler[400:], INSULTS[0]])]
+    rows = [(n, prose(60, n) if n % 5 else insulting(n), int(n % 5 == 0)) for n in range(400)]
+    rows += [(n, copied[n % 2] + ending.format(n), n % 2) for n in range(400, 1200)]
+    labels = labels_of(narrow_spark, "toxic", (row[::2] for row in rows))
+    model = toxicity.fit_toxicity(corpus(narrow_spark, (row[:2] for row in rows)), labels)
+    toxic = model.probabilities(pa.array(insulting(n) for n in range(500, 600)))
+    clean = model.probabilities(pa.array(prose(60, n) for n in range(600, 700)))
+    assert (toxic >= 0.5).mean() >= 0.95 and (clean < 0.5).all()
+
+
+def test_no_insult_is_crowded_out_by_many_others(narrow_spark):
+    insults = rare_words(200, 2)
+    used = [*insults * 7, *insults[:100] * 5]
+    texts = [insulting(n, [insult]) for n, insult in enumerate(used)]
+    texts += [prose(60, n) for n in range(len(used), 4000)]
+    labels = labels_of(narrow_spark, "toxic", ((n, int(n < len(used))) for n in range(4000)))
+    model = toxicity.fit_toxicity(corpus(narrow_spark, enumerate(texts)), labels)
+    held_out = pa.array(insulting(n, [insult]) for n, insult in enumerate(insults, 5000))
+    clean = model.probabilities(pa.array(prose(60, n) for n in range(6000, 6100)))
+    assert (model.probabilities(held_out) >= 0.5).mean() >= 0.95 and (clean < 0.5).all()
+
+
 def test_a_text_is_the_average_of_its_subword_vectors(toxicity_model):
     first, second, both = toxicity_model.embed(pa.array(["nincompoop", "an", "Nincompoop! an an"]))
     grams = [
@@ -134,3 +168,16 @@ def test_the_sample_keeps_both_bounds_whatever_the_partitioning(narrow_spark):
     by_rows = sample(docs, SampleBound(rows=30))
     assert len(by_rows) == 30
     assert sample(docs.repartition(5), SampleBound(rows=30, text_bytes=1250)) == by_rows[:12]
+
+
+def test_copies_take_one_place_in_the_sample_for_each_label(narrow_spark):
+    copied = prose(200, 999)
+    texts = [*(prose(60, n) for n in range(28)), *[copied] * 200]
+    texts += [f"{copied} copy{n}" for n in range(200)]
+    docs = corpus(narrow_spark, enumerate(texts))
+    labels = labels_of(narrow_spark, "y", ((n, n % 2) for n in range(len(texts))))
+    rows = labelled_sample(
+        docs, labels, "y", SampleBound(rows=31), "doc_id", "text", Similarity()
+    ).collect()
+    assert sorted(row.label for row in rows if row.text.startswith(copied)) == [0, 1]
+    assert len(rows) == 30 and {row.text for row in rows} >= set(texts[:28])
