@@ -6,13 +6,16 @@ its probability under a context that is one word shorter. The weight is the mass
 freed, over the mass that the shorter context gives to the unseen words, so every context's
 probabilities sum to one. What the unigrams free is the probability of the unknown word.
 
-No n-gram is cut off, and no table is collected. A token goes to the shard of its n-gram, and on a
-miss goes on from there to the table of the next lower order.
+No n-gram is cut off, and no table is collected. A context's ``weight`` is the logarithm of its
+backoff weight, and an n-gram's that of its probability over what backing off would give it. A
+token's log-probability is then the sum of the weights of its seen contexts and n-grams of all
+orders, which are looked up independently of each other.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,55 +24,49 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from shoppulse.llm.arrays import hash_strings
+from shoppulse.llm.arrays import hash_strings, run_numbers, run_sums
 from shoppulse.llm.frames import broadcast_if_small, stored, unused_name
 from shoppulse.llm.ngram_tables import (
-    ANSWERS,
     BOUNDARY,
-    CONTEXT_SUMS,
-    CONTEXTS,
-    FREQUENT,
-    GRAMS,
-    QUESTIONS,
-    SPECTRUM,
-    TALLIES,
-    Layout,
+    NO_WORD,
     Level,
-    Lookup,
     WordCodes,
     distinct_rows,
-    keys_of,
+    gram_columns,
     words_of,
 )
-from shoppulse.llm.parcels import SCHEMA, Entries, Inbox, by_shard, pack, unpack
+from shoppulse.llm.salting import salted_left_join
 from shoppulse.llm.texts import blocks, bound_batches, text_or_empty
 
 Batches = Iterator[pa.RecordBatch]
 
-_SCORE = "struct<n_tokens: bigint, n_seen: bigint, log10_probability: double>"
+_SUMS = pa.struct({"tokens": pa.int64(), "seen": pa.int64(), "weight": pa.float64()})
 _BLOCK_BYTES = 3 << 20
-_UNMERGED_GRAMS = 500_000
+# Lookups are joined in up to this many parts by key, so only one part's shuffle is on disk at once.
+_LOOKUP_PARTS = 4
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A level and a stored table for each order from 1, and the size of the corpus counted."""
+    """A level and a table for each order from 1, and the size of the corpus counted."""
 
     codes: WordCodes
     levels: Sequence[Level]
     tables: Sequence[DataFrame]
     tokens: int
     vocabulary: int
+    shard_tokens: int
 
     def additive_unigrams(self, added: float) -> KatzModel:
         """A baseline on the same counts: no context, and ``added`` to each word and the unknown."""
         total = self.tokens + added * (self.vocabulary + 1)
-        no_context = Entries.of(np.empty((1, 0)), np.array([total]), np.array([added / total]))
-        level = replace(
-            self.levels[0], discounts=np.ones(1), shared_contexts=no_context, added_count=added
-        )
-        return replace(self, levels=[level], tables=self.tables[:1])
+        unknown = F.when(F.col("word") == NO_WORD, added / total)
+        weight = F.log10(unknown.otherwise(F.col("count") / added + 1))
+        table = self.tables[0].select("word", "count", weight.alias("weight"))
+        level = Level.of(table, 1, self.levels[0].least_count)
+        return replace(self, levels=[level], tables=[table])
 
 
 def good_turing_discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -85,69 +82,33 @@ def good_turing_discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.array([1, *np.where((ratios > 0) & (ratios < 1), ratios, 1), 1], np.float64)
 
 
-def _normalised(sums: Entries) -> Entries:
-    """Denominators and backoff weights, from each context's count, freed count and lower mass.
+@dataclass(frozen=True)
+class _Histogram:
+    """The rising ``counts`` of a table, and how many ``rows`` have each.
 
-    A context that discounting frees nothing of is counted once more, so no word is impossible.
+    Different counts sum to at most the tokens, so there are fewer than the root of twice those.
     """
-    total, freed, lower_mass = sums.weights.T
-    total, freed = total + (freed == 0), freed + (freed == 0)
-    return Entries.of(sums.numbers, total, freed / total / (1 - lower_mass))
-
-
-def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-    """The different n-grams, each followed by its summed count."""
-    distinct, place = distinct_rows(grams)
-    return np.column_stack([distinct, np.bincount(place, counts).astype(np.uint64)])
-
-
-def _merged_counts(parts: Iterator[np.ndarray]) -> np.ndarray:
-    """Add up counted n-grams as they come, so one that every block has is not held that often."""
-    held = []
-    for part in parts:
-        held.append(part)
-        if sum(map(len, held)) > 1.5 * len(held[0]) + _UNMERGED_GRAMS:
-            held = [_merged_once(held)]
-    return _merged_once(held)
-
 
-def _merged_once(parts: list[np.ndarray]) -> np.ndarray:
-    counted = np.vstack(parts)
-    return _counted(counted[:, :-1], counted[:, -1])
+    counts: np.ndarray
+    rows: np.ndarray
 
+    @classmethod
+    def of(cls, table: DataFrame) -> _Histogram:
+        found = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow().sort_by("count")
+        return cls(found["count"].to_numpy(), found["rows"].to_numpy())
 
-def _summed(entries: Entries) -> Entries:
-    distinct, place = distinct_rows(entries.numbers)
-    return Entries.of(distinct, *(np.bincount(place, column) for column in entries.weights.T))
+    def least_count(self, most_rows: int) -> int:
+        """The lowest count above one that at most ``most_rows`` rows reach."""
+        return int(self.counts[np.cumsum(self.rows[::-1])[::-1] > most_rows].max(initial=1)) + 1
 
+    def spectrum(self, last: int) -> np.ndarray:
+        """How many rows have each count from 0 to ``last``."""
+        is_small = self.counts <= last
+        return np.bincount(self.counts[is_small], self.rows[is_small], last + 1)
 
-def _chosen(entries: Entries, mask: np.ndarray) -> Entries:
-    return Entries(*(part.compress(mask, 0) for part in entries))
 
-
-def _pack_summary(kind: int, entries: Entries, layout: Layout) -> Batches:
-    return pack(kind, keys_of(entries.numbers) % np.uint64(layout.shards), entries)
-
-
-def _collect_summaries(parcels: DataFrame, shapes: dict[int, tuple[int, int]]) -> list[Entries]:
-    """Sum up summaries of bounded size on the executors, then fetch them in the order given."""
-
-    def add_up(shard: int, inbox: Inbox) -> Batches:
-        sums = dict(nothing)
-        for kind, entries in inbox:
-            sums[kind] = _summed(Entries.joined([sums[kind], entries]))
-        for kind, entries in sums.items():
-            yield from pack(kind, shard, entries)
-
-    nothing = {
-        kind: Entries.of(np.empty((0, numbers)), *np.empty((weights, 0)))
-        for kind, (numbers, weights) in shapes.items()
-    }
-    rows = by_shard(parcels.where(F.col("kind").isin(*shapes)), add_up).toArrow()
-    own = {kind: rows.filter(rows["kind"].to_numpy() == kind).to_batches() for kind in shapes}
-    return [
-        Entries.joined([nothing[kind], *map(unpack, filter(len, own[kind]))]) for kind in shapes
-    ]
+def _schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in columns)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -164,75 +125,24 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return stored(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def _count_grams(
-    source: DataFrame, codes: WordCodes, order: int, layout: Layout, frequent: int, reliable: int
-) -> DataFrame:
-    """The stored counts of one order with their summaries, from word counts or else from texts."""
+def _count_grams(source: DataFrame, codes: WordCodes, order: int) -> DataFrame:
+    """The stored ``count`` of every n-gram of one order, from word counts or else from texts."""
+    columns = [*gram_columns(order), "count"]
 
-    def per_block(batches: Batches) -> Batches:
-        for block in batches if order == 1 else blocks(batches, _BLOCK_BYTES):
-            if order == 1:
-                words = codes.of(block["word"].to_numpy().view(np.uint64))
-                counted = _counted(words[:, None], block["count"].to_numpy())
-            else:
-                counted = _counted(codes.grams(block["text"], order)[0])
-            yield from pack(GRAMS, layout.shard_of(counted[:, :-1]), Entries.of(counted))
-
-    def per_shard(shard: int, inbox: Inbox) -> Batches:
-        counted = _merged_counts(entries.numbers for _, entries in inbox)
-        counts = counted[:, -1]
-        spectrum = np.bincount(counts[counts <= reliable].view(np.int64), minlength=reliable + 1)
-        yield from pack(GRAMS, shard, Entries.of(counted))
-        yield from pack(FREQUENT, shard, Entries.of(counted[counts >= frequent]))
-        yield from pack(SPECTRUM, 0, Entries.of(np.empty((1, 0)), *spectrum[:, None]))
-
-    return stored(by_shard(source.mapInArrow(per_block, SCHEMA), per_shard))
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            words = codes.of(batch["word"].to_numpy().view(np.uint64))
+            yield pa.record_batch([words, batch["count"]], columns)
 
+    def per_block(batches: Batches) -> Batches:
+        for block in blocks(batches, _BLOCK_BYTES):
+            grams, place = distinct_rows(codes.grams(block["text"], order)[0])
+            yield pa.record_batch([*grams.T, np.bincount(place)], columns)
 
-def _lower_probabilities(grams: DataFrame, lower: Level, lower_table: DataFrame) -> DataFrame:
-    """For each shard of ``grams``, what the next lower order gives to their last words."""
-
-    def ask(batches: Batches) -> Batches:
-        for batch in batches:
-            for row, shard in enumerate(batch["shard"].to_pylist()):
-                shorter = distinct_rows(unpack(batch[row : row + 1]).numbers[:, 1:-1])[0]
-                shorter = shorter[lower.frequent.get(shorter, 0) == 0]
-                asked = Entries.of(shorter, owners=shard)
-                yield from pack(QUESTIONS, lower.layout.shard_of(shorter), asked)
-
-    def answer(_: int, inbox: Inbox) -> Batches:
-        for _, asked, probabilities, _ in lower.with_tables(inbox):
-            answers = Entries.of(asked.numbers, probabilities.get(asked.numbers, 0))
-            yield from pack(ANSWERS, asked.owners, answers)
-
-    return by_shard(grams.mapInArrow(ask, SCHEMA).union(lower_table), answer)
-
-
-def _weigh_contexts(
-    grams: DataFrame, layout: Layout, discounts: np.ndarray, frequent: int, below: KatzModel
-) -> DataFrame:
-    """The stored weights of the contexts that one shard holds, and partial sums of shared ones."""
-    lower = below.levels[-1] if below.levels else None
-
-    def per_shard(shard: int, inbox: Inbox) -> Batches:
-        counted = next(inbox)[1].numbers
-        shorter, counts = counted[:, 1:-1], counted[:, -1].astype(np.int64)
-        lower_mass = lower.frequent.get(shorter, 0) if lower else np.zeros(len(counts))
-        if answered := [entries for _, entries in inbox]:
-            answers, asked = Entries.joined(answered), lower_mass == 0
-            probabilities = Lookup(keys_of(answers.numbers), answers.weights[:, 0])
-            lower_mass[asked] = probabilities.get(shorter[asked], 0)
-        freed = counts * (1 - discounts.take(counts, mode="clip"))
-        contexts, place = distinct_rows(counted[:, :-2])
-        sums = Entries.of(contexts, *(np.bincount(place, x) for x in (counts, freed, lower_mass)))
-        is_shared = layout.is_split(contexts)
-        is_shared[place[counts >= frequent]] = True
-        yield from pack(CONTEXTS, shard, _normalised(_chosen(sums, ~is_shared)))
-        yield from _pack_summary(CONTEXT_SUMS, _chosen(sums, is_shared), layout)
-
-    if lower:
-        grams = grams.union(_lower_probabilities(grams, lower, below.tables[-1]))
-    return stored(by_shard(grams, per_shard))
+    if order == 1:
+        return stored(source.mapInArrow(encode, _schema(columns)))
+    partial = source.mapInArrow(per_block, _schema(columns))
+    return stored(partial.groupBy(columns[:-1]).agg(F.sum("count").alias("count")))
 
 
 def fit_katz(
@@ -246,127 +156,124 @@ def fit_katz(
     """Count all n-grams of all whole texts up to ``order``, into tables in the shared folder.
 
     Every text, also a null or empty one, has an end token, and repeated rows count each time. A
-    shard stands for about ``shard_tokens`` tokens. Per order, at most ``max_shared`` n-grams and as
-    many contexts are collected and copied to every task; neither number changes a score. A model of
-    no rows knows only the unknown word, so it gives every text the probability 1.
+    join key is salted once it has more than about ``shard_tokens`` rows. Per order, at most
+    ``max_shared`` n-grams and contexts are collected and copied to every task; neither number
+    changes a score. A model of no rows knows only the unknown word, so it gives every text the
+    probability 1.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
     words = _count_words(texts)
-    # Different counts sum to at most the tokens, so there are fewer than the root of twice those.
-    histogram = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by("count")
-    counts, sizes = histogram["count"].to_numpy(), histogram["words"].to_numpy()
-    tokens = int(counts @ sizes)
-    common = int(counts[np.cumsum(sizes[::-1])[::-1] > max_shared].max(initial=1)) + 1
-    ranked = words.where(F.col("count") >= common).toArrow()
+    histogram = _Histogram.of(words)
+    ranked = words.where(F.col("count") >= histogram.least_count(max_shared)).toArrow()
     ranked = ranked.sort_by([("count", "descending"), ("word", "ascending")])
     context = docs.sparkSession.sparkContext
     codes = WordCodes(context.broadcast(pd.Index(ranked["word"].to_numpy().view(np.uint64))))
 
-    model = KatzModel(codes, [], [], tokens, int(sizes.sum()))
-    shards = max(tokens // shard_tokens + 1, context.defaultParallelism)
-    hot = max(tokens // max_shared + 1, tokens // (64 * shards))
-    split = np.empty((0, 0), np.uint64)
+    tokens, vocabulary = int(histogram.counts @ histogram.rows), int(histogram.rows.sum())
+    model = KatzModel(codes, [], [], tokens, vocabulary, shard_tokens)
     for length in range(1, order + 1):
-        start = np.repeat(codes.of(BOUNDARY), length - 1)[None]
-        layout = Layout(shards, pd.Index(np.union1d(keys_of(split), keys_of(start))))
-        frequent = common if length == 1 else max(tokens // max_shared + 1, min(hot, 32))
-        source = words if length == 1 else texts
-        model = _with_next_order(model, source, layout, frequent, discounted_counts + 1)
-        counted = model.levels[-1].frequent_grams.value
-        split = counted[counted[:, -1] >= hot, :-1]
+        counts = _count_grams(words if length == 1 else texts, codes, length)
+        table = _next_table(model, counts, discounted_counts + 1, max_shared)
+        level = Level.of(table, length, _Histogram.of(table).least_count(max_shared))
+        model = replace(model, levels=[*model.levels, level], tables=[*model.tables, table])
     return model
 
 
-def _with_next_order(
-    model: KatzModel, source: DataFrame, layout: Layout, frequent: int, reliable: int
-) -> KatzModel:
-    order = len(model.levels) + 1
-    counts = _count_grams(source, model.codes, order, layout, frequent, reliable)
-    shapes = {SPECTRUM: (0, reliable + 1), FREQUENT: (order + 1, 0)}
-    spectrum, frequent_grams = _collect_summaries(counts, shapes)
-    discounts = good_turing_discounts(spectrum.weights.sum(axis=0))
-
-    grams = counts.where(F.col("kind") == GRAMS)
-    contexts = _weigh_contexts(grams, layout, discounts, frequent, model)
-    (shared,) = _collect_summaries(contexts, {CONTEXT_SUMS: (order - 1, 3)})
-    for_all_tasks = source.sparkSession.sparkContext.broadcast(frequent_grams.numbers)
-    level = Level(layout, discounts, _normalised(shared), for_all_tasks)
-    table = grams.union(contexts.where(F.col("kind") == CONTEXTS))
-    return replace(model, levels=[*model.levels, level], tables=[*model.tables, table])
-
-
-def _by_owner(tallies: Entries) -> Entries:
-    place, owners = pd.factorize(tallies.owners)
-    numbers = np.column_stack([np.bincount(place, column) for column in tallies.numbers.T])
-    return Entries.of(numbers, np.bincount(place, tallies.weights[:, 0]), owners=owners)
-
-
-def _pack_tallies(tallies: Entries, level: Level) -> Batches:
-    """Send rows, tokens, tokens that backed off and log-probabilities to their owners' shards."""
-    return pack(TALLIES, tallies.owners % level.layout.shards, tallies)
-
-
-def _tally(
-    owners: np.ndarray, factors: np.ndarray, backed_off: np.ndarray | None = None
-) -> Entries:
-    """The factors of each run of one owner, summed as logarithms."""
-    starts = np.flatnonzero(owners != np.append(~owners[:1], owners[:-1]))
-    numbers = np.zeros((len(starts), 3), np.uint64)
-    if backed_off is not None:
-        numbers[:, 2] = np.add.reduceat(backed_off, starts, dtype=np.int64)
-    return Entries.of(numbers, np.add.reduceat(np.log10(factors), starts), owners=owners[starts])
-
-
-def _look_up(tokens: Entries, level: Level) -> Batches:
-    """Settle the frequent n-grams here, and send the others to their shards."""
-    known = level.frequent.get(tokens.numbers, 0)
-    asked = _chosen(tokens, known == 0)
-    yield from _pack_tallies(_tally(tokens.owners[known > 0], known[known > 0]), level)
-    yield from pack(QUESTIONS, level.layout.shard_of(asked.numbers), asked)
-
-
-def _back_off(levels: Sequence[Level], is_top: bool, shard: int, inbox: Inbox) -> Batches:
-    """Give each token its probability, or a backoff weight and a question to the order below."""
-    level = levels[-1]
-    for kind, entries, probabilities, backoffs in level.with_tables(inbox):
-        if kind == TALLIES:
-            yield from pack(TALLIES, shard, _by_owner(entries))
-            continue
-        factors = probabilities.get(entries.numbers, 0)
-        is_unseen = factors == 0
-        unseen = _chosen(entries, is_unseen)
-        factors[is_unseen] = backoffs.get(unseen.numbers[:, :-1], 1)
-        yield from _pack_tallies(_tally(entries.owners, factors, is_unseen & is_top), level)
-        if len(levels) > 1:
-            yield from _look_up(unseen._replace(numbers=unseen.numbers[:, 1:]), levels[-2])
+def _next_table(below: KatzModel, counts: DataFrame, reliable: int, max_shared: int) -> DataFrame:
+    """The rows of the next order; those of n-grams also have their ``probability``.
+
+    They are read from stored tables without a shuffle, so they are not stored once more.
+    """
+    columns, count = gram_columns(len(below.tables) + 1), F.col("count")
+
+    def joined(grams: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        """Only the n-grams that meet none of the table's most frequent rows are shuffled."""
+        if not keys:
+            return grams.crossJoin(F.broadcast(table.drop("count")))
+        is_frequent = count >= _Histogram.of(table).least_count(max_shared)
+        frequent = F.broadcast(table.where(is_frequent).drop("count"))
+        others, rare = grams.join(frequent, keys, "left_anti"), table.where(~is_frequent)
+        others = stored(salted_left_join(others, rare.drop("count"), keys, below.shard_tokens))
+        return grams.join(frequent, keys).unionByName(others)
+
+    if below.tables:
+        lower = below.tables[-1].where(F.col("word") != NO_WORD).drop("weight")
+        grams = joined(counts, lower.withColumnRenamed("probability", "lower"), columns[1:])
+        unseen_mass = 1 - F.sum("lower")
+    else:
+        grams, unseen_mass = counts.withColumn("lower", F.lit(1.0)), F.lit(1.0)
+    discounts = good_turing_discounts(_Histogram.of(counts).spectrum(reliable))
+    kept = count * F.get(F.lit(discounts.tolist()), F.least(count, F.lit(reliable)).cast("int"))
+
+    # A context that discounting frees nothing of is counted once more, so no word is impossible.
+    seen, freed = F.zeroifnull(F.sum(count)), F.zeroifnull(F.sum(count - kept))
+    extra = (freed == 0).cast("int")
+    backoff = (freed + extra) / (seen + extra) / unseen_mass
+    sums = seen.alias("count"), (seen + extra).alias("total"), backoff.alias("backoff")
+    contexts = stored(grams.groupBy(*columns[:-1]).agg(*sums))
+
+    probability = (kept / F.col("total")).alias("probability")
+    gain = F.log10(probability / F.col("backoff") / F.col("lower")).alias("weight")
+    of_grams = joined(grams, contexts, columns[:-1]).select(*columns, count, gain, probability)
+    of_contexts = contexts.withColumns({"word": F.lit(NO_WORD), "weight": F.log10("backoff")})
+    of_contexts = of_contexts.drop("total", "backoff")
+    return of_grams.unionByName(of_contexts, allowMissingColumns=True)
 
 
 def _scores(texts: DataFrame, model: KatzModel) -> DataFrame:
     """A stored row for each ``owner`` of a ``text``; rows of one owner must have the same text."""
-    codes, top, order = model.codes, model.levels[-1], len(model.levels)
+    codes, levels, order = model.codes, model.levels, len(model.levels)
+    columns = gram_columns(order)
+    names = [*columns, "owner", "copy", "sums"]
 
-    def ask(batches: Batches) -> Batches:
+    def per_block(batches: Batches) -> Batches:
+        """A row for each rare n-gram and context, and one per text with the others' ``sums``."""
         for block in blocks(batches, _BLOCK_BYTES):
             (grams, sizes), owners = codes.grams(block["text"], order), block["owner"].to_numpy()
-            rows = np.column_stack([np.ones_like(sizes), sizes, np.zeros_like(sizes)])
-            yield from _pack_tallies(_by_owner(Entries.of(rows, 0 * sizes, owners=owners)), top)
-            yield from _look_up(Entries.of(grams, owners=np.repeat(owners, sizes)), top)
-
-    def add_up(_: int, inbox: Inbox) -> Batches:
-        sums = _by_owner(next(inbox)[1])
-        for _, tallies in inbox:
-            sums = _by_owner(Entries.joined([sums, tallies]))
-        copies, tokens, backed_off = sums.numbers.astype(np.int64).T
-        columns = [tokens // copies, (tokens - backed_off) // copies, sums.weights[:, 0] / copies]
-        score = pa.StructArray.from_arrays(columns, ["n_tokens", "n_seen", "log10_probability"])
-        yield pa.record_batch({"owner": sums.owners, "score": score})
-
-    parcels = texts.mapInArrow(ask, SCHEMA)
-    for length in range(order, 0, -1):
-        step = functools.partial(_back_off, model.levels[:length][-2:], length == order)
-        parcels = by_shard(parcels.union(model.tables[length - 1]), step)
-    return stored(by_shard(parcels, add_up, f"owner bigint, score {_SCORE}"))
+            # Numbered, the copies of a text get different salts.
+            copies = pd.Series(owners).groupby(owners).cumcount().to_numpy()
+            text, weights = run_numbers(sizes), np.zeros(len(grams))
+            contexts = np.column_stack([grams[:, :-1], np.full(len(grams), NO_WORD)])
+            for (length, level), rows in itertools.product(enumerate(levels, 1), (contexts, grams)):
+                found = level.frequent_grams.value.get(rows[:, -length:], np.nan)
+                is_rare = np.isnan(found)
+                weights += np.where(is_rare, 0, found)
+                rare, of_text = rows.compress(is_rare, 0), text[is_rare]
+                rare[:, :-length] = NO_WORD
+                no_sums = pa.nulls(len(rare), _SUMS)
+                yield pa.record_batch([*rare.T, owners[of_text], copies[of_text], no_sums], names)
+            seen = sizes - np.bincount(of_text, minlength=len(sizes))
+            sums = pa.StructArray.from_arrays([sizes, seen, run_sums(weights, sizes)], type=_SUMS)
+            no_gram = np.full((order, len(sizes)), NO_WORD)
+            yield pa.record_batch([*no_gram, owners, copies, sums], names)
+
+    def rare_rows(length: int) -> DataFrame:
+        table = model.tables[length - 1].where(F.col("count") < levels[length - 1].least_count)
+        padding = {name: F.lit(NO_WORD) for name in columns[:-length]}
+        return table.withColumns(padding).select(*columns, "weight")
+
+    by_length = map(rare_rows, range(1, order + 1))
+    rare = functools.reduce(lambda one, other: one.union(other), by_length)
+    schema = f"{_schema(names[:-1])}, sums {from_arrow_type(_SUMS).simpleString()}"
+    listed = stored(texts.mapInArrow(per_block, schema))
+    parts = min(listed.count() // model.shard_tokens + 1, _LOOKUP_PARTS)
+    is_longest = (F.col(columns[0]) != NO_WORD) & (F.col("word") != NO_WORD)
+    seen, weight = F.count(F.when(is_longest, F.col("weight"))), F.sum("weight")
+    sums = listed.where("sums IS NOT NULL").select("owner", "sums.*")
+    for part in range(parts):
+        in_part = F.pmod(F.xxhash64(*columns), F.lit(parts)) == part
+        asked = listed.where(F.col("sums").isNull() & in_part).drop("sums")
+        found = salted_left_join(asked, rare.where(in_part), columns, model.shard_tokens)
+        found = found.groupBy("owner").agg(seen.alias("seen"), weight.alias("weight"))
+        sums = sums.unionByName(stored(found), allowMissingColumns=True)
+    copies = F.count("tokens")
+    score = F.struct(
+        F.max("tokens").alias("n_tokens"),
+        F.call_function("div", F.sum("seen"), copies).alias("n_seen"),
+        (weight / copies).alias("log10_probability"),
+    )
+    return stored(sums.groupBy("owner").agg(score.alias("score")))
 
 
 def score_katz(docs: DataFrame, models: Mapping[str, KatzModel], text: str = "text") -> DataFrame:

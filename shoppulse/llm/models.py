@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 from shoppulse import storage
 from shoppulse.llm.katz import KatzModel
 from shoppulse.llm.neighbours import GraphIndex
-from shoppulse.llm.ngram_tables import Layout, Level, WordCodes
-from shoppulse.llm.parcels import Entries
+from shoppulse.llm.ngram_tables import Level, Lookup, WordCodes
 from shoppulse.llm.quality import QualityModel
 from shoppulse.llm.secret_scan import SecretModel
 from shoppulse.llm.sharding import Node, ShardTree
@@ -32,7 +31,7 @@ Model = GraphIndex | KatzModel | QualityModel | SecretModel | ShardTree | Toxici
 
 _DESCRIPTION = "model.json"
 _RECORDS = {
-    record.__name__: record for record in (*Model.__args__, Entries, Layout, Level, Node, WordCodes)
+    record.__name__: record for record in (*Model.__args__, Level, Lookup, Node, WordCodes)
 }
 
 

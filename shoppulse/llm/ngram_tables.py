@@ -1,14 +1,12 @@
-"""What a backoff language model consists of: word codes, and a partitioned table per order.
+"""What a backoff language model consists of: word codes, and a table per order.
 
-An n-gram is a row of word codes; all but the last are its context. A table is partitioned by
-context, so that a shard knows both the probabilities and the backoff weight of its contexts. A hot
-context is split over all shards instead. The model itself holds only bounded parts: the weights of
-the split contexts, and a copy of the most frequent n-grams, whose tokens need not travel.
+An n-gram is a row of word codes; all but the last are its context. A table has a column for each
+code, and a row with a ``count`` and a ``weight`` for each n-gram and each context. The model itself
+holds only a bounded copy of the most frequent rows, whose tokens need not be shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,15 +15,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import hash_strings, hash_tuples, offsets_of, places_in_runs
-from shoppulse.llm.parcels import Entries, Inbox
 from shoppulse.llm.texts import Words
 
-# The kinds of parcels, in the order in which a shard receives them. Their entries are:
-# n-gram and count; context, with denominator and backoff weight; n-gram, with its probability;
-# n-gram and who asks for it; a document's sums; and three summaries of a table.
-GRAMS, CONTEXTS, ANSWERS, QUESTIONS, TALLIES, SPECTRUM, FREQUENT, CONTEXT_SUMS = range(8)
+# The code of no word. It follows a context in its own row, and pads an n-gram of a lower order.
+NO_WORD = -1
 
 # The hash of the token that ends every text, and that fills the context of its first words.
 BOUNDARY = np.zeros(1, np.uint64)
@@ -36,9 +33,14 @@ def words_of(texts: pa.Array) -> Words:
     return Words.of_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
 
 
+def gram_columns(order: int) -> list[str]:
+    """The columns of an n-gram's codes. All but the first are those of the next lower order."""
+    return [*(f"context_{back}" for back in range(order - 1, 0, -1)), "word"]
+
+
 def keys_of(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash that stands for each n-gram."""
-    return hash_tuples(grams.T, len(grams))
+    return hash_tuples(grams.view(np.uint64).T, len(grams))
 
 
 def distinct_rows(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +58,9 @@ class Lookup:
     keys: np.ndarray
     values: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.keys)
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
@@ -67,14 +72,14 @@ class Lookup:
 
 @dataclass(frozen=True)
 class WordCodes:
-    """A common word's code is its rank, which packs into few bytes; any other's is its hash."""
+    """A common word's code is its rank, which compresses well; any other's is its hash."""
 
     common: Broadcast[pd.Index]
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The codes of words given by hash."""
         rank = self.common.value.get_indexer(hashes)
-        return np.where(rank >= 0, rank.view(np.uint64), hashes >> 2 | np.uint64(1 << 62))
+        return np.where(rank >= 0, rank, (hashes >> 2).view(np.int64) | 1 << 62)
 
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at every token, and the number of tokens in each text."""
@@ -88,61 +93,18 @@ class WordCodes:
         return np.column_stack(columns[::-1]), words.per_text + 1
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Into how many shards a table is partitioned, and the keys of the contexts that are split."""
-
-    shards: int
-    split: pd.Index
-
-    def is_split(self, contexts: np.ndarray) -> np.ndarray:
-        """Whether the n-grams of each context are spread over all shards."""
-        return self.split.get_indexer(keys_of(contexts)) >= 0
-
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        """Where each n-gram is stored, or would be."""
-        contexts = keys_of(grams[:, :-1])
-        is_split = self.split.get_indexer(contexts) >= 0
-        return np.where(is_split, keys_of(grams), contexts) % np.uint64(self.shards)
-
-
 @dataclass(frozen=True)
 class Level:
-    """What every task knows of one order.
-
-    ``discounts`` has a ratio for each small count and then 1 for all others. ``shared_contexts``
-    are those that are split or have a frequent n-gram.
-    """
-
-    layout: Layout
-    discounts: np.ndarray
-    shared_contexts: Entries
-    frequent_grams: Broadcast[np.ndarray]
-    added_count: float = 0.0
-
-    def probabilities(self, counted: np.ndarray, contexts: Entries) -> Lookup:
-        """The probability, given its context, of each n-gram that is listed with its count."""
-        grams, counts = counted[:, :-1], counted[:, -1].astype(np.int64)
-        denominators = Lookup(keys_of(contexts.numbers), contexts.weights[:, 0])
-        adjusted = counts * self.discounts.take(counts, mode="clip") + self.added_count
-        return Lookup(keys_of(grams), adjusted / denominators.get(grams[:, :-1], np.nan))
-
-    @cached_property
-    def frequent(self) -> Lookup:
-        """The probabilities that are known without asking a shard."""
-        return self.probabilities(self.frequent_grams.value, self.shared_contexts)
-
-    def with_tables(self, inbox: Inbox) -> Iterator[tuple[int, Entries, Lookup, Lookup]]:
-        """Take a shard's rows from its inbox; yield what follows with probabilities and weights."""
-        counted, contexts, tables = [self.frequent_grams.value[:0]], [self.shared_contexts], None
-        for kind, entries in inbox:
-            if kind == GRAMS:
-                counted.append(entries.numbers)
-            elif kind == CONTEXTS:
-                contexts.append(entries)
-            else:
-                if tables is None:
-                    known = Entries.joined(contexts)
-                    backoffs = Lookup(keys_of(known.numbers), known.weights[:, 1])
-                    tables = self.probabilities(np.vstack(counted), known), backoffs
-                yield kind, entries, *tables
+    """What every task knows of one order: the weights of the rows with at least ``least_count``."""
+
+    least_count: int
+    frequent_grams: Broadcast[Lookup]
+
+    @classmethod
+    def of(cls, table: DataFrame, order: int, least_count: int) -> Level:
+        """From the table of that order."""
+        columns = gram_columns(order)
+        rows = table.where(F.col("count") >= least_count).select(*columns, "weight").toArrow()
+        grams = np.column_stack([rows[name].to_numpy() for name in columns])
+        weights = Lookup(keys_of(grams), rows["weight"].to_numpy())
+        return cls(least_count, table.sparkSession.sparkContext.broadcast(weights))

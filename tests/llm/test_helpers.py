@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoppulse.llm import arrays, parcels
+from shoppulse.llm import arrays
 from shoppulse.llm.frames import broadcast_if_small, running, stored
+from shoppulse.llm.salting import salted_left_join
 from shoppulse.llm.texts import Words, blocks
 from shoppulse.sources.tables import small_table
 
@@ -31,20 +32,11 @@ def test_string_hashes_tell_strings_apart_wherever_they_stand():
     assert (arrays.hash_strings(pa.array(strings)[100:]) == hashes[100:]).all()
 
 
-_NUMBER = st.one_of(st.integers(0, 300), st.integers(0, 2**64 - 1))
-
-
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 3), _NUMBER, _NUMBER, st.integers(-2, 2)), min_size=1))
-def test_parcels_bring_each_shard_its_entries_in_order(rows):
-    shards, first, second, owners = zip(*rows)
-    numbers = np.array([first, second], np.uint64).T
-    sent = parcels.Entries.of(numbers, np.arange(len(rows)) / 3, owners=np.array(owners))
-    (batch,) = parcels.pack(0, np.array(shards), sent)
-    assert batch["shard"].to_pylist() == sorted(set(shards))
-    for row, shard in enumerate(batch["shard"].to_pylist()):
-        for got, wanted in zip(parcels.unpack(batch[row : row + 1]), sent):
-            assert np.array_equal(got, wanted[np.array(shards) == shard])
+def test_a_salted_join_brings_each_row_its_match_once(spark):
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    table = spark.range(2000).selectExpr("id AS key", "id + 7 AS value")
+    found = salted_left_join(rows, table, ["key"], 100).collect()
+    assert sorted(found) == sorted(rows.join(table, "key", "left").collect())
 
 
 def test_running_sums_of_arrays(spark):

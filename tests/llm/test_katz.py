@@ -5,8 +5,11 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoppulse.llm.katz import fit_katz, score_katz
+from shoppulse.llm.ngram_tables import NO_WORD
+from shoppulse.llm.salting import salted_left_join
 from tests.llm.support import corpus, extras_are_intact, odd_rows, with_extras
 
 END = " "
@@ -94,11 +97,29 @@ def test_scores_equal_the_textbook_model(narrow_spark, order, max_shared):
         assert everything == pytest.approx(1, abs=1e-12)
 
 
-def test_a_hot_context_is_split_over_the_shards(narrow_spark):
+@pytest.fixture(scope="module")
+def bigrams(narrow_spark):
     docs = corpus(narrow_spark, ((n, f"the a{n} the b{n} the c{n}") for n in range(1500)))
-    bigrams = fit_katz(docs, shard_tokens=900).tables[1].where("kind = 0")
-    sizes = [len(row.numbers) for row in bigrams.collect()]
-    assert len(sizes) >= 10 and max(sizes) < 1.5 * min(sizes)
+    return fit_katz(docs, shard_tokens=900).tables[1]
+
+
+def test_every_n_gram_is_a_typed_row(bigrams):
+    rows = bigrams.select("context_1", "word", "count").where(F.col("word") != NO_WORD).collect()
+    assert len({row[:2] for row in rows}) == len(rows)
+    assert Counter(row["count"] for row in rows) == {1: 9000, 1500: 1}
+
+
+def test_a_hot_context_is_split_over_the_shards(spark, bigrams):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "10")
+    wide.conf.set("spark.sql.adaptive.enabled", "false")
+    wide.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = wide.createDataFrame(bigrams.select("context_1", "word", "count").toArrow())
+    is_context = F.col("word") == NO_WORD
+    grams, contexts = table.where(~is_context).drop("count"), table.where(is_context).drop("word")
+    rows = salted_left_join(grams, contexts, ["context_1"], 5)
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    assert len(sizes) >= 10 and max(sizes.values()) < 1.5 * min(sizes.values())
 
 
 def test_empty_tables(narrow_spark):
