@@ -15,6 +15,8 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # So many values stay in the processor's cache through all steps of a hash.
 _CACHED_VALUES = 1 << 14
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each integer. Different integers get different hashes."""
@@ -93,3 +95,16 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     data, lengths = bytes_of(strings)
     return mix(run_sums(mix(places_in_runs(lengths) << 8 | data), lengths))
+
+
+def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of bytes, read eight at a time. Seven must follow the last."""
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    hashes = mix(eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    of_slice, skipped = np.repeat(long, further), (places_in_runs(further) + 1) << 3
+    own_bytes = _LOW_BYTES.take(lengths[of_slice] - skipped, mode="clip")
+    pieces = eights[starts[of_slice] + skipped] & own_bytes
+    hashes[long] += run_sums(mix(pieces ^ mix(skipped)), further)
+    return mix(hashes + lengths.astype(np.uint64))

@@ -15,37 +15,39 @@ orders, which are looked up independently of each other.
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from shoppulse.llm.arrays import hash_strings, run_numbers, run_sums
+from shoppulse.llm.arrays import hash_tuples
+from shoppulse.llm.buckets import by_bucket, flat, gathered
 from shoppulse.llm.frames import broadcast_if_small, stored, unused_name
+from shoppulse.llm.ngram_lookups import partial_sums
 from shoppulse.llm.ngram_tables import (
+    BLOCK_BYTES,
+    BLOCK_ROWS,
     BOUNDARY,
     NO_WORD,
     Level,
     WordCodes,
     distinct_rows,
     gram_columns,
-    words_of,
+    keys_of,
+    token_hashes,
 )
 from shoppulse.llm.salting import salted_left_join
 from shoppulse.llm.texts import blocks, bound_batches, text_or_empty
+from shoppulse.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
-_SUMS = pa.struct({"tokens": pa.int64(), "seen": pa.int64(), "weight": pa.float64()})
-_BLOCK_BYTES = 3 << 20
-# Lookups are joined in up to this many parts by key, so only one part's shuffle is on disk at once.
-_LOOKUP_PARTS = 4
+# Counting holds over a hundred bytes per n-gram in Python, so it takes a shard in several buckets.
+_BUCKETS_PER_SHARD = 3
 
 
 @dataclass(frozen=True)
@@ -115,19 +117,32 @@ def _count_words(texts: DataFrame) -> DataFrame:
     """The stored ``word`` hash and ``count`` of every token."""
 
     def per_block(batches: Batches) -> Batches:
-        for block in blocks(batches, _BLOCK_BYTES):
-            words = words_of(block["text"])
-            hashes = np.append(hash_strings(words.distinct), BOUNDARY)
-            counts = np.append(np.bincount(words.occurrences), len(block))
-            yield pa.record_batch({"word": hashes.view(np.int64), "count": counts})
+        for block in blocks(batches, BLOCK_BYTES):
+            place, words = pd.factorize(token_hashes(block["text"])[0])
+            yield pa.record_batch({"word": words.view(np.int64), "count": np.bincount(place)})
 
-    partial = texts.mapInArrow(per_block, "word bigint, count bigint")
+    def merged(batches: Batches) -> Batches:
+        for rows in gathered(per_block(batches), 2 * BLOCK_ROWS):
+            place, words = pd.factorize(rows["word"].to_numpy())
+            counts = np.bincount(place, rows["count"].to_numpy()).astype(np.int64)
+            yield pa.record_batch({"word": words, "count": counts})
+
+    partial = texts.mapInArrow(merged, "word bigint, count bigint")
     return stored(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def _count_grams(source: DataFrame, codes: WordCodes, order: int) -> DataFrame:
-    """The stored ``count`` of every n-gram of one order, from word counts or else from texts."""
+def _count_grams(source: DataFrame, model: KatzModel) -> DataFrame:
+    """The stored ``count`` of every n-gram of the next order, from word counts or else from texts.
+
+    A context's n-grams are stored next to each other, which makes the table small and its sums
+    cheap. Those after one of the commonest words are spread over all buckets instead; any other
+    word has at most a quarter of a bucket's share of the tokens.
+    """
+    codes, order = model.codes, len(model.levels) + 1
     columns = [*gram_columns(order), "count"]
+    shards = model.tokens // model.shard_tokens + 1
+    buckets = max(_BUCKETS_PER_SHARD * shards, shuffle_partitions(source.sparkSession))
+    commonest = 4 * buckets
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
@@ -135,14 +150,23 @@ def _count_grams(source: DataFrame, codes: WordCodes, order: int) -> DataFrame:
             yield pa.record_batch([words, batch["count"]], columns)
 
     def per_block(batches: Batches) -> Batches:
-        for block in blocks(batches, _BLOCK_BYTES):
+        for block in blocks(batches, BLOCK_BYTES):
             grams, place = distinct_rows(codes.grams(block["text"], order)[0])
-            yield pa.record_batch([*grams.T, np.bincount(place)], columns)
+            is_spread = (grams[:, -2] < commonest) | (len(codes.ranked.value) < commonest)
+            hashes = hash_tuples(np.uint64([grams[:, -1] * is_spread, *grams.T[:-1]]), len(grams))
+            values = [*grams.T, np.bincount(place).astype(np.int32)]
+            yield by_bucket(hashes, buckets, dict(zip(columns, values, strict=True)))
+
+    def per_bucket(rows: pa.Table) -> pa.Table:
+        grams, place = distinct_rows(np.array([flat(rows, name) for name in columns[:-1]]).T)
+        counts = np.bincount(place, flat(rows, "count")).astype(np.int64)
+        return pa.table([*grams.T, counts], columns).take(np.argsort(keys_of(grams[:, :-1])))
 
     if order == 1:
         return stored(source.mapInArrow(encode, _schema(columns)))
-    partial = source.mapInArrow(per_block, _schema(columns))
-    return stored(partial.groupBy(columns[:-1]).agg(F.sum("count").alias("count")))
+    lists = ", ".join(f"{name} array<bigint>" for name in columns[:-1])
+    partial = source.mapInArrow(per_block, f"bucket bigint, {lists}, count array<int>")
+    return stored(partial.groupBy("bucket").applyInArrow(per_bucket, _schema(columns)))
 
 
 def fit_katz(
@@ -156,10 +180,10 @@ def fit_katz(
     """Count all n-grams of all whole texts up to ``order``, into tables in the shared folder.
 
     Every text, also a null or empty one, has an end token, and repeated rows count each time. A
-    join key is salted once it has more than about ``shard_tokens`` rows. Per order, at most
-    ``max_shared`` n-grams and contexts are collected and copied to every task; neither number
-    changes a score. A model of no rows knows only the unknown word, so it gives every text the
-    probability 1.
+    bucket stands for at most about ``shard_tokens`` tokens, and a join key with more rows is
+    salted. Per order, at most ``max_shared`` n-grams and contexts are collected and copied to every
+    task; neither number changes a score. A model of no rows knows only the unknown word, so it
+    gives every text the probability 1.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
@@ -173,15 +197,16 @@ def fit_katz(
     tokens, vocabulary = int(histogram.counts @ histogram.rows), int(histogram.rows.sum())
     model = KatzModel(codes, [], [], tokens, vocabulary, shard_tokens)
     for length in range(1, order + 1):
-        counts = _count_grams(words if length == 1 else texts, codes, length)
-        table = _next_table(model, counts, discounted_counts + 1, max_shared)
-        level = Level.of(table, length, _Histogram.of(table).least_count(max_shared))
+        counts = _count_grams(words if length == 1 else texts, model)
+        level, table = _next_order(model, counts, discounted_counts + 1, max_shared)
         model = replace(model, levels=[*model.levels, level], tables=[*model.tables, table])
     return model
 
 
-def _next_table(below: KatzModel, counts: DataFrame, reliable: int, max_shared: int) -> DataFrame:
-    """The rows of the next order; those of n-grams also have their ``probability``.
+def _next_order(
+    below: KatzModel, counts: DataFrame, reliable: int, max_shared: int
+) -> tuple[Level, DataFrame]:
+    """The level and the rows of the next order; those of n-grams also have their ``probability``.
 
     They are read from stored tables without a shuffle, so they are not stored once more.
     """
@@ -191,11 +216,15 @@ def _next_table(below: KatzModel, counts: DataFrame, reliable: int, max_shared:
         """Only the n-grams that meet none of the table's most frequent rows are shuffled."""
         if not keys:
             return grams.crossJoin(F.broadcast(table.drop("count")))
-        is_frequent = count >= _Histogram.of(table).least_count(max_shared)
-        frequent = F.broadcast(table.where(is_frequent).drop("count"))
-        others, rare = grams.join(frequent, keys, "left_anti"), table.where(~is_frequent)
-        others = stored(salted_left_join(others, rare.drop("count"), keys, below.shard_tokens))
-        return grams.join(frequent, keys).unionByName(others)
+        least = _Histogram.of(table).least_count(max_shared)
+        frequent = F.broadcast(table.where(count >= least).drop("count"))
+        others, rare = grams.join(frequent, keys, "left_anti"), table.where(count < least)
+        # No more n-grams meet a row than its count, so a rare one is hot only in a vast corpus.
+        if least > below.shard_tokens:
+            others = salted_left_join(others, rare.drop("count"), keys, below.shard_tokens)
+        else:
+            others = others.join(rare.drop("count"), keys, "left")
+        return grams.join(frequent, keys).unionByName(stored(others))
 
     if below.tables:
         lower = below.tables[-1].where(F.col("word") != NO_WORD).drop("weight")
@@ -218,62 +247,27 @@ def _next_table(below: KatzModel, counts: DataFrame, reliable: int, max_shared:
     of_grams = joined(grams, contexts, columns[:-1]).select(*columns, count, gain, probability)
     of_contexts = contexts.withColumns({"word": F.lit(NO_WORD), "weight": F.log10("backoff")})
     of_contexts = of_contexts.drop("total", "backoff")
-    return of_grams.unionByName(of_contexts, allowMissingColumns=True)
+    table = of_grams.unionByName(of_contexts, allowMissingColumns=True)
+    histogram = _Histogram.of(counts.select("count").union(contexts.select("count")))
+    return Level.of(table, len(columns), histogram.least_count(max_shared)), table
 
 
-def _scores(texts: DataFrame, model: KatzModel) -> DataFrame:
-    """A stored row for each ``owner`` of a ``text``; rows of one owner must have the same text."""
-    codes, levels, order = model.codes, model.levels, len(model.levels)
-    columns = gram_columns(order)
-    names = [*columns, "owner", "copy", "sums"]
+def _scores(texts: DataFrame, models: Sequence[KatzModel]) -> DataFrame:
+    """Each ``owner`` with its score by each model; rows of one owner must have the same text."""
+    parts = partial_sums(texts, models)
+    copies = F.call_function("div", F.count("*"), F.lit(len(parts) * len(models)))
 
-    def per_block(batches: Batches) -> Batches:
-        """A row for each rare n-gram and context, and one per text with the others' ``sums``."""
-        for block in blocks(batches, _BLOCK_BYTES):
-            (grams, sizes), owners = codes.grams(block["text"], order), block["owner"].to_numpy()
-            # Numbered, the copies of a text get different salts.
-            copies = pd.Series(owners).groupby(owners).cumcount().to_numpy()
-            text, weights = run_numbers(sizes), np.zeros(len(grams))
-            contexts = np.column_stack([grams[:, :-1], np.full(len(grams), NO_WORD)])
-            for (length, level), rows in itertools.product(enumerate(levels, 1), (contexts, grams)):
-                found = level.frequent_grams.value.get(rows[:, -length:], np.nan)
-                is_rare = np.isnan(found)
-                weights += np.where(is_rare, 0, found)
-                rare, of_text = rows.compress(is_rare, 0), text[is_rare]
-                rare[:, :-length] = NO_WORD
-                no_sums = pa.nulls(len(rare), _SUMS)
-                yield pa.record_batch([*rare.T, owners[of_text], copies[of_text], no_sums], names)
-            seen = sizes - np.bincount(of_text, minlength=len(sizes))
-            sums = pa.StructArray.from_arrays([sizes, seen, run_sums(weights, sizes)], type=_SUMS)
-            no_gram = np.full((order, len(sizes)), NO_WORD)
-            yield pa.record_batch([*no_gram, owners, copies, sums], names)
-
-    def rare_rows(length: int) -> DataFrame:
-        table = model.tables[length - 1].where(F.col("count") < levels[length - 1].least_count)
-        padding = {name: F.lit(NO_WORD) for name in columns[:-length]}
-        return table.withColumns(padding).select(*columns, "weight")
-
-    by_length = map(rare_rows, range(1, order + 1))
-    rare = functools.reduce(lambda one, other: one.union(other), by_length)
-    schema = f"{_schema(names[:-1])}, sums {from_arrow_type(_SUMS).simpleString()}"
-    listed = stored(texts.mapInArrow(per_block, schema))
-    parts = min(listed.count() // model.shard_tokens + 1, _LOOKUP_PARTS)
-    is_longest = (F.col(columns[0]) != NO_WORD) & (F.col("word") != NO_WORD)
-    seen, weight = F.count(F.when(is_longest, F.col("weight"))), F.sum("weight")
-    sums = listed.where("sums IS NOT NULL").select("owner", "sums.*")
-    for part in range(parts):
-        in_part = F.pmod(F.xxhash64(*columns), F.lit(parts)) == part
-        asked = listed.where(F.col("sums").isNull() & in_part).drop("sums")
-        found = salted_left_join(asked, rare.where(in_part), columns, model.shard_tokens)
-        found = found.groupBy("owner").agg(seen.alias("seen"), weight.alias("weight"))
-        sums = sums.unionByName(stored(found), allowMissingColumns=True)
-    copies = F.count("tokens")
-    score = F.struct(
-        F.max("tokens").alias("n_tokens"),
-        F.call_function("div", F.sum("seen"), copies).alias("n_seen"),
-        (weight / copies).alias("log10_probability"),
-    )
-    return stored(sums.groupBy("owner").agg(score.alias("score")))
+    def score(model: int) -> Column:
+        is_own = F.col("model") == model
+        seen, weight = (F.sum(F.when(is_own, F.col(name))) for name in ("seen", "weight"))
+        return F.struct(
+            F.max("tokens").alias("n_tokens"),
+            F.call_function("div", seen, copies).alias("n_seen"),
+            (weight / copies).alias("log10_probability"),
+        )
+
+    sums = functools.reduce(lambda one, other: one.union(other), parts)
+    return sums.groupBy("owner").agg(*map(score, range(len(models))))
 
 
 def score_katz(docs: DataFrame, models: Mapping[str, KatzModel], text: str = "text") -> DataFrame:
@@ -286,7 +280,6 @@ def score_katz(docs: DataFrame, models: Mapping[str, KatzModel], text: str = "te
     bound_batches(docs.sparkSession)
     owner, text_hash = unused_name(), F.xxhash64(text_or_empty(text))
     texts = docs.select(text_hash, text_or_empty(text)).toDF("owner", "text")
-    by_model = (_scores(texts, model).toDF(owner, name) for name, model in models.items())
-    scores = stored(functools.reduce(lambda one, other: one.join(other, owner), by_model))
+    scores = stored(_scores(texts, [*models.values()]).toDF(owner, *models))
     keyed = docs.withColumn(owner, text_hash).drop(*models)
     return keyed.join(broadcast_if_small(scores), owner).drop(owner)

@@ -7,6 +7,7 @@ holds only a bounded copy of the most frequent rows, whose tokens need not be sh
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,8 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.arrays import hash_strings, hash_tuples, offsets_of, places_in_runs
-from shoppulse.llm.texts import Words
+from shoppulse.llm.arrays import bytes_of, hash_slices, hash_tuples, offsets_of
 
 # The code of no word. It follows a context in its own row, and pads an n-gram of a lower order.
 NO_WORD = -1
@@ -27,10 +27,24 @@ NO_WORD = -1
 # The hash of the token that ends every text, and that fills the context of its first words.
 BOUNDARY = np.zeros(1, np.uint64)
 
+# A task works on so many bytes of text, or so many rows of a table, at a time.
+BLOCK_BYTES = 3 << 20
+BLOCK_ROWS = 1 << 19
 
-def words_of(texts: pa.Array) -> Words:
-    """The runs of characters between ASCII white space, with A to Z in lower case."""
-    return Words.of_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every token, and the number of tokens in each text.
+
+    Tokens are the runs of characters between ASCII white space, with A to Z in lower case, and
+    then one end.
+    """
+    padding, nothing = pa.scalar(" " * 8, texts.type), pa.scalar("", texts.type)
+    data, lengths = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(texts), padding, nothing))
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+    offsets = np.searchsorted(starts, offsets_of(lengths))
+    words = hash_slices(data, starts, ends - starts)
+    return np.insert(words, offsets[1:], BOUNDARY), np.diff(offsets) + 1
 
 
 def gram_columns(order: int) -> list[str]:
@@ -48,7 +62,7 @@ def distinct_rows(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place, keys = pd.factorize(keys_of(grams))
     example = np.empty(len(keys), np.int64)
     example[place] = np.arange(len(grams))
-    return grams.take(example, 0), place
+    return grams.T.take(example, 1).T, place
 
 
 @dataclass(frozen=True)
@@ -65,32 +79,35 @@ class Lookup:
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each of the keys stands among the own ones, or -1."""
+        return self._index.get_indexer(keys)
+
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
         """The number of each n-gram, or ``default``."""
-        return np.append(self.values, default)[self._index.get_indexer(keys_of(grams))]
+        return np.append(self.values, default)[self.places(keys_of(grams))]
 
 
 @dataclass(frozen=True)
 class WordCodes:
     """A common word's code is its rank, which compresses well; any other's is its hash."""
 
-    common: Broadcast[pd.Index]
+    ranked: Broadcast[pd.Index]
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The codes of words given by hash."""
-        rank = self.common.value.get_indexer(hashes)
+        rank = self.ranked.value.get_indexer(hashes)
         return np.where(rank >= 0, rank, (hashes >> 2).view(np.int64) | 1 << 62)
 
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at every token, and the number of tokens in each text."""
-        words, boundary = words_of(texts), self.of(BOUNDARY)[0]
-        codes = self.of(hash_strings(words.distinct))[words.occurrences]
-        tokens = np.insert(codes, offsets_of(words.per_text)[1:], boundary)
-        place = places_in_runs(words.per_text + 1)
-        columns = [
-            np.where(place >= back, np.roll(tokens, back), boundary) for back in range(order)
-        ]
-        return np.column_stack(columns[::-1]), words.per_text + 1
+        (hashes, sizes), boundary = token_hashes(texts), self.of(BOUNDARY)[0]
+        columns = np.empty((order, len(hashes)), np.int64)
+        columns[-1] = self.of(hashes)
+        for later, earlier in itertools.pairwise(columns[::-1]):
+            earlier[1:] = later[:-1]
+            earlier[offsets_of(sizes)[:-1]] = boundary
+        return columns.T, sizes
 
 
 @dataclass(frozen=True)

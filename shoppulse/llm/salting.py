@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.llm.frames import broadcast_if_small, stored, unused_name
@@ -11,6 +11,27 @@ from shoppulse.llm.frames import broadcast_if_small, stored, unused_name
 _SAMPLED_PER_TASK = 200
 
 
+def hot_keys(sample: DataFrame, keys: list[str], tasks: Column) -> DataFrame | None:
+    """The stored keys whose aggregate ``tasks`` is above one, with their number of salts last."""
+    salts = unused_name()
+    hot = stored(sample.groupBy(keys).agg(F.ceil(tasks).alias(salts)).where(F.col(salts) > 1))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, hot: DataFrame | None, draw: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``rows`` dealt to salts by ``draw``, ``table`` copied to each, and the added keys."""
+    if hot is None:
+        return rows, table, []
+    (*keys, salts), salt = hot.columns, unused_name()
+    count = F.coalesce(salts, F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    dealt = rows.join(hot, keys, "left").withColumn(salt, F.pmod(draw, count)).drop(salts)
+    copied = table.join(hot, keys, "left").withColumn(salt, every_salt).drop(salts)
+    return dealt, copied, [salt]
+
+
 def salted_left_join(
     rows: DataFrame, table: DataFrame, keys: list[str], task_rows: int
 ) -> DataFrame:
@@ -19,14 +40,7 @@ def salted_left_join(
     A key gets a salt for every ``task_rows`` of its rows. Their number is estimated from a sample,
     which decides only where rows meet and changes no result.
     """
-    salts, salt, share = unused_name(), unused_name(), min(_SAMPLED_PER_TASK / task_rows, 1.0)
-    needed = F.ceil(F.count("*") / (share * task_rows)).alias(salts)
-    hot = stored(rows.sample(share, seed=0).groupBy(keys).agg(needed).where(F.col(salts) > 1))
-    if hot.isEmpty():
-        return rows.join(table, keys, "left")
-    hot, count = broadcast_if_small(hot), F.coalesce(salts, F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), count)
-    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
-    dealt = rows.join(hot, keys, "left").withColumn(salt, one_salt).drop(salts)
-    copied = table.join(hot, keys, "left").withColumn(salt, every_salt).drop(salts)
-    return dealt.join(copied, [*keys, salt], "left").drop(salt)
+    share = min(_SAMPLED_PER_TASK / task_rows, 1.0)
+    hot = hot_keys(rows.sample(share, seed=0), keys, F.count("*") / (share * task_rows))
+    dealt, copied, salt = salted(rows, table, hot, F.xxhash64(*rows.columns))
+    return dealt.join(copied, [*keys, *salt], "left").drop(*salt)

@@ -4,13 +4,19 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoppulse import storage
+from shoppulse.llm import ngram_lookups
 from shoppulse.llm.katz import fit_katz, score_katz
-from shoppulse.llm.ngram_tables import NO_WORD
-from shoppulse.llm.salting import salted_left_join
-from tests.llm.support import corpus, extras_are_intact, odd_rows, with_extras
+from shoppulse.llm.ngram_tables import NO_WORD, token_hashes
+from shoppulse.llm.salting import salted, salted_left_join
+from tests.llm.support import corpus, extras_are_intact, odd_rows, prose, with_extras
 
 END = " "
 
@@ -128,3 +134,43 @@ def test_empty_tables(narrow_spark):
     assert score_katz(nothing, {"katz": model}).collect() == []
     (row,) = score_katz(corpus(narrow_spark, [(1, "a b")]), {"katz": model}).collect()
     assert row.katz == (3, 0, 0.0)
+
+
+_PIECES = ["a", "A", "é", "É", "\0", "\x08", "\x0e", "\x1c", "\x85", "1234567", "abcdefgh"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*_PIECES, *" \t\n\v\f\r"])).map("".join), min_size=1))
+def test_tokens_have_equal_hashes_only_if_they_are_equal(texts):
+    hashes, sizes = token_hashes(pa.array(["left out", *texts])[1:])
+    expected = [token for text in texts for token in tokens(text)]
+    assert sizes.tolist() == [len(tokens(text)) for text in texts]
+    assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
+
+
+def test_scoring_stores_rows_per_text_and_not_per_token(narrow_spark, tmp_path, monkeypatch):
+    docs = corpus(narrow_spark, ((n, prose(1000, n)) for n in range(20)))
+    model = fit_katz(docs, max_shared=10)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    scored = score_katz(docs, {"katz": model}).collect()
+    assert [row.katz[:2] for row in scored] == [(1001, 1001)] * 20
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 100
+
+
+def test_a_flood_of_one_unseen_n_gram_is_salted(narrow_spark, monkeypatch):
+    loads = []
+
+    def watched(*arguments):
+        wanted, known, salt = salted(*arguments)
+        groups = wanted.groupBy("bucket", *salt).agg(F.sum(F.size("key")))
+        loads.extend(row[-1] for row in groups.collect())
+        return wanted, known, salt
+
+    training, flood = [zipf_text(n) for n in range(30)], "unseen " * 100
+    model = fit_katz(corpus(narrow_spark, enumerate(training)), shard_tokens=200)
+    monkeypatch.setattr(ngram_lookups, "salted", watched)
+    copies = narrow_spark.range(0, 16, numPartitions=16).withColumn("text", F.lit(flood))
+    scored = score_katz(copies, {"katz": model}).collect()
+    score = sum(map(math.log10, map(textbook_model(training, 2), grams(flood, 2))))
+    assert [row.katz for row in scored] == [pytest.approx((101, 0, score), rel=1e-9)] * 16
+    assert max(loads) < 16 * 100 * 0.75
