@@ -176,7 +176,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.concat_ws(",", each)
 
     docs, kinds = load(spark, folder, "documents"), [rule.kind for rule in secret_scan.RULES]
-    return secret_scan.find_secrets(docs, secret_model(docs)).select(
+    return secret_scan.find_secrets(docs, secret_model(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -153,7 +153,9 @@ def weakly_labelled_samples(
     return chosen.select(F.inline(F.array(sample(identifiers, False), sample(keys, True))))
 
 
-def _spans(text: Column, rule: Rule, order: int, accept: Callable[[Column], Column]) -> Column:
+def _spans(
+    text: Column, rule: Rule, order: int, accept: Callable[[Column], Column], whole: bool
+) -> Column:
     """The accepted secrets among the leftmost matches of a rule that do not overlap.
 
     Spark's patterns give no offsets, so these are summed up from the matches and the gaps.
@@ -167,7 +169,7 @@ def _spans(text: Column, rule: Rule, order: int, accept: Callable[[Column], Colu
 
     def span(match: Column, end: Column) -> Column:
         fields = {
-            "start": end - F.length(secret(match)),
+            "start": end - F.length(match if whole else secret(match)),
             "order": F.lit(order),
             "end": end,
             "kind": F.lit(rule.kind),
@@ -183,15 +185,17 @@ def _spans(text: Column, rule: Rule, order: int, accept: Callable[[Column], Colu
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 
 
-def _all_spans(text: Column, model: SecretModel, threshold: float) -> Column:
+def _all_spans(text: Column, model: SecretModel, threshold: float, whole: bool = False) -> Column:
     def is_random(value: Column) -> Column:
         return model.log_likelihood_ratio(value) >= threshold
 
     def plain(span: Column) -> Column:
         return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
 
-    announced = (_spans(text, rule, at, lambda _: F.lit(True)) for at, rule in enumerate(RULES))
-    every = F.concat(*announced, _spans(text, RANDOM, len(RULES), is_random))
+    announced = (
+        _spans(text, rule, at, lambda _: F.lit(True), whole) for at, rule in enumerate(RULES)
+    )
+    every = F.concat(*announced, _spans(text, RANDOM, len(RULES), is_random, whole))
     return F.transform(F.sort_array(every), plain)
 
 
@@ -201,16 +205,17 @@ def find_secrets(
     text: str = "text",
     output: str = "secrets",
     threshold: float = 10.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``docs`` with the ``kind``, ``start`` and ``end`` of every secret in each whole text.
 
-    Offsets count code points from 0 and exclude the end; of an assignment they give the value.
-    Spans come by start, then in the order of :data:`RULES`, and ``random`` last; those of different
-    kinds may overlap. A string is ``random`` from ``threshold`` nats of evidence. A null or empty
-    text has no spans, repeated rows stay, and a column named ``output`` is replaced. Nothing is
-    shuffled.
+    Offsets count code points from 0 and exclude the end. Of an assignment they give the value, or
+    with ``whole_matches`` all from its keyword to the end of the value. Spans come by start, then
+    in the order of :data:`RULES`, and ``random`` last; those of different kinds may overlap. A
+    string is ``random`` from ``threshold`` nats of evidence. A null or empty text has no spans,
+    repeated rows stay, and a column named ``output`` is replaced. Nothing is shuffled.
     """
-    return docs.withColumn(output, _all_spans(F.col(text), model, threshold))
+    return docs.withColumn(output, _all_spans(F.col(text), model, threshold, whole_matches))
 
 
 def redact_secrets(

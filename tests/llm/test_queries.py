@@ -118,12 +118,29 @@ def test_secret_digests_equal_those_of_python(narrow_spark):
     rows = queries.secret_spans(narrow_spark, folder).collect()
     assert len(rows) == len(texts) and any("random" in row.spans for row in rows)
     for row in rows:
-        base = [f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(texts[row.doc_id])]
+        matches = pattern_spans(texts[row.doc_id], whole_matches=True)
+        base = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         assert row.base_sha256 == digest(",".join(base))
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == base
         assert row[1:4] == tuple(row.spans.count(kind) for kind in ("assign", "access", "hex"))
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(narrow_spark, tmp_path):
+    # The keys and passwords are made up for the test.
+    expected = {
+        "🙂 PassWord : 'hunter22'": (1, 0, 0, "assign:2:22"),
+        f"token={'0f' * 16}": (1, 0, 1, "assign:0:38,hex:6:38"),
+        f"{'0f' * 16}apikey=AKIA{'Z' * 12}": (1, 1, 1, "hex:0:33,assign:32:55,access:39:55"),
+        f"password = hunter2 AKIA{'Z' * 11} {'f' * 31}": (0, 0, 0, ""),
+        "": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    docs = pa.table({"doc_id": range(len(expected)), "text": list(expected)})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    rows = sorted(queries.secret_spans(narrow_spark, str(tmp_path)).collect())
+    assert [row[1:5] for row in rows] == [(*own[:3], digest(own[3])) for own in expected.values()]
+
+
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(
     narrow_spark, sample, tables, texts
 ):

@@ -23,9 +23,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 KINDS = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     spans = [
-        (match.start(group), order, match.end(), kind)
+        (match.start(0 if whole_matches else group), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
