hot_items_table_job: drop counts that cannot rank before sorting

Symptom: Ranking the stored counts spilled 96 MB on 0.04 GB of input and held 470 MB in one task.
Evidence: All spill was in the ranking's scan stage, whose six tasks sorted all 19.8 million counts, each with its file path, to keep 26,130.
Fix: A hash aggregate first finds a count that n items reach in each window, and only rows that reach it are sorted; these floors are broadcast, 65,536 rows at most at any size, and every count is still stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1428 -> 1138 s, shuffle 0.68 -> 0.68 GB, spill 1.36 -> 0.00 GB, read 0.73 -> 0.94 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 1946 -> 302 MB; at 6 GB of input CPU 9205 -> 5683 s, shuffle 6.14 -> 6.14 GB, spill 9.21 -> 0.00 GB, read 4.47 -> 5.87 GB, longest task 276 -> 41 s, peak JVM execution memory of a task 3657 -> 570 MB; with hot keys, at 1 GB of input CPU 1591 -> 1003 s, shuffle 0.58 -> 0.58 GB, spill 1.05 -> 0.00 GB, read 0.63 -> 0.81 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -193,7 +193,8 @@ def hot_items_table(
         with handovers.of_batch(batch_id) as handover:
             carried = handover.carried("published")
             before = nothing if carried is None else carried
-            candidates = counts.unionByName(before.drop("row_num"))
+            contenders = sliding.drop_outcounted(counts, windows, "item_id", n)
+            candidates = contenders.unionByName(before.drop("row_num"))
             with storage.cached(spark.sql(_RANK_COUNTS, counts=candidates, n=n)) as ranked:
                 publish(before, ranked, batch_id)
                 # One batch holds all counts of a window, and only the latest can still gain files.

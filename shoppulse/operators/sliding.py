@@ -31,6 +31,9 @@ _BLOCK = 2048
 _LONG_RUN = 48
 _STRETCH = 16
 
+# Windows this far apart share the lower of their floors, so no more floors are ever broadcast.
+_FLOORS = 2**16
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -164,6 +167,23 @@ def sliding_counts(events: DataFrame, windows: Sliding, keys: Sequence[str] = ()
     return window_totals(count_spans(events, windows, keys), windows, keys)
 
 
+def drop_outcounted(totals: DataFrame, windows: Sliding, key: str, n: int) -> DataFrame:
+    """Window totals without most of those whose ``cnt`` is beaten by ``n`` others in their window.
+
+    A ranking sorts all that a task reads. This thins its input with a second scan and no sort: a
+    window's keys are dealt into ``n`` parts, and the least of the parts' best counts is a *floor*
+    that ``n`` keys reach. Rows on the floor stay, as do all rows of a window with an empty part.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(max(n, 1)))
+    best = totals.groupBy("window_end", part).agg(F.max("cnt").alias("cnt"))
+    floor = F.when(F.count("cnt") >= n, F.min("cnt")).otherwise(0)
+    floors = best.groupBy("window_end").agg(floor.alias("floor"))
+    slot = F.pmod(period_number("window_end", windows.slide), F.lit(_FLOORS))
+    shared = floors.groupBy(slot.alias("slot")).agg(F.min("floor").alias("floor"))
+    reaches_floor = (slot == F.col("slot")) & (F.col("cnt") >= F.col("floor"))
+    return totals.join(F.broadcast(shared), reaches_floor, "left_semi")
+
+
 def top_per_window(
     runs: DataFrame, windows: Sliding, order: Sequence[Column], n: int, groups: Sequence[str] = ()
 ) -> DataFrame:
