hot_items_sql_job: shuffle a pane once, not once per window

Symptom: The job wrote and read 251 MB of shuffle on 0.04 GB of input.
Evidence: GROUP BY window() copied each pane into its twelve windows before the shuffle, so 2.0 million panes became 23.9 million rows and 235 MB.
Fix: Panes are shuffled by item, and the default statement takes a running sum of them and expands only the runs that can rank; a checkpoint records its statement, so an output begun with the old default needs a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1453 -> 563 s, shuffle 3.64 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 8809 -> 1611 s, shuffle 24.38 -> 2.65 GB, spill 15.53 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 1275 -> 336 MB; with hot keys, at 1 GB of input CPU 906 -> 345 s, shuffle 3.11 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -11,11 +11,12 @@ from shoppulse import storage
 from shoppulse.analytics import items
 from shoppulse.analytics.items import PAST_HOUR, TOP_ITEMS
 from shoppulse.analytics.selection import complete, page_views
-from shoppulse.functions.time import instant, interval, shift
+from shoppulse.functions.time import instant, interval, micros, shift
 from shoppulse.operators import sliding
 from shoppulse.operators.ranking import apply_changes, changes_between, net_changes
 from shoppulse.operators.sliding import Sliding
 from shoppulse.operators.tumbling import pane_counts
+from shoppulse.session import shuffle_partitions
 from shoppulse.sinks.reports import append_reports, replace_reports
 from shoppulse.sinks.tables import append_batch, write_table
 from shoppulse.sources.logs import BEHAVIOR
@@ -29,18 +30,32 @@ from shoppulse.streaming.steps import (
     rows_in_event_order,
 )
 
+# The method of ``operators.sliding`` in SQL. An item's count steps up in the first window of each
+# of its panes and down after the last, so a running sum gives its runs of windows with one count.
+# Of the runs over the same windows only the best ``n`` can rank, and get a row per window.
 _RANK_PANES = """
-SELECT item_id, cnt, window_end, row_num
-FROM (
+WITH panes AS (
+    SELECT item_id, unix_micros(ts) AS at, cnt FROM {view} WHERE behavior = 'pv'
+), steps AS (
+    SELECT item_id, (edge - pmod(edge, {slide_micros})) DIV {slide_micros} + 1 AS first, step
+    FROM panes LATERAL VIEW stack(2, at - {size_micros}, cnt, at, -cnt) edges AS edge, step
+), runs AS (
+    SELECT item_id, first, lead(first) OVER in_order - 1 AS last, sum(step) OVER in_order AS cnt
+    FROM steps
+    WINDOW in_order AS (PARTITION BY item_id ORDER BY first)
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY first, last ORDER BY cnt DESC, item_id) AS place
+    FROM runs
+    WHERE first <= last AND cnt > 0
+), counts AS (
+    SELECT item_id, cnt, timestamp_micros(number * {slide_micros} + {size_micros}) AS window_end
+    FROM placed LATERAL VIEW explode(sequence(first, last)) numbers AS number
+    WHERE place <= {n}
+), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-    FROM (
-        SELECT item_id, window.end AS window_end, sum(cnt) AS cnt
-        FROM {view}
-        WHERE behavior = 'pv'
-        GROUP BY item_id, window(ts, '{size}', '{slide}')
-    )
+    FROM counts
 )
-WHERE row_num <= {n}
+SELECT item_id, cnt, window_end, row_num FROM ranked WHERE row_num <= {n}
 """
 
 _RANK_COUNTS = """
@@ -121,7 +136,13 @@ def hot_items_sql(
     """
     windows = Sliding(size, slide)
     sql = (statement or _RANK_PANES).format(
-        view=view, n=n, size=interval(size), slide=interval(slide), pane=interval(windows.pane)
+        view=view,
+        n=n,
+        size=interval(size),
+        slide=interval(slide),
+        pane=interval(windows.pane),
+        size_micros=micros(size),
+        slide_micros=micros(slide),
     )
     job = StreamJob(spark, output, options, size=size, slide=slide, statement=sql)
     events = job.feed(BEHAVIOR, source, _actions if statement else _item_views)
@@ -137,7 +158,12 @@ def hot_items_sql(
         return apply_changes(job.table("changelog", changes_between(nothing, nothing).schema))
 
     def revise(step: EventStep) -> None:
-        current = answer(step.with_history(size)).where(F.col("window_end") > step.start)
+        rows = step.with_history(size)
+        if not statement:
+            # Shuffle the panes before each becomes two steps. They are far larger in a sort than
+            # in a shuffle, so the number is given, which keeps Spark from merging partitions.
+            rows = rows.repartition(shuffle_partitions(spark), "item_id")
+        current = answer(rows).where(F.col("window_end") > step.start)
         current = step.cache_to_carry(current)
         before = published() if step.corrects else step.resume("provisional", nothing)
         job.publish("changelog", changes_between(before, current), step.batch_id)

@@ -9,9 +9,31 @@ from shoppulse.functions.time import MINUTE, SECOND
 from shoppulse.jobs import items
 from shoppulse.operators import sliding
 from shoppulse.sources.logs import BEHAVIOR
+from shoppulse.streaming.job import StreamJob
 from tests.support import deliver, in_order, rows_of
 
 
+@pytest.fixture(scope="module")
+def fixed_spark(spark):
+    """A session whose plans run as they were made, so that their counters can be read."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def shuffled_rows(result):
+    """Compute a result, and count the rows that all its shuffles move."""
+
+    def below(node):
+        is_shuffle = node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(node.children().apply(k)) for k in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def odd_events():
     """Ties, repeated rows, nulls, extreme ids, times before 1970, gaps and nearly empty windows."""
     draw = random.Random(3)
@@ -82,3 +104,21 @@ def test_windows_that_share_a_floor_keep_their_leaders(spark, monkeypatch):
     kept = sliding.drop_outcounted(totals, sliding.Sliding(MINUTE, MINUTE), "item_id", 2)
     leaders = {(item, end) for item in (98, 99) for end in (0, 60, 120, 180)}
     assert leaders <= set(rows_of(kept, "item_id", "window_end"))
+
+
+def test_the_statement_shuffles_a_pane_once_not_per_window(fixed_spark, tmp_path, monkeypatch):
+    moved = []
+    monkeypatch.setattr(
+        StreamJob, "publish", lambda _job, _table, rows, *_: moved.append(shuffled_rows(rows))
+    )
+    source = deliver(tmp_path / "in", BEHAVIOR, [(1, item, 1, "pv", item) for item in range(3000)])
+    items.hot_items_sql(fixed_spark, source, str(tmp_path))
+    assert 0 < sum(moved) < 1.5 * 3000
+
+
+@pytest.mark.parametrize(
+    ("size", "slide", "n"), [(60, 5, 5), (7, 3, 2), (10, 10, 1500), (600, 2, 3), (10, 10, 0)]
+)
+def test_the_statement_on_odd_rows(size, slide, n, narrow_spark, tmp_path):
+    case = odd_events(), size, slide, n
+    assert ranking_of(items.hot_items_sql, narrow_spark, tmp_path, *case) == most_viewed(*case)
