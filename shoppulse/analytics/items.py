hot_items_by_viewers: shuffle the views of ordinary items only once

Symptom: The query wrote and read 188 MB of shuffle on 0.04 GB of input.
Evidence: Four shuffles in a row moved 39, 45, 39 and 58 MB, since few views share their item, user and pane, and summing them saves little.
Fix: Views are shuffled once by item, into four times the session's partitions, and counted there; items that a sample finds too hot for one task keep the summed plan that spreads them by user, and every view still counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 684 s, shuffle 2.04 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.79 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 169 MB; at 6 GB of input CPU 2663 -> 2021 s, shuffle 12.40 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 4.76 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 650 -> 707 s, shuffle 1.84 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.75 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -12,11 +12,16 @@ from shoppulse.functions.time import HOUR, MINUTE, period_number, shift
 from shoppulse.operators import sliding
 from shoppulse.operators.joins import asof_join
 from shoppulse.operators.ranking import changes_between, render_reports
+from shoppulse.operators.sampling import is_hot
 from shoppulse.operators.sliding import Sliding
+from shoppulse.session import shuffle_partitions
 
 PAST_HOUR = Sliding(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 5
 
+# A task that counts viewers sorts each view as a span, two steps and a run, so it gets fewer views.
+_SORTED_ROWS_PER_VIEW = 4
+
 
 def item_view_counts(behavior: DataFrame, windows: Sliding = PAST_HOUR) -> DataFrame:
     """Every item's views in each window."""
@@ -41,11 +46,24 @@ def hot_items_by_category(
 def hot_items_by_viewers(
     behavior: DataFrame, windows: Sliding = PAST_HOUR, n: int = TOP_ITEMS
 ) -> DataFrame:
-    """Items ranked by their different viewers, which reloading a page cannot raise."""
+    """Items ranked by their different viewers, which reloading a page cannot raise.
+
+    Few views share their item, user and pane, so summing them saves little. They are shuffled once,
+    by item, and counted where they land. Only the items that are too hot for one task are spread by
+    user and summed over several shuffles.
+    """
+
+    def viewer_runs(per_viewer: DataFrame, merge: bool) -> DataFrame:
+        spans = sliding.distinct_spans(per_viewer, ["item_id"], "user_id", merge=merge)
+        return sliding.levels(spans, ["item_id"]).withColumnRenamed("members", "viewers")
+
     views = page_views(behavior, "user_id", "item_id")
-    per_viewer = sliding.count_spans(views, windows, ["item_id", "user_id"])
-    spans = sliding.distinct_spans(per_viewer, ["item_id"], "user_id")
-    runs = sliding.levels(spans, ["item_id"]).withColumnRenamed("members", "viewers")
+    partitions = _SORTED_ROWS_PER_VIEW * shuffle_partitions(behavior.sparkSession)
+    hot, keys = is_hot(views, "item_id", partitions), ["item_id", "user_id"]
+    summed = sliding.count_spans(views.where(hot), windows, keys)
+    singles = sliding.count_spans(views.where(~hot), windows, keys, merge=False)
+    by_item = singles.repartition(partitions, "item_id")
+    runs = viewer_runs(summed, merge=True).unionByName(viewer_runs(by_item, merge=False))
     ranked = sliding.top_per_window(runs, windows, [F.desc("viewers"), F.asc("item_id")], n)
     return ranked.select("window_end", "rank", "item_id", "viewers", "cnt")
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLES_PER_PARTITION = 80
+_MAX_SAMPLES = 200_000
+_MAX_HOT_KEYS = 20_000
+
 
 def sample_numbers(rows: DataFrame, numbers: Sequence[Column], size: int) -> list[tuple[int, ...]]:
     """At most ``size`` of the different tuples of ``numbers``, drawn uniformly in a single scan.
@@ -18,3 +23,16 @@ def sample_numbers(rows: DataFrame, numbers: Sequence[Column], size: int) -> lis
     slots = rows.groupBy(F.pmod(draw, F.lit(size)).alias("slot"))
     drawn = slots.agg(*(F.min_by(number, draw) for number in numbers))
     return [tuple(row) for row in drawn.drop("slot").collect()]
+
+
+def is_hot(rows: DataFrame, key: str, partitions: int) -> Column:
+    """Whether a row's non-null ``key`` would fill over a quarter of one of so many ``partitions``.
+
+    Repeated rows all count. The hot keys are a literal in the plan, so the condition and its
+    opposite split the rows exactly, whatever the sample was.
+    """
+    size = min(partitions * _SAMPLES_PER_PARTITION, _MAX_SAMPLES)
+    numbered = rows.select(key, F.monotonically_increasing_id().alias("_row"))
+    drawn = sample_numbers(numbered, [F.col(key), F.col("_row")], size)
+    frequent = Counter(value for value, _ in drawn).most_common(_MAX_HOT_KEYS)
+    return F.col(key).isin([value for value, seen in frequent if seen > size / (4 * partitions)])

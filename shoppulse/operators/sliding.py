@@ -6,6 +6,9 @@ Equal spans are summed before the shuffle, each becomes a step up and a step dow
 sum of the steps gives *levels*: runs of windows over which a key's totals stay the same. Rows for
 single windows appear only at the very end.
 
+Rows that are already partitioned by their key meet no further shuffle. For them ``merge=False``
+leaves equal spans apart, which gives the same levels without the memory of an aggregation.
+
 Summing events that share their windows first follows Li et al., "No Pane, No Gain" (2005).
 """
 
@@ -70,9 +73,10 @@ def span(first: Column, last: Column, **measures: Column | int) -> Column:
     return F.struct(first.alias("first"), last.alias("last"), *amounts)
 
 
-def spans_of(rows: DataFrame, keys: Sequence[str], *spans: Column) -> DataFrame:
-    """The merged spans that result when every row contributes each of ``spans``."""
-    return merge_spans(rows.select(*keys, F.inline(F.array(*spans))), keys)
+def spans_of(rows: DataFrame, keys: Sequence[str], *spans: Column, merge: bool = True) -> DataFrame:
+    """The spans, merged by default, that result when every row contributes each of ``spans``."""
+    each = rows.select(*keys, F.inline(F.array(*spans)))
+    return merge_spans(each, keys) if merge else clip(each)
 
 
 def pane_spans(panes: DataFrame, windows: Sliding) -> DataFrame:
@@ -80,17 +84,21 @@ def pane_spans(panes: DataFrame, windows: Sliding) -> DataFrame:
     return panes.withColumns({"first": windows.first("ts"), "last": windows.last("ts")}).drop("ts")
 
 
-def count_spans(events: DataFrame, windows: Sliding, keys: Sequence[str]) -> DataFrame:
-    """Merged spans that count ``events`` as ``cnt``."""
-    singles = events.select(*keys, "ts", F.lit(1).alias("cnt"))
-    return merge_spans(pane_spans(singles, windows), keys)
+def count_spans(
+    events: DataFrame, windows: Sliding, keys: Sequence[str], *, merge: bool = True
+) -> DataFrame:
+    """Spans, merged by default, that count ``events`` as ``cnt``."""
+    singles = pane_spans(events.select(*keys, "ts", F.lit(1).alias("cnt")), windows)
+    return merge_spans(singles, keys) if merge else singles
 
 
-def distinct_spans(spans: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """From merged spans per key and ``member``, spans per key that also count non-null ``members``.
+def distinct_spans(
+    spans: DataFrame, keys: Sequence[str], member: str, *, merge: bool = True
+) -> DataFrame:
+    """From spans per key and ``member``, spans per key that also count non-null ``members``.
 
     A member counts only in the windows that its previous span did not reach, which turns an exact
-    distinct count into a sum. However busy a member is, it has one span per pane at most.
+    distinct count into a sum. However busy a member is, it has one merged span per pane at most.
     """
     first, last = F.col("first"), F.col("last")
     reached = F.lag(last).over(Window.partitionBy(*keys, member).orderBy(last, first))
@@ -99,6 +107,7 @@ def distinct_spans(spans: DataFrame, keys: Sequence[str], member: str) -> DataFr
         keys,
         span(first, F.col("new_from") - 1, cnt=F.col("cnt"), members=0),
         span(F.col("new_from"), last, cnt=F.col("cnt"), members=F.col(member).isNotNull()),
+        merge=merge,
     )
 
 
@@ -131,7 +140,7 @@ def _cut(spans: DataFrame, length: int) -> DataFrame:
 
 
 def levels(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up merged spans into runs of windows with constant, not all zero, totals per key."""
+    """Add up spans into runs of windows with constant, not all zero, totals per key."""
     measures = _measures(spans, keys)
     up = F.struct(F.col("first"), *measures)
     down = F.struct((F.col("last") + 1).alias("first"), *((-F.col(m)).alias(m) for m in measures))

@@ -4,13 +4,15 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoppulse.analytics import items as item_analytics
 from shoppulse.functions.time import MINUTE, SECOND
 from shoppulse.jobs import items
 from shoppulse.operators import sliding
 from shoppulse.sources.logs import BEHAVIOR
 from shoppulse.streaming.job import StreamJob
-from tests.support import deliver, in_order, rows_of
+from tests.support import deliver, in_order, log_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +124,33 @@ def test_the_statement_shuffles_a_pane_once_not_per_window(fixed_spark, tmp_path
 def test_the_statement_on_odd_rows(size, slide, n, narrow_spark, tmp_path):
     case = odd_events(), size, slide, n
     assert ranking_of(items.hot_items_sql, narrow_spark, tmp_path, *case) == most_viewed(*case)
+
+
+def test_ranking_by_viewers_shuffles_a_view_once(fixed_spark):
+    log = log_of(fixed_spark, BEHAVIOR, [(ts, ts % 1000, 1, "pv", ts) for ts in range(6000)])
+    assert 0 < shuffled_rows(item_analytics.hot_items_by_viewers(log)) < 1.5 * 6000
+
+
+def test_a_flood_of_reloads_is_summed_before_any_shuffle(fixed_spark):
+    events = [(7, 7, 1, "pv", 10)] * 5000 + [(item, item, 1, "pv", 10) for item in range(200)]
+    ranked = item_analytics.hot_items_by_viewers(log_of(fixed_spark, BEHAVIOR, events))
+    assert 0 < shuffled_rows(ranked) < 1000
+
+
+@pytest.mark.parametrize("hot", ["sampled", "false", "true", "item_id % 2 = 1"])
+@pytest.mark.parametrize(("size", "slide"), [(60, 5), (7, 3), (600, 2)])
+def test_viewers_of_odd_rows_whichever_items_are_hot(size, slide, hot, narrow_spark, monkeypatch):
+    if hot != "sampled":
+        monkeypatch.setattr(item_analytics, "is_hot", lambda *_: F.expr(hot))
+    expected, known = [], [event for event in odd_events() if event[0] is not None]
+    for end, users in viewers_per_window(known, size, slide).items():
+        best = sorted((-len(set(seen)), item, len(seen)) for item, seen in users.items())[:5]
+        expected += [(end, k, item, -minus, cnt) for k, (minus, item, cnt) in enumerate(best, 1)]
+    log = log_of(narrow_spark, BEHAVIOR, odd_events())
+    windows = sliding.Sliding(size * SECOND, slide * SECOND)
+    assert rows_of(item_analytics.hot_items_by_viewers(log, windows)) == in_order(expected)
+
+
+@pytest.mark.parametrize("events", [[], [(None, 1, 1, "pv", 10), (1, None, 1, "pv", 10)]])
+def test_no_viewers_give_no_ranking(events, narrow_spark):
+    assert item_analytics.hot_items_by_viewers(log_of(narrow_spark, BEHAVIOR, events)).isEmpty()
